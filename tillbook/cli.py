@@ -2,16 +2,28 @@
 
 import argparse
 import inspect
+import re
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from decimal import Decimal
 from enum import Enum
 
+from pyspark.sql import SparkSession
+
 from tillbook.plans import jobs
 from tillbook.session import build_session
 from tillbook.sources.releases import Target
 
-PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+
+def number(text: str) -> Decimal:
+    """`Decimal`, failing in the way that argparse reports as a usage error."""
+    if not re.fullmatch(r"-?\d*\.?\d+", text):
+        raise ValueError(text)
+    return Decimal(text)
+
+
+PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Decimal: number}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -43,7 +55,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name, folder, rows_to_show = options.pop("job"), options.pop("save"), options.pop("show")
-    spark = build_session()
+    spark = SparkSession.getActiveSession() or build_session()
     result = jobs()[name](spark, **options)
     if folder:
         result = Target(spark, folder).publish({name: result}).read(name)

@@ -21,7 +21,9 @@ TOLERANCE = 0.01
 
 def train(customers: DataFrame, release: Release, clusters: int, seed: int) -> None:
     """Save the scaling and the centres for `rfm.with_recency` rows in `release`. Cluster 1 spends the most."""
-    moments = ", ".join(f"'{name}', avg({x}), if(min({x}) < max({x}), stddev_pop({x}), 0)" for name, x in MEASURES.items())
+    moments = ", ".join(
+        f"'{name}', avg({x}), if(min({x}) < max({x}), stddev_pop({x}), 0)" for name, x in MEASURES.items()
+    )
     release.write("scaling", customers.selectExpr(f"stack({len(MEASURES)}, {moments}) AS (measure, mean, spread)"))
 
     centres = []

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import exprs
 from tillbook.functions.dates import date_literal, days_before
-from tillbook.operators.facts import LINE_REVENUE, catalogue, completed_lines
+from tillbook.operators.facts import LINE_REVENUE, completed_lines, with_catalogue
 from tillbook.shop import Shop
 
 # Spans of history in days. All are whole weeks, so that no weekday weighs more than another.
@@ -41,9 +41,8 @@ def category_forecast(shop: Shop, start: date, days: int) -> DataFrame:
     actuals = f"array({', '.join(f'sum(if(age = {-ahead}, units, 0))' for ahead in range(days))}) AS actuals"
     # From the second aggregation on there is one row per category, which is all that the window holds.
     categories = (
-        completed_lines(shop)
+        with_catalogue(completed_lines(shop), shop)
         .where("quantity > 0 AND order_date IS NOT NULL")
-        .join(catalogue(shop), "product_id")
         .groupBy(*exprs("category_id", f"{days_before(start, 'order_date')} AS age"))
         .agg(F.expr("sum(quantity) AS units"))
         .groupBy("category_id")
@@ -98,9 +97,8 @@ def price_elasticity(shop: Shop) -> DataFrame:
         "covar_pop(x, y) AS covariance",
     )
     return (
-        completed_lines(shop)
-        .where(f"quantity > 0 AND {LINE_REVENUE} > 0")
-        .join(catalogue(shop).where("list_price > 0"), "product_id")
+        with_catalogue(completed_lines(shop), shop)
+        .where(f"quantity > 0 AND list_price > 0 AND {LINE_REVENUE} > 0")
         .selectExpr("category_id", f"{x} AS x", "ln(quantity) AS y")
         .groupBy("category_id")
         .agg(*measures)

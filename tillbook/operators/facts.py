@@ -21,6 +21,8 @@ CANCELLED = "status = 'cancelled'"
 SETTLED = "status IN ('captured', 'authorized')"
 LINE_REVENUE = "quantity * unit_price - discount_amount"
 
+_HAS_REVENUE = "quantity IS NOT NULL AND unit_price IS NOT NULL AND discount_amount IS NOT NULL"
+
 
 def purchases(orders: DataFrame) -> DataFrame:
     """Completed orders that can be placed in a customer's history: those with a customer and a date."""
@@ -82,10 +84,14 @@ def with_returned(orders: DataFrame, returns: DataFrame) -> DataFrame:
     return orders.join(flags, "order_id", "left").fillna({"returned": False})
 
 
-def catalogue(shop: Shop) -> DataFrame:
-    """The products whose category exists, with its name."""
+def with_catalogue(rows: DataFrame, shop: Shop) -> DataFrame:
+    """The `rows` whose product and its category exist, with the product's details and the category's name.
+
+    The two tables are joined one after the other, because Spark knows the size of each but not that of their join.
+    """
     products = shop.products.selectExpr("product_id", "category_id", "product_name", "unit_cost", "list_price")
-    return products.join(shop.categories.selectExpr("category_id", "category_name"), "category_id")
+    categories = shop.categories.selectExpr("category_id", "category_name")
+    return rows.join(products, "product_id").join(categories, "category_id")
 
 
 def completed_lines(shop: Shop) -> DataFrame:
@@ -97,11 +103,8 @@ def completed_lines(shop: Shop) -> DataFrame:
 def with_line_profit(lines: DataFrame, shop: Shop) -> DataFrame:
     """The catalogued `lines` whose revenue and cost are known, with both. Cost is the product's current one."""
     revenue, cost = amount(LINE_REVENUE), amount("quantity * unit_cost")
-    return (
-        lines.join(catalogue(shop), "product_id")
-        .where(" AND ".join(f"{name} IS NOT NULL" for name in ("quantity", "unit_price", "discount_amount", "unit_cost")))
-        .selectExpr("*", f"{revenue} AS revenue_line", f"{cost} AS cogs_line")
-    )
+    known = with_catalogue(lines.where(_HAS_REVENUE), shop).where("unit_cost IS NOT NULL")
+    return known.selectExpr("*", f"{revenue} AS revenue_line", f"{cost} AS cogs_line")
 
 
 def product_sales(
@@ -114,10 +117,9 @@ def product_sales(
     """
     lines = completed_lines(shop) if lines is None else lines
     measures = ("sum(quantity) AS units", "sum(quantity * unit_price) AS gross", "sum(discount_amount) AS discount")
+    sums = lines.where(_HAS_REVENUE).groupBy(*exprs("product_id", *by)).agg(*exprs(*measures, *also))
     return (
-        lines.where("quantity IS NOT NULL AND unit_price IS NOT NULL AND discount_amount IS NOT NULL")
-        .groupBy(*exprs("product_id", *by))
-        .agg(*exprs(*measures, *also))
-        .join(catalogue(shop).where("unit_cost IS NOT NULL"), "product_id")
+        with_catalogue(sums, shop)
+        .where("unit_cost IS NOT NULL")
         .selectExpr("*", f"{amount('gross - discount')} AS revenue", f"{amount('units * unit_cost')} AS cogs")
     )

@@ -91,7 +91,7 @@ def category_margin_monthly(shop: Shop, floor_pct: Decimal = MARGIN_FLOOR_PCT) -
 
 def discount_band_margin(shop: Shop, band_width_pct: int = 5) -> DataFrame:
     """Margin by category and discount depth. A line falls in the lowest band that its discount doesn't exceed."""
-    step = f"{band_width_pct:d} * quantity * unit_price"
+    step = f"{band_width_pct:d} * (quantity * unit_price)"
     band = f"int({band_width_pct:d} * ((100 * discount_amount + {step} - {CENT}) div ({step})))"
     lines = completed_lines(shop).where(
         "quantity * unit_price > 0 AND discount_amount >= 0 AND discount_amount <= quantity * unit_price"

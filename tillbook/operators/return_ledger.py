@@ -71,6 +71,7 @@ def judged_requests(shop: Shop, headers: DataFrame, lines: DataFrame) -> DataFra
     orders = shop.orders.selectExpr("order_id", "order_date", "status", "true AS has_order")
     refusals = " ".join(f"WHEN {test} THEN '{name}'" for name, test in REFUSALS.items())
     asked = "round(paid_amount * coalesce(refund_share, 0), 2)"
+    refund = f"if(paid_amount > 0, greatest(least({asked}, nullif(selected_net, 0), paid_amount), 0), NULL)"
     return (
         with_returned(headers, shop.returns)
         .join(orders, "order_id", "left")
@@ -86,7 +87,7 @@ def judged_requests(shop: Shop, headers: DataFrame, lines: DataFrame) -> DataFra
             "selected_lines",
             "selected_net",
             "last_item_id",
-            f"CAST(greatest(least({asked}, nullif(selected_net, 0), paid_amount), 0) AS DECIMAL(14, 2)) AS refund_amount",
+            f"CAST({refund} AS DECIMAL(14, 2)) AS refund_amount",
         )
     )
 
@@ -105,7 +106,8 @@ def allocate_refunds(returns: DataFrame, lines: DataFrame) -> DataFrame:
     refunds = returns.selectExpr(
         "order_id", "return_id", "refund_amount AS return_refund", "selected_lines", "selected_net", "last_item_id"
     )
-    share = ratio("return_refund * if(selected_net > 0, line_net, 1)", "if(selected_net > 0, selected_net, selected_lines)")
+    weight, all_weights = "if(selected_net > 0, line_net, 1)", "if(selected_net > 0, selected_net, selected_lines)"
+    share = ratio(f"return_refund * {weight}", all_weights)
     kept = ("return_id", "return_item_id", "order_id", "order_item_id", "quantity", "line_net", "return_refund")
     shares = materialize(
         skew_join(lines, refunds, "order_id").selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import exprs
 from tillbook.functions.money import percent, total
 from tillbook.functions.text import folded
-from tillbook.operators.facts import COMPLETED, catalogue, completed_lines, with_returned
+from tillbook.operators.facts import COMPLETED, completed_lines, with_catalogue, with_returned
 from tillbook.shop import Shop
 from tillbook.sources.workspace import materialize
 
@@ -30,7 +30,7 @@ def overall_return_rate(shop: Shop) -> DataFrame:
 
 def category_return_rate(shop: Shop) -> DataFrame:
     """Of the completed orders containing a category, the share with a return, whichever goods came back."""
-    contained = shop.order_items.join(catalogue(shop), "product_id").selectExpr("order_id", "category_name").distinct()
+    contained = with_catalogue(shop.order_items, shop).selectExpr("order_id", "category_name").distinct()
     rates = _return_rate(contained.join(_completed_orders(shop), "order_id"), "category_name")
     return rates.orderBy(F.desc("return_rate_pct"), F.asc_nulls_last("category_name"))
 
@@ -76,9 +76,9 @@ def sku_return_rate(shop: Shop) -> DataFrame:
 
 def return_reasons_by_category(shop: Shop) -> DataFrame:
     """Returns, units and refunds by the category of the returned lines and the reason given, with its share."""
+    sent_back = shop.return_items.join(shop.order_items.selectExpr("order_item_id", "product_id"), "order_item_id")
     per_return = (
-        shop.return_items.join(shop.order_items.selectExpr("order_item_id", "product_id"), "order_item_id")
-        .join(catalogue(shop), "product_id")
+        with_catalogue(sent_back, shop)
         .groupBy("return_id", "category_name")
         .agg(*exprs("sum(quantity) AS units", "sum(refund_amount) AS refunded"))
     )

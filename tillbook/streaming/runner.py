@@ -7,8 +7,10 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.releases import Target
+from tillbook.sources.workspace import runs_in_one_process
 
-# State with an entry per key is kept on the executors' disks, and only its changes are checkpointed.
+# On a cluster, state with an entry per key is kept on the executors' disks, and only its changes are checkpointed.
+# A local session has to opt in, because RocksDB's maintenance thread can crash a JVM that exits right after a stream.
 ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,8 +35,9 @@ def run(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(store).trigger(**trigger)
+    on_disk = state_per_key and not runs_in_one_process(stream.sparkSession)
     # A query copies the session's settings when it starts, so they can be put back straight away.
-    with _settings(stream.sparkSession, ON_DISK_STATE if state_per_key else {}):
+    with _settings(stream.sparkSession, ON_DISK_STATE if on_disk else {}):
         query = writer.start(checkpointLocation=f"{target.path}/_checkpoint")
     try:
         query.awaitTermination()
