@@ -10,6 +10,7 @@ import pytest
 from tests.comparison import sorted_tuples
 from tests.shops import rows, write_shop
 from tillbook import Shop
+from tillbook.distributed import joins
 from tillbook.operators import centrality
 from tillbook.operators.baskets import Baskets, count_partners, frequent_sets, product_pairs
 
@@ -59,7 +60,7 @@ def test_frequent_sets(baskets, share, needed):
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_rank(baskets, broadcast_limit, monkeypatch):
-    monkeypatch.setattr(centrality, "MAX_BROADCAST_PRODUCTS", broadcast_limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     links = {product: Counter() for product in sorted(set().union(*BASKETS))}
     for basket in BASKETS:
         for product, partner in permutations(basket, 2):

@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import example, given, settings
@@ -88,14 +89,15 @@ def test_malformed_records_are_kept_aside_or_fail_a_strict_load(spark, tmp_path,
     assert as_tuples(aside) == [(1, "categories.csv", 3, "type", "category_id", "two,Maps,")]
 
 
-AWKWARD_TEXTS = ["", " ", '"', '""', ",", "\n", "\r", "\r\n", " a\r", "\\", '\\"', "null", "\\N", "#", "\0", "﻿"]
+AWKWARD_TEXTS = ["", " ", '"', '""', ",", "\n", "\r", "\r\n", " a\r", "\\", '\\"', "null", "\\N", "#", "\0", "\ufeff"]
 INSTANTS = st.datetimes(datetime(1, 1, 2), datetime(9999, 12, 30), timezones=st.just(UTC))
 TEXTS = st.text() | st.lists(st.sampled_from(AWKWARD_TEXTS), max_size=4).map("".join)
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.none() | TEXTS, st.none() | INSTANTS), min_size=40))
 @example([(text, None) for text in [*AWKWARD_TEXTS, None, "long " * 10_000]])
+@example([("".join(letters), None) for letters in product('",\n\r\0 a\\', repeat=4)])
 def test_export_round_trip_is_lossless(spark, tmp_path_factory, cells):
     expected = [(number, *cell) for number, cell in enumerate(cells)]
     folder = str(tmp_path_factory.mktemp("export") / "categories.csv")

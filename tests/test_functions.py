@@ -22,7 +22,7 @@ def exactly(numerator: Fraction, denominator: Decimal, places: int) -> Fraction
     return Fraction(int(scaled + Fraction(1 if scaled > 0 else -1, 2)), 10**places)
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(AMOUNTS, AMOUNTS), min_size=30))
 @example([(Decimal("100.00"), Decimal(20001)), (Decimal("2.01"), Decimal(2)), (Decimal("-2.01"), Decimal(2))])
 def test_ratios_are_rounded_once_with_halves_away_from_zero(spark, pairs):

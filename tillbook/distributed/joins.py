@@ -3,9 +3,18 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.distributed.frames import stacked
 
+# With rows of a few numbers or a path, this is at most a few hundred megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Count a narrow, stored table and have it broadcast if it is small enough; otherwise its joins shuffle."""
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join that can be split although its neighbours in the plan group or join on the same key.

@@ -22,7 +22,7 @@ from tillbook.operators.facts import COMPLETED
 from tillbook.shop import Shop
 from tillbook.sources.workspace import materialize
 
-BULK_SIZE = 256
+MAX_ORDINARY_SIZE = 256
 
 # Each basket that a product sets aside costs one lookup per partner, so only the worst few are worth it.
 MAX_SET_ASIDE = 8
@@ -30,37 +30,37 @@ MAX_SET_ASIDE = 8
 
 @dataclass(frozen=True)
 class Baskets:
-    """`members` has `order_id, product_id, basket_size`. Baskets of more than `bulk_size` products are bulk."""
+    """`members` has `order_id`, `product_id` and `bulk_size`: the size of a bulk basket, null for any other."""
 
     members: DataFrame
     count: int
-    largest: int
-    bulk_size: int
+    has_bulk: bool
+    max_ordinary_size: int
 
     @classmethod
-    def of(cls, shop: Shop, bulk_size: int = BULK_SIZE) -> Baskets:
+    def of(cls, shop: Shop, max_ordinary_size: int = MAX_ORDINARY_SIZE) -> Baskets:
         lines = shop.order_items.where("product_id IS NOT NULL").selectExpr("order_id", "product_id")
-        members = skew_join(lines, shop.orders.where(COMPLETED), "order_id", "left_semi").distinct()
-        sizes = members.groupBy("order_id").agg(F.expr("count(*) AS basket_size"))
-        members = materialize(skew_join(members, sizes, "order_id"))
-        by_size = members.groupBy("basket_size").count()
-        count, largest = by_size.selectExpr("sum(count div basket_size)", "max(basket_size)").first()
-        return cls(members, count or 0, largest or 0, bulk_size)
-
-    @property
-    def has_bulk(self) -> bool:
-        return self.largest > self.bulk_size
+        members = materialize(skew_join(lines, shop.orders.where(COMPLETED), "order_id", "left_semi").distinct())
+        sizes = members.groupBy("order_id").count()
+        count, largest = sizes.selectExpr("count(*)", "coalesce(max(count), 0)").first()
+        has_bulk = largest > max_ordinary_size
+        if has_bulk:
+            bulk = sizes.where(f"count > {max_ordinary_size:d}").toDF("order_id", "bulk_size")
+            members = materialize(skew_join(members, bulk, "order_id", "left"))
+        else:
+            members = members.selectExpr("*", "bigint(NULL) AS bulk_size")
+        return cls(members, count, has_bulk, max_ordinary_size)
 
     def products(self) -> DataFrame:
         """The number of `baskets` that hold each product."""
         return self.members.groupBy("product_id").agg(F.expr("count(*) AS baskets"))
 
     def bulk_members(self) -> DataFrame:
-        return self.members.where(f"basket_size > {self.bulk_size}")
+        return self.members.where("bulk_size IS NOT NULL")
 
     def set_aside(self, per_product: int) -> DataFrame:
         """The memberships of each product in its largest bulk baskets."""
-        largest_first = "basket_size DESC, order_id"
+        largest_first = "bulk_size DESC, order_id"
         return top_per_group(self.bulk_members(), ["product_id"], largest_first, per_product, "rank").drop("rank")
 
 
@@ -74,10 +74,10 @@ def count_partners(baskets: Baskets, set_aside: int, wanted: str) -> DataFrame:
     """
     searching = baskets.members
     if baskets.has_bulk:
-        aside = materialize(baskets.set_aside(set_aside).drop("basket_size"))
+        aside = materialize(baskets.set_aside(set_aside).drop("bulk_size"))
         searching = searching.join(aside, ["order_id", "product_id"], "left_anti")
 
-    blocks = f"((basket_size - 1) div {baskets.bulk_size} + 1)"
+    blocks = f"(coalesce(bulk_size - 1, 0) div {baskets.max_ordinary_size} + 1)"
     seekers = searching.selectExpr("order_id", "product_id", f"explode(sequence(0, {blocks} - 1)) AS block")
     offered = baskets.members.selectExpr(
         "order_id", "product_id AS partner_id", f"pmod(xxhash64(product_id), {blocks}) AS block"

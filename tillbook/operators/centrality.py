@@ -1,86 +1,72 @@
 """PageRank on the co-purchase network, in which two products are linked by the number of baskets they share.
 
-A bulk order links all of its products with each other, which is too many links to list. Instead each product sends
-score *into* its largest bulk basket, and the basket hands the pooled score to all its members. The result is the same.
+A bulk order links all of its products with each other, which is too many links to list. Instead each product pays its
+share *into* its largest bulk basket, and the basket hands the pool to all its members. The result is the same.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.distributed import joins
 from tillbook.distributed.frames import stacked
-from tillbook.distributed.joins import skew_join
 from tillbook.functions import exprs
 from tillbook.operators.baskets import Baskets, count_partners
-from tillbook.sources.workspace import materialize, materialize_all
+from tillbook.sources.workspace import materialize
 
-# Scores are broadcast for up to this many products, which is some tens of megabytes, and shuffled beyond it.
-MAX_BROADCAST_PRODUCTS = 500_000
 ITERATIONS_PER_CHECKPOINT = 5
 
 
 def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each product's number of `neighbours` and its weighted PageRank `score` after `iterations` steps."""
-    products, partners = materialize_all(
-        baskets.members.groupBy("product_id").agg(F.expr("sum(basket_size - 1) AS out_weight")),
-        count_partners(baskets, set_aside=1, wanted="product_id <> partner_id"),
+    partners = count_partners(baskets, set_aside=1, wanted="product_id <> partner_id")
+    # A partner that was also looked up in the set-aside basket is counted among that basket's members instead.
+    links = materialize(
+        partners.selectExpr("product_id", "partner_id", "together - looked_up AS weight", "1 - looked_up AS neighbours")
     )
-    pooling = baskets.set_aside(per_product=1)
-    product_count, isolated_count = products.selectExpr("greatest(count(*), 1)", "count_if(out_weight = 0)").first()
-    linked = products.where("out_weight > 0")
-    hops = _hops(baskets, linked, partners, pooling)
+    pools = baskets.set_aside(per_product=1).selectExpr("*", "bulk_size - 1 AS weight", "bulk_size - 1 AS neighbours")
+    if baskets.has_bulk:
+        pools = materialize(pools)
+    products = materialize(
+        stacked([baskets.members.selectExpr("product_id", "0L AS weight", "0L AS neighbours"), links, pools])
+        .groupBy("product_id")
+        .agg(*exprs("sum(neighbours) AS neighbours", "sum(weight) AS out_weight"))
+    )
+    count, isolated_count = products.selectExpr("greatest(count(*), 1)", "count_if(out_weight = 0)").first()
 
     # Products without neighbours spread their score evenly and receive nothing else. They all have the same score,
     # which is also the part that every other product gets for free, so that part needs no job.
-    floor = 1 / product_count
-    scores = linked.selectExpr("product_id AS node", "false AS is_pool", f"{floor!r}D AS score")
+    floor = 1 / count
+    scores = products.selectExpr("*", f"{floor!r}D AS score")
     for iteration in range(1, iterations + 1):
-        floor = (1 - damping + damping * isolated_count * floor) / product_count
-        for hop in hops:
-            scores = _pass_along(hop, scores, broadcast=product_count <= MAX_BROADCAST_PRODUCTS)
-        scores = scores.selectExpr("node", "is_pool", f"{floor!r}D + {damping!r}D * score AS score")
-        if iteration % ITERATIONS_PER_CHECKPOINT == 0:
+        floor = (1 - damping + damping * isolated_count * floor) / count
+        shares = scores.selectExpr("product_id", "try_divide(score, out_weight) AS share")
+        transfers = [_join(links, shares, count).selectExpr("partner_id AS product_id", "weight * share AS received")]
+        if baskets.has_bulk:
+            transfers += _through_pools(_join(pools, shares, count), baskets.bulk_members(), count)
+        measures = exprs(
+            "max(neighbours) AS neighbours",
+            "max(out_weight) AS out_weight",
+            f"{floor!r}D + {damping!r}D * coalesce(sum(received), 0) AS score",
+        )
+        scores = stacked([products, *transfers]).groupBy("product_id").agg(*measures)
+        # With pools an iteration reads the scores three times, so the plan would triple if it weren't cut each time.
+        if baskets.has_bulk or iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-
-    parts = [
-        products.selectExpr("product_id", "0L AS neighbours"),
-        partners.where("looked_up = 0").selectExpr("product_id", "1L AS neighbours"),
-        pooling.selectExpr("product_id", "basket_size - 1 AS neighbours"),
-        scores.selectExpr("node AS product_id", "score"),
-    ]
-    measures = exprs("sum(neighbours) AS neighbours", f"coalesce(max(score), {floor!r}D) AS score")
-    return stacked(parts).groupBy("product_id").agg(*measures)
+    return scores.drop("out_weight")
 
 
-def _hops(baskets: Baskets, linked: DataFrame, partners: DataFrame, pooling: DataFrame) -> list[DataFrame]:
-    """The weighted arcs that score travels in one iteration: one hop, or two if it passes through bulk baskets."""
-
-    def arcs(rows: DataFrame, source: str, target: str, weight: str) -> DataFrame:
-        return rows.selectExpr(
-            f"{source} AS node",
-            f"{source == 'order_id'} AS is_pool",
-            f"{target} AS target",
-            f"{target == 'order_id'} AS target_is_pool",
-            f"double({weight}) AS weight",
-        )
-
-    if not baskets.has_bulk:
-        direct = arcs(partners.join(linked, "product_id"), "product_id", "partner_id", "together / out_weight")
-        return [materialize(direct)]
-    inward = [
-        arcs(linked, "product_id", "product_id", "1 / out_weight"),
-        arcs(pooling.join(linked, "product_id"), "product_id", "order_id", "1 / out_weight"),
-    ]
-    outward = [
-        arcs(partners, "product_id", "partner_id", "together - looked_up"),
-        arcs(baskets.bulk_members(), "order_id", "product_id", "1"),
-        # A product gets its own contribution back from the pool and has to give it up again.
-        arcs(pooling, "product_id", "product_id", "-1"),
+def _through_pools(paid_in: DataFrame, bulk_members: DataFrame, product_count: int) -> list[DataFrame]:
+    """Every member of a bulk basket receives the whole pool, less what it has paid in itself."""
+    pooled = paid_in.groupBy("order_id").agg(F.expr("sum(share) AS received"))
+    return [
+        _join(bulk_members, pooled, product_count).selectExpr("product_id", "received"),
+        paid_in.selectExpr("product_id", "-share AS received"),
     ]
-    return materialize_all(stacked(inward), stacked(outward))
 
 
-def _pass_along(arcs: DataFrame, scores: DataFrame, broadcast: bool) -> DataFrame:
-    source = ["node", "is_pool"]
-    sent = arcs.join(F.broadcast(scores), source) if broadcast else skew_join(arcs, scores, source)
-    targets = exprs("target AS node", "target_is_pool AS is_pool")
-    return sent.groupBy(*targets).agg(F.expr("sum(weight * score) AS score"))
+def _join(rows: DataFrame, values: DataFrame, product_count: int) -> DataFrame:
+    """Join on the first column of `values`, which has at most one row per product and is broadcast if those are few."""
+    key = values.columns[0]
+    if product_count <= joins.MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(values), key)
+    return joins.skew_join(rows, values, key)

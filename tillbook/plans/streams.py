@@ -65,7 +65,7 @@ def stream_trending_products(
     """Keep the best sellers of every sliding four-week window current as order lines arrive."""
     store = Target(spark, target)
     lines = arrivals(spark, source, "order_items", store)
-    return reports.keep_trending_products(lines, Shop.read(spark, source), store, limit, every)
+    return reports.keep_trending_products(lines, Shop.read(spark, source), store, limit, every=every)
 
 
 def stream_orders_upsert(

@@ -48,7 +48,7 @@ class Exports:
             unpack(archive, folder, wanted)
             unpacked = find_exports(spark, folder)
             found = {export: unpacked.get(export, {}) for export in _archived_tables(archive)}
-        paths = [files[table.name] for files in found.values() for table in wanted if table.name in files]
+        paths = {table.name: [files[table.name] for files in found.values() if table.name in files] for table in wanted}
         return cls(read_lines(spark, paths), found)
 
     def records(self, table: Table) -> DataFrame:

@@ -29,6 +29,12 @@ def write_csv(rows: DataFrame, table: Table, folder: str) -> None:
 
 def read_csv(spark: SparkSession, table: Table, folder: str) -> DataFrame:
     """Read what `write_csv` wrote. A damaged record fails the read."""
-    # Unquoted empty fields are null whatever the null marker is. One that no text equals keeps `""` from being null.
-    options = DIALECT | {"multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
-    return spark.read.schema(table.schema).options(**options).csv(folder)
+    options = {
+        "multiLine": "true",
+        "mode": "FAILFAST",
+        # Unquoted empty fields are null whatever the marker is. One that no text equals keeps `""` from being null.
+        "nullValue": uuid.uuid4().hex,
+        # Left unset, this is the NUL character, which the reader would then drop wherever it touches a quote.
+        "charToEscapeQuoteEscaping": '"',
+    }
+    return spark.read.schema(table.schema).options(**DIALECT, **options).csv(folder)

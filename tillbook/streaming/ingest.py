@@ -18,18 +18,19 @@ def ingest_csv(spark: SparkSession, landing: str, table: Table, target: Target,
     and parents are not tested, since a parent may simply not have landed yet.
     """
 
-    def typed_rows(records: DataFrame) -> DataFrame:
-        return records.selectExpr("export_id", *table.columns)
+    def judged(text: DataFrame) -> DataFrame:
+        records = parse(number_lines(text.selectExpr("*", "path AS file_name")), table)
+        return records.selectExpr("*", f"coalesce('format:' || problem, {first_broken_rule(table)}) AS rule")
+
+    def good(records: DataFrame) -> DataFrame:
+        return records.where("rule IS NULL").selectExpr("export_id", *table.columns)
 
     def store(text: DataFrame, batch_id: int) -> None:
-        rule = f"coalesce('format:' || problem, {first_broken_rule(table)}) AS rule"
-        with cached(parse(number_lines(text, file_name="path"), table).selectExpr("*", rule)) as records:
+        with cached(judged(text)) as records:
             bad = records.where("rule IS NOT NULL").selectExpr("export_id", "file_name", "line_no", "line_text", "rule")
-            target.publish({table.name: typed_rows(records.where("rule IS NULL")), "quarantine": bad}, batch_id)
+            target.publish({table.name: good(records), "quarantine": bad}, batch_id)
 
     waiting = open_text(spark.read, landing)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch(len(waiting.inputFiles())))
     run(open_text(reader, landing), target, store, "append", every)
-    if target.latest() is None:
-        return typed_rows(parse(number_lines(waiting, file_name="path"), table))
-    return target.read_appended(table.name)
+    return target.read_appended(table.name) if target.latest() else good(judged(waiting.limit(0)))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.distributed.joins import skew_join
 from tillbook.distributed.ordering import one_per_group
+from tillbook.functions import exprs
 from tillbook.sources.releases import Release, Target
 
 CHANGED, WHOLE = "changed_rows", "all_rows"
@@ -14,32 +15,36 @@ CHANGED, WHOLE = "changed_rows", "all_rows"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per `key`: the highest by the columns `rank`, or else the one upserted last.
+    """A table with one row per `key`.
 
-    A batch stores only its own rows, so it costs the same however large the table is, and reading picks the winners.
-    After `fold_after` batches the winners are stored whole, and readers need nothing older.
+    Of several rows with one key, the highest by the columns `rank` wins, and then the one upserted last. In a table
+    of counters, whose other columns are all `summed`, they are added up instead.
+
+    A batch stores only its own rows, so it costs the same however large the table is, and reading combines them.
+    After `fold_after` batches the combined rows are stored whole, and readers need nothing older.
     """
 
     target: Target
     key: Sequence[str]
     rank: Sequence[str] = ()
+    summed: Sequence[str] = ()
     fold_after: int = 24
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch. Storing it again under the same number changes nothing."""
-        rows = rows.selectExpr("*", f"{batch_id:d}L AS _batch")
-        releases = self._live_releases(before=batch_id)
-        if len(releases) < self.fold_after:
-            self.target.publish({CHANGED: rows}, batch_id)
-        else:
-            self.target.publish({WHOLE: self._winners(self._rows_of(releases).unionByName(rows))}, batch_id)
+    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch and return its rows as stored. Storing it again under the same number changes nothing."""
+        earlier = self._live_releases(before=batch_id)
+        with self.target.new_release(batch_id) as release:
+            release.write(CHANGED, rows.selectExpr("*", f"{batch_id:d}L AS _batch"))
+            if len(earlier) >= self.fold_after:
+                release.write(WHOLE, self._combined(self._rows_of([release, *earlier])))
+        return release.read(CHANGED).drop("_batch")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of `matching`, whose columns are part of the key."""
         rows = self._rows_of(self._live_releases() or [self.target.current()])
         if matching is not None:
             rows = skew_join(rows, matching, matching.columns, "left_semi")
-        return self._winners(rows).drop("_batch")
+        return self._combined(rows).drop("_batch")
 
     def _live_releases(self, before: int | None = None) -> list[Release]:
         releases = []
@@ -50,9 +55,11 @@ class KeyedTable:
         return releases
 
     def _rows_of(self, releases: Sequence[Release]) -> DataFrame:
-        (schema,) = releases[0].schemas.values()
-        paths = (release.path_of(name) for release in releases for name in release.schemas)
-        return self.target.spark.read.schema(schema).parquet(*paths)
+        paths = (release.path_of(WHOLE if WHOLE in release.schemas else CHANGED) for release in releases)
+        return self.target.spark.read.schema(releases[0].schemas[CHANGED]).parquet(*paths)
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return one_per_group(rows, self.key, "max", by=[*self.rank, "_batch"])
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        if not self.summed:
+            return one_per_group(rows, self.key, "max", by=[*self.rank, "_batch"])
+        sums = (f"sum({name}) AS {name}" for name in self.summed)
+        return rows.groupBy(*self.key).agg(*exprs(*sums, "max(_batch) AS _batch"))

@@ -13,7 +13,7 @@ from tillbook.schema import ORDERS
 from tillbook.shop import Shop
 from tillbook.sources.releases import Target
 from tillbook.streaming.keyed_table import KeyedTable
-from tillbook.streaming.runner import cached, lookup_table, run
+from tillbook.streaming.runner import cached, look_up, lookup_table, run
 
 
 def keep_latest_orders(changes: DataFrame, target: Target, every: str | None = None) -> DataFrame:
@@ -55,8 +55,8 @@ def match_payments(
     outcomes = KeyedTable(target / "outcomes", key=["order_id"])
 
     def store(arrived: DataFrame, batch_id: int) -> None:
-        events.upsert(arrived, batch_id)
-        with cached(events.read(matching=arrived.selectExpr("order_id").distinct())) as known:
+        mentioned = events.upsert(arrived, batch_id).selectExpr("order_id").distinct()
+        with cached(events.read(matching=mentioned)) as known:
             placed = known.where("payment_id IS NULL").selectExpr("order_id", "order_date")
             paid = known.where("payment_id IS NOT NULL").drop("order_date")
             outcomes.upsert(payment_outcomes(placed, paid, within_hours), batch_id)
@@ -81,13 +81,13 @@ def route_returns(returns: DataFrame, shop: Shop, target: Target, every: str | N
                        ELSE 'accepted' END"""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as rows:
+        judged = look_up(batch, standing, "order_id", "left").selectExpr(
+            *batch.columns, f"{paid} AS paid_amount", f"{verdict} AS verdict"
+        )
+        with cached(judged) as rows:
             routes = {"accepted": rows.where("verdict = 'accepted'"), "rejected": rows.where("verdict <> 'accepted'")}
             target.publish(routes, batch_id)
 
     with lookup_table(orders.join(paid_per_order(shop.payments), "order_id", "full"), "order_id") as standing:
-        judged = returns.join(standing, "order_id", "left").selectExpr(
-            *returns.columns, f"{paid} AS paid_amount", f"{verdict} AS verdict"
-        )
-        run(judged, target, store, "append", every)
+        run(returns, target, store, "append", every)
     return stacked(target.read_appended(name) for name in ("accepted", "rejected"))

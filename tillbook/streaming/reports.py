@@ -1,5 +1,6 @@
 """Reports that are kept current while rows arrive. Each job blocks as `runner.run` does and returns its table."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -9,22 +10,15 @@ from tillbook.distributed.frames import stacked
 from tillbook.distributed.ordering import top_per_group
 from tillbook.functions import exprs
 from tillbook.functions.dates import utc_day, utc_month
-from tillbook.functions.money import percent, total
+from tillbook.functions.money import amount, percent
 from tillbook.operators.facts import COMPLETED, SETTLED, settlements, with_balance, with_line_profit
 from tillbook.operators.profit import MARGIN_FLOOR_PCT, margins
 from tillbook.operators.revenue import monthly_totals
 from tillbook.operators.rfm import rfm_base
 from tillbook.shop import Shop
-from tillbook.sources.releases import Target
+from tillbook.sources.releases import Release, Target
 from tillbook.streaming.keyed_table import KeyedTable
-from tillbook.streaming.runner import lookup_table, run
-
-# Spark's windows count from 1970-01-01, a Thursday.
-DAYS_TO_FIRST_MONDAY = "4 days"
-
-
-def _sale_dates(shop: Shop) -> DataFrame:
-    return shop.orders.where(f"{COMPLETED} AND order_date IS NOT NULL").selectExpr("order_id", "order_date")
+from tillbook.streaming.runner import look_up, lookup_table, run
 
 
 def keep_kpi_monthly(orders: DataFrame, shop: Shop, target: Target, every: str | None = None) -> DataFrame:
@@ -44,26 +38,33 @@ def keep_rfm_base(orders: DataFrame, shop: Shop, target: Target, every: str | No
 
 
 def keep_payments_daily(payments: DataFrame, target: Target, every: str | None = None) -> DataFrame:
-    """Maintain attempts, failures and takings by day and method. Every payment id is remembered, so it counts once."""
-    measures = exprs(
-        "count(*) AS attempts",
-        "count_if(status = 'failed') AS failed",
-        f"count_if({SETTLED}) AS settled",
-        f"{total(f'if({SETTLED}, paid_amount, NULL)')} AS settled_amount",
-    )
-    days = (
+    """Maintain `payments_daily`: attempts, failures and takings by day and method, each payment counting once.
+
+    A payment is new in the batch that has seen all its deliveries so far. Finding that by aggregation, unlike
+    `dropDuplicates`, merges copies before the shuffle, so a flood of redeliveries doesn't land on one task.
+    """
+    first_deliveries = (
         payments.where("paid_at IS NOT NULL")
-        .selectExpr("payment_id", f"{utc_day('paid_at')} AS day", "method", "status", "paid_amount")
-        .dropDuplicates(["payment_id"])
-        .groupBy("day", "method")
-        .agg(*measures)
-        .selectExpr("*", f"{percent('failed', 'attempts')} AS failure_rate_pct")
+        .selectExpr("*", f"{utc_day('paid_at')} AS day", "current_timestamp() AS batch_time")
+        .groupBy("payment_id", "day", "method", "status", "paid_amount")
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .selectExpr(
+            "day",
+            "method",
+            "1L AS attempts",
+            "bigint(status <=> 'failed') AS failed",
+            f"if({SETTLED}, 1L, 0L) AS settled",
+            f"{amount(f'if({SETTLED}, coalesce(paid_amount, 0), 0)')} AS settled_amount",
+        )
     )
 
-    def store(rows: DataFrame, batch_id: int) -> None:
-        target.publish({"payments_daily": rows}, batch_id)
+    def store(new: DataFrame, batch_id: int) -> None:
+        days = _added_to(target.latest(before=batch_id), "payments_daily", new, key=["day", "method"])
+        failure_rate = f"{percent('failed', 'attempts')} AS failure_rate_pct"
+        target.publish({"payments_daily": days.selectExpr("*", failure_rate)}, batch_id)
 
-    run(days, target, store, "complete", every, state_per_key=True)
+    run(first_deliveries, target, store, "update", every, state_per_key=True)
     return target.read("payments_daily")
 
 
@@ -72,51 +73,78 @@ def keep_margin_alerts(
 ) -> DataFrame:
     """Maintain `open_alerts`: the categories and months whose margin is below the floor.
 
-    Each batch also appends to `alert_events` which alerts it has "raised" and which it has "withdrawn".
+    Each batch also brings all `margins` up to date, and appends to `alert_events` which alerts it has "raised" and
+    which it has "withdrawn".
     """
     cell = ["category_name", "month"]
 
-    def store(alerts: DataFrame, batch_id: int) -> None:
+    def store(lines: DataFrame, batch_id: int) -> None:
         previous = target.latest(before=batch_id)
+        sales = [
+            with_line_profit(lines, shop)
+            .groupBy("order_id", "category_name")
+            .agg(*exprs("sum(revenue_line) AS revenue", "sum(cogs_line) AS cogs"))
+            .join(orders, "order_id")
+            .selectExpr("*", f"{utc_month('order_date')} AS month")
+        ]
+        changes = []
+        if previous:
+            sales.append(previous.read("margins").selectExpr("*", "revenue - gross_profit AS cogs"))
+            changes.append(previous.read("open_alerts").selectExpr(*cell, "-1 AS change"))
         with target.new_release(batch_id) as release:
-            release.write("open_alerts", alerts)
-            signed = [release.read("open_alerts").selectExpr(*cell, "1 AS change")]
-            if previous:
-                signed.append(previous.read("open_alerts").selectExpr(*cell, "-1 AS change"))
-            event = F.expr("CASE sum(change) WHEN 1 THEN 'raised' WHEN -1 THEN 'withdrawn' END AS event")
-            events = stacked(signed).groupBy(*cell).agg(event).where("event IS NOT NULL")
-            release.write("alert_events", events.selectExpr("*", f"{batch_id}L AS batch_id"))
+            release.write("margins", margins(stacked(sales), *cell))
+            alerts = release.read("margins").where(f"gross_margin_pct < {floor_pct:f}")
+            changes.append(alerts.selectExpr(*cell, "1 AS change"))
+            event = "CASE sum(change) WHEN 1 THEN 'raised' WHEN -1 THEN 'withdrawn' END AS event"
+            events = stacked(changes).groupBy(*cell).agg(*exprs(event, f"{batch_id}L AS batch_id"))
+            release.write_all({"open_alerts": alerts, "alert_events": events.where("event IS NOT NULL")})
 
     with lookup_table(_sale_dates(shop), "order_id") as orders:
-        sales = with_line_profit(order_items.join(orders, "order_id"), shop).selectExpr(
-            "category_name", f"{utc_month('order_date')} AS month", "revenue_line AS revenue", "cogs_line AS cogs"
-        )
-        run(margins(sales, *cell).where(f"gross_margin_pct < {floor_pct:f}"), target, store, "complete", every)
+        run(order_items, target, store, "append", every)
     return target.read("open_alerts")
 
 
 def keep_trending_products(
-    order_items: DataFrame, shop: Shop, target: Target, limit: int = 20, every: str | None = None
+    order_items: DataFrame, shop: Shop, target: Target, limit: int = 20, weeks: int = 4, every: str | None = None
 ) -> DataFrame:
-    """Maintain `rankings`: the best sellers by units in four-week windows that start every Monday.
+    """Maintain `rankings`: the best sellers by units in windows of some `weeks` that start every Monday.
 
-    Units only grow, so a window's new leaders are among its old leaders and the products that the batch has changed.
+    Units are stored per product and week. They only grow, so a window's new leaders are among its old leaders and the
+    products that the batch has sold.
     """
+    weekly = KeyedTable(target / "weekly_units", key=["product_id", "week"], summed=["units"])
+    window_starts = f"explode(array({', '.join(f'week - {7 * back}' for back in range(weeks))})) AS window_start"
 
-    def store(changed: DataFrame, batch_id: int) -> None:
+    def store(lines: DataFrame, batch_id: int) -> None:
+        sold = (
+            look_up(lines, orders, "order_id")
+            .groupBy(*exprs("product_id", f"trunc({utc_day('order_date')}, 'week') AS week"))
+            .agg(F.expr("sum(quantity) AS units"))
+        )
+        changed = weekly.upsert(sold, batch_id).selectExpr("product_id").distinct()
+        contenders = (
+            weekly.read(matching=changed)
+            .selectExpr(window_starts, "product_id", "units")
+            .groupBy("window_start", "product_id")
+            .agg(F.expr("sum(units) AS units"))
+        )
         if previous := target.latest(before=batch_id):
-            contenders = stacked([previous.read("rankings"), changed])
-            changed = contenders.groupBy("window_start", "product_id").agg(F.expr("max(units) AS units"))
-        leaders = top_per_group(changed, ["window_start"], "units DESC, product_id", limit, rank="sales_rank")
+            unchanged = previous.read("rankings").join(changed, "product_id", "left_anti")
+            contenders = stacked([contenders, unchanged.drop("sales_rank")])
+        leaders = top_per_group(contenders, ["window_start"], "units DESC, product_id", limit, rank="sales_rank")
         target.publish({"rankings": leaders.selectExpr("window_start", "sales_rank", "product_id", "units")}, batch_id)
 
+    counted = order_items.where("product_id IS NOT NULL AND quantity > 0")
     with lookup_table(_sale_dates(shop), "order_id") as orders:
-        units = (
-            order_items.where("product_id IS NOT NULL AND quantity > 0")
-            .join(orders, "order_id")
-            .groupBy(F.window("order_date", "28 days", "7 days", DAYS_TO_FIRST_MONDAY), "product_id")
-            .agg(F.expr("sum(quantity) AS units"))
-            .selectExpr(f"{utc_day('window.start')} AS window_start", "product_id", "units")
-        )
-        run(units, target, store, "update", every, state_per_key=True)
+        run(counted.selectExpr("order_id", "product_id", "quantity"), target, store, "append", every)
     return target.read("rankings")
+
+
+def _sale_dates(shop: Shop) -> DataFrame:
+    return shop.orders.where(f"{COMPLETED} AND order_date IS NOT NULL").selectExpr("order_id", "order_date")
+
+
+def _added_to(previous: Release | None, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The sums of `rows` by `key`, on top of those that the previous batch has stored."""
+    sums = exprs(*(f"sum({name}) AS {name}" for name in rows.columns if name not in key))
+    return stacked([rows, previous.read(table)] if previous else [rows]).groupBy(*key).agg(*sums)

@@ -6,6 +6,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.distributed.joins import skew_join
 from tillbook.sources.releases import Target
 from tillbook.sources.workspace import runs_in_one_process
 
@@ -64,6 +65,11 @@ def lookup_table(rows: DataFrame, key: str) -> Iterator[DataFrame]:
         yield table
 
 
+def look_up(batch: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a batch to a `lookup_table`. Each key is fetched once, however many of the batch's rows have it."""
+    return skew_join(batch, table.join(batch.selectExpr(key).distinct(), key, "left_semi"), key, how)
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of `settings` that the user has not set themselves."""
