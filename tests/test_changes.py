@@ -60,7 +60,8 @@ def test_incremental_kpis_follow_an_order_from_month_to_month_and_leave_others_a
     )
 
     def revenue_after(order_changes: list[dict], first_payment: int) -> list[tuple]:
-        payments = rows("payment_id order_id status paid_amount", (1, 1, "captured", first_payment), (2, 2, "captured", 7))
+        paid = [(1, 1, "captured", first_payment), (2, 2, "captured", 7)]
+        payments = rows("payment_id order_id status paid_amount", *paid)
         source = source_of(orders=orders, payments=payments, order_changes=order_changes)
         return sorted_tuples(changes.kpi_monthly_incremental(spark, source, target).select("month", "net_revenue"))
 

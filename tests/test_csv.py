@@ -13,14 +13,15 @@ from tests.shops import at, rows
 from tillbook import Shop, Target
 from tillbook.distributed.frames import small_table
 from tillbook.plans import warehouse
-from tillbook.schema import CATEGORIES, RETURN_ITEMS, TABLES
+from tillbook.schema import CATEGORIES, RETURN_ITEMS
 from tillbook.sources import csv_files
 from tillbook.sources.csv_records import Exports, MalformedCsvError, parse
 from tillbook.sources.csv_tables import read_csv, write_csv
 
 
 def parsed(spark, table, lines) -> list[tuple]:
-    return as_tuples(parse(small_table(spark, [(line,) for line in lines], "line_text STRING"), table).drop("line_text"))
+    texts = small_table(spark, [(line,) for line in lines], "line_text STRING")
+    return as_tuples(parse(texts, table).drop("line_text"))
 
 
 def test_well_formed_records(spark):
@@ -73,7 +74,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, configure
 def test_an_archive_unpacked_into_parts_reads_back_line_for_line(spark, messy, tmp_path):
     archive = Shop.read(spark, messy).csv_lines.where("export_id < 3")
     folder = str(tmp_path / "exports")
-    csv_files.unpack(archive, folder, TABLES.values(), lines_per_part=25)
+    csv_files.unpack(archive, folder, lines_per_part=25)
     expected = archive.where("line_no > 1 AND endswith(file_name, '.csv')")
     assert sorted_tuples(Exports.from_files(spark, folder).lines) == sorted_tuples(expected)
 

@@ -129,9 +129,9 @@ def test_identical_customers_form_one_cluster(spark, source_of):
 
 def test_suggestions_beat_best_sellers_and_are_more_varied(spark, large, target):
     predictions.product_recommendations(spark, large, target)
-    quality = Target(spark, target).read("quality").first()
-    assert quality.model_hit_rate > quality.baseline_hit_rate > 0
-    assert quality.model_products > 2 * quality.baseline_products
+    baseline, model = Target(spark, target).read("quality").orderBy("method").collect()
+    assert model.hit_rate > baseline.hit_rate > 0
+    assert model.distinct_products > 2 * baseline.distinct_products
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -160,7 +160,7 @@ def test_suggestions_are_those_of_scoring_the_whole_catalogue(spark, messy):
 
 
 def test_elasticity_when_the_price_or_the_quantity_never_varies(spark, source_of):
-    lines = [(1, 1, "0.10"), (1, 3, "0.10"), (1, 7, "0.10"), (2, 2, "0.10"), (2, 2, "0.20"), (3, 1, "0.30"), (3, 9, "0.10")]
+    lines = [(1, 1, 0.1), (1, 3, 0.1), (1, 7, 0.1), (2, 2, 0.1), (2, 2, 0.2), (3, 1, 0.3), (3, 9, 0.1)]
     source = source_of(
         categories=rows("category_id", (1,), (2,), (3,)),
         products=rows("product_id category_id list_price", *((n, n, "0.30") for n in (1, 2, 3))),

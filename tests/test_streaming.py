@@ -75,10 +75,12 @@ def test_payments_match_whether_they_arrive_before_or_after_their_order(spark, t
     order, payment = "order_id order_date status", "payment_id order_id status paid_amount paid_at"
     early = (1, 2, "captured", 5, "2025-03-09")
     source = deliver(tmp_path, orders=rows(order, (1, "2025-03-09", "completed")), payments=rows(payment, early))
-    assert as_tuples(streams.stream_order_payment_match(spark, source, target)) == [(1, at("2025-03-09"), 0, 0, None, True)]
+    outcomes = streams.stream_order_payment_match(spark, source, target)
+    assert as_tuples(outcomes) == [(1, at("2025-03-09"), 0, 0, None, True)]
 
     last_moment, too_late = (2, 1, "captured", 7, "2025-03-10"), (3, 1, "captured", 9, "2025-03-10 00:00:00.000001")
-    deliver(tmp_path, orders=rows(order, (2, "2025-03-09", "completed")), payments=rows(payment, early, last_moment, too_late))
+    deliver(tmp_path, orders=rows(order, (2, "2025-03-09", "completed")))
+    deliver(tmp_path, payments=rows(payment, early, last_moment, too_late))
     assert sorted_tuples(streams.stream_order_payment_match(spark, source, target)) == [
         (1, at("2025-03-09"), 1, 7, at("2025-03-10"), False),
         (2, at("2025-03-09"), 1, 5, at("2025-03-09"), False),

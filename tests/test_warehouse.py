@@ -1,17 +1,20 @@
 """Loading a folder of CSV files, and publishing to a database. The shop and its people are made up."""
 
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 
 from tests.comparison import as_tuples, sorted_tuples
 from tillbook import Shop, Target
 from tillbook.operators import integrity
-from tillbook.plans import warehouse
+from tillbook.plans import reports, warehouse
 from tillbook.schema import ORDER_ITEMS, RETURN_ITEMS, TABLES
 from tillbook.sources import database
-from tillbook.sources.warehouse import complete_exports
+from tillbook.sources.warehouse import IncompleteLoadError
 
 T = "2025-01-31 23:30:00-01:00"
 
@@ -54,13 +57,33 @@ def test_exports_load_in_full_stop_at_a_fault_or_not_at_all(spark, tmp_path, tar
     nets = spark.sql("SELECT export_id, order_id, net_revenue FROM v_order_net_revenue")
     assert sorted_tuples(nets) == [(1, 1, 6), (1, 2, 1)]
 
+    assert reports.financial_totals(spark, f"{target}/export_id=1").first().net_revenue == 7
+    with pytest.raises(ValueError, match="export_id=1, export_id=2"):
+        reports.financial_totals(spark, target)
+
 
 def test_a_second_load_replaces_the_first(spark, tmp_path, target):
     warehouse.warehouse_load(spark, write_export(tmp_path / "first", categories=[f"1,Old,{T}", f"2,Gone,{T}"]), target)
     warehouse.warehouse_load(spark, write_export(tmp_path / "second"), target)
-    shop = complete_exports(Target(spark, target).current())
-    assert as_tuples(shop.categories.select("category_name")) == [("Tea",)]
-    assert shop.orders.count() == 2
+    assert as_tuples(Shop.read(spark, target).categories.select("category_name")) == [("Tea",)]
+    assert as_tuples(reports.kpi_monthly(spark, target)) == [(date(2025, 2, 1), 2, 0, 0, 7, 3.5)]
+
+
+def test_a_bad_delivery_need_not_cost_the_warehouse_and_an_export_loads_again(spark, tmp_path, target):
+    warehouse.warehouse_load(spark, write_export(tmp_path / "good"), target, all_or_nothing=True)
+    good = Target(spark, target).current()
+    warehouse.warehouse_load(spark, write_export(tmp_path / "short", orders=None), target)
+    with pytest.raises(IncompleteLoadError, match="export 1: return_items failed"):
+        warehouse.warehouse_load(spark, write_export(tmp_path / "bad", returns=[]), target, all_or_nothing=True)
+    with pytest.raises(FileNotFoundError):
+        warehouse.warehouse_load_quarantine(spark, str(tmp_path / "misspelt"), target)
+    assert Target(spark, target).current() == good
+
+    exported, copy = str(tmp_path / "exported"), str(tmp_path / "copy")
+    warehouse.warehouse_export(spark, target, exported)
+    warehouse.warehouse_load(spark, exported, copy, all_or_nothing=True)
+    for name in TABLES:
+        assert sorted_tuples(Target(spark, copy).read(name)) == sorted_tuples(good.read(name))
 
 
 def test_rejecting_a_customer_quarantines_all_that_depends_on_them(spark, tmp_path, target):
@@ -85,6 +108,35 @@ def test_what_passes_the_quarantine_keeps_every_rule(spark, messy, target):
     assert as_tuples(checked.selectExpr("count(DISTINCT table_name, rule)", "sum(violations)")) == [(95, 0)]
 
 
+def test_rejected_rows_are_those_that_inserting_one_by_one_would_refuse(spark, typical):
+    shop = Shop.read(spark, typical)
+    kept: dict[str, dict[int, dict]] = {name: {} for name in TABLES}
+    expected = []
+    for name, table in TABLES.items():
+        seen = set()
+        for row in sorted(shop[name].distinct().toArrow().to_pylist(), key=lambda row: row[table.key]):
+            claims = {(column, row[column]) for column in table.unique}
+            if (
+                any(value is None for column, value in row.items() if column != "provider_txn_id")
+                or any(isinstance(value, Decimal) and value < 0 for value in row.values())
+                or any(row[column] not in values for column, values in table.value_lists.items())
+                or row.get("quantity", 1) < 1
+                or (name == "order_items" and row["discount_amount"] > row["quantity"] * row["unit_price"])
+            ):
+                expected.append((name, row[table.key], "invalid"))
+                continue
+            if claims & seen:
+                expected.append((name, row[table.key], "duplicate"))
+            elif any(row[column] not in kept[parent] for column, parent in table.parents.items()):
+                expected.append((name, row[table.key], "orphaned"))
+            elif name == "returns" and kept["orders"][row["order_id"]]["status"] != "completed":
+                expected.append((name, row[table.key], "refused"))
+            else:
+                kept[name][row[table.key]] = row
+            seen |= claims
+    assert sorted_tuples(warehouse.rejected_rows(spark, typical).drop("rule")) == sorted(expected)
+
+
 @pytest.fixture
 def embedded(spark):
     with database.rehearsal_database(spark) as opened:
@@ -134,6 +186,20 @@ def test_a_failed_publish_leaves_the_old_tables_and_the_next_one_replaces_them(s
     assert embedded.row_count("categories") == 3
 
 
+def test_rows_that_a_repeated_task_inserts_twice_are_not_published(spark, source_of, embedded, monkeypatch):
+    write = DataFrameWriter.jdbc
+    repeats = {database.staging_name(TABLES["categories"]): 2}
+
+    def write_again_once(writer, url: str, table: str, *options) -> None:
+        for _ in range(repeats.pop(table, 1)):
+            write(writer, url, table, *options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_again_once)
+    source = source_of(categories=[{"category_id": 1, "category_name": "Tea", "created_at": "2025-01-01"}])
+    assert ("categories", 1, 0, 2) in as_tuples(warehouse.database_publish(spark, source, embedded.url))
+    assert not repeats
+
+
 def test_postgresql_deletes_owned_rows_but_protects_returned_items():
     dialect = database.DIALECTS["postgresql"]
     steps = [step for table in (ORDER_ITEMS, RETURN_ITEMS) for step in database.promote(table, dialect, next_id=5)]

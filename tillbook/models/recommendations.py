@@ -9,13 +9,12 @@ the order is that of the best-seller chart, so a customer who owns b of its prod
 n + b; the same holds for the overall chart and the categories without a boost.
 """
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.distributed.frames import side_by_side, stacked
+from tillbook.distributed.frames import stacked
 from tillbook.distributed.joins import skew_join
 from tillbook.distributed.ordering import Running, sliced, top_per_group, with_running
 from tillbook.functions import exprs
@@ -23,6 +22,7 @@ from tillbook.functions.dates import midnight
 from tillbook.operators.facts import purchases
 from tillbook.shop import Shop
 from tillbook.sources.releases import Release
+from tillbook.sources.workspace import materialize
 
 # A customer's own taste weighs as much as the shop's average once they have bought this many products.
 PRIOR_PURCHASES = 20
@@ -66,12 +66,41 @@ def train(owned: DataFrame, release: Release) -> None:
     release.write_all({"charts": charts, "tastes": tastes})
 
 
-def suggest(owned: DataFrame, release: Release, slots: int = 10, personal: bool = True) -> DataFrame:
-    """Each customer's best products that they don't own, by the saved model; without `personal`, the best sellers."""
-    tastes = release.read("tastes") if personal else release.read("tastes").where("overall")
+def suggest(owned: DataFrame, release: Release, slots: int = 10) -> DataFrame:
+    """Each customer's best products that they don't own, by the model saved in `release`."""
+    return _best_new_products(owned, release.read("tastes"), release.read("charts"), slots)
+
+
+def hit_rates(bought: DataFrame, suggestions: DataFrame, release: Release, slots: int = 10) -> DataFrame:
+    """The share of returning customers who bought a suggested product, and how many products were suggested to them.
+
+    Both are given for the "model" and for a "baseline" that suggests the plain best sellers.
+    """
+    returning = materialize(
+        bought.groupBy("customer_id").agg(F.expr("bool_or(before) AND bool_or(after) AS came_back")).where("came_back")
+    )
+    history = skew_join(bought, returning, "customer_id", "left_semi")
+    no_taste = release.read("tastes").where("overall").join(returning, "customer_id", "left_semi")
+    rivals = {
+        "model": suggestions.join(returning, "customer_id", "left_semi"),
+        "baseline": _best_new_products(history.where("before"), no_taste, release.read("charts"), slots),
+    }
+    measures = exprs(
+        f"try_divide(count(DISTINCT if(after, customer_id, NULL)), {returning.count()}) AS hit_rate",
+        "count(DISTINCT product_id) AS distinct_products",
+    )
+    return (
+        stacked(rows.selectExpr("*", f"'{name}' AS method") for name, rows in rivals.items())
+        .join(bought.where("after"), ["customer_id", "product_id"], "left")
+        .groupBy("method")
+        .agg(*measures)
+    )
+
+
+def _best_new_products(owned: DataFrame, tastes: DataFrame, charts: DataFrame, slots: int) -> DataFrame:
     candidates = (
         tastes.selectExpr("*", f"explode(sequence(1, owned + {slots:d})) AS place")
-        .join(release.read("charts"), [*_CHART, "place"])
+        .join(charts, [*_CHART, "place"])
         .selectExpr("customer_id", "product_id", "buyers * boost AS score")
     )
     # One aggregation merges a product's two chart entries and finds the products that the customer owns.
@@ -83,16 +112,3 @@ def suggest(owned: DataFrame, release: Release, slots: int = 10, personal: bool
     )
     best = top_per_group(new, ["customer_id"], "score DESC, product_id", slots, rank="slot")
     return best.selectExpr("customer_id", "slot", "product_id", "score")
-
-
-def hit_rates(bought: DataFrame, suggestions: Mapping[str, DataFrame]) -> DataFrame:
-    """For each named set of suggestions: the share of returning customers who went on to buy a suggested product."""
-    returning = bought.groupBy("customer_id").agg(F.expr("bool_or(before) AND bool_or(after) AS came_back"))
-    later = bought.where("after").selectExpr("customer_id", "product_id")
-    figures = [returning.selectExpr("count_if(came_back) AS returning_customers")]
-    for name, rows in suggestions.items():
-        hits = rows.join(later, ["customer_id", "product_id"])
-        figures.append(hits.selectExpr(f"count(DISTINCT customer_id) AS {name}_hits"))
-        figures.append(rows.selectExpr(f"count(DISTINCT product_id) AS {name}_products"))
-    rates = (f"try_divide({name}_hits, returning_customers) AS {name}_hit_rate" for name in suggestions)
-    return side_by_side(*figures).selectExpr("*", *rates)

@@ -20,9 +20,9 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
     """Each product's number of `neighbours` and its weighted PageRank `score` after `iterations` steps."""
     partners = count_partners(baskets, set_aside=1, wanted="product_id <> partner_id")
     # A partner that was also looked up in the set-aside basket is counted among that basket's members instead.
-    links = materialize(
-        partners.selectExpr("product_id", "partner_id", "together - looked_up AS weight", "1 - looked_up AS neighbours")
-    )
+    listed = ("product_id", "partner_id", "together - looked_up AS weight", "1 - looked_up AS neighbours")
+    # Stored by receiver, the links let each task add up whole sums, so an iteration shuffles products and not links.
+    links = materialize(partners.selectExpr(*listed).hint("rebalance", "partner_id"))
     pools = baskets.set_aside(per_product=1).selectExpr("*", "bulk_size - 1 AS weight", "bulk_size - 1 AS neighbours")
     if baskets.has_bulk:
         pools = materialize(pools)

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from tillbook.distributed.frames import stacked
 from tillbook.distributed.joins import skew_join
 from tillbook.distributed.ordering import Running, one_per_group, sliced, with_running
-from tillbook.schema import ORDERS
 from tillbook.shop import Shop
+from tillbook.sources.workspace import materialize
 
 CHANGE_RANK = ("updated_at", "change_id")
 IS_DELETE = "op = 'delete'"
 
 _STATE = f"if({IS_DELETE}, 'deleted', status)"
-_DETAILS = [name for name in ORDERS.columns if name != ORDERS.key]
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -33,20 +32,17 @@ def merge_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """`orders` after each one's last change, with its `origin`: kept, updated or inserted.
 
     A change replaces or deletes the whole order, unless the stored row was edited later than the change was made.
+    That is decided on ids and times alone, so with a short log the stored rows are never shuffled.
     """
-    details = f"struct({', '.join(_DETAILS)})"
-    stored = orders.selectExpr("order_id", f"{details} AS stored")
-    latest = latest_changes(changes.drop("received_at")).selectExpr("order_id", "op", f"{details} AS changed")
-    return (
-        stored.join(latest, "order_id", "full")
-        .selectExpr("*", "changed IS NOT NULL AND (stored.updated_at > changed.updated_at) IS NOT TRUE AS applies")
-        .where(f"NOT (applies AND {IS_DELETE})")
-        .selectExpr(
-            "order_id",
-            *(f"if(applies, changed.{name}, stored.{name}) AS {name}" for name in _DETAILS),
-            "CASE WHEN NOT applies THEN 'kept' WHEN stored IS NULL THEN 'inserted' ELSE 'updated' END AS origin",
-        )
+    edits = orders.selectExpr("order_id", "updated_at AS edited_at", "'updated' AS origin")
+    applied = materialize(
+        latest_changes(changes.selectExpr(*orders.columns, "change_id", "op"))
+        .join(edits, "order_id", "left")
+        .where("(edited_at > updated_at) IS NOT TRUE")
     )
+    kept = orders.join(applied, "order_id", "left_anti").selectExpr(*orders.columns, "'kept' AS origin")
+    written = applied.where(f"NOT {IS_DELETE}").selectExpr(*orders.columns, "coalesce(origin, 'inserted') AS origin")
+    return kept.unionByName(written)
 
 
 def status_history(orders: DataFrame, changes: DataFrame) -> DataFrame:
@@ -55,7 +51,8 @@ def status_history(orders: DataFrame, changes: DataFrame) -> DataFrame:
     The stored row counts as an event at its `updated_at`. Of several events at one instant only the highest-ranked
     change counts. Most orders never change; they have a single period and are not sorted at all.
     """
-    stored = orders.where("updated_at IS NOT NULL").selectExpr("order_id", "status AS state", "updated_at AS valid_from")
+    dated = orders.where("updated_at IS NOT NULL")
+    stored = dated.selectExpr("order_id", "status AS state", "updated_at AS valid_from")
     changed = changes.selectExpr("order_id").distinct()
     logged = changes.selectExpr("order_id", f"{_STATE} AS state", "updated_at AS valid_from", "change_id")
     # Inside a struct the stored row's null change id is not skipped, but ranks lowest.

@@ -155,3 +155,24 @@ def second_purchase_30d(orders: DataFrame) -> DataFrame:
         .agg(*measures)
         .selectExpr("cohort_month", "customers", "repeaters", "within_30d", share, "median_gap_days")
     )
+
+
+def signup_conversion(customers: DataFrame, orders: DataFrame, within_days: int = 30) -> DataFrame:
+    """By month of sign-up: the accounts, how many ever bought, and how many did so within `within_days` of 24 hours.
+
+    The cohorts above start at the first purchase and cannot show who never made one. A purchase dated before its
+    account, as when a guest registers afterwards, counts as in time.
+    """
+    in_time = f"unix_micros(first_order_date) - unix_micros(created_at) <= {within_days * MICROS_PER_DAY:d}"
+    measures = exprs("count(*) AS accounts", "count(cohort_month) AS buyers", f"count_if({in_time}) AS early_buyers")
+    return (
+        customers.where("created_at IS NOT NULL")
+        .join(_first_purchases(orders), "customer_id", "left")
+        .groupBy(F.expr(f"{utc_month('created_at')} AS signup_month"))
+        .agg(*measures)
+        .selectExpr(
+            "*",
+            f"{percent('buyers', 'accounts')} AS conversion_pct",
+            f"{percent('early_buyers', 'accounts')} AS early_conversion_pct",
+        )
+    )

@@ -62,6 +62,8 @@ def with_balance(orders: DataFrame, settled: DataFrame, scope: Sequence[str] = (
     """
     paid, refunded = "coalesce(paid, 0)", "coalesce(refunded, 0)"
     payment_rows, return_rows = "greatest(payment_count, 1)", "greatest(return_count, 1)"
+    repeated = f"{paid} * {return_rows} - {refunded} * {payment_rows}"
+    entries_net = f"if(payment_count > 1 OR return_count > 1, {repeated}, {paid} - {refunded})"
     return orders.join(settled, [*scope, "order_id"], "left").selectExpr(
         *orders.columns,
         "coalesce(payment_count, 0) AS settled_payments",
@@ -69,7 +71,7 @@ def with_balance(orders: DataFrame, settled: DataFrame, scope: Sequence[str] = (
         f"{amount(refunded)} AS refund_amount",
         f"{amount(f'{paid} - {refunded}')} AS net_revenue",
         f"{payment_rows} * {return_rows} AS entries",
-        f"{amount(f'{paid} * {return_rows} - {refunded} * {payment_rows}')} AS entries_net",
+        f"{amount(entries_net)} AS entries_net",
     )
 
 

@@ -18,7 +18,14 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     clue = ["by_email", "who", "place"]
     both = f"stack(2, true, {folded('email')}, '', false, {folded('full_name')}, {folded('city')})"
     clues = customers.selectExpr("customer_id", f"{both} AS ({', '.join(clue)})").dropna()
-    shared = clues.groupBy(*clue).agg(*exprs("min(customer_id) AS first_id", "count(*) AS holders")).where("holders > 1")
-    links = skew_join(clues, shared, clue).selectExpr("first_id AS a", "customer_id AS b")
+    values = clues.groupBy(*clue).agg(*exprs("min(customer_id) AS first_id", "count(*) AS holders"))
+    links = skew_join(clues, values.where("holders > 1"), clue).selectExpr("first_id AS a", "customer_id AS b")
     people = connected_components(customers.selectExpr("customer_id AS node"), links)
     return people.selectExpr("node AS customer_id", "component AS person_id", "size AS accounts")
+
+
+def orders_by_person(orders: DataFrame, people: DataFrame) -> DataFrame:
+    """`orders` with each customer replaced by their person in `identity_clusters`. Unknown customers stay apart."""
+    aliases = people.where("person_id <> customer_id").selectExpr("customer_id", "person_id")
+    renamed = ("coalesce(person_id, customer_id) AS customer_id", "* EXCEPT (customer_id, person_id)")
+    return skew_join(orders, aliases, "customer_id", "left").selectExpr(*renamed)

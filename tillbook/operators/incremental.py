@@ -10,7 +10,6 @@ from tillbook.operators.changes import IS_DELETE, merge_orders
 from tillbook.operators.facts import order_balances
 from tillbook.operators.revenue import monthly_totals
 from tillbook.shop import Shop
-from tillbook.sources.workspace import materialize
 
 _ORDER_MONTH = utc_month("order_date")
 
@@ -35,8 +34,9 @@ def updated_kpis(stored_kpis: DataFrame, shop: Shop, changes: DataFrame) -> Data
     if not months:
         return stored_kpis
     candidates = shop.orders.where(_date_range(months)).where(_among(_ORDER_MONTH, months))
-    orders = materialize(merge_orders(candidates, changes).selectExpr("order_id", "order_date", "status"))
-    lowest, highest = orders.selectExpr("coalesce(min(order_id), 0)", "coalesce(max(order_id), 0)").first()
+    orders = merge_orders(candidates.selectExpr("order_id", "order_date", "status", "updated_at"), changes)
+    ids = candidates.selectExpr("order_id").union(changes.selectExpr("order_id"))
+    lowest, highest = ids.selectExpr("min(order_id)", "max(order_id)").first()
     concerned = f"order_id BETWEEN {lowest} AND {highest}"
     part = shop.replace(orders=orders, payments=shop.payments.where(concerned), returns=shop.returns.where(concerned))
     return stored_kpis.where(f"NOT {_among('month', months)}").unionByName(monthly_totals(order_balances(part)))

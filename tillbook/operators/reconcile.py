@@ -3,11 +3,12 @@
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import skew_join
 from tillbook.functions import exprs
 from tillbook.functions.money import CENT, amount
-from tillbook.operators.facts import COMPLETED, paid_per_order
+from tillbook.operators.facts import COMPLETED, paid_per_order, settled_payments
 from tillbook.operators.order_ledger import TOTALS, with_totals
 from tillbook.shop import Shop
 
@@ -53,6 +54,31 @@ def payment_reconcile(shop: Shop, tolerance: Decimal = CENT) -> DataFrame:
     )
 
 
+def duplicate_charges(shop: Shop) -> DataFrame:
+    """Completed orders that were charged one amount several times, under different payment ids, beyond their total.
+
+    `surplus_charges` is how many of those payments can be given back while the order stays paid in full and one of
+    them remains. So an order paid in two equal halves is not listed, and neither is a payment delivered twice.
+    """
+    charges = (
+        settled_payments(shop.payments)
+        .groupBy("order_id", "paid_amount")
+        .agg(*exprs("count(*) AS charges", "max(payment_id) AS last_payment_id"))
+    )
+    received = charges.groupBy("order_id").agg(F.expr("sum(charges * paid_amount) AS received"))
+    due = shop.orders.where(COMPLETED).selectExpr("order_id", "order_total")
+    overpaid = received.join(due, "order_id").where("received > order_total")
+    return (
+        skew_join(charges.where("charges > 1 AND paid_amount > 0"), overpaid, "order_id")
+        .where("received - order_total >= paid_amount")
+        .selectExpr(
+            *charges.columns,
+            "least(charges - 1, (received - order_total) div paid_amount) AS surplus_charges",
+            f"{amount('surplus_charges * paid_amount')} AS surplus_amount",
+        )
+    )
+
+
 def refund_reconcile(shop: Shop, tolerance: Decimal = CENT) -> DataFrame:
     """Returns without lines, or whose lines miss the refund, belong to another order or exceed the units bought."""
     per_item = shop.return_items.groupBy("return_id", "order_item_id").agg(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import exprs
+from tillbook.functions.dates import day_number, month_number, utc_month
 from tillbook.functions.money import percent, total
 from tillbook.functions.text import folded
 from tillbook.operators.facts import COMPLETED, completed_lines, with_catalogue, with_returned
@@ -12,7 +13,12 @@ from tillbook.sources.workspace import materialize
 
 
 def _completed_orders(shop: Shop) -> DataFrame:
-    return with_returned(shop.orders.where(COMPLETED).selectExpr("order_id"), shop.returns)
+    return with_returned(shop.orders.where(COMPLETED).selectExpr("order_id", "order_date"), shop.returns)
+
+
+def _orders_by_category(shop: Shop) -> DataFrame:
+    contained = with_catalogue(shop.order_items, shop).selectExpr("order_id", "category_name").distinct()
+    return contained.join(_completed_orders(shop), "order_id")
 
 
 def _return_rate(orders: DataFrame, *by: str) -> DataFrame:
@@ -30,11 +36,53 @@ def overall_return_rate(shop: Shop) -> DataFrame:
 
 def category_return_rate(shop: Shop) -> DataFrame:
     """Of the completed orders containing a category, the share with a return, whichever goods came back."""
-    contained = with_catalogue(shop.order_items, shop).selectExpr("order_id", "category_name").distinct()
-    rates = _return_rate(contained.join(_completed_orders(shop), "order_id"), "category_name")
+    rates = _return_rate(_orders_by_category(shop), "category_name")
     return rates.orderBy(F.desc("return_rate_pct"), F.asc_nulls_last("category_name"))
 
 
+def category_return_rate_monthly(shop: Shop, baseline_months: int = 12, sigmas: int = 3) -> DataFrame:
+    """`category_return_rate` by order month, beside the category's rate over the `baseline_months` before.
+
+    `alert` marks a month whose rate exceeds that baseline by more than `sigmas` standard errors of the difference, so a
+    small category needs a larger jump than a big one. The newest months are low while their returns are still to come.
+    """
+    orders = _orders_by_category(shop).where("order_date IS NOT NULL")
+    before = f"""OVER (PARTITION BY category_name ORDER BY {month_number("month")}
+                       RANGE BETWEEN {baseline_months:d} PRECEDING AND 1 PRECEDING)"""
+    rise = "returned_orders / completed_orders - returned_before / completed_before"
+    pooled = "(returned_orders + returned_before) / (completed_orders + completed_before)"
+    error = f"sqrt({pooled} * (1 - {pooled}) * (1 / completed_orders + 1 / completed_before))"
+    rates = _return_rate(orders.selectExpr("*", f"{utc_month('order_date')} AS month"), "category_name", "month")
+    return rates.selectExpr(
+        "*", f"sum(returned_orders) {before} AS returned_before", f"sum(completed_orders) {before} AS completed_before"
+    ).selectExpr(
+        *rates.columns,
+        f"{percent('returned_before', 'completed_before')} AS baseline_pct",
+        f"({rise} > {sigmas:d} * {error}) IS TRUE AS alert",
+    )
+
+
+def return_lag_curve(shop: Shop) -> DataFrame:
+    """Returns and refunds by the calendar days since their completed order, with the share that has come by then.
+
+    It shows how long a month's net revenue keeps falling, and what a shorter return window would cut off. Returns
+    without a date, or dated before their order, are left out. The window holds one row per number of days.
+    """
+    lag = f"{day_number('return_date')} - {day_number('order_date')} AS days_after_order"
+    so_far = "OVER (ORDER BY days_after_order)"
+    return (
+        shop.returns.join(shop.orders.where(COMPLETED).selectExpr("order_id", "order_date"), "order_id")
+        .where("return_date >= order_date")
+        .groupBy(F.expr(lag))
+        .agg(*exprs("count(*) AS return_count", f"{total('refund_amount')} AS refund_amount"))
+        .selectExpr(
+            "*",
+            f"{percent(f'sum(return_count) {so_far}', 'sum(return_count) OVER ()')} AS cumulative_returns_pct",
+            f"{percent(f'sum(refund_amount) {so_far}', 'sum(refund_amount) OVER ()')} AS cumulative_refunds_pct",
+        )
+    )
+
+
 def sku_return_rate(shop: Shop) -> DataFrame:
     """Units sent back over units sold for each product, ranked within its category; equal rates share a rank."""
     sent_back = (

@@ -85,6 +85,11 @@ def payment_reconcile(spark: SparkSession, source: str, tolerance: Decimal = CEN
     return reconcile.payment_reconcile(Shop.read(spark, source), tolerance)
 
 
+def duplicate_charges(spark: SparkSession, source: str) -> DataFrame:
+    """The orders that were overpaid by charging the same amount again, with what is owed back."""
+    return reconcile.duplicate_charges(Shop.read(spark, source))
+
+
 def refund_reconcile(spark: SparkSession, source: str, tolerance: Decimal = CENT) -> DataFrame:
     """The returns whose lines don't explain the refund, come from another order or exceed what was bought."""
     return reconcile.refund_reconcile(Shop.read(spark, source), tolerance)

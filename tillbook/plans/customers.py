@@ -57,6 +57,12 @@ def approx_rfm_scores(spark: SparkSession, source: str, as_of: date = REPORT_DAT
     return sketches.rfm_scores(rfm.with_recency(rfm_base(spark, source), as_of))
 
 
+def signup_conversion(spark: SparkSession, source: str, within_days: int = 30) -> DataFrame:
+    """How many of each month's sign-ups became buyers, soon or at all."""
+    shop = Shop.read(spark, source)
+    return cohorts.signup_conversion(shop.customers, shop.orders, within_days)
+
+
 def customer_cohorts(spark: SparkSession, source: str) -> DataFrame:
     """Each customer's first completed order, and the monthly cohort that it puts them in."""
     return cohorts.customer_cohorts(Shop.read(spark, source).orders)
@@ -106,3 +112,10 @@ def approx_active_customers(spark: SparkSession, source: str, target: str | None
 def customer_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     """Group accounts into people by email or by name and city, so that a second sign-up isn't taken for growth."""
     return identity.identity_clusters(Shop.read(spark, source).customers)
+
+
+def cohort_retention_by_person(spark: SparkSession, source: str, max_index: int = 6) -> DataFrame:
+    """Cohort retention with each person's accounts merged, so that buying under a new account counts as coming back."""
+    shop = Shop.read(spark, source)
+    orders = identity.orders_by_person(shop.orders, identity.identity_clusters(shop.customers))
+    return cohorts.cohort_retention(orders, max_index)

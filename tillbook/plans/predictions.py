@@ -77,14 +77,8 @@ def product_recommendations(
     owned = bought.where("before")
     with Target(spark, target).new_release() as release:
         recommendations.train(owned, release)
-        release.write_all(
-            {
-                "suggestions": recommendations.suggest(owned, release, slots),
-                "best_sellers": recommendations.suggest(owned, release, slots, personal=False),
-            }
-        )
-        rivals = {"model": release.read("suggestions"), "baseline": release.read("best_sellers")}
-        release.write("quality", recommendations.hit_rates(bought, rivals))
+        release.write("suggestions", recommendations.suggest(owned, release, slots))
+        release.write("quality", recommendations.hit_rates(bought, release.read("suggestions"), release, slots))
     return release.read("suggestions")
 
 

@@ -159,6 +159,18 @@ def category_return_rate(spark: SparkSession, source: str) -> DataFrame:
     return returns.category_return_rate(Shop.read(spark, source))
 
 
+def category_return_rate_monthly(
+    spark: SparkSession, source: str, baseline_months: int = 12, sigmas: int = 3
+) -> DataFrame:
+    """Each category's return rate month by month, with an alert where it rises by more than chance explains."""
+    return returns.category_return_rate_monthly(Shop.read(spark, source), baseline_months, sigmas)
+
+
+def return_lag_curve(spark: SparkSession, source: str) -> DataFrame:
+    """How many days after the order returns come, to know when a month's net revenue is final."""
+    return returns.return_lag_curve(Shop.read(spark, source))
+
+
 def return_reasons_by_category(spark: SparkSession, source: str) -> DataFrame:
     """The reasons given for returns, by the category of the goods that came back."""
     return returns.return_reasons_by_category(Shop.read(spark, source))

@@ -34,7 +34,8 @@ lost(export_id, table_name, line_no, fate) AS (
     JOIN lost ON (lost.export_id, lost.table_name, lost.line_no) = (lineage.export_id, parent, parent_line)
 ),
 rejected AS (
-    SELECT export_id, table_name, line_no, arg_min(fate, list_position(['duplicate', 'orphaned', 'refused'], fate)) AS why
+    SELECT export_id, table_name, line_no,
+           arg_min(fate, list_position(['duplicate', 'orphaned', 'refused'], fate)) AS why
     FROM (FROM lost UNION ALL SELECT *, 'duplicate' FROM duplicates)
     GROUP BY ALL
 )

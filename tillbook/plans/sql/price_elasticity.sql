@@ -1,5 +1,6 @@
 WITH points AS (
-    SELECT category_id, ln((100 * net)::DOUBLE / (100 * (quantity::BIGINT * list_price))::DOUBLE) AS x, ln(quantity) AS y
+    SELECT category_id, ln((100 * net)::DOUBLE / (100 * (quantity::BIGINT * list_price))::DOUBLE) AS x,
+           ln(quantity) AS y
     FROM $_order_lines
     JOIN shop_orders USING (order_id)
     JOIN shop_products USING (product_id)

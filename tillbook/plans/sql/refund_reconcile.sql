@@ -5,7 +5,9 @@ WITH lines AS (
     LEFT JOIN shop_order_items bought
         ON bought.order_item_id = item.order_item_id AND bought.order_id = shop_returns.order_id
 ),
-excess AS (SELECT return_id FROM lines WHERE is_own GROUP BY return_id, order_item_id HAVING sum(quantity) > max(bought))
+excess AS (
+    SELECT return_id FROM lines WHERE is_own GROUP BY return_id, order_item_id HAVING sum(quantity) > max(bought)
+)
 SELECT return_id, order_id, coalesce(counted, 0) AS line_count, coalesce(credited, 0) AS lines_refund,
        coalesce(refund_amount, 0) - lines_refund AS difference, coalesce(strangers, 0) AS foreign_lines,
        coalesce(exceeding, 0) AS excess_items

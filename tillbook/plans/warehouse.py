@@ -28,13 +28,16 @@ DATABASE_SETTINGS = "spark.tillbook.database"
 log = logging.getLogger(__name__)
 
 
-def warehouse_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def warehouse_load(
+    spark: SparkSession, source: str, target: str | None = None, all_or_nothing: bool = False
+) -> DataFrame:
     """Replace the warehouse with the CSV exports, stopping in each at the first table that breaks the schema.
 
-    An export without all eight files loads nothing. Returns the outcome for every export and table, and defines the
-    SQL view `v_order_net_revenue` over the exports that loaded in full.
+    An export without all eight files loads nothing. With `all_or_nothing`, any fault raises `IncompleteLoadError` and
+    leaves the warehouse as it was. Returns the outcome for every export and table, and defines the SQL view
+    `v_order_net_revenue` over the exports that loaded in full. The target can be the source of any report.
     """
-    release = warehouse.load_strictly(Exports.from_files(spark, source), Target(spark, target))
+    release = warehouse.load_strictly(Exports.from_files(spark, source), Target(spark, target), all_or_nothing)
     revenue.define_net_revenue_view(warehouse.complete_exports(release), EXPORT)
     return release.read(LOAD_REPORT)
 
@@ -69,7 +72,7 @@ def csv_load(
     In strict mode a malformed record raises `MalformedCsvError` instead, and nothing is published.
     """
     declared = TABLES[table]
-    records = materialize(Exports.from_files(spark, source, [declared]).records(declared))
+    records = materialize(Exports.from_files(spark, source, declared).records(declared))
     if strict:
         csv_records.require_well_formed(records)
     rows = records.where("problem IS NULL").selectExpr(*EXPORT, *declared.columns)

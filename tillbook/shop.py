@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schema import FEEDS, TABLES
+from tillbook.sources import files
+from tillbook.sources.releases import Release, Target
 
 DECLARED = TABLES | FEEDS
+EXPORT_FOLDER = r"export_id=(-?\d+)"
 
 
 def extract_path(source: str, name: str) -> str:
@@ -29,8 +33,22 @@ class Shop:
 
     @classmethod
     def read(cls, spark: SparkSession, source: str) -> Shop:
-        """The shop whose Parquet extracts lie in the folder `source`."""
-        return cls(lambda name: spark.read.schema(DECLARED[name].schema).parquet(extract_path(source, name)))
+        """The shop in `source`: a folder of Parquet extracts, or the target of a job that has published its tables.
+
+        In a warehouse with several exports, whose ids clash, choose one as `<target>/export_id=<number>`.
+        """
+
+        def open_table(name: str) -> DataFrame:
+            if files.exists(spark, extract_path(source, name)):
+                return spark.read.schema(DECLARED[name].schema).parquet(extract_path(source, name))
+            release, export = published()
+            if release is None or name not in release.schemas:
+                raise FileNotFoundError(f"{source} has neither an extract nor a published table for {name}")
+            rows = release.read(name)
+            return (rows.where(export) if export else rows).selectExpr(*DECLARED[name].columns)
+
+        published = cache(lambda: _published(spark, source))
+        return cls(open_table)
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame]) -> Shop:
@@ -48,3 +66,15 @@ class Shop:
         if name not in DECLARED:
             raise AttributeError(f"a shop has no table or feed named {name!r}")
         return self[name]
+
+
+def _published(spark: SparkSession, source: str) -> tuple[Release | None, str | None]:
+    """The release that `source` stands for, and the condition that picks its export if it is a warehouse."""
+    folder, _, last_part = source.rstrip("/").rpartition("/")
+    if re.fullmatch(EXPORT_FOLDER, last_part):
+        return Target(spark, folder).latest(), last_part
+    release = Target(spark, source).latest()
+    partitions = {name for table in TABLES if release for name in files.list_names(spark, release.path_of(table))}
+    if len(exports := sorted(name for name in partitions if re.fullmatch(EXPORT_FOLDER, name))) > 1:
+        raise ValueError(f"{source} holds several exports; add one of these to the path: {', '.join(exports)}")
+    return release, None

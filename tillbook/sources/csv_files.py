@@ -6,41 +6,44 @@ folders named `export_id=<number>`.
 """
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillbook.distributed.frames import stacked
 from tillbook.distributed.joins import broadcast_if_small
 from tillbook.functions import exprs
 from tillbook.schema import CSV_LINES, TABLES, Table
-from tillbook.shop import Shop, extract_path
+from tillbook.shop import EXPORT_FOLDER, Shop, extract_path
 from tillbook.sources import files
+from tillbook.sources.releases import Target
 from tillbook.sources.workspace import materialize
 
 SOLE_EXPORT_ID = 1
 LINES_PER_PART = 500_000
 FILE_NAMES = {name: f"{name}.csv" for name in TABLES}
 
-_EXPORT_FOLDER = r"export_id=(-?\d+)"
 _TABLE_FILE = rf"(?:file_name=)?({'|'.join(TABLES)})\.csv"
 
 
-def archive_in(spark: SparkSession, source: str) -> DataFrame | None:
-    """The table of archived CSV lines in a folder of extracts; None if the folder has none."""
-    return Shop.read(spark, source).csv_lines if files.exists(spark, extract_path(source, CSV_LINES.name)) else None
+def archive_in(spark: SparkSession, source: str, only: Table | None = None) -> DataFrame | None:
+    """The archived CSV lines in a folder of extracts, or `only` those of one table; None if it has no archive."""
+    if not files.exists(spark, extract_path(source, CSV_LINES.name)):
+        return None
+    archive = Shop.read(spark, source).csv_lines
+    return archive.where(f"file_name = '{FILE_NAMES[only.name]}'") if only else archive
 
 
-def unpack(archive: DataFrame, folder: str, tables: Iterable[Table], lines_per_part: int = LINES_PER_PART) -> None:
-    """Write archived CSV lines out as export folders. Files are cut into parts, so a large one takes many tasks."""
-    headers = {FILE_NAMES[table.name]: ",".join(table.columns) for table in tables}
-    header = "map(" + ", ".join(f"'{name}', '{text}'" for name, text in headers.items()) + ")[file_name]"
+def unpack(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+    """Write archived CSV lines out as export folders.
+
+    Files are cut into parts, so that a large one takes many tasks. Each part starts with its table's column names.
+    """
+    declared = ", ".join(f"'{FILE_NAMES[name]}', '{','.join(table.columns)}'" for name, table in TABLES.items())
+    header = f"coalesce(map({declared})[file_name], '')"
     part = ["export_id", "file_name", "part"]
-    lines = archive.where(F.col("file_name").isin(*headers)).selectExpr(
-        "*", f"lpad(greatest(line_no - 1, 0) div {lines_per_part:d}, 10, '0') AS part"
-    )
+    lines = archive.selectExpr("*", f"lpad(greatest(line_no - 1, 0) div {lines_per_part:d}, 10, '0') AS part")
     first_lines = lines.selectExpr(*part).distinct().selectExpr("*", "NULL AS line_no", f"{header} AS line_text")
     (
         lines.where("line_no <> 1")
@@ -54,20 +57,22 @@ def unpack(archive: DataFrame, folder: str, tables: Iterable[Table], lines_per_p
 
 
 def find_exports(spark: SparkSession, folder: str) -> dict[int, dict[str, str]]:
-    """For each export in a folder, the paths of the table files that it has. An empty file doesn't count."""
-    exports = {
-        int(match[1]): f"{folder}/{name}"
-        for name in files.list_names(spark, folder)
-        if (match := re.fullmatch(_EXPORT_FOLDER, name))
-    }
-    return {
-        export_id: {
-            match[1]: f"{path}/{name}"
-            for name in files.list_names(spark, path)
-            if (match := re.fullmatch(_TABLE_FILE, name))
-        }
-        for export_id, path in (exports or {SOLE_EXPORT_ID: folder}).items()
-    }
+    """For each export in a folder, the paths of the table files that it has. An empty file doesn't count.
+
+    If CSV files have been published to the folder, they are looked for in its current release.
+    """
+    if release := Target(spark, folder).latest():
+        folder = release.path
+
+    def table_files(export: str) -> dict[str, str]:
+        matches = (re.fullmatch(_TABLE_FILE, name) for name in files.list_names(spark, export))
+        paths = {match[1]: f"{export}/{match[0]}" for match in matches if match}
+        return {name: path for name, path in paths.items() if files.size(spark, path)}
+
+    if sole_export := table_files(folder):
+        return {SOLE_EXPORT_ID: sole_export}
+    matches = (re.fullmatch(EXPORT_FOLDER, name) for name in files.list_names(spark, folder))
+    return {int(match[1]): table_files(f"{folder}/{match[0]}") for match in matches if match}
 
 
 def open_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
@@ -86,7 +91,7 @@ def number_lines(text: DataFrame) -> DataFrame:
     read in parallel splits, and a line's number is its place in its split plus the sizes of the splits before.
     """
     stored = materialize(text.selectExpr("*", "monotonically_increasing_id() AS serial"))
-    export_id = f"coalesce(try_cast(regexp_extract(path, r'.*/{_EXPORT_FOLDER}/') AS BIGINT), {SOLE_EXPORT_ID})"
+    export_id = f"coalesce(try_cast(regexp_extract(path, r'.*/{EXPORT_FOLDER}/') AS BIGINT), {SOLE_EXPORT_ID})"
     records_so_far = "sum(records) OVER (PARTITION BY export_id, file_name ORDER BY path, start)"
     splits = materialize(
         stored.groupBy("file_name", "path", "start")

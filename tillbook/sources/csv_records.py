@@ -38,17 +38,17 @@ class Exports:
         return cls.from_files(spark, source) if archive is None else cls(archive, _archived_tables(archive))
 
     @classmethod
-    def from_files(cls, spark: SparkSession, source: str, wanted: Collection[Table] = TABLES.values()) -> Exports:
-        """The `wanted` files of the exports in `source`. An archive of lines is unpacked into files first."""
-        archive = archive_in(spark, source)
-        if archive is None:
-            found = find_exports(spark, source)
-        else:
-            folder = scratch_path(spark, "exports")
-            unpack(archive, folder, wanted)
-            unpacked = find_exports(spark, folder)
-            found = {export: unpacked.get(export, {}) for export in _archived_tables(archive)}
-        paths = {table.name: [files[table.name] for files in found.values() if table.name in files] for table in wanted}
+    def from_files(cls, spark: SparkSession, source: str, only: Table | None = None) -> Exports:
+        """The exports in `source`, or `only` their files of one table. An archive is unpacked into files first."""
+        archive = archive_in(spark, source, only)
+        if archive is not None:
+            source = scratch_path(spark, "exports")
+            unpack(archive, source)
+        found = find_exports(spark, source)
+        if not found and archive is None:
+            raise FileNotFoundError(f"{source} has no CSV files of the shop's tables")
+        names = [only.name] if only else TABLES
+        paths = {name: [files[name] for files in found.values() if name in files] for name in names}
         return cls(read_lines(spark, paths), found)
 
     def records(self, table: Table) -> DataFrame:

@@ -38,10 +38,10 @@ def arrivals(spark: SparkSession, source: str, name: str, target: Target) -> Dat
 
 def csv_landing(spark: SparkSession, source: str, table: Table, target: Target) -> str:
     """The folder in which a table's CSV files land: `source`, or one inside `target` if an archive must be unpacked."""
-    archive = archive_in(spark, source)
+    archive = archive_in(spark, source, table)
     if archive is None:
         return source
-    return _written_once(target / f"replay-{table.name}", lambda folder: unpack(archive, folder, [table]))
+    return _written_once(target / f"replay-{table.name}", partial(unpack, archive))
 
 
 def _cut_into_pieces(snapshot: DataFrame, folder: str) -> None:

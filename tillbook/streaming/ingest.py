@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.integrity import first_broken_rule
+from tillbook.operators.loading import own_fault
 from tillbook.schema import Table
 from tillbook.sources.csv_files import number_lines, open_text
 from tillbook.sources.csv_records import parse
@@ -20,7 +20,7 @@ def ingest_csv(spark: SparkSession, landing: str, table: Table, target: Target,
 
     def judged(text: DataFrame) -> DataFrame:
         records = parse(number_lines(text.selectExpr("*", "path AS file_name")), table)
-        return records.selectExpr("*", f"coalesce('format:' || problem, {first_broken_rule(table)}) AS rule")
+        return records.selectExpr("*", f"{own_fault(table)} AS rule")
 
     def good(records: DataFrame) -> DataFrame:
         return records.where("rule IS NULL").selectExpr("export_id", *table.columns)

@@ -36,9 +36,8 @@ def run(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(store).trigger(**trigger)
-    on_disk = state_per_key and not runs_in_one_process(stream.sparkSession)
     # A query copies the session's settings when it starts, so they can be put back straight away.
-    with _settings(stream.sparkSession, ON_DISK_STATE if on_disk else {}):
+    with _settings(stream.sparkSession, _state_settings(stream.sparkSession, state_per_key)):
         query = writer.start(checkpointLocation=f"{target.path}/_checkpoint")
     try:
         query.awaitTermination()
@@ -70,6 +69,13 @@ def look_up(batch: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
     return skew_join(batch, table.join(batch.selectExpr(key).distinct(), key, "left_semi"), key, how)
 
 
+def _state_settings(spark: SparkSession, state_per_key: bool) -> Mapping[str, str]:
+    if runs_in_one_process(spark):
+        # State partitions are never coalesced, and each writes files in every batch.
+        return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return ON_DISK_STATE if state_per_key else {}
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of `settings` that the user has not set themselves."""
