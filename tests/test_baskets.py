@@ -35,7 +35,7 @@ def source_with(folder, baskets: list[set[int]]) -> str:
     )
 
 
-@pytest.fixture(scope="module", params=[1000, 5], ids=["no bulk orders", "bulk orders"])
+@pytest.fixture(scope="module", params=[1000, 5, 2], ids=["no bulk orders", "a few", "mostly bulk orders"])
 def baskets(request, spark, tmp_path_factory) -> Baskets:
     return Baskets.of(Shop.read(spark, source_with(tmp_path_factory.mktemp("baskets"), BASKETS)), request.param)
 
@@ -78,10 +78,11 @@ def test_rank(baskets, broadcast_limit, monkeypatch):
     assert found == [(product, len(links[product]), pytest.approx(scores[product], rel=1e-12)) for product in links]
 
 
-def test_an_order_of_the_whole_catalogue_is_not_expanded(spark, tmp_path):
-    baskets = Baskets.of(Shop.read(spark, source_with(tmp_path, [set(range(50_000)), {1, 2}, {1, 2}])))
-    assert sorted_tuples(count_partners(baskets, 2, "product_id < partner_id")) == [(1, 2, 3, 1)]
+def test_orders_of_nearly_the_whole_catalogue_are_not_expanded(spark, tmp_path):
+    orders = [set(range(50_000)), set(range(1, 50_010)), {1, 2}]
+    baskets = Baskets.of(Shop.read(spark, source_with(tmp_path, orders)))
+    assert sorted_tuples(count_partners(baskets, 2, "product_id < partner_id")) == [(1, 2, 3, 2)]
     ranks = centrality.copurchase_rank(baskets, iterations=1)
     assert sorted_tuples(ranks.selectExpr("min(neighbours)", "max(neighbours)", "sum(score)")) == [
-        (49_999, 49_999, pytest.approx(1))
+        (49_999, 50_009, pytest.approx(1))
     ]

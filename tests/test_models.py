@@ -12,7 +12,7 @@ from tests.messy_shop import MessyShop
 from tests.shops import at, rows
 from tillbook import Target
 from tillbook.distributed.frames import small_table
-from tillbook.models import clusters
+from tillbook.models import clusters, recommendations
 from tillbook.models.recommendations import PRIOR_PURCHASES
 from tillbook.plans import predictions
 
@@ -135,7 +135,8 @@ def test_suggestions_beat_best_sellers_and_are_more_varied(spark, large, target)
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_suggestions_are_those_of_scoring_the_whole_catalogue(spark, messy):
+def test_suggestions_are_those_of_scoring_the_whole_catalogue(spark, messy, monkeypatch):
+    monkeypatch.setattr(recommendations, "PLACES_PER_BLOCK", 7)
     owned = """
         SELECT DISTINCT customer_id, product_id, category_id, is_active
         FROM shop_order_items JOIN shop_orders USING (order_id) JOIN shop_products USING (product_id)

@@ -1,6 +1,6 @@
 """Joins in the shapes whose hot keys adaptive execution can split over many tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,18 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def prefilter(feed: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A step for tables that are about to be joined with a stored `feed` and matter only where they match it.
+
+    If the feed is short enough to broadcast, the step drops the other rows at the scan, so that a day's feed doesn't
+    shuffle years of history. Otherwise it does nothing.
+    """
+    if feed.count() > MAX_BROADCAST_ROWS:
+        return lambda rows: rows
+    keys = F.broadcast(feed.selectExpr(key).distinct())
+    return lambda rows: rows.join(keys, key, "left_semi")
+
+
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join that can be split although its neighbours in the plan group or join on the same key.
 

@@ -27,6 +27,8 @@ from tillbook.sources.workspace import materialize
 # A customer's own taste weighs as much as the shop's average once they have bought this many products.
 PRIOR_PURCHASES = 20
 
+PLACES_PER_BLOCK = 1000
+
 # Every product stands in the overall chart and, if it has a category, in that category's chart.
 _CHART = ["overall", "chart_id"]
 _IN_BOTH_CHARTS = "stack(2, true, 0L, false, category_id) AS (overall, chart_id)"
@@ -98,8 +100,12 @@ def hit_rates(bought: DataFrame, suggestions: DataFrame, release: Release, slots
 
 
 def _best_new_products(owned: DataFrame, tastes: DataFrame, charts: DataFrame, slots: int) -> DataFrame:
+    depth = f"owned + {slots:d}"
+    # The guest account may own most of the catalogue, so its places are listed in blocks, by many tasks.
     candidates = (
-        tastes.selectExpr("*", f"explode(sequence(1, owned + {slots:d})) AS place")
+        tastes.selectExpr("*", f"explode(sequence(1, {depth}, {PLACES_PER_BLOCK})) AS block")
+        .repartition("customer_id", "block")
+        .selectExpr("*", f"explode(sequence(block, least(block + {PLACES_PER_BLOCK - 1}, {depth}))) AS place")
         .join(charts, [*_CHART, "place"])
         .selectExpr("customer_id", "product_id", "buyers * boost AS score")
     )

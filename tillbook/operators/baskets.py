@@ -59,9 +59,9 @@ class Baskets:
         return self.members.where("bulk_size IS NOT NULL")
 
     def set_aside(self, per_product: int) -> DataFrame:
-        """The memberships of each product in its largest bulk baskets."""
+        """The memberships of each product in its largest bulk baskets, with their `rank` from the largest on."""
         largest_first = "bulk_size DESC, order_id"
-        return top_per_group(self.bulk_members(), ["product_id"], largest_first, per_product, "rank").drop("rank")
+        return top_per_group(self.bulk_members(), ["product_id"], largest_first, per_product, "rank")
 
 
 def count_partners(baskets: Baskets, set_aside: int, wanted: str) -> DataFrame:
@@ -74,7 +74,7 @@ def count_partners(baskets: Baskets, set_aside: int, wanted: str) -> DataFrame:
     """
     searching = baskets.members
     if baskets.has_bulk:
-        aside = materialize(baskets.set_aside(set_aside).drop("bulk_size"))
+        aside = materialize(baskets.set_aside(set_aside).drop("bulk_size", "rank"))
         searching = searching.join(aside, ["order_id", "product_id"], "left_anti")
 
     blocks = f"(coalesce(bulk_size - 1, 0) div {baskets.max_ordinary_size} + 1)"

@@ -1,7 +1,7 @@
 """PageRank on the co-purchase network, in which two products are linked by the number of baskets they share.
 
 A bulk order links all of its products with each other, which is too many links to list. Instead each product pays its
-share *into* its largest bulk basket, and the basket hands the pool to all its members. The result is the same.
+share *into* its largest bulk baskets, and each basket hands its pool to all its members. The result is the same.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.distributed import joins
 from tillbook.distributed.frames import stacked
 from tillbook.functions import exprs
-from tillbook.operators.baskets import Baskets, count_partners
+from tillbook.operators.baskets import MAX_SET_ASIDE, Baskets, count_partners
 from tillbook.sources.workspace import materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
@@ -18,19 +18,17 @@ ITERATIONS_PER_CHECKPOINT = 5
 
 def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each product's number of `neighbours` and its weighted PageRank `score` after `iterations` steps."""
-    partners = count_partners(baskets, set_aside=1, wanted="product_id <> partner_id")
-    # A partner that was also looked up in the set-aside basket is counted among that basket's members instead.
-    listed = ("product_id", "partner_id", "together - looked_up AS weight", "1 - looked_up AS neighbours")
+    partners = count_partners(baskets, MAX_SET_ASIDE, wanted="product_id <> partner_id")
+    # A partner that was also looked up in a set-aside basket is counted among that basket's members instead.
+    listed = ("product_id", "partner_id", "together - looked_up AS weight", "bigint(looked_up = 0) AS neighbours")
     # Stored by receiver, the links let each task add up whole sums, so an iteration shuffles products and not links.
     links = materialize(partners.selectExpr(*listed).hint("rebalance", "partner_id"))
-    pools = baskets.set_aside(per_product=1).selectExpr("*", "bulk_size - 1 AS weight", "bulk_size - 1 AS neighbours")
+    ties = [baskets.members.selectExpr("product_id", "0L AS weight", "0L AS neighbours"), links]
     if baskets.has_bulk:
-        pools = materialize(pools)
-    products = materialize(
-        stacked([baskets.members.selectExpr("product_id", "0L AS weight", "0L AS neighbours"), links, pools])
-        .groupBy("product_id")
-        .agg(*exprs("sum(neighbours) AS neighbours", "sum(weight) AS out_weight"))
-    )
+        pools = materialize(_pools(baskets))
+        ties.append(pools)
+    sums = exprs("sum(neighbours) AS neighbours", "sum(weight) AS out_weight")
+    products = materialize(stacked(ties).groupBy("product_id").agg(*sums))
     count, isolated_count = products.selectExpr("greatest(count(*), 1)", "count_if(out_weight = 0)").first()
 
     # Products without neighbours spread their score evenly and receive nothing else. They all have the same score,
@@ -55,6 +53,28 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
     return scores.drop("out_weight")
 
 
+def _pools(baskets: Baskets) -> DataFrame:
+    """The bulk baskets that each product pays into, with the `neighbours` that each adds to the larger ones.
+
+    How many of a basket's members are already in the larger baskets depends only on which baskets those are. It is
+    counted once for each such combination, not once for each product.
+    """
+    larger = "OVER (PARTITION BY product_id ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    steps = baskets.set_aside(MAX_SET_ASIDE).selectExpr("*", f"collect_list(order_id) {larger} AS larger")
+    members = baskets.bulk_members().drop("bulk_size")
+    covered = (
+        steps.selectExpr("order_id", "larger", "explode(larger) AS larger_id")
+        .distinct()
+        .join(members, "order_id")
+        .join(members.withColumnRenamed("order_id", "larger_id"), ["larger_id", "product_id"], "left_semi")
+        .groupBy("order_id", "larger")
+        .agg(F.expr("count(DISTINCT product_id) AS covered"))
+    )
+    return joins.skew_join(steps, covered, ["order_id", "larger"], "left").selectExpr(
+        "product_id", "order_id", "bulk_size - 1 AS weight", "bulk_size - coalesce(covered, 1) AS neighbours"
+    )
+
+
 def _through_pools(paid_in: DataFrame, bulk_members: DataFrame, product_count: int) -> list[DataFrame]:
     """Every member of a bulk basket receives the whole pool, less what it has paid in itself."""
     pooled = paid_in.groupBy("order_id").agg(F.expr("sum(share) AS received"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.frames import stacked
-from tillbook.distributed.joins import skew_join
+from tillbook.distributed.joins import prefilter, skew_join
 from tillbook.distributed.ordering import Running, one_per_group, sliced, with_running
 from tillbook.shop import Shop
 from tillbook.sources.workspace import materialize
@@ -34,7 +34,8 @@ def merge_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
     A change replaces or deletes the whole order, unless the stored row was edited later than the change was made.
     That is decided on ids and times alone, so with a short log the stored rows are never shuffled.
     """
-    edits = orders.selectExpr("order_id", "updated_at AS edited_at", "'updated' AS origin")
+    changed_only = prefilter(changes, "order_id")
+    edits = changed_only(orders).selectExpr("order_id", "updated_at AS edited_at", "'updated' AS origin")
     applied = materialize(
         latest_changes(changes.selectExpr(*orders.columns, "change_id", "op"))
         .join(edits, "order_id", "left")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.frames import stacked
-from tillbook.distributed.joins import skew_join
+from tillbook.distributed.joins import prefilter, skew_join
 from tillbook.distributed.ordering import one_per_group
 from tillbook.functions import exprs
 from tillbook.functions.dates import SECONDS_PER_DAY, plus_seconds
@@ -38,6 +38,12 @@ def eligible_orders(shop: Shop) -> DataFrame:
     return shop.orders.where(COMPLETED).selectExpr("order_id", "order_date").join(paid, "order_id")
 
 
+def requested_part(shop: Shop) -> Shop:
+    """The shop as far as its return requests need it. See `joins.prefilter`."""
+    requested_only = prefilter(shop.return_requests, "order_id")
+    return shop.replace(**{name: requested_only(shop[name]) for name in ("orders", "order_items", "payments")})
+
+
 def request_headers(return_requests: DataFrame) -> DataFrame:
     """One header per request. Every row repeats it; where they disagree, the lowest `return_item_id` decides."""
     rows = return_requests.drop("order_item_id", "quantity")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators import inserts, order_ledger, return_ledger, sampling
 from tillbook.plans.defaults import LOAD_TIME, SEED
 from tillbook.schema import ORDERS, RETURN_ITEMS, RETURNS
+from tillbook.session import together
 from tillbook.shop import Shop
 from tillbook.sources.releases import Target
 from tillbook.sources.workspace import materialize, materialize_all
@@ -94,9 +95,11 @@ def return_ledger_build(
     Returns each granted request with its refund and what that was based on. A rerun replaces the output, and an order
     that already has a stored return is never refunded again.
     """
-    shop = Shop.read(spark, source)
-    lines = materialize(return_ledger.requested_lines(shop))
-    requests = materialize(return_ledger.judged_requests(shop, return_ledger.numbered_requests(shop), lines))
+    shop = return_ledger.requested_part(Shop.read(spark, source))
+    headers, lines = together(
+        spark, lambda: return_ledger.numbered_requests(shop), lambda: materialize(return_ledger.requested_lines(shop))
+    )
+    requests = materialize(return_ledger.judged_requests(shop, headers, lines))
     granted = return_ledger.granted(requests)
     refused = requests.where("refusal IS NOT NULL")
     Target(spark, target).publish(
@@ -116,13 +119,13 @@ def return_eligible_orders(spark: SparkSession, source: str) -> DataFrame:
 
 def cap_refunds(spark: SparkSession, source: str) -> DataFrame:
     """The refund that each acceptable return request would get, without booking anything."""
-    shop = Shop.read(spark, source)
+    shop = return_ledger.requested_part(Shop.read(spark, source))
     return _granted_requests(shop, return_ledger.requested_lines(shop)).selectExpr(*REFUND_COLUMNS)
 
 
 def allocate_refunds(spark: SparkSession, source: str) -> DataFrame:
     """Each new refund split over its returned lines by their net value, to the cent."""
-    shop = Shop.read(spark, source)
+    shop = return_ledger.requested_part(Shop.read(spark, source))
     lines = materialize(return_ledger.requested_lines(shop))
     return return_ledger.allocate_refunds(_granted_requests(shop, lines), lines).drop("return_id")
 

@@ -11,7 +11,7 @@ from tillbook.operators import cohorts, headlines, profit, quality, returns, rev
 from tillbook.operators.facts import order_balances, product_sales
 from tillbook.operators.profit import MARGIN_FLOOR_PCT
 from tillbook.plans.defaults import REPORT_DATE
-from tillbook.session import concurrently
+from tillbook.session import together
 from tillbook.shop import Shop
 from tillbook.sources.releases import Target
 from tillbook.sources.workspace import materialize
@@ -54,15 +54,15 @@ def report_refresh(spark: SparkSession, source: str, target: str | None = None,
             release.write("category_profit", profit.category_profit(sales))
             release.write("top_products", profit.top_products(sales))
 
-        steps = [
+        together(
+            spark,
             money_reports,
             goods_reports,
             lambda: release.write("category_return_rate", returns.category_return_rate(shop)),
             lambda: release.write("cohort_retention", cohorts.cohort_retention(shop.orders)),
             lambda: release.write("data_quality_checks", quality.data_quality_checks(shop)),
             lambda: revenue.define_net_revenue_view(shop),
-        ]
-        concurrently(spark, lambda step: step(), steps)
+        )
     return stacked(
         release.read(name).selectExpr(f"'{name}' AS report", "count(*) AS row_count", f"{total(term)} AS control_total")
         for name, term in CONTROL_TOTALS.items()

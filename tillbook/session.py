@@ -42,3 +42,8 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in running.items()}
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run different steps `concurrently` and return their results in order."""
+    return list(concurrently(spark, lambda index: steps[index](), range(len(steps))).values())

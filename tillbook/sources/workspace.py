@@ -3,10 +3,11 @@
 import tempfile
 import threading
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.session import concurrently
+from tillbook.session import together
 from tillbook.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -56,5 +57,4 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """`materialize` independent frames at the same time."""
-    stored = concurrently(frames[0].sparkSession, lambda index: materialize(frames[index]), range(len(frames)))
-    return list(stored.values())
+    return together(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))

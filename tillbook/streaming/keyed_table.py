@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import skew_join
 from tillbook.distributed.ordering import one_per_group
@@ -21,7 +22,7 @@ class KeyedTable:
     of counters, whose other columns are all `summed`, they are added up instead.
 
     A batch stores only its own rows, so it costs the same however large the table is, and reading combines them.
-    After `fold_after` batches the combined rows are stored whole, and readers need nothing older.
+    After `fold_after` batches the combined rows are stored whole, in key order, and readers need nothing older.
     """
 
     target: Target
@@ -36,14 +37,21 @@ class KeyedTable:
         with self.target.new_release(batch_id) as release:
             release.write(CHANGED, rows.selectExpr("*", f"{batch_id:d}L AS _batch"))
             if len(earlier) >= self.fold_after:
-                release.write(WHOLE, self._combined(self._rows_of([release, *earlier])))
+                whole = self._combined(self._rows_of([release, *earlier]))
+                release.write(WHOLE, whole.orderBy(*self.key))
         return release.read(CHANGED).drop("_batch")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of `matching`, whose columns are part of the key."""
+        """The current rows, or only those whose first key column has a value that occurs in `matching`.
+
+        Files outside the range of those values are skipped, which is most of them if ids grow with time.
+        """
         rows = self._rows_of(self._live_releases() or [self.target.current()])
         if matching is not None:
-            rows = skew_join(rows, matching, matching.columns, "left_semi")
+            column = self.key[0]
+            lowest, highest = matching.selectExpr(f"min({column})", f"max({column})").first()
+            nearby = rows.where(F.col(column).between(lowest, highest))
+            rows = skew_join(nearby, matching.selectExpr(column).distinct(), column, "left_semi")
         return self._combined(rows).drop("_batch")
 
     def _live_releases(self, before: int | None = None) -> list[Release]:

@@ -55,8 +55,8 @@ def match_payments(
     outcomes = KeyedTable(target / "outcomes", key=["order_id"])
 
     def store(arrived: DataFrame, batch_id: int) -> None:
-        mentioned = events.upsert(arrived, batch_id).selectExpr("order_id").distinct()
-        with cached(events.read(matching=mentioned)) as known:
+        stored = events.upsert(arrived, batch_id)
+        with cached(events.read(matching=stored)) as known:
             placed = known.where("payment_id IS NULL").selectExpr("order_id", "order_date")
             paid = known.where("payment_id IS NOT NULL").drop("order_date")
             outcomes.upsert(payment_outcomes(placed, paid, within_hours), batch_id)
