@@ -105,7 +105,8 @@ def test_rejecting_a_customer_quarantines_all_that_depends_on_them(spark, tmp_pa
 def test_what_passes_the_quarantine_keeps_every_rule(spark, messy, target):
     warehouse.warehouse_load_quarantine(spark, messy, target)
     checked = integrity.check_schema(Shop(Target(spark, target).current().read), ["export_id"])
-    assert as_tuples(checked.selectExpr("count(DISTINCT table_name, rule)", "sum(violations)")) == [(95, 0)]
+    assert len({(row.table_name, row.rule) for row in checked}) == 95
+    assert sum(row.violations for row in checked) == 0
 
 
 def test_rejected_rows_are_those_that_inserting_one_by_one_would_refuse(spark, typical):

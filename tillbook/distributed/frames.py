@@ -24,4 +24,4 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     """A few rows, such as a run's report, as a DataFrame that needs no Python worker."""
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)

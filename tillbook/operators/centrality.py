@@ -70,7 +70,8 @@ def _pools(baskets: Baskets) -> DataFrame:
         .groupBy("order_id", "larger")
         .agg(F.expr("count(DISTINCT product_id) AS covered"))
     )
-    return joins.skew_join(steps, covered, ["order_id", "larger"], "left").selectExpr(
+    counted = stacked([steps.where("rank = 1"), joins.skew_join(steps, covered, ["order_id", "larger"])])
+    return counted.selectExpr(
         "product_id", "order_id", "bulk_size - 1 AS weight", "bulk_size - coalesce(covered, 1) AS neighbours"
     )
 

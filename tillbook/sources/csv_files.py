@@ -21,7 +21,8 @@ from tillbook.sources.releases import Target
 from tillbook.sources.workspace import materialize
 
 SOLE_EXPORT_ID = 1
-LINES_PER_PART = 500_000
+MIN_LINES_PER_PART = 5_000
+MAX_LINES_PER_PART = 1_000_000
 FILE_NAMES = {name: f"{name}.csv" for name in TABLES}
 
 _TABLE_FILE = rf"(?:file_name=)?({'|'.join(TABLES)})\.csv"
@@ -35,11 +36,14 @@ def archive_in(spark: SparkSession, source: str, only: Table | None = None) -> D
     return archive.where(f"file_name = '{FILE_NAMES[only.name]}'") if only else archive
 
 
-def unpack(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def unpack(archive: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
     """Write archived CSV lines out as export folders.
 
     Files are cut into parts, so that a large one takes many tasks. Each part starts with its table's column names.
     """
+    if lines_per_part is None:
+        two_per_core = archive.count() // (2 * archive.sparkSession.sparkContext.defaultParallelism)
+        lines_per_part = min(max(two_per_core, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
     declared = ", ".join(f"'{FILE_NAMES[name]}', '{','.join(table.columns)}'" for name, table in TABLES.items())
     header = f"coalesce(map({declared})[file_name], '')"
     part = ["export_id", "file_name", "part"]

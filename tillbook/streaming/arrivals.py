@@ -11,6 +11,7 @@ from tillbook.shop import DECLARED, Shop, extract_path
 from tillbook.sources import files
 from tillbook.sources.csv_files import archive_in, unpack
 from tillbook.sources.releases import Target
+from tillbook.sources.workspace import QUICK_PARQUET
 
 # A backlog is worked off in about this many batches, but no batch takes more than so many files.
 CATCH_UP_BATCHES = 3
@@ -46,7 +47,7 @@ def csv_landing(spark: SparkSession, source: str, table: Table, target: Target)
 
 def _cut_into_pieces(snapshot: DataFrame, folder: str) -> None:
     piece_rows = min(math.ceil(snapshot.count() / CATCH_UP_BATCHES), MAX_ROWS_PER_PIECE)
-    snapshot.write.option("maxRecordsPerFile", piece_rows).parquet(folder)
+    snapshot.write.options(**QUICK_PARQUET, maxRecordsPerFile=piece_rows).parquet(folder)
 
 
 def _written_once(replay: Target, write: Callable[[str], None]) -> str:
