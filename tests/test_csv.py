@@ -15,7 +15,7 @@ from tillbook.distributed.frames import small_table
 from tillbook.plans import warehouse
 from tillbook.schema import CATEGORIES, RETURN_ITEMS
 from tillbook.sources import csv_files
-from tillbook.sources.csv_records import Exports, MalformedCsvError, parse
+from tillbook.sources.csv_records import ROUND_TIMES_SETTING, Exports, MalformedCsvError, parse
 from tillbook.sources.csv_tables import read_csv, write_csv
 
 
@@ -41,6 +41,18 @@ def test_money_is_rounded_away_from_zero_before_it_has_to_fit(spark):
     assert found == [Decimal("2.01"), Decimal("-2.01"), 0, Decimal("999999999999.99"), None, 1]
 
 
+def test_nanoseconds_are_malformed_unless_times_may_be_rounded(spark, configure):
+    lines = [f"1,Tea,2024-12-31 23:59:59{fraction}+00:00" for fraction in (".999999500", ".123456499", ".5", "")]
+    assert [row[-2] for row in parsed(spark, CATEGORIES, lines)] == ["type", "type", None, None]
+    configure({ROUND_TIMES_SETTING: "true"})
+    assert [row[2] for row in parsed(spark, CATEGORIES, lines)] == [
+        at("2025-01-01"),
+        at("2024-12-31 23:59:59.123456"),
+        at("2024-12-31 23:59:59.5"),
+        at("2024-12-31 23:59:59"),
+    ]
+
+
 def test_malformed_records_name_their_leftmost_fault(spark):
     expected = {
         "": ("shape", None),

@@ -23,6 +23,11 @@ def number(text: str) -> Decimal:
     return Decimal(text)
 
 
+def setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Decimal: number}
 
 
@@ -36,6 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_job_options(command, job)
         command.add_argument("--save", metavar="FOLDER", help="publish the result here as a table named like the job")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print (default: 20)")
+        command.add_argument("--conf", metavar="KEY=VALUE", type=setting, action="append", default=[], help="for Spark")
     return parser
 
 
@@ -55,8 +61,12 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name, folder, rows_to_show = options.pop("job"), options.pop("save"), options.pop("show")
-    spark = SparkSession.getActiveSession() or build_session()
-    result = jobs()[name](spark, **options)
+    settings = dict(options.pop("conf"))
+    spark = SparkSession.getActiveSession() or build_session(settings=settings)
+    try:
+        result = jobs()[name](spark, **options)
+    except (ValueError, FileNotFoundError) as error:
+        raise SystemExit(f"tillbook {name}: {error}") from error
     if folder:
         result = Target(spark, folder).publish({name: result}).read(name)
     result.show(rows_to_show, truncate=40)

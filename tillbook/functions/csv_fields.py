@@ -35,8 +35,14 @@ def unquoted(field: str) -> str:
     return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), nullif({field}, ''))"""
 
 
-def typed(text: str, kind: DataType) -> str:
-    """A field's value; null if the text doesn't fit the type. Money is rounded to cents, halves away from zero."""
+def typed(text: str, kind: DataType, round_times: bool = False) -> str:
+    """A field's value; null if the text doesn't fit the type. Money is rounded to cents, halves away from zero.
+
+    A time with more than six decimals doesn't fit, unless `round_times` has it rounded to the microsecond.
+    """
     if kind == TEXT:
         return text
+    if kind == TIME and round_times:
+        cut = typed(rf"regexp_replace({text}, r'(?<=\.\d{{6}})\d+', '')", TIME)
+        return rf"timestamp_micros(unix_micros({cut}) + int({text} RLIKE r'\.\d{{6}}[5-9]'))"
     return rf"if({text} RLIKE r'\A{SPELLINGS[kind]}\z', try_cast({text} AS {kind.simpleString()}), NULL)"

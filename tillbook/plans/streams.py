@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.profit import MARGIN_FLOOR_PCT
-from tillbook.schema import TABLES
+from tillbook.schema import table_named
 from tillbook.shop import Shop
 from tillbook.sources.releases import Target
 from tillbook.streaming import ingest, orders, reports
@@ -20,8 +20,8 @@ def stream_csv_ingest(
     spark: SparkSession, source: str, target: str | None = None, every: str | None = None, table: str = "order_items"
 ) -> DataFrame:
     """Append the CSV files that land in `source` to a typed table, and their bad records to a quarantine."""
-    store = Target(spark, target)
-    return ingest.ingest_csv(spark, csv_landing(spark, source, TABLES[table], store), TABLES[table], store, every)
+    store, declared = Target(spark, target), table_named(table)
+    return ingest.ingest_csv(spark, csv_landing(spark, source, declared, store), declared, store, every)
 
 
 def stream_kpi_monthly(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.distributed.frames import small_table, stacked
 from tillbook.operators import inserts, loading, quality, revenue
 from tillbook.operators.facts import order_balances
-from tillbook.schema import TABLES
+from tillbook.schema import TABLES, table_named
 from tillbook.session import concurrently
 from tillbook.shop import Shop
 from tillbook.sources import csv_records, csv_tables, warehouse
@@ -71,7 +71,7 @@ def csv_load(
 
     In strict mode a malformed record raises `MalformedCsvError` instead, and nothing is published.
     """
-    declared = TABLES[table]
+    declared = table_named(table)
     records = materialize(Exports.from_files(spark, source, declared).records(declared))
     if strict:
         csv_records.require_well_formed(records)
@@ -93,7 +93,7 @@ def warehouse_export(spark: SparkSession, source: str, target: str | None = None
 
 def csv_export(spark: SparkSession, source: str, target: str | None = None, table: str = "customers") -> DataFrame:
     """Publish one table as a CSV folder, and return its rows as they read back from the files."""
-    return _export(spark, source, target, [table])[table]
+    return _export(spark, source, target, [table_named(table).name])[table]
 
 
 def rejected_rows(spark: SparkSession, source: str) -> DataFrame:

@@ -179,6 +179,14 @@ TABLES = {
     for table in (CUSTOMERS, CATEGORIES, PRODUCTS, ORDERS, ORDER_ITEMS, PAYMENTS, RETURNS, RETURN_ITEMS)
 }
 
+
+def table_named(name: str) -> Table:
+    """One of the eight tables, by a name that a user has typed."""
+    if name not in TABLES:
+        raise ValueError(f"there is no table {name!r}; choose from {', '.join(TABLES)}")
+    return TABLES[name]
+
+
 CHECKOUT_LINES = Table(
     "checkout_lines",
     dict(

@@ -19,6 +19,9 @@ from tillbook.sources.workspace import materialize, scratch_path
 
 EXPORT = ("export_id",)
 
+# Set this to true for files with times in nanoseconds, as pandas writes them.
+ROUND_TIMES_SETTING = "spark.tillbook.csv.roundTimes"
+
 
 class MalformedCsvError(ValueError):
     """A strict read has met a record that doesn't fit its table."""
@@ -82,7 +85,8 @@ def parse(lines: DataFrame, table: Table) -> DataFrame:
         f"if(size(fields) = {len(table.columns)}, {unquoted(f'fields[{index}]')}, NULL) AS text_{name}"
         for index, name in enumerate(table.columns)
     )
-    values = (f"{typed(f'text_{name}', kind)} AS {name}" for name, kind in table.columns.items())
+    round_times = lines.sparkSession.conf.get(ROUND_TIMES_SETTING, "false").lower() == "true"
+    values = (f"{typed(f'text_{name}', kind, round_times)} AS {name}" for name, kind in table.columns.items())
     misfits = " ".join(
         f"WHEN text_{name} IS NOT NULL AND {name} IS NULL THEN '{name}'"
         for name, kind in table.columns.items()
