@@ -1,5 +1,6 @@
 """Streams that are stopped and resumed, and the tables that they keep along the way."""
 
+import os
 import threading
 import time
 from datetime import date
@@ -87,6 +88,28 @@ def test_payments_match_whether_they_arrive_before_or_after_their_order(spark, t
     ]
 
 
+def test_a_file_that_arrives_a_year_late_still_counts_and_its_copies_do_not(spark, tmp_path, target):
+    payment = "payment_id status paid_amount paid_at"
+    first = (1, "captured", 5, "2025-03-09")
+    source = deliver(tmp_path, payments=rows(payment, first, first))
+    streams.stream_payments_daily(spark, source, target)
+    known = set(tmp_path.glob("shop_payments.parquet/*"))
+    deliver(tmp_path, payments=rows(payment, first, (2, "failed", 0, "2025-03-09")))
+    (late,) = set(tmp_path.glob("shop_payments.parquet/*")) - known
+    os.utime(late, (0, time.time() - 365 * 86_400))
+    assert as_tuples(streams.stream_payments_daily(spark, source, target)) == [(date(2025, 3, 9), None, 2, 1, 1, 5, 50)]
+
+
+def test_a_stream_refuses_to_resume_on_another_snapshot(spark, empty, messy, target):
+    streams.stream_orders_upsert(spark, empty, target)
+    with pytest.raises(ValueError, match="different snapshot"):
+        streams.stream_orders_upsert(spark, messy, target)
+
+
+def test_an_empty_landing_folder_gives_an_empty_table(spark, tmp_path):
+    assert streams.stream_csv_ingest(spark, str(tmp_path)).count() == 0
+
+
 def test_files_are_ingested_as_they_land(spark, tmp_path, target):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparison import as_tuples, sorted_tuples
 from tests.shops import rows, write_shop
-from tillbook import Target
+from tillbook import Shop, Target
 from tillbook.plans import checks, customers, products, reports
 
 AS_OF = date(2025, 7, 1)
@@ -163,3 +163,8 @@ def test_refresh_publishes_the_reports_and_the_view(spark, source, target):
     assert sorted_tuples(published.read("rfm_summary")) == sorted_tuples(customers.rfm_summary(spark, source, AS_OF))
     nets = spark.sql("SELECT net_revenue FROM v_order_net_revenue ORDER BY order_id")
     assert [net for (net,) in as_tuples(nets)] == [60, 33, 205, 65, 15, 0, 95, 0, 25, 15, 0]
+
+
+def test_the_tables_can_be_queried_in_sql(spark, source):
+    Shop.read(spark, source).create_views()
+    assert as_tuples(spark.sql("SELECT count(*) FROM orders JOIN returns USING (order_id)")) == [(2,)]

@@ -12,7 +12,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions import exprs
+from tillbook.functions import array_of, exprs
 from tillbook.sources.workspace import materialize
 
 SLICE = "_slice"
@@ -71,13 +71,13 @@ def numbered(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
     sizes = dict(ordered.groupBy(SLICE).count().collect())
     offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
     # The low 33 bits of the serial number count the rows of a slice from 0.
-    position = f"array({', '.join(f'{offset}L' for offset in offsets)})[{SLICE}] + _serial % {2**33} + 1"
+    position = f"{array_of(map(str, offsets))}[{SLICE}] + _serial % {2**33} + 1"
     return ordered.selectExpr(*rows.columns, f"{position} AS position"), offsets[-1]
 
 
 def with_tiles(rows: DataFrame, key: str, tiles: int, orderings: Mapping[str, str]) -> DataFrame:
     """Add `ntile(tiles) OVER (ORDER BY value, key)` for each named numeric value, with one range sort for them all."""
-    copies = rows.selectExpr("*", f"posexplode(array({', '.join(orderings.values())})) AS (_ordering, _value)")
+    copies = rows.selectExpr("*", f"posexplode({array_of(orderings.values())}) AS (_ordering, _value)")
     ranked, copy_count = numbered(copies, ["_ordering", "_value", key])
     row_count = copy_count // len(orderings)
     size, extras = divmod(row_count, tiles)

@@ -1,5 +1,7 @@
 """Scalar building blocks. Each takes and returns Spark SQL text, so the work stays in generated JVM code."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,3 +9,7 @@ from pyspark.sql import functions as F
 def exprs(*expressions: str) -> list[Column]:
     """SQL expressions as columns: for `groupBy` and `agg` what `selectExpr` is for `select`."""
     return [F.expr(expression) for expression in expressions]
+
+
+def array_of(expressions: Iterable[str]) -> str:
+    return f"array({', '.join(expressions)})"

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions import exprs
+from tillbook.functions import array_of, exprs
 from tillbook.functions.dates import date_literal, utc_day
 from tillbook.models import logistic
 from tillbook.operators.facts import purchases
@@ -16,6 +16,8 @@ FEATURES = ("ln(1 + recency_days)", "recency_days / 365", "ln(1 + tenure_days)",
 
 def snapshots(orders: DataFrame, dates: set[date], horizon_days: int) -> DataFrame:
     """Everyone who had bought before each date: their history then, and whether they `churned` in the days after."""
+    if horizon_days < 1:
+        raise ValueError("the period to predict must be at least one day long")
     measures = exprs(
         "min(age) FILTER (WHERE age > 0) AS recency_days",
         "max(age) AS tenure_days",
@@ -25,7 +27,7 @@ def snapshots(orders: DataFrame, dates: set[date], horizon_days: int) -> DataFra
     )
     return (
         purchases(orders)
-        .selectExpr("*", f"explode(array({', '.join(map(date_literal, sorted(dates)))})) AS as_of")
+        .selectExpr("*", f"explode({array_of(map(date_literal, sorted(dates)))}) AS as_of")
         .withColumn("age", F.expr(f"datediff(as_of, {utc_day('order_date')})"))
         .groupBy("customer_id", "as_of")
         .agg(*measures)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillbook.distributed.frames import small_table
+from tillbook.functions import array_of
 from tillbook.sources.releases import Release
 
 MEASURES = {name: f"ln(1 + greatest(double({name}), 0))" for name in ("recency_days", "frequency", "monetary")}
@@ -28,7 +29,7 @@ def train(customers: DataFrame, release: Release, clusters: int, seed: int) -> N
 
     centres = []
     if not customers.isEmpty():
-        point = F.expr(f"array({', '.join(_coordinates(release).values())})")
+        point = F.expr(array_of(_coordinates(release).values()))
         points = customers.select(array_to_vector(point).alias("features"))
         model = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points)
         centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: -centre[-1])
@@ -46,7 +47,7 @@ def assign(customers: DataFrame, release: Release) -> DataFrame:
         return f"struct({distance} AS distance, {centre.cluster_id} AS cluster_id)"
 
     options = [option(centre) for centre in release.read("centres").collect()]
-    nearest = f"array_min(array({', '.join(options)})).cluster_id" if options else "int(NULL)"
+    nearest = f"array_min({array_of(options)}).cluster_id" if options else "int(NULL)"
     return customers.selectExpr("*", f"{nearest} AS cluster_id")
 
 

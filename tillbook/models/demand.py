@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions import exprs
+from tillbook.functions import array_of, exprs
 from tillbook.functions.dates import date_literal, days_before
 from tillbook.operators.facts import LINE_REVENUE, completed_lines, with_catalogue
 from tillbook.shop import Shop
@@ -26,6 +26,8 @@ def category_forecast(shop: Shop, start: date, days: int) -> DataFrame:
     The forecast is the shop's level in the last four weeks, times the category's share of the last half year, times a
     weekday factor, times the step that sales made at this time last year. Nothing from `start` on enters it.
     """
+    if days < 1:
+        raise ValueError("the forecast must cover at least one day")
 
     def units(first_age: int, span: int, condition: str = "true") -> str:
         return f"double(sum(if(age >= {first_age} AND age < {first_age + span} AND {condition}, units, 0)))"
@@ -38,7 +40,7 @@ def category_forecast(shop: Shop, start: date, days: int) -> DataFrame:
         "after_step": units(YEAR_DAYS + 1 - LEVEL_DAYS, LEVEL_DAYS),
         **{f"weekday_{day}": units(1, YEAR_DAYS, f"pmod(-age, 7) = {day}") for day in range(7)},
     }
-    actuals = f"array({', '.join(f'sum(if(age = {-ahead}, units, 0))' for ahead in range(days))}) AS actuals"
+    actuals = array_of(f"sum(if(age = {-ahead}, units, 0))" for ahead in range(days)) + " AS actuals"
     # From the second aggregation on there is one row per category, which is all that the window holds.
     categories = (
         with_catalogue(completed_lines(shop), shop)
@@ -63,7 +65,7 @@ def category_forecast(shop: Shop, start: date, days: int) -> DataFrame:
     return categories.selectExpr(
         "category_id",
         f"{level} * if(shop_days >= {YEAR_DAYS + LEVEL_DAYS}, {step}, 1) AS daily_units",
-        f"array({', '.join(weekdays)}) AS weekday_shares",
+        f"{array_of(weekdays)} AS weekday_shares",
         "posexplode(actuals) AS (ahead, actual_units)",
     ).selectExpr(
         "category_id",

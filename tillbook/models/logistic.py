@@ -7,7 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions import exprs
+from tillbook.functions import array_of, exprs
 from tillbook.sources.workspace import materialize
 
 RIDGE = 1e-4
@@ -18,7 +18,7 @@ SCORE_DECIMALS = 6
 
 
 def _feature_array(features: Sequence[str]) -> str:
-    return f"array({', '.join(f'double({feature})' for feature in features)})"
+    return array_of(f"double({feature})" for feature in features)
 
 
 def train(examples: DataFrame, features: Sequence[str], label: str, path: str) -> None:

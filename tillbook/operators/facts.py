@@ -61,15 +61,16 @@ def with_balance(orders: DataFrame, settled: DataFrame, scope: Sequence[str] = (
     `entries_net` are their number and their sum, worked out without forming the combinations.
     """
     paid, refunded = "coalesce(paid, 0)", "coalesce(refunded, 0)"
+    net = f"{paid} - {refunded}"
     payment_rows, return_rows = "greatest(payment_count, 1)", "greatest(return_count, 1)"
     repeated = f"{paid} * {return_rows} - {refunded} * {payment_rows}"
-    entries_net = f"if(payment_count > 1 OR return_count > 1, {repeated}, {paid} - {refunded})"
+    entries_net = f"if(payment_count > 1 OR return_count > 1, {repeated}, {net})"
     return orders.join(settled, [*scope, "order_id"], "left").selectExpr(
         *orders.columns,
         "coalesce(payment_count, 0) AS settled_payments",
         f"{amount(paid)} AS paid_amount",
         f"{amount(refunded)} AS refund_amount",
-        f"{amount(f'{paid} - {refunded}')} AS net_revenue",
+        f"{amount(net)} AS net_revenue",
         f"{payment_rows} * {return_rows} AS entries",
         f"{amount(entries_net)} AS entries_net",
     )

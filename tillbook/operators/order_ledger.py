@@ -37,6 +37,7 @@ def priced_lines(checkout_lines: DataFrame, products: DataFrame) -> DataFrame:
     """
     problems = " ".join(f"WHEN ({test}) IS NOT TRUE THEN '{name}'" for name, test in _PRICEABLE.items())
     unit_price = "if(problem IS NULL, round(list_price * price_factor, 2), NULL)"
+    discount = f"quantity * {unit_price} * least(discount_rate, 1)"
     return (
         checkout_lines.selectExpr("order_item_id", "order_id", *_LINE_COLUMNS)
         .distinct()
@@ -45,7 +46,7 @@ def priced_lines(checkout_lines: DataFrame, products: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             f"{amount(unit_price)} AS unit_price",
-            f"{amount(f'quantity * {unit_price} * least(discount_rate, 1)')} AS discount_amount",
+            f"{amount(discount)} AS discount_amount",
         )
     )
 
@@ -67,7 +68,8 @@ def with_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
         "sum(quantity * unit_price) AS gross",
         "sum(discount_amount) AS discount",
     )
-    return orders.drop(*TOTALS).join(items.groupBy("order_id").agg(*measures), "order_id", "left").selectExpr(
+    summed = orders.drop(*TOTALS).join(items.groupBy("order_id").agg(*measures), "order_id", "left")
+    return summed.selectExpr(
         "* EXCEPT (lines, priced, gross, discount)",
         "coalesce(lines, 0) AS line_count",
         "coalesce(priced, 0) AS priced_lines",

@@ -108,6 +108,7 @@ def margin_sensitivity(shop: Shop, extra_returns_pct: Decimal = Decimal(2)) -> D
     """Each category's profit and margin after refunds, now and if a further share of revenue were refunded."""
     refunded = shop.return_items.groupBy("order_item_id").agg(F.expr("sum(refund_amount) AS refunded"))
     lines = completed_lines(shop).join(refunded, "order_item_id", "left")
+    extra = ratio(f"revenue * {extra_returns_pct:f}", "100")
     return (
         product_sales(shop, lines, also=["sum(refunded) AS refunds"])
         .groupBy("category_name")
@@ -116,7 +117,7 @@ def margin_sensitivity(shop: Shop, extra_returns_pct: Decimal = Decimal(2)) -> D
             "*",
             "revenue - refunds - cogs AS profit",
             f"{percent('profit', 'revenue - refunds')} AS margin_pct",
-            f"{ratio(f'revenue * {extra_returns_pct:f}', '100')} AS extra_refunds",
+            f"{extra} AS extra_refunds",
             "profit - extra_refunds AS stressed_profit",
             f"{percent('stressed_profit', 'revenue - refunds - extra_refunds')} AS stressed_margin_pct",
         )

@@ -61,7 +61,7 @@ def requested_lines(shop: Shop) -> DataFrame:
     named = shop.return_requests.groupBy("order_id", "order_item_id").agg(
         *exprs("min(return_item_id) AS return_item_id", "min_by(quantity, return_item_id) AS quantity")
     )
-    line_net = f"{amount(f'greatest({LINE_REVENUE}, 0)')} AS line_net"
+    line_net = f"greatest({amount(LINE_REVENUE)}, 0) AS line_net"
     return named.join(shop.order_items.selectExpr("order_id", "order_item_id", line_net), ["order_id", "order_item_id"])
 
 
@@ -76,6 +76,7 @@ def judged_requests(shop: Shop, headers: DataFrame, lines: DataFrame) -> DataFra
     )
     orders = shop.orders.selectExpr("order_id", "order_date", "status", "true AS has_order")
     refusals = " ".join(f"WHEN {test} THEN '{name}'" for name, test in REFUSALS.items())
+    return_date = plus_seconds("order_date", f"delay_days * {SECONDS_PER_DAY}L")
     asked = "round(paid_amount * coalesce(refund_share, 0), 2)"
     refund = f"if(paid_amount > 0, greatest(least({asked}, nullif(selected_net, 0), paid_amount), 0), NULL)"
     return (
@@ -87,7 +88,7 @@ def judged_requests(shop: Shop, headers: DataFrame, lines: DataFrame) -> DataFra
             "return_id",
             "order_id",
             f"CASE {refusals} END AS refusal",
-            f"{plus_seconds('order_date', f'delay_days * {SECONDS_PER_DAY}L')} AS return_date",
+            f"{return_date} AS return_date",
             "reason",
             "paid_amount",
             "selected_lines",

@@ -30,7 +30,7 @@ def _return_rate(orders: DataFrame, *by: str) -> DataFrame:
 
 
 def overall_return_rate(shop: Shop) -> DataFrame:
-    """The share of all completed orders that had a return."""
+    """Returned over completed orders for the whole shop. An order with two returns counts once."""
     return _return_rate(_completed_orders(shop))
 
 
@@ -68,8 +68,11 @@ def return_lag_curve(shop: Shop) -> DataFrame:
     It shows how long a month's net revenue keeps falling, and what a shorter return window would cut off. Returns
     without a date, or dated before their order, are left out. The window holds one row per number of days.
     """
+
+    def share_so_far(column: str) -> str:
+        return percent(f"sum({column}) OVER (ORDER BY days_after_order)", f"sum({column}) OVER ()")
+
     lag = f"{day_number('return_date')} - {day_number('order_date')} AS days_after_order"
-    so_far = "OVER (ORDER BY days_after_order)"
     return (
         shop.returns.join(shop.orders.where(COMPLETED).selectExpr("order_id", "order_date"), "order_id")
         .where("return_date >= order_date")
@@ -77,8 +80,8 @@ def return_lag_curve(shop: Shop) -> DataFrame:
         .agg(*exprs("count(*) AS return_count", f"{total('refund_amount')} AS refund_amount"))
         .selectExpr(
             "*",
-            f"{percent(f'sum(return_count) {so_far}', 'sum(return_count) OVER ()')} AS cumulative_returns_pct",
-            f"{percent(f'sum(refund_amount) {so_far}', 'sum(refund_amount) OVER ()')} AS cumulative_refunds_pct",
+            f"{share_so_far('return_count')} AS cumulative_returns_pct",
+            f"{share_so_far('refund_amount')} AS cumulative_refunds_pct",
         )
     )
 

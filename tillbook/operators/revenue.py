@@ -48,7 +48,7 @@ def define_net_revenue_view(shop: Shop, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def order_net_revenue_collapsed(balances: DataFrame) -> DataFrame:
-    """Net revenue with exactly one row per order."""
+    """Each order once, with all its settled payments and all its refunds summed."""
     return balances.selectExpr(*_ORDER_COLUMNS, "settled_payments", "paid_amount", "refund_amount", "net_revenue")
 
 

@@ -1,6 +1,7 @@
 """Repeatable samples of an exact size. The rows chosen depend only on their keys and the seed."""
 
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ MAX_ROWS_TO_SORT = 10_000
 
 
 def sample_exact(rows: DataFrame, key: str, fraction: Decimal, seed: int) -> DataFrame:
-    """Exactly floor(n * fraction) rows: those whose unique `key` draws the lowest tickets.
+    """Exactly floor(n * Fraction(str(fraction))) rows: those whose unique `key` draws the lowest tickets.
 
     A smaller fraction gives a subset of a larger one. The rows are not sorted. Counting them by the first digits of
     their tickets shows in which bucket the sample ends; that bucket is narrowed until it is small, and only its rows
@@ -25,7 +26,7 @@ def sample_exact(rows: DataFrame, key: str, fraction: Decimal, seed: int) -> Dat
         raise ValueError(f"fraction must be from 0 to 1, not {fraction}")
     drawn = materialize(rows.selectExpr("*", f"{draw(key, seed)} AS _ticket"))
     buckets = _buckets(drawn, "")
-    wanted = int(sum(size for _, size in buckets) * fraction)
+    wanted = int(sum(size for _, size in buckets) * Fraction(str(fraction)))
     if wanted == 0:
         return rows.limit(0)
 

@@ -70,7 +70,7 @@ def best_sellers(order_items: DataFrame, min_share: float = 0.002) -> DataFrame:
     # One task merges all sets of counters, so there should be one for each core and not one for each file.
     per_core = lines.coalesce(lines.sparkSession.sparkContext.defaultParallelism)
     candidates = per_core.stat.freqItems(["product_id"], support=min_share / 2).first()[0]
-    is_candidate = f"product_id IN ({', '.join(f'{product}L' for product in candidates) or 'NULL'})"
+    is_candidate = f"product_id IN ({', '.join(map(str, candidates)) or 'NULL'})"
     return (
         lines.groupBy(F.expr(f"if({is_candidate}, product_id, NULL) AS product_id"))
         .agg(F.expr("count(*) AS approx_lines"))

@@ -23,7 +23,10 @@ def order_status_history(spark: SparkSession, source: str, target: str | None =
 
 
 def returns_gate_asof(spark: SparkSession, source: str) -> DataFrame:
-    """Tell returns that were never allowed from those whose order was cancelled or deleted only afterwards."""
+    """Check each return against its order's status on the day of the return, and against its status today.
+
+    The verdict is "valid", "revoked" (allowed only then), "premature" (allowed only now) or "invalid".
+    """
     return changes.returns_gate_asof(Shop.read(spark, source))
 
 

@@ -81,7 +81,10 @@ def order_totals_reconcile(spark: SparkSession, source: str) -> DataFrame:
 
 
 def payment_reconcile(spark: SparkSession, source: str, tolerance: Decimal = CENT) -> DataFrame:
-    """The orders that are unpaid, underpaid or overpaid, and money taken where nothing was due."""
+    """The orders that are unpaid, underpaid or overpaid, and money taken where nothing was due.
+
+    Settled payments are compared with the stored total of a completed order, and with 0 for any other.
+    """
     return reconcile.payment_reconcile(Shop.read(spark, source), tolerance)
 
 

@@ -48,7 +48,10 @@ def rfm_segment_migration(
     as_of: date = REPORT_DATE,
     scoring: Scoring = Scoring.RANK,
 ) -> DataFrame:
-    """How many customers went from each segment to each other between two dates."""
+    """How many customers went from each segment to each other between two dates.
+
+    Each date is scored from the orders before it. Customers acquired in between come from the segment "None".
+    """
     return rfm.rfm_segment_migration(order_balances(Shop.read(spark, source)), since, as_of, scoring)
 
 
@@ -79,7 +82,10 @@ def cohort_activity(spark: SparkSession, source: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, source: str, max_index: int = 6) -> DataFrame:
-    """The share of each cohort that buys in its first month and in each of the months that follow."""
+    """The share of each cohort that buys in its first month and in each of the months that follow.
+
+    A cohort is everyone whose first completed order fell in one month. Skipping a month doesn't end membership.
+    """
     return cohorts.cohort_retention(Shop.read(spark, source).orders, max_index)
 
 
@@ -104,13 +110,19 @@ def cohort_lifetime_value(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_active_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store a small sketch of each month's buyers, and estimate distinct buyers for longer periods from those."""
+    """Store a small sketch of each month's buyers, and estimate distinct buyers for longer periods from those.
+
+    Publishes `monthly_buyers`. Estimates are typically within 1%, and order counts are exact.
+    """
     monthly = sketches.monthly_buyer_sketches(Shop.read(spark, source).orders)
     return sketches.active_customers(Target(spark, target).publish({"monthly_buyers": monthly}).read("monthly_buyers"))
 
 
 def customer_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
-    """Group accounts into people by email or by name and city, so that a second sign-up isn't taken for growth."""
+    """Group accounts into people by email or by name and city, so that a second sign-up isn't taken for growth.
+
+    Matches chain, and a shared placeholder email links accounts like any other, so check the largest groups.
+    """
     return identity.identity_clusters(Shop.read(spark, source).customers)
 
 

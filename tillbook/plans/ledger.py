@@ -60,7 +60,10 @@ def order_ledger_build(
 
 
 def price_order_lines(spark: SparkSession, source: str) -> DataFrame:
-    """The checkout lines that can be priced, as order items with their price and discount at the time of sale."""
+    """Fix the unit price and the discount of each checkout line from today's list price.
+
+    Lines with an unknown product, no positive quantity, or a missing or negative factor, rate or price are left out.
+    """
     shop = Shop.read(spark, source)
     lines = order_ledger.priced_lines(shop.checkout_lines, shop.products)
     recorded = shop.checkout_lines.selectExpr("order_id", "order_item_id", "created_at")
@@ -74,7 +77,7 @@ def order_totals(spark: SparkSession, source: str) -> DataFrame:
 
 
 def derive_payments(spark: SparkSession, source: str) -> DataFrame:
-    """The payment of each completed checkout, from its total and the outcome reported with it."""
+    """What each completed checkout has paid: the order's total, or nothing if the payment failed."""
     shop = Shop.read(spark, source)
     lines = order_ledger.priced_lines(shop.checkout_lines, shop.products)
     totalled = order_ledger.with_totals(order_ledger.checkout_headers(shop.checkout_lines), lines)
@@ -124,7 +127,10 @@ def cap_refunds(spark: SparkSession, source: str) -> DataFrame:
 
 
 def allocate_refunds(spark: SparkSession, source: str) -> DataFrame:
-    """Each new refund split over its returned lines by their net value, to the cent."""
+    """Each new refund split over its returned lines by their net value, to the cent.
+
+    The line with the highest id absorbs the rounding. The quantity sent back doesn't affect the amounts.
+    """
     shop = return_ledger.requested_part(Shop.read(spark, source))
     lines = materialize(return_ledger.requested_lines(shop))
     return return_ledger.allocate_refunds(_granted_requests(shop, lines), lines).drop("return_id")

@@ -58,7 +58,10 @@ def churn_model(
 def customer_clusters(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = REPORT_DATE, count: int = 5
 ) -> DataFrame:
-    """Learn customer segments from recency, frequency and spend, and save what is needed to place new customers."""
+    """Let the data draw the segments: k-means on how recently, how often and how much customers buy.
+
+    Publishes the `scaling` and the `centres`, with which new customers can be placed. Cluster 1 spends the most.
+    """
     base = rfm.rfm_base(order_balances(Shop.read(spark, source)))
     customers = materialize(rfm.with_recency(base, as_of).drop("last_order_date"))
     with Target(spark, target).new_release() as release:
@@ -90,5 +93,8 @@ def category_demand_forecast(
 
 
 def price_elasticity(spark: SparkSession, source: str) -> DataFrame:
-    """How strongly the quantity bought responds to the price paid in each category, to judge what discounts bring."""
+    """Whether lower prices sell more: per category, the percent change in quantity for each percent in price.
+
+    It is fitted across sold lines, on the price paid relative to the list price, and shows association only.
+    """
     return demand.price_elasticity(Shop.read(spark, source))

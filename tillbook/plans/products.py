@@ -16,7 +16,10 @@ def top_products(spark: SparkSession, source: str, limit: int = 20) -> DataFrame
 
 
 def product_abc_classes(spark: SparkSession, source: str, a_pct: int = 80, b_pct: int = 95) -> DataFrame:
-    """The catalogue ranked by revenue and classed A, B or C by cumulative share, to show how concentrated it is."""
+    """The catalogue ranked by revenue and classed A, B or C by cumulative share, to show how concentrated it is.
+
+    Class A is the products needed to reach `a_pct` of revenue, and B those that take it on to `b_pct`.
+    """
     return profit.product_abc_classes(product_sales(Shop.read(spark, source)), a_pct, b_pct)
 
 
@@ -31,14 +34,20 @@ def approx_best_sellers(spark: SparkSession, source: str, min_share: float = 0.0
 
 
 def product_pairs(spark: SparkSession, source: str, min_baskets: int = 3) -> DataFrame:
-    """Pairs of products that are bought in one order, with confidence and lift, for follow-up offers."""
+    """Pairs of products that are bought in one order, with confidence and lift, for follow-up offers.
+
+    Confidence is the share of one product's baskets that hold the other. Lift above 1 means more often than by chance.
+    """
     return baskets.product_pairs(Baskets.of(Shop.read(spark, source)), min_baskets)
 
 
 def frequent_baskets(
     spark: SparkSession, source: str, min_baskets: int = 10, min_share: Decimal = Decimal("0.0001")
 ) -> DataFrame:
-    """Sets of any number of products that are often bought in one order, as candidates for bundles."""
+    """Bundle ideas: every combination of two or more products that keeps turning up in the same order.
+
+    A combination must occur in at least `min_baskets` completed orders and in `min_share` of all of them.
+    """
     return baskets.frequent_sets(Baskets.of(Shop.read(spark, source)), min_baskets, min_share)
 
 
@@ -48,5 +57,8 @@ def product_families(spark: SparkSession, source: str, min_baskets: int = 3, min
 
 
 def product_copurchase_rank(spark: SparkSession, source: str, iterations: int = 20) -> DataFrame:
-    """PageRank of each product in the co-purchase network, to find those that anchor baskets."""
+    """Which products pull others into the basket: PageRank over what is bought together.
+
+    Scores add up to 1, and `neighbours` is the number of other products that one has shared an order with.
+    """
     return centrality.copurchase_rank(Baskets.of(Shop.read(spark, source)), iterations)

@@ -70,17 +70,26 @@ def report_refresh(spark: SparkSession, source: str, target: str | None = None,
 
 
 def executive_summary(spark: SparkSession, source: str) -> DataFrame:
-    """The headline figures in one row: revenue, profit, return rate, the leading category and month-1 retention."""
+    """One row for management: revenue, profit, return rate, the leading category and month-1 retention.
+
+    The leading category is the one that earns the most gross profit. Every figure equals that of its detailed report.
+    """
     return headlines.executive_summary(Shop.read(spark, source))
 
 
 def financial_totals(spark: SparkSession, source: str) -> DataFrame:
-    """Grand totals of net revenue, line revenue and gross profit, with the margin."""
+    """What the shop has taken in and earned over its whole history, in one row.
+
+    Net revenue is money received less refunds. Line revenue is the value of the goods sold, and the margin is on that.
+    """
     return headlines.financial_totals(Shop.read(spark, source))
 
 
 def order_net_revenue(spark: SparkSession, source: str) -> DataFrame:
-    """Payment less refund for each order, payment and return; also defines the SQL view `v_order_net_revenue`."""
+    """Payment less refund for each order, payment and return; also defines the SQL view `v_order_net_revenue`.
+
+    Only captured and authorized payments count, and every order appears. An order with two payments has two rows.
+    """
     return revenue.define_net_revenue_view(Shop.read(spark, source))
 
 
@@ -90,42 +99,67 @@ def order_net_revenue_collapsed(spark: SparkSession, source: str) -> DataFrame:
 
 
 def kpi_monthly(spark: SparkSession, source: str) -> DataFrame:
-    """Completed and cancelled orders, cancel rate, net revenue and average order value by month."""
+    """The shop's monthly scorecard: order volume, cancellations, net revenue and the average order.
+
+    It counts the rows of `order_net_revenue` by the month of the order, so a refund lowers the month of the sale.
+    Orders without a date form a month of their own.
+    """
     return revenue.kpi_monthly(order_balances(Shop.read(spark, source)))
 
 
 def channel_performance(spark: SparkSession, source: str) -> DataFrame:
-    """Sales channels side by side: completed orders, their average net value and the cancel rate."""
+    """Sales channels side by side: completed orders, their average net value and the cancel rate.
+
+    Measured like `kpi_monthly`. A misspelt or missing channel shows up as a row of its own.
+    """
     return revenue.channel_performance(order_balances(Shop.read(spark, source)))
 
 
 def revenue_bridge_monthly(spark: SparkSession, source: str) -> DataFrame:
-    """The steps from line revenue to net revenue in each month: shipping, money not collected, and refunds."""
+    """The steps from line revenue to net revenue in each month: shipping, money not collected, and refunds.
+
+    Each completed order counts once, with all its lines, including those of unknown products.
+    """
     return revenue.revenue_bridge_monthly(Shop.read(spark, source))
 
 
 def daily_revenue_trend(spark: SparkSession, source: str) -> DataFrame:
-    """Net revenue for every day, with its seven-day total and the distinct buyers of the last 30 days."""
+    """Net revenue for every day, with its seven-day total and the distinct buyers of the last 30 days.
+
+    Each completed order counts once. Days without sales are included, so the series can be charted as it is.
+    """
     return revenue.daily_revenue_trend(Shop.read(spark, source))
 
 
 def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """The typical and the large order by month and channel: estimated median, 90th and 99th percentile."""
+    """The typical and the large order by month and channel: estimated median, 90th and 99th percentile.
+
+    Each figure is the net value of a real completed order whose rank is off by at most 0.05% of the group.
+    """
     return sketches.order_value_quantiles(order_balances(Shop.read(spark, source)))
 
 
 def sales_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Revenue and cost of every line of a completed order, for drilling into the profit reports."""
+    """The single sales behind the profit reports, for drilling down: what each line brought in and cost.
+
+    A line counts if its order is completed, its product and category exist and its amounts are known.
+    """
     return profit.sales_lines(Shop.read(spark, source))
 
 
 def sales_cube(spark: SparkSession, source: str) -> DataFrame:
-    """Orders, buyers, units, revenue and profit by month, channel and category, with all subtotals."""
+    """A pivot table's worth of sales: by month, channel and category, with every subtotal.
+
+    `rolled_up` tells a subtotal from a null value. Orders and buyers are distinct counts and don't add up across rows.
+    """
     return profit.sales_cube(Shop.read(spark, source))
 
 
 def category_profit(spark: SparkSession, source: str) -> DataFrame:
-    """Revenue, cost of goods, gross profit and margin of each category."""
+    """Which categories earn the money: their `sales_lines` summed, most profitable first.
+
+    Payments, refunds and shipping play no part, and categories with the same name are one row.
+    """
     return profit.category_profit(product_sales(Shop.read(spark, source)))
 
 
@@ -135,17 +169,26 @@ def category_revenue_share(spark: SparkSession, source: str) -> DataFrame:
 
 
 def category_margin_monthly(spark: SparkSession, source: str, floor_pct: Decimal = MARGIN_FLOOR_PCT) -> DataFrame:
-    """Each category's margin month by month, with an alert where it is below the floor."""
+    """Each category's margin month by month, with an alert where it is below the floor.
+
+    `margin_change` is in percentage points, and null if the category sold nothing in the month before.
+    """
     return profit.category_margin_monthly(Shop.read(spark, source), floor_pct)
 
 
 def discount_band_margin(spark: SparkSession, source: str, band_width_pct: int = 5) -> DataFrame:
-    """Margin by category and depth of discount, to see where campaigns stop paying."""
+    """Margin by category and depth of discount, to see where campaigns stop paying.
+
+    A band is named by its upper end, and band 0 is full price. Free lines and impossible discounts are left out.
+    """
     return profit.discount_band_margin(Shop.read(spark, source), band_width_pct)
 
 
 def margin_sensitivity(spark: SparkSession, source: str, extra_returns_pct: Decimal = Decimal(2)) -> DataFrame:
-    """Each category's profit and margin after refunds, as they are and if more of its revenue were refunded."""
+    """A stress test for returns: what is left of each category's profit if more of its revenue is refunded.
+
+    Refunds come from the returned lines, and the cost of returned goods is taken as lost.
+    """
     return profit.margin_sensitivity(Shop.read(spark, source), extra_returns_pct)
 
 
@@ -155,7 +198,10 @@ def overall_return_rate(spark: SparkSession, source: str) -> DataFrame:
 
 
 def category_return_rate(spark: SparkSession, source: str) -> DataFrame:
-    """For each category, the share of the completed orders containing it that had a return."""
+    """For each category, the share of the completed orders containing it that had a return.
+
+    A return counts against all categories in its order; `sku_return_rate` goes by what was actually sent back.
+    """
     return returns.category_return_rate(Shop.read(spark, source))
 
 
@@ -172,5 +218,8 @@ def return_lag_curve(spark: SparkSession, source: str) -> DataFrame:
 
 
 def return_reasons_by_category(spark: SparkSession, source: str) -> DataFrame:
-    """The reasons given for returns, by the category of the goods that came back."""
+    """The reasons given for returns, by the category of the goods that came back.
+
+    Case and outer spaces in a reason are ignored, and a blank one is reported as "unknown".
+    """
     return returns.return_reasons_by_category(Shop.read(spark, source))

@@ -33,7 +33,7 @@ def stream_kpi_monthly(
 
 
 def stream_rfm_base(spark: SparkSession, source: str, target: str | None = None, every: str | None = None) -> DataFrame:
-    """Keep each customer's last order, order count and spend current as orders arrive."""
+    """Maintain `rfm_base` from arriving orders, so that segments can be scored without rereading history."""
     store = Target(spark, target)
     return reports.keep_rfm_base(arrivals(spark, source, "orders", store), Shop.read(spark, source), store, every)
 
@@ -71,7 +71,7 @@ def stream_trending_products(
 def stream_orders_upsert(
     spark: SparkSession, source: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the latest state of every order from a change stream that repeats and reorders its rows."""
+    """Mirror the orders table from its change stream. Duplicate and late changes never undo a newer one."""
     store = Target(spark, target)
     return orders.keep_latest_orders(arrivals(spark, source, "order_changes", store), store, every)
 
@@ -79,7 +79,10 @@ def stream_orders_upsert(
 def stream_order_payment_match(
     spark: SparkSession, source: str, target: str | None = None, every: str | None = None, within_hours: int = 24
 ) -> DataFrame:
-    """Match arriving orders and payments, and flag the completed orders that were not paid in time."""
+    """Match arriving orders and payments, and flag the completed orders that were not paid in time.
+
+    An order is overdue until a settled payment dated within the time limit arrives, however late that is.
+    """
     store = Target(spark, target)
     placed, paid = (arrivals(spark, source, name, store) for name in ("orders", "payments"))
     return orders.match_payments(placed, paid, store, within_hours, every)

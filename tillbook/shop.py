@@ -59,6 +59,11 @@ class Shop:
         """This shop with some tables exchanged, for instance for a stream."""
         return Shop(lambda name: tables[name] if name in tables else self[name])
 
+    def create_views(self) -> None:
+        """Offer the eight tables to the session's SQL users under their own names."""
+        for name in TABLES:
+            self[name].createOrReplaceTempView(name)
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
 

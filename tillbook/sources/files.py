@@ -28,6 +28,12 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files at any depth below a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getFileCount()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it isn't one."""
     system, location = _locate(spark, folder)

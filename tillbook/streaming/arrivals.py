@@ -1,10 +1,9 @@
 """Reading a shop's extracts as streams."""
 
-import math
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillbook.schema import Table
 from tillbook.shop import DECLARED, Shop, extract_path
@@ -18,42 +17,47 @@ CATCH_UP_BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
 MAX_ROWS_PER_PIECE = 500_000
 
+# By default Spark skips a file that is dated a week before the newest one, as a late delivery may well be.
+MAX_FILE_AGE = "36500d"
 
-def files_per_batch(waiting_files: int) -> int:
-    return min(math.ceil(waiting_files / CATCH_UP_BATCHES), MAX_FILES_PER_BATCH) or MAX_FILES_PER_BATCH
+
+def reader_for(spark: SparkSession, folder: str) -> DataStreamReader:
+    """A stream reader that takes the files now waiting in a folder in several batches, and ignores none for its age."""
+    waiting = files.count_files(spark, folder)
+    per_batch = min(max(waiting // CATCH_UP_BATCHES, 1), MAX_FILES_PER_BATCH) if waiting else MAX_FILES_PER_BATCH
+    return spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge=MAX_FILE_AGE)
 
 
 def arrivals(spark: SparkSession, source: str, name: str, target: Target) -> DataFrame:
     """A table or feed of the folder `source` as a stream with its declared schema.
 
-    An extract that is a folder is watched in place for new files. An extract that is a single file is a fixed
-    snapshot, which a stream cannot watch: it is cut into pieces inside `target`, once, and those are replayed.
+    An extract that is a folder is watched in place for new files. Anything else is a fixed snapshot, which a stream
+    cannot watch: it is cut into pieces inside `target`, once, and those are replayed.
     """
-    schema = DECLARED[name].schema
     folder = extract_path(source, name)
     if not files.is_folder(spark, folder):
-        folder = _written_once(target / f"replay-{name}", partial(_cut_into_pieces, Shop.read(spark, source)[name]))
-    waiting = len(spark.read.schema(schema).parquet(folder).inputFiles())
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch(waiting)).parquet(folder)
+        folder = _replay_folder(Shop.read(spark, source)[name], target / f"replay-{name}", _cut_into_pieces)
+    return reader_for(spark, folder).schema(DECLARED[name].schema).parquet(folder)
 
 
 def csv_landing(spark: SparkSession, source: str, table: Table, target: Target) -> str:
     """The folder in which a table's CSV files land: `source`, or one inside `target` if an archive must be unpacked."""
     archive = archive_in(spark, source, table)
-    if archive is None:
-        return source
-    return _written_once(target / f"replay-{table.name}", partial(unpack, archive))
+    return source if archive is None else _replay_folder(archive, target / f"replay-{table.name}", unpack)
 
 
-def _cut_into_pieces(snapshot: DataFrame, folder: str) -> None:
-    piece_rows = min(math.ceil(snapshot.count() / CATCH_UP_BATCHES), MAX_ROWS_PER_PIECE)
+def _cut_into_pieces(snapshot: DataFrame, folder: str, piece_rows: int) -> None:
     snapshot.write.options(**QUICK_PARQUET, maxRecordsPerFile=piece_rows).parquet(folder)
 
 
-def _written_once(replay: Target, write: Callable[[str], None]) -> str:
-    """A folder that the first run fills. Later runs get the same files, which their checkpoint already knows."""
+def _replay_folder(snapshot: DataFrame, replay: Target, write: Callable[[DataFrame, str, int], None]) -> str:
+    """The snapshot as files that the first run writes. Later runs get the same files, which their checkpoint knows."""
+    row_count = snapshot.count()
+    name = f"{row_count}-rows"
     release = replay.latest()
     if release is None:
         with replay.new_release() as release:
-            write(release.path_of("files"))
-    return release.path_of("files")
+            write(snapshot, release.path_of(name), min(row_count // CATCH_UP_BATCHES + 1, MAX_ROWS_PER_PIECE))
+    elif not files.exists(replay.spark, release.path_of(name)):
+        raise ValueError(f"{replay.path} replays a different snapshot; use a new target, or deliver files to a folder")
+    return release.path_of(name)

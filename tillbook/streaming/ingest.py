@@ -7,7 +7,7 @@ from tillbook.schema import Table
 from tillbook.sources.csv_files import number_lines, open_text
 from tillbook.sources.csv_records import parse
 from tillbook.sources.releases import Target
-from tillbook.streaming.arrivals import files_per_batch
+from tillbook.streaming.arrivals import reader_for
 from tillbook.streaming.runner import cached, run
 
 
@@ -30,7 +30,5 @@ def ingest_csv(spark: SparkSession, landing: str, table: Table, target: Target,
             bad = records.where("rule IS NOT NULL").selectExpr("export_id", "file_name", "line_no", "line_text", "rule")
             target.publish({table.name: good(records), "quarantine": bad}, batch_id)
 
-    waiting = open_text(spark.read, landing)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch(len(waiting.inputFiles())))
-    run(open_text(reader, landing), target, store, "append", every)
-    return target.read_appended(table.name) if target.latest() else good(judged(waiting.limit(0)))
+    run(open_text(reader_for(spark, landing), landing), target, store, "append", every)
+    return target.read_appended(table.name) if target.latest() else good(judged(open_text(spark.read, [])))

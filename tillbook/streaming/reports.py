@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.frames import stacked
 from tillbook.distributed.ordering import top_per_group
-from tillbook.functions import exprs
+from tillbook.functions import array_of, exprs
 from tillbook.functions.dates import utc_day, utc_month
 from tillbook.functions.money import amount, percent
 from tillbook.operators.facts import COMPLETED, SETTLED, settlements, with_balance, with_line_profit
@@ -30,7 +30,7 @@ def keep_kpi_monthly(orders: DataFrame, shop: Shop, target: Target, every: str |
 
 
 def keep_rfm_base(orders: DataFrame, shop: Shop, target: Target, every: str | None = None) -> DataFrame:
-    """Maintain each customer's last order, order count and spend. A batch writes only the customers it changes."""
+    """Maintain `rfm.rfm_base` from a stream of orders. A batch writes only the customers it changes."""
     customers = KeyedTable(target, key=["customer_id"])
     with lookup_table(settlements(shop), "order_id") as settled:
         run(rfm_base(with_balance(orders, settled)), target, customers.upsert, "update", every, state_per_key=True)
@@ -55,7 +55,7 @@ def keep_payments_daily(payments: DataFrame, target: Target, every: str | None =
             "1L AS attempts",
             "bigint(status <=> 'failed') AS failed",
             f"if({SETTLED}, 1L, 0L) AS settled",
-            f"{amount(f'if({SETTLED}, coalesce(paid_amount, 0), 0)')} AS settled_amount",
+            f"if({SETTLED}, {amount('coalesce(paid_amount, 0)')}, 0) AS settled_amount",
         )
     )
 
@@ -113,7 +113,7 @@ def keep_trending_products(
     products that the batch has sold.
     """
     weekly = KeyedTable(target / "weekly_units", key=["product_id", "week"], summed=["units"])
-    window_starts = f"explode(array({', '.join(f'week - {7 * back}' for back in range(weeks))})) AS window_start"
+    window_starts = array_of(f"week - {7 * back}" for back in range(weeks))
 
     def store(lines: DataFrame, batch_id: int) -> None:
         sold = (
@@ -124,7 +124,7 @@ def keep_trending_products(
         changed = weekly.upsert(sold, batch_id).selectExpr("product_id").distinct()
         contenders = (
             weekly.read(matching=changed)
-            .selectExpr(window_starts, "product_id", "units")
+            .selectExpr(f"explode({window_starts}) AS window_start", "product_id", "units")
             .groupBy("window_start", "product_id")
             .agg(F.expr("sum(units) AS units"))
         )
