@@ -11,9 +11,9 @@ from hypothesis import strategies as st
 from tests.comparison import as_tuples, sorted_tuples
 from tests.shops import at, rows
 from tillbook import Shop, Target
-from tillbook.distributed.frames import small_table
+from tillbook.distributed.frames import small_table, stacked
 from tillbook.plans import warehouse
-from tillbook.schema import CATEGORIES, RETURN_ITEMS
+from tillbook.schema import CATEGORIES, RETURN_ITEMS, TABLES
 from tillbook.sources import csv_files
 from tillbook.sources.csv_records import ROUND_TIMES_SETTING, Exports, MalformedCsvError, parse
 from tillbook.sources.csv_tables import read_csv, write_csv
@@ -79,7 +79,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, configure
     configure({"spark.sql.files.maxPartitionBytes": "300"})
     lines = ["header", *(f"{n},{'x' * (700 if n == 40 else n % 9)}," if n % 50 else "" for n in range(2, 300))]
     (tmp_path / "categories.csv").write_text(newline.join(lines) + newline, newline="")
-    found = Exports.from_files(spark, str(tmp_path)).lines
+    found = Exports.from_files(spark, str(tmp_path)).lines_of(CATEGORIES)
     assert sorted_tuples(found) == [(1, "categories.csv", n, line) for n, line in enumerate(lines, start=1) if n > 1]
 
 
@@ -88,7 +88,8 @@ def test_an_archive_unpacked_into_parts_reads_back_line_for_line(spark, messy, t
     folder = str(tmp_path / "exports")
     csv_files.unpack(archive, folder, lines_per_part=25)
     expected = archive.where("line_no > 1 AND endswith(file_name, '.csv')")
-    assert sorted_tuples(Exports.from_files(spark, folder).lines) == sorted_tuples(expected)
+    exports = Exports.from_files(spark, folder)
+    assert sorted_tuples(stacked(map(exports.lines_of, TABLES.values()))) == sorted_tuples(expected)
 
 
 def test_malformed_records_are_kept_aside_or_fail_a_strict_load(spark, tmp_path, target):

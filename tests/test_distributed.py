@@ -85,6 +85,20 @@ def test_a_join_with_the_groups_own_totals_is_split_only_as_a_skew_join(lopsided
     assert "skew=true" in executed_plan(split.groupBy("key").sum("id", "value", "count"))
 
 
+@pytest.mark.usefixtures("everything_is_large")
+def test_a_hot_key_is_still_noticed_among_thousands_of_partitions(spark, configure):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "2100",
+            "spark.sql.adaptive.coalescePartitions.enabled": "true",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        }
+    )
+    lines = spark.range(200_000, numPartitions=4).selectExpr("hash(id) AS value", "if(id % 3 = 0, 1, id) AS key")
+    joined = skew_join(lines, spark.range(200_000, numPartitions=1).toDF("key"), "key")
+    assert "skew=true" in executed_plan(joined.selectExpr("sum(value)"))
+
+
 @pytest.mark.usefixtures("everything_is_large")
 def test_join_children_is_a_left_join_that_splits_a_hot_parent(spark, lopsided):
     parents = spark.range(200).toDF("key")

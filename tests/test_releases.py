@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -45,3 +46,11 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored = workspace.materialize(spark.range(3))
     shared = workspace.shared_folder(spark).removeprefix("file:")
     assert all(shared in path for path in stored.inputFiles())
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    named = SimpleNamespace(conf={workspace.SHARED_FOLDER_SETTING: "hdfs:///scratch"}, sparkContext=context)
+    assert workspace.shared_folder(named) == "hdfs:///scratch"
+    with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
+        workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))

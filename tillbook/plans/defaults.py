@@ -1,4 +1,4 @@
-"""Default options, set for the close of the 2025 business year. No job reads the clock, so reruns agree."""
+"""Default options, set for the close of the 2025 business year. No result depends on the clock, so reruns agree."""
 
 from datetime import UTC, date, datetime, time
 

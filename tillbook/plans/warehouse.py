@@ -82,7 +82,7 @@ def csv_load(
 def csv_reject_report(spark: SparkSession, source: str) -> DataFrame:
     """Every malformed CSV record with its file, line and fault, to send back to whoever made the export."""
     exports = Exports.read(spark, source)
-    return stacked(csv_records.malformed(exports.records(table)) for table in TABLES.values())
+    return stacked(map(csv_records.malformed, concurrently(spark, exports.records, TABLES.values()).values()))
 
 
 def warehouse_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

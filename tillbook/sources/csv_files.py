@@ -6,12 +6,11 @@ folders named `export_id=<number>`.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from tillbook.distributed.frames import stacked
 from tillbook.distributed.joins import broadcast_if_small
 from tillbook.functions import exprs
 from tillbook.schema import CSV_LINES, TABLES, Table
@@ -88,28 +87,24 @@ def open_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
+def number_lines(text: DataFrame, file_name: str, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """`export_id, file_name, line_no, line_text` for the lines of `open_text` that are not headers.
 
-    `text` also has a `file_name`; parts that share it are numbered through in the order of their paths. Files are
+    `file_name` is a SQL expression; parts that share it are numbered through in the order of their paths. Files are
     read in parallel splits, and a line's number is its place in its split plus the sizes of the splits before.
+    `keep` has to make sure that the two passes this takes see the same splits.
     """
-    stored = materialize(text.selectExpr("*", "monotonically_increasing_id() AS serial"))
+    stored = keep(text.selectExpr("*", "monotonically_increasing_id() AS serial"))
     export_id = f"coalesce(try_cast(regexp_extract(path, r'.*/{EXPORT_FOLDER}/') AS BIGINT), {SOLE_EXPORT_ID})"
     records_so_far = "sum(records) OVER (PARTITION BY export_id, file_name ORDER BY path, start)"
-    splits = materialize(
-        stored.groupBy("file_name", "path", "start")
-        .agg(*exprs("max(serial) AS last_serial", "count(*) - int(start = 0) AS records", f"{export_id} AS export_id"))
-        .selectExpr("* EXCEPT (file_name)", f"1 + {records_so_far} AS last_line_no")
+    splits = keep(
+        stored.groupBy("path", "start")
+        .agg(*exprs("max(serial) AS last_serial", "count(*) - int(start = 0) AS records"))
+        .selectExpr("*", f"{export_id} AS export_id", f"{file_name} AS file_name")
+        .selectExpr("*", f"1 + {records_so_far} AS last_line_no")
     )
     return (
         stored.join(broadcast_if_small(splits), ["path", "start"])
         .where("last_serial - serial < records")
         .selectExpr("export_id", "file_name", "last_line_no - (last_serial - serial) AS line_no", "line_text")
     )
-
-
-def read_lines(spark: SparkSession, paths: Mapping[str, list[str]]) -> DataFrame:
-    """The numbered record lines of some tables, given each one's files as found by `find_exports`."""
-    texts = (open_text(spark.read, paths[name]).selectExpr("*", f"'{FILE_NAMES[name]}' AS file_name") for name in paths)
-    return number_lines(stacked(texts))

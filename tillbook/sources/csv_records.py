@@ -5,7 +5,7 @@ Every line after the header is one record, and its fields bind to the table's co
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.csv_fields import split_fields, typed, unquoted
 from tillbook.schema import TABLES, TEXT, Table
 from tillbook.session import concurrently
-from tillbook.sources.csv_files import FILE_NAMES, archive_in, find_exports, read_lines, unpack
+from tillbook.sources.csv_files import FILE_NAMES, archive_in, find_exports, number_lines, open_text, unpack
 from tillbook.sources.workspace import materialize, scratch_path
 
 EXPORT = ("export_id",)
@@ -29,20 +29,27 @@ class MalformedCsvError(ValueError):
 
 @dataclass(frozen=True)
 class Exports:
-    """The `lines` of some exports, and for each export the `tables` that it has a file for."""
+    """Some exports: for each the `tables` that it has a file for, and a way to get a table's numbered record lines."""
 
-    lines: DataFrame
+    spark: SparkSession
     tables: Mapping[int, Collection[str]]
+    lines_of: Callable[[Table], DataFrame]
 
     @classmethod
     def read(cls, spark: SparkSession, source: str) -> Exports:
         """The exports in `source`: straight from its archive of lines if it has one, and otherwise from its files."""
         archive = archive_in(spark, source)
-        return cls.from_files(spark, source) if archive is None else cls(archive, _archived_tables(archive))
+        if archive is None:
+            return cls.from_files(spark, source)
+
+        def lines_of(table: Table) -> DataFrame:
+            return archive.where(f"file_name = '{FILE_NAMES[table.name]}' AND line_no <> 1")
+
+        return cls(spark, _archived_tables(archive), lines_of)
 
     @classmethod
     def from_files(cls, spark: SparkSession, source: str, only: Table | None = None) -> Exports:
-        """The exports in `source`, or `only` their files of one table. An archive is unpacked into files first."""
+        """The exports in `source`, from files. An archive is unpacked first, all of it or `only` one table."""
         archive = archive_in(spark, source, only)
         if archive is not None:
             source = scratch_path(spark, "exports")
@@ -50,13 +57,16 @@ class Exports:
         found = find_exports(spark, source)
         if not found and archive is None:
             raise FileNotFoundError(f"{source} has no CSV files of the shop's tables")
-        names = [only.name] if only else TABLES
-        paths = {name: [files[name] for files in found.values() if name in files] for name in names}
-        return cls(read_lines(spark, paths), found)
+
+        def lines_of(table: Table) -> DataFrame:
+            paths = [files[table.name] for files in found.values() if table.name in files]
+            return number_lines(open_text(spark.read, paths), file_name=f"'{FILE_NAMES[table.name]}'")
+
+        return cls(spark, found, lines_of)
 
     def records(self, table: Table) -> DataFrame:
         """One table's records in all exports. See `parse`."""
-        return parse(self.lines.where(f"file_name = '{FILE_NAMES[table.name]}' AND line_no <> 1"), table)
+        return parse(self.lines_of(table), table)
 
     def staged(self, keep_text: bool = False) -> Mapping[str, DataFrame]:
         """The records of all eight tables, parsed once and stored for the passes that follow."""
@@ -65,7 +75,7 @@ class Exports:
             records = self.records(TABLES[name])
             return materialize(records if keep_text else records.drop("line_text"))
 
-        return concurrently(self.lines.sparkSession, stage, TABLES)
+        return concurrently(self.spark, stage, TABLES)
 
 
 def _archived_tables(archive: DataFrame) -> dict[int, list[str]]:

@@ -1,7 +1,10 @@
 """Loading CSV files into a typed table as they land."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.distributed.frames import small_table
 from tillbook.operators.loading import own_fault
 from tillbook.schema import Table
 from tillbook.sources.csv_files import number_lines, open_text
@@ -18,17 +21,20 @@ def ingest_csv(spark: SparkSession, landing: str, table: Table, target: Target,
     and parents are not tested, since a parent may simply not have landed yet.
     """
 
-    def judged(text: DataFrame) -> DataFrame:
-        records = parse(number_lines(text.selectExpr("*", "path AS file_name")), table)
-        return records.selectExpr("*", f"{own_fault(table)} AS rule")
+    def store(text: DataFrame, batch_id: int) -> None:
+        # A batch's splits are fixed, so caching is enough, and a stream that runs for months leaves no scratch files.
+        with ExitStack() as caches:
 
-    def good(records: DataFrame) -> DataFrame:
-        return records.where("rule IS NULL").selectExpr("export_id", *table.columns)
+            def keep(rows: DataFrame) -> DataFrame:
+                return caches.enter_context(cached(rows))
 
-    def store(text: DataFrame, batch_id: int) -> None:
-        with cached(judged(text)) as records:
+            lines = number_lines(text, file_name="path", keep=keep)
+            records = keep(parse(lines, table).selectExpr("*", f"{own_fault(table)} AS rule"))
+            good = records.where("rule IS NULL").selectExpr("export_id", *table.columns)
             bad = records.where("rule IS NOT NULL").selectExpr("export_id", "file_name", "line_no", "line_text", "rule")
-            target.publish({table.name: good(records), "quarantine": bad}, batch_id)
+            target.publish({table.name: good, "quarantine": bad}, batch_id)
 
     run(open_text(reader_for(spark, landing), landing), target, store, "append", every)
-    return target.read_appended(table.name) if target.latest() else good(judged(open_text(spark.read, [])))
+    if target.latest() is None:
+        return small_table(spark, [], f"export_id BIGINT, {table.schema.toDDL()}")
+    return target.read_appended(table.name)

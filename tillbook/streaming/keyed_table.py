@@ -67,7 +67,8 @@ class KeyedTable:
         return self.target.spark.read.schema(releases[0].schemas[CHANGED]).parquet(*paths)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
-        if not self.summed:
+        needs_a_winner = set(rows.columns) - {*self.key, *self.summed, "_batch"}
+        if needs_a_winner:
             return one_per_group(rows, self.key, "max", by=[*self.rank, "_batch"])
         sums = (f"sum({name}) AS {name}" for name in self.summed)
         return rows.groupBy(*self.key).agg(*exprs(*sums, "max(_batch) AS _batch"))

@@ -51,7 +51,7 @@ def match_payments(
     A stream-stream outer join would need a watermark and would lose what comes after it. So both streams are stored
     as events, and each batch judges the orders that it mentions again from all their events.
     """
-    events = KeyedTable(target / "events", key=["order_id", "payment_id"])
+    events = KeyedTable(target / "events", key=["order_id", "order_date", "payment_id", "paid_at", "paid_amount"])
     outcomes = KeyedTable(target / "outcomes", key=["order_id"])
 
     def store(arrived: DataFrame, batch_id: int) -> None:

@@ -7,6 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.distributed.joins import skew_join
+from tillbook.session import set_if_unset
 from tillbook.sources.releases import Target
 from tillbook.sources.workspace import runs_in_one_process
 
@@ -36,9 +37,14 @@ def run(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(store).trigger(**trigger)
-    # A query copies the session's settings when it starts, so they can be put back straight away.
-    with _settings(stream.sparkSession, _state_settings(stream.sparkSession, state_per_key)):
+    spark = stream.sparkSession
+    applied = set_if_unset(spark, _state_settings(spark, state_per_key))
+    try:
         query = writer.start(checkpointLocation=f"{target.path}/_checkpoint")
+    finally:
+        # A query copies the session's settings when it starts, so they can be put back straight away.
+        for name in applied:
+            spark.conf.unset(name)
     try:
         query.awaitTermination()
     finally:
@@ -74,16 +80,3 @@ def _state_settings(spark: SparkSession, state_per_key: bool) -> Mapping[str, st
         # State partitions are never coalesced, and each writes files in every batch.
         return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     return ON_DISK_STATE if state_per_key else {}
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of `settings` that the user has not set themselves."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)
