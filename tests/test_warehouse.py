@@ -60,6 +60,8 @@ def test_exports_load_in_full_stop_at_a_fault_or_not_at_all(spark, tmp_path, tar
     assert reports.financial_totals(spark, f"{target}/export_id=1").first().net_revenue == 7
     with pytest.raises(ValueError, match="export_id=1, export_id=2"):
         reports.financial_totals(spark, target)
+    with pytest.raises(FileNotFoundError, match="payments|returns"):
+        reports.financial_totals(spark, f"{target}/export_id=2")
 
 
 def test_a_second_load_replaces_the_first(spark, tmp_path, target):
@@ -73,6 +75,8 @@ def test_a_bad_delivery_need_not_cost_the_warehouse_and_an_export_loads_again(sp
     warehouse.warehouse_load(spark, write_export(tmp_path / "good"), target, all_or_nothing=True)
     good = Target(spark, target).current()
     warehouse.warehouse_load(spark, write_export(tmp_path / "short", orders=None), target)
+    with pytest.raises(IncompleteLoadError, match="export 1: orders missing"):
+        warehouse.warehouse_load(spark, str(tmp_path / "short"), target, all_or_nothing=True)
     with pytest.raises(IncompleteLoadError, match="export 1: return_items failed"):
         warehouse.warehouse_load(spark, write_export(tmp_path / "bad", returns=[]), target, all_or_nothing=True)
     with pytest.raises(FileNotFoundError):
@@ -100,6 +104,7 @@ def test_rejecting_a_customer_quarantines_all_that_depends_on_them(spark, tmp_pa
         ("returns.csv", 2, "orphaned", "parent:order_id"),
     ]
     assert as_tuples(quarantine.where("table_name = 'customers'").select("line_text")) == [(twin,)]
+    assert reports.financial_totals(spark, target).first().net_revenue == 6
 
 
 def test_what_passes_the_quarantine_keeps_every_rule(spark, messy, target):

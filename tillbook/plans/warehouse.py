@@ -14,13 +14,12 @@ from tillbook.operators import inserts, loading, quality, revenue
 from tillbook.operators.facts import order_balances
 from tillbook.schema import TABLES, table_named
 from tillbook.session import concurrently
-from tillbook.shop import Shop
+from tillbook.shop import LOAD_REPORT, Shop
 from tillbook.sources import csv_records, csv_tables, warehouse
 from tillbook.sources.csv_files import FILE_NAMES
 from tillbook.sources.csv_records import EXPORT, Exports
 from tillbook.sources.database import Database, rehearsal_database
 from tillbook.sources.releases import Target
-from tillbook.sources.warehouse import LOAD_REPORT
 from tillbook.sources.workspace import materialize
 
 DATABASE_SETTINGS = "spark.tillbook.database"

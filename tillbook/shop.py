@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schema import FEEDS, TABLES
 from tillbook.sources import files
-from tillbook.sources.releases import Release, Target
+from tillbook.sources.releases import Target
 
 DECLARED = TABLES | FEEDS
+
+# A warehouse keeps each export in a partition of its own, and says in this table what it has loaded.
+LOAD_REPORT = "load_report"
 EXPORT_FOLDER = r"export_id=(-?\d+)"
 
 
@@ -41,13 +44,11 @@ class Shop:
         def open_table(name: str) -> DataFrame:
             if files.exists(spark, extract_path(source, name)):
                 return spark.read.schema(DECLARED[name].schema).parquet(extract_path(source, name))
-            release, export = published()
-            if release is None or name not in release.schemas:
+            if name not in published():
                 raise FileNotFoundError(f"{source} has neither an extract nor a published table for {name}")
-            rows = release.read(name)
-            return (rows.where(export) if export else rows).selectExpr(*DECLARED[name].columns)
+            return published()[name]
 
-        published = cache(lambda: _published(spark, source))
+        published = cache(lambda: _published_tables(spark, source))
         return cls(open_table)
 
     @classmethod
@@ -73,13 +74,23 @@ class Shop:
         return self[name]
 
 
-def _published(spark: SparkSession, source: str) -> tuple[Release | None, str | None]:
-    """The release that `source` stands for, and the condition that picks its export if it is a warehouse."""
+def _published_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    """The shop tables in a target's current release; in a warehouse, those that were loaded for one export."""
     folder, _, last_part = source.rstrip("/").rpartition("/")
-    if re.fullmatch(EXPORT_FOLDER, last_part):
-        return Target(spark, folder).latest(), last_part
-    release = Target(spark, source).latest()
-    partitions = {name for table in TABLES if release for name in files.list_names(spark, release.path_of(table))}
-    if len(exports := sorted(name for name in partitions if re.fullmatch(EXPORT_FOLDER, name))) > 1:
-        raise ValueError(f"{source} holds several exports; add one of these to the path: {', '.join(exports)}")
-    return release, None
+    chosen = re.fullmatch(EXPORT_FOLDER, last_part)
+    release = Target(spark, folder if chosen else source).latest()
+    if release is None:
+        return {}
+    tables = {name: release.read(name) for name in TABLES if name in release.schemas}
+    if LOAD_REPORT in release.schemas:
+        report = [row.asDict() for row in release.read(LOAD_REPORT).collect()]
+        exports = [int(chosen[1])] if chosen else sorted({row["export_id"] for row in report})
+        if len(exports) > 1:
+            choices = ", ".join(f"export_id={export}" for export in exports)
+            raise ValueError(f"{source} holds several exports; add one of these to the path: {choices}")
+        tables = {
+            row["table_name"]: tables[row["table_name"]].where(f"export_id = {row['export_id']}")
+            for row in report
+            if row["export_id"] in exports and row.get("outcome", "loaded") == "loaded"
+        }
+    return {name: rows.selectExpr(*TABLES[name].columns) for name, rows in tables.items()}

@@ -16,9 +16,19 @@ from tillbook.streaming.keyed_table import KeyedTable
 from tillbook.streaming.runner import cached, look_up, lookup_table, run
 
 
+def latest_orders_table(target: Target) -> KeyedTable:
+    """What `keep_latest_orders` maintains, for reading it while the stream runs."""
+    return KeyedTable(target, key=["order_id"], rank=CHANGE_RANK)
+
+
+def payment_outcomes_table(target: Target) -> KeyedTable:
+    """What `match_payments` maintains, for reading it while the stream runs."""
+    return KeyedTable(target / "outcomes", key=["order_id"])
+
+
 def keep_latest_orders(changes: DataFrame, target: Target, every: str | None = None) -> DataFrame:
     """Maintain each order's latest change. A deleted order keeps its row, so that a stale change cannot revive it."""
-    orders = KeyedTable(target, key=["order_id"], rank=CHANGE_RANK)
+    orders = latest_orders_table(target)
     versions = changes.selectExpr(*ORDERS.columns, "change_id", f"{IS_DELETE} AS is_deleted")
     run(versions, target, lambda rows, batch_id: orders.upsert(latest_changes(rows), batch_id), "append", every)
     return orders.read()
@@ -52,7 +62,7 @@ def match_payments(
     as events, and each batch judges the orders that it mentions again from all their events.
     """
     events = KeyedTable(target / "events", key=["order_id", "order_date", "payment_id", "paid_at", "paid_amount"])
-    outcomes = KeyedTable(target / "outcomes", key=["order_id"])
+    outcomes = payment_outcomes_table(target)
 
     def store(arrived: DataFrame, batch_id: int) -> None:
         stored = events.upsert(arrived, batch_id)

@@ -29,9 +29,14 @@ def keep_kpi_monthly(orders: DataFrame, shop: Shop, target: Target, every: str |
     return target.read("kpi_monthly")
 
 
+def rfm_base_table(target: Target) -> KeyedTable:
+    """What `keep_rfm_base` maintains, for reading it while the stream runs."""
+    return KeyedTable(target, key=["customer_id"])
+
+
 def keep_rfm_base(orders: DataFrame, shop: Shop, target: Target, every: str | None = None) -> DataFrame:
     """Maintain `rfm.rfm_base` from a stream of orders. A batch writes only the customers it changes."""
-    customers = KeyedTable(target, key=["customer_id"])
+    customers = rfm_base_table(target)
     with lookup_table(settlements(shop), "order_id") as settled:
         run(rfm_base(with_balance(orders, settled)), target, customers.upsert, "update", every, state_per_key=True)
     return customers.read()
