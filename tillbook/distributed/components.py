@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tillbook.distributed.frames import stacked
 from tillbook.distributed.joins import skew_join
 from tillbook.functions import exprs
-from tillbook.sources.workspace import materialize
+from tillbook.sources.workspace import discard, materialize
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -23,15 +23,18 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     links = materialize(links.where("a <> b").select("a", "b"))
     while not links.isEmpty():
         merges.append(materialize(_first_within_two_links(links, seed=len(merges))))
-        links = materialize(_contracted(links, merges[-1]))
+        earlier, links = links, materialize(_contracted(links, merges[-1]))
+        discard(earlier)
+    discard(links)
 
     alone = nodes.selectExpr("node", "node AS component", "1L AS size")
     if not merges:
         return alone
-    labels = merges.pop()
-    while merges:
-        labels = _relabelled(merges.pop(), labels)
+    labels = merges[-1]
+    for merge in reversed(merges[:-1]):
+        labels = _relabelled(merge, labels)
     labels = materialize(labels)
+    discard(*merges)
     components = labels.groupBy("label").agg(*exprs("min(node) AS component", "count(*) AS size"))
     return stacked([alone.join(labels, "node", "left_anti"), skew_join(labels, components, "label").drop("label")])
 

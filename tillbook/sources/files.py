@@ -1,5 +1,8 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +15,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, which means the same place on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -57,21 +66,40 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all."""
+    create_bytes(spark, path, text.encode())
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all."""
     system, location = _locate(spark, path)
     pending = location.suffix(".pending")
     stream = system.create(pending, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(pending, location):
         raise OSError(f"could not create {path}")
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when this application ends."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A new folder under `parent` that goes away when this application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark = spark
+        self._path = f"{parent}/tillbook-{uuid.uuid4().hex}"
+        system, location = _locate(spark, self._path)
+        if system.exists(location):
+            raise FileExistsError(self._path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+
+    def new_entry(self, label: str) -> tuple[str, Callable[[], None]]:
+        """An unused path inside the folder, and a function that removes it early."""
+        path = f"{self._path}/{label}-{uuid.uuid4().hex[:12]}"
+
+        def remove() -> None:
+            system, location = _locate(self._spark, path)
+            system.delete(location, True)
+
+        return path, remove

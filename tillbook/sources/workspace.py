@@ -2,8 +2,9 @@
 
 import tempfile
 import threading
-import uuid
+from collections.abc import Callable
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Short-lived files give up early on dictionaries for ids and times, which makes writing them about a third faster.
 QUICK_PARQUET = {"parquet.dictionary.page.size": str(64 * 1024)}
 
-_run_folders: dict[tuple[str, str], str] = {}
+_run_folders: dict[tuple[str, str], files.TemporaryFolder] = {}
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 _lock = threading.Lock()
 
 
@@ -35,15 +37,17 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's own part of the shared folder, which lasts until the application ends."""
+def _run_folder(spark: SparkSession) -> files.TemporaryFolder:
     with _lock:
         run = (spark.sparkContext.applicationId, shared_folder(spark).rstrip("/"))
         if run not in _run_folders:
-            folder = f"{run[1]}/tillbook-{uuid.uuid4().hex}"
-            files.create_temporary_folder(spark, folder)
-            _run_folders[run] = folder
-    return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex[:12]}"
+            _run_folders[run] = files.TemporaryFolder(spark, run[1])
+    return _run_folders[run]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in this application's own part of the shared folder, which lasts until the application ends."""
+    return _run_folder(spark).new_entry(label)[0]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -53,9 +57,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     broadcast decisions, and each later step reads only the columns it needs.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "step")
+    path, remove = _run_folder(spark).new_entry("step")
     rows.write.options(**QUICK_PARQUET).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _removers[stored] = remove
+    return stored
+
+
+def discard(*frames: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned and that nothing will read again. Others are left alone."""
+    for stored in frames:
+        if remove := _removers.pop(stored, None):
+            remove()
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
