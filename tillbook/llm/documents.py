@@ -11,6 +11,9 @@ from tillbook.distributed.joins import broadcast_if_small
 
 TEXT = "coalesce(string(text), '')"
 KEY = ("doc_id", "text_hash")
+DIGEST = "unhex(sha2(text, 256))"
+
+OCCURRENCES_AT_A_TIME = 2**16
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -18,6 +21,13 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", f"xxhash64({TEXT}) AS text_hash", f"{TEXT} AS text")
 
 
+def with_occurrences(counted: DataFrame) -> DataFrame:
+    """Each row as many times as its column `repeats` says, numbered from 1 as `occurrence`."""
+    step = OCCURRENCES_AT_A_TIME
+    runs = counted.selectExpr("*", f"explode(sequence(1L, repeats, {step}L)) AS run")
+    return runs.selectExpr("*", f"explode(sequence(run, least(run + {step - 1}, repeats))) AS occurrence").drop("run")
+
+
 def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of `docs` that the stored table `chosen` names, unchanged."""
     return _matched(docs, chosen, "left_semi")

@@ -9,7 +9,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import bpe, language, personal_data, token_files
+from tillbook.llm import bpe, language, personal_data, quality, token_files
+from tillbook.llm.decontamination import find_leaks
+from tillbook.llm.documents import keyed
+from tillbook.llm.exact_duplicates import exact_duplicates
+from tillbook.llm.main_text import main_text
+from tillbook.llm.near_duplicates import near_duplicates
+from tillbook.llm.sharding import with_shards
 from tillbook.llm.token_ids import packed
 from tillbook.sources.workspace import scratch_path
 
@@ -34,6 +40,13 @@ def _in_fold(fold: int, folds: int) -> str:
     return f"(crc32(string(doc_id)) % {folds} <=> {fold})"
 
 
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every page, with its length and how much boilerplate was removed."""
+    extracted = main_text(read_table(spark, source, "pages"))
+    length = "bigint(length(text)) AS n_chars"
+    return extracted.selectExpr("page_id", "url", "text", length, "n_repeated_chars", "n_marked_chars")
+
+
 def language_id(spark: SparkSession, source: str) -> DataFrame:
     """The language of every document, by profiles learned from three quarters of them. The rest is `held_out`."""
     docs = read_table(spark, source, "documents").withColumn("held_out", F.expr(_in_fold(2, 4)))
@@ -41,6 +54,41 @@ def language_id(spark: SparkSession, source: str) -> DataFrame:
     return language.with_language(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """The quality of every document, learned from the good labels of two thirds of them. The rest is `held_out`."""
+    docs, held_out = read_table(spark, source, "documents"), _in_fold(1, 3)
+    trusted = read_table(spark, source, "labels").where(f"quality = 1 AND NOT {held_out}")
+    scored = quality.with_quality(docs, quality.fit_quality(docs, trusted))
+    return scored.selectExpr("doc_id", f"{held_out} AS held_out", "score", "int(score >= 0.5) AS predicted")
+
+
+def exact_duplicate_report(spark: SparkSession, source: str) -> DataFrame:
+    """For every document: which of those with the very same text stays, and how many they are."""
+    verdicts = exact_duplicates(read_table(spark, source, "documents"))
+    return verdicts.selectExpr("doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256")
+
+
+def near_duplicate_report(spark: SparkSession, source: str) -> DataFrame:
+    """For every document: its class of near copies, and with how many it shares 80% of its five-word shingles."""
+    verdicts = near_duplicates(read_table(spark, source, "documents"))
+    return verdicts.select("doc_id", "class_id", "n_links", "class_size", "kept")
+
+
+def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """Each document that contains a benchmark item, with the item, how well they align, and where."""
+    return find_leaks(read_table(spark, source, "documents"), read_table(spark, source, "benchmark")).drop("text_hash")
+
+
+def shard_plan(spark: SparkSession, source: str, shards: int = 8) -> DataFrame:
+    """Every document's place in shards of equal counts that keep equal texts together."""
+    measures = ("octet_length(text) + 1L AS size", "crc32(text) AS text_crc32")
+    docs = keyed(read_table(spark, source, "documents")).selectExpr("doc_id", "text_hash", *measures)
+    placed = with_shards(docs, link_by=["text_hash"], shards=shards)
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
 def token_files_round_trip(
     spark: SparkSession, source: str, target: str | None = None, tokenizer: str | None = None
 ) -> DataFrame:

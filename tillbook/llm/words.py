@@ -8,10 +8,10 @@ from typing import NamedTuple
 import numpy as np
 import regex
 
-# The characters that words are made of.
+# The characters that words are made of. The last are those that `str.split` keeps.
 LETTERS = r"[\p{L}\p{M}]"
 LETTERS_AND_DIGITS = r"[\p{L}\p{M}\p{N}]"
-NOT_SPACE = r"\P{White_Space}"
+NOT_SPACE = r"[^\p{White_Space}\x1c-\x1f]"
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE_BASE = np.uint64(pow(int(BASE), -1, 2**64))
