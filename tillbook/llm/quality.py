@@ -59,7 +59,7 @@ class QualityModel:
         return _sigmoid(self.norm.features(np.array([statistics])) @ self.weights).item() if statistics else 0.0
 
 
-def fit_quality(docs: DataFrame, trusted: DataFrame, ridge: float = 0.003, max_passes: int = 30) -> QualityModel:
+def fit_quality(docs: DataFrame, trusted: DataFrame, ridge: float = 0.01, max_passes: int = 30) -> QualityModel:
     """Learn from all `docs` as unlabelled text, and from those whose `doc_id` is in `trusted` as good text.
 
     Texts without words take no part. Null, unknown and repeated ids in `trusted` add nothing, while a repeated
@@ -132,6 +132,13 @@ class Risk(NamedTuple):
     slope: np.ndarray
     curvature: np.ndarray
 
+    def plus(self, other: Risk, factor: float = 1) -> Risk:
+        return Risk(*(own + factor * added for own, added in zip(self, other)))
+
+    def after(self, step: np.ndarray) -> float:
+        """The value that the quadratic approximation expects."""
+        return self.value + self.slope @ step + step @ self.curvature @ step / 2
+
 
 def _risks(corpus: DataFrame, norm: Norm, prior: float, weights: np.ndarray) -> tuple[Risk, Risk]:
     """The risk on good text alone, and the unbiased risk. The non-negative risk is the larger of the two.
@@ -156,29 +163,32 @@ def _risks(corpus: DataFrame, norm: Norm, prior: float, weights: np.ndarray) ->
 def minimise_risk(
     risks_at: Callable[[np.ndarray], tuple[Risk, Risk]], ridge: float, max_passes: int
 ) -> tuple[np.ndarray, bool]:
-    """Newton's method for the larger of two convex risks plus a ridge penalty; and whether it converged.
-
-    The step is that of the blend of both risks that promises least. A step that does not help is halved.
-    """
+    """Newton's method for the larger of two convex risks plus a ridge penalty; and whether it converged."""
     weights, step, lowest = np.zeros(FEATURES), np.zeros(FEATURES), math.inf
     for _ in range(max_passes):
         trial = weights + step
-        risks, penalty = risks_at(trial), ridge / 2 * trial @ trial
-        if (reached := max(risk.value for risk in risks) + penalty) >= lowest:
+        penalty = Risk(ridge / 2 * trial @ trial, ridge * trial, ridge * np.eye(FEATURES))
+        risks = [risk.plus(penalty) for risk in risks_at(trial)]
+        if (reached := max(risk.value for risk in risks)) >= lowest:
             step /= 2
             continue
-        weights, lowest, options = trial, reached, []
-        for share in np.linspace(0, 1, 101):
-            blend = Risk(*(share * one + (1 - share) * other for one, other in zip(*risks)))
-            slope = blend.slope + ridge * weights
-            move = -np.linalg.solve(blend.curvature + ridge * np.eye(FEATURES), slope)
-            options.append((blend.value + penalty + slope @ move / 2, move))
-        promised, step = max(options, key=lambda option: option[0])
-        if lowest - promised < TOLERANCE:
+        weights, lowest, step = trial, reached, _newton_step(*risks)
+        if lowest - max(risk.after(step) for risk in risks) < TOLERANCE:
             return weights, True
     return weights, False
 
 
+def _newton_step(first: Risk, second: Risk) -> np.ndarray:
+    """The best step is that of some blend of the two risks. Bisect towards whichever it would leave the larger."""
+    low, high, difference = 0.0, 1.0, second.plus(first, -1)
+    for _ in range(40):
+        share = (low + high) / 2
+        blend = first.plus(difference, share)
+        step = -np.linalg.solve(blend.curvature, blend.slope)
+        low, high = (share, high) if second.after(step) > first.after(step) else (low, share)
+    return step
+
+
 def _total(corpus: DataFrame, shape: tuple[int, ...], summand: Callable[[np.ndarray, np.ndarray], list]) -> np.ndarray:
     """Add up what `summand` makes of the statistics of each batch: of all its documents, and of the trusted ones."""
 

@@ -50,7 +50,8 @@ def shared_runs(streams: DataFrame, min_length: int) -> DataFrame:
     suffixes = streams.selectExpr("host", "page", f"{starts} AS (position, suffix)")
     suffixes = suffixes.selectExpr("host", *symbols, "page", "position")
     array = suffixes.repartitionByRange("host", *SUFFIX, "page").sortWithinPartitions("host", *SUFFIX)
-    repeats = stored(map_batches(array, scan_common_prefixes, "host long, page long, position int, tokens int, run long"))
+    columns = "host long, page long, position int, tokens int, run long"
+    repeats = stored(map_batches(array, scan_common_prefixes, columns))
 
     spread = repeats.groupBy("run").agg(F.expr("count(DISTINCT page) AS pages")).where("pages > 1")
     runs = F.expr("collect_list(struct(position, tokens, pages)) AS runs")
