@@ -1,8 +1,4 @@
-"""Byte-level BPE encoding and decoding, with the same results as the `tokenizers` library.
-
-The ranks of a word's adjacent pairs are the leaves of a segment tree of minima. Its root is the leftmost pair of lowest
-rank, and a merge changes three leaves, so a word of n bytes takes O(n log n) steps however long it is.
-"""
+"""Byte-level BPE encoding and decoding, with the same results as the `tokenizers` library."""
 
 from __future__ import annotations
 
@@ -15,8 +11,10 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from tillbook.llm.merge_trees import Merges
 from tillbook.llm.tasks import batch_function
-from tillbook.llm.token_ids import WordMemory, pack, rows_of
+from tillbook.llm.token_ids import rows_of
+from tillbook.llm.word_memory import WordMemory, bytes_of
 from tillbook.llm.words import ranges
 
 # Unicode's white space.
@@ -26,10 +24,6 @@ PIECE = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 
-# A node of the tree holds `rank << 32 | position`, so that the minimum breaks ties to the left.
-POSITION_BITS = 32
-NO_MERGE = 1 << 59
-
 
 def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `ids`, the tokens of the whole `text`. A special token written out in the text becomes its id.
@@ -82,11 +76,10 @@ class Spellings:
 
 @dataclass
 class Vocabulary:
-    """A byte-level BPE model. `ranks` numbers the mergeable pairs of ids, and `merged[rank]` is what each becomes."""
+    """A byte-level BPE model."""
 
-    byte_ids: list[int]
-    ranks: dict[tuple[int, int], int]
-    merged: list[int]
+    byte_ids: np.ndarray
+    merges: Merges
     special_ids: dict[str, int]
     spellings: Spellings
 
@@ -105,9 +98,11 @@ class Vocabulary:
         special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
         tokens = {ids[token]: bytes(map(byte_of.get, token)) for token in ids if token not in special_ids}
         return cls(
-            byte_ids=[ids[character] for character in alphabet],
-            ranks={(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)},
-            merged=[ids[left + right] for left, right in pairs],
+            byte_ids=np.array([ids[character] for character in alphabet]),
+            merges=Merges(
+                ranks={(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)},
+                results=[ids[left + right] for left, right in pairs],
+            ),
             special_ids=special_ids,
             spellings=Spellings.of(tokens | {token_id: token.encode() for token, token_id in special_ids.items()}),
         )
@@ -117,53 +112,27 @@ class Vocabulary:
 
     @cached_property
     def _memory(self) -> WordMemory:
-        return WordMemory(lambda words: map(self._encode_word, words))
+        return WordMemory(self._encode_strings, self.spellings.lengths)
 
     @cached_property
     def _special_token(self) -> regex.Pattern:
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         return regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
 
-    def _encode_word(self, word: str) -> bytes:
-        """A word with punctuation is put together from its pieces, most of which are remembered already."""
-        if word in self.special_ids:
-            return pack([self.special_ids[word]])
-        for cut in (self._special_token.split, PIECE.findall):
-            if len(pieces := cut(word)) > 1:
-                return b"".join([self._memory.known.get(piece) or self._encode_word(piece) for piece in pieces])
-        return pack(merge_pairs([self.byte_ids[byte] for byte in word.encode()], self.ranks, self.merged))
-
-
-def merge_pairs(symbols: list[int], ranks: dict[tuple[int, int], int], merged: list[int]) -> list[int]:
-    """Merge the leftmost adjacent pair of lowest rank until no pair has a rank."""
-    size = len(symbols)
-    # Merged-away positions hold None. So does the extra one, which is the neighbour of both ends.
-    symbols = [*symbols, None]
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    tree = [NO_MERGE] * (2 * size + 2)
-
-    def update(position: int) -> None:
-        rank = ranks.get((symbols[position], symbols[following[position]]))
-        node, lowest = size + position, NO_MERGE if rank is None else rank << POSITION_BITS | position
-        while node and tree[node] != lowest:
-            tree[node] = lowest
-            if tree[node ^ 1] < lowest:
-                lowest = tree[node ^ 1]
-            node >>= 1
-
-    for position in range(size - 1):
-        update(position)
-    while tree[1] != NO_MERGE:
-        rank, left = divmod(tree[1], 1 << POSITION_BITS)
-        right = following[left]
-        symbols[left], symbols[right] = merged[rank], None
-        following[left] = following[right]
-        preceding[following[left]] = left
-        update(right)
-        if left:
-            update(preceding[left])
-        update(left)
-    return [symbol for symbol in symbols if symbol is not None]
+    def _encode_strings(self, strings: list[str]) -> np.ndarray:
+        """A special token stands in as a piece of one byte, which merges with nothing."""
+        pieces, specials = [], {}
+        for string in strings:
+            for part in self._special_token.split(string):
+                if part in self.special_ids:
+                    specials[len(pieces)] = self.special_ids[part]
+                    pieces.append(" ")
+                else:
+                    pieces += PIECE.findall(part)
+        content, bounds = bytes_of(pa.array(pieces, pa.string()))
+        symbols = self.byte_ids[content]
+        symbols[bounds[list(specials)]] = list(specials.values())
+        return self.merges.apply(symbols, bounds)
 
 
 def is_plain_byte_level(definition: dict) -> bool:

@@ -1,10 +1,9 @@
 """A tokenizer of the `tokenizers` library, for use inside Spark tasks."""
 
 import json
-from collections.abc import Iterator
+import os
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +11,7 @@ from tokenizers import Tokenizer
 
 from tillbook.llm.bpe import is_plain_byte_level
 from tillbook.llm.tasks import texts_of
-from tillbook.llm.token_ids import ID, WordMemory, as_lists, pack
-
-WORDS_PER_CALL = 200
+from tillbook.llm.word_memory import WordMemory
 
 
 @dataclass
@@ -31,10 +28,12 @@ class Encoder:
         """The ids of each text. Where words are independent of each other, the library is spared the familiar ones."""
         if self._memory:
             return self._memory.encode(texts)
-        return as_lists([pack(self._ids(text)) for text in texts_of(texts)])
+        return pa.array(map(self._ids, texts_of(texts)), pa.list_(pa.int32()))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, so the library must not start a thread for each core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -42,30 +41,13 @@ class Encoder:
 
     @cached_property
     def _memory(self) -> WordMemory | None:
-        return WordMemory(self._encode_words) if is_plain_byte_level(json.loads(self.definition)) else None
-
-    @cached_property
-    def _token_sizes(self) -> np.ndarray:
-        """The bytes of text behind each id. A byte-level vocabulary spells each byte as one character."""
+        if not is_plain_byte_level(json.loads(self.definition)):
+            return None
+        # A byte-level vocabulary spells each byte as one character, except in the tokens that were added to it.
         sizes, added = np.zeros(self.highest_id + 1, np.int64), self._tokenizer.get_added_tokens_decoder()
         for token, token_id in self._tokenizer.get_vocab().items():
             sizes[token_id] = len(token.encode() if token_id in added else token)
-        return sizes
+        return WordMemory(lambda strings: np.concatenate([self._ids(string) for string in strings]), sizes)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """A call costs as much as a word does, so words that stay apart when joined are encoded together."""
-        joinable = [word for word in words if word[0] == " " and not word[-1].isspace()]
-        joined = dict(zip(joinable, self._encode_joined(joinable), strict=True))
-        return [joined.get(word) or pack(self._ids(word)) for word in words]
-
-    def _encode_joined(self, words: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(words), WORDS_PER_CALL):
-            run = words[first : first + WORDS_PER_CALL]
-            ids = np.array(self._ids("".join(run)), ID)
-            word_ends = np.cumsum([len(word.encode()) for word in run])
-            cuts = np.searchsorted(np.cumsum(self._token_sizes[ids]), word_ends, "right") * ID.itemsize
-            packed_ids = ids.tobytes()
-            yield from [packed_ids[start:end] for start, end in pairwise([0, *cuts.tolist()])]

@@ -1,7 +1,6 @@
-"""Token ids as bytes and as Arrow lists, and a memory of the ids of words."""
+"""Token ids as bytes and as Arrow lists."""
 
-import struct
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -13,64 +12,8 @@ from tillbook.llm.tasks import batch_function
 # Packed ids are little-endian unsigned 32-bit integers, end to end.
 ID = np.dtype("<u4")
 
-# About 80 MB for each Python worker.
-MAX_REMEMBERED_WORDS = 500_000
-MAX_REMEMBERED_LENGTH = 32
 
-
-class WordMemory:
-    """Encodes texts word by word, and calls `encode_words`, which returns packed ids, only for unfamiliar words.
-
-    This is exact for byte-level tokenizers. They always start a new token where white space follows something else,
-    and where a full stop or comma follows a letter, and texts are cut nowhere else.
-    """
-
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]]):
-        self._encode_words = encode_words
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Null is empty text."""
-        words, first_words = _cut_into_words(texts.fill_null("").cast(pa.string()))
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        packed_ids = list(map(self.known.get, distinct))
-        unfamiliar = [index for index, ids in enumerate(packed_ids) if ids is None]
-        new_words = distinct[unfamiliar].tolist()
-        for index, word, ids in zip(unfamiliar, new_words, self._encode_words(new_words), strict=True):
-            packed_ids[index] = ids
-            if len(word) <= MAX_REMEMBERED_LENGTH:
-                self.known[word] = ids
-        if len(self.known) > MAX_REMEMBERED_WORDS:
-            # Frequent words turn up early, so the latest are the ones to forget.
-            for _ in range(len(self.known) - MAX_REMEMBERED_WORDS * 3 // 4):
-                self.known.popitem()
-        lists = as_lists(packed_ids).take(coded.indices)
-        return pa.ListArray.from_arrays(lists.offsets.take(first_words), lists.values)
-
-
-def _cut_into_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """The words of all texts, as a view of the same bytes, and the index of each text's first word."""
-    bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
-    content = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
-    breaks = np.flatnonzero((content == ord(" ")) | (content == ord("\n")))
-    last, second_last, third_last = (content.take(breaks - back, mode="clip") for back in (1, 2, 3))
-    # Beyond ASCII, white space is two bytes from 0xC2, or three bytes from 0xE1 to 0xE3.
-    doubtful = (last <= ord(" ")) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
-    is_cut = np.zeros(len(content) + 1, bool)
-    is_stop, is_letter = (content == ord(".")) | (content == ord(",")), (content >= ord("a")) & (content <= ord("z"))
-    is_cut[1:-1] = is_letter[:-1] & is_stop[1:]
-    is_cut[breaks[~doubtful]] = is_cut[bounds - bounds[0]] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
-    return words, np.searchsorted(cuts, bounds - bounds[0])
-
-
-def pack(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def as_lists(packed: Sequence[bytes], width: np.dtype = ID) -> pa.ListArray:
+def as_lists(packed: Sequence[bytes], width: np.dtype) -> pa.ListArray:
     """An `array<int>` column from the packed ids of each row."""
     offsets = np.cumulative_sum(np.fromiter(map(len, packed), np.int64), include_initial=True) // width.itemsize
     return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), width).astype(np.int32))
