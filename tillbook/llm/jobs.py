@@ -23,6 +23,15 @@ TOKENIZER = "byte_bpe_50k.json"
 # The kinds of personal data that their form alone gives away, without a cue beside them.
 BASE_KINDS = ("email", "ip", "card", "phone")
 
+# What `exact_duplicate_report` returns, as DuckDB SQL over a view named documents.
+EXACT_DUPLICATES_SQL = """
+    SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+           row_number() OVER (copies ORDER BY doc_id DESC NULLS LAST) = 1 AS kept,
+           sha256(coalesce(text, '')) AS text_sha256
+    FROM documents
+    WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")

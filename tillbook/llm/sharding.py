@@ -85,13 +85,12 @@ def propagate_labels(arcs: DataFrame, capacities: np.ndarray, max_passes: int) -
 def quotas(requests: np.ndarray, room: np.ndarray) -> np.ndarray:
     """How many may move from shard `i` to shard `j`: as many as come the other way, and then into free places."""
     granted = np.minimum(requests, requests.T)
-    for _ in room:
+    while True:
         free, waiting = room + granted.sum(axis=1) - granted.sum(axis=0), requests - granted
         extra = np.clip(free - (waiting.cumsum(axis=0) - waiting), 0, waiting)
         if not extra.any():
-            break
+            return granted
         granted += extra
-    return granted
 
 
 def _requests(arcs: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
