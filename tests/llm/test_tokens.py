@@ -25,7 +25,8 @@ from tillbook.llm.encoder import Encoder
 from tillbook.llm.merge_trees import Merges
 from tillbook.llm.token_files import read_token_files, write_token_files
 
-PARTS = [*" \n\t\r\x1c\x85\xa0 　.,'!aé字1٣😀\0", "  ", "'s", "'ll", "the", "<|endoftext|>", "<|end", "é"]
+CHARACTERS = " \n\t\r\x1c\x85\xa0\u2003\u3000.,'!aé\u0301字1٣😀\0"
+PARTS = [*CHARACTERS, "  ", "'s", "'ll", "the", "<|endoftext|>", "<|end"]
 TEXTS = st.lists(st.sampled_from(PARTS), max_size=30).map("".join) | st.text(st.characters(max_codepoint=0x52F))
 
 

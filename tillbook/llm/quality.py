@@ -30,6 +30,9 @@ MIN_SPREAD = 0.01
 SCORE_BINS = np.linspace(-1, 2, 301)
 TOLERANCE = 1e-4
 
+# Sums over partitions differ in their last bits from run to run; rounding keeps that out of the scores.
+SCORE_DECIMALS = 8
+
 
 @dataclass(frozen=True)
 class Norm:
@@ -55,8 +58,9 @@ class QualityModel:
     converged: bool
 
     def score(self, text: str) -> float:
-        statistics = describe(text)
-        return _sigmoid(self.norm.features(np.array([statistics])) @ self.weights).item() if statistics else 0.0
+        if not (statistics := describe(text)):
+            return 0.0
+        return round(_sigmoid(self.norm.features(np.array([statistics])) @ self.weights).item(), SCORE_DECIMALS)
 
 
 def fit_quality(docs: DataFrame, trusted: DataFrame, ridge: float = 0.01, max_passes: int = 30) -> QualityModel:

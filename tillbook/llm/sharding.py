@@ -41,8 +41,8 @@ def with_shards(docs: DataFrame, link_by: Sequence[str], shards: int = 8, max_pa
         raise ValueError(f"there must be 1 to {MAX_SHARDS} shards and a column to link by")
     bonds = array_of(f"if(`{name}` IS NULL, NULL, xxhash64({index}, `{name}`))" for index, name in enumerate(link_by))
     rows = docs.selectExpr("struct(*) AS row", f"{bonds} AS bonds", f"xxhash64(doc_id, {bonds}) AS place")
-    rows, count = numbered(rows, ["place"])
-    rows = rows.selectExpr("row", "bonds", "position - 1 AS node")
+    dealt, count = numbered(rows, ["place"])
+    rows = dealt.selectExpr("row", "bonds", "position - 1 AS node")
     capacities = count // shards + (np.arange(shards) < count % shards)
 
     bonded = rows.selectExpr("node", "explode(bonds) AS bond").dropna()
@@ -51,7 +51,7 @@ def with_shards(docs: DataFrame, link_by: Sequence[str], shards: int = 8, max_pa
     arcs = stored(links.selectExpr("stack(2, node, hub, hub, node) AS (node, neighbour)"))
     labels, loads = propagate_labels(arcs, capacities, max_passes)
     result = _with_slots(rows.join(labels.select("node", "shard"), "node", "left"), loads, capacities)
-    discard(arcs, labels)
+    discard(dealt, arcs, labels)
     passing = [name for name in docs.columns if name.lower() not in ("shard", "slot")]
     return result.select(*(F.col("row")[name].alias(name) for name in passing), "shard", "slot")
 

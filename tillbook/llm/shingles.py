@@ -12,7 +12,7 @@ import pyarrow as pa
 from tillbook.llm.words import NOT_SPACE, ngrams, split_words
 
 # A code point that Unicode promises never to assign.
-FILLER = " ￿"
+FILLER = " \uffff"
 
 
 def hashed_shingles(texts: Sequence[str], length: int) -> tuple[np.ndarray, np.ndarray]:
