@@ -61,6 +61,7 @@ def test_frequent_sets(baskets, share, needed):
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_rank(baskets, broadcast_limit, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr(centrality, "PRODUCTS_PER_BLOCK", 10)
     links = {product: Counter() for product in sorted(set().union(*BASKETS))}
     for basket in BASKETS:
         for product, partner in permutations(basket, 2):
@@ -86,3 +87,20 @@ def test_orders_of_nearly_the_whole_catalogue_are_not_expanded(spark, tmp_path):
     assert sorted_tuples(ranks.selectExpr("min(neighbours)", "max(neighbours)", "sum(score)")) == [
         (49_999, 50_009, pytest.approx(1))
     ]
+
+
+def test_twelve_overlapping_bulk_orders_are_ranked_without_listing_their_pairs(spark):
+    lines = spark.range(600_000).selectExpr("id div 50000 AS order_id", "id % 50000 + 1000 * order_id AS product_id")
+    orders = spark.range(12).selectExpr("id AS order_id", "'completed' AS status")
+    ranks = centrality.copurchase_rank(Baskets.of(Shop.of({"orders": orders, "order_items": lines})), iterations=1)
+    sample = ranks.where("product_id IN (0, 1000, 30000, 60999)").drop("score")
+    assert sorted_tuples(sample) == [(0, 49_999), (1000, 50_999), (30_000, 60_999), (60_999, 49_999)]
+    assert ranks.selectExpr("sum(score)").first()[0] == pytest.approx(1)
+
+
+def test_pairs_that_need_more_bulk_baskets_than_can_be_set_aside(spark, tmp_path):
+    orders = [set(range(first, first + 14)) for first in range(12)]
+    together = Counter(pair for basket in orders for pair in combinations(sorted(basket), 2))
+    found = product_pairs(Baskets.of(Shop.read(spark, source_with(tmp_path, orders)), 5), min_baskets=10)
+    expected = sorted((*pair, count) for pair, count in together.items() if count >= 10)
+    assert sorted_tuples(found.select("product_a", "product_b", "together")) == expected != []

@@ -38,7 +38,8 @@ def tables() -> dict[str, list[dict]]:
 def test_return_risk_is_calibrated_and_beats_counting_lines(spark, large, target):
     scored = predictions.return_risk_model(spark, large, target).toArrow().to_pandas()
     area, reported = roc_auc(scored.return_probability, scored.returned), reported_auc(spark, target)
-    assert area == pytest.approx(reported["model"], abs=1e-3)
+    assert area == pytest.approx(reported["model"], abs=1e-9)
+    assert Target(spark, target).read("fit").first().converged
     assert area > max(0.7, reported["line_count"] + 0.02)
     assert scored.return_probability.mean() == pytest.approx(scored.returned.mean(), abs=0.01)
 

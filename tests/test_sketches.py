@@ -74,3 +74,12 @@ def test_best_sellers_are_exactly_those_above_the_share(spark, source):
 def test_a_thinly_spread_best_seller_survives_a_huge_catalogue(spark):
     lines = spark.range(200_000, numPartitions=7).selectExpr("if(id % 100 = 0, -1, id) AS product_id")
     assert as_tuples(sketches.best_sellers(lines, min_share=0.01)) == [(-1, 2000, 200_000)]
+
+
+def test_best_sellers_are_sought_by_as_many_tasks_as_the_input_has_partitions(spark):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "best sellers")
+    sketches.best_sellers(spark.range(1000, numPartitions=97).toDF("product_id"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    stages = (stage for job in tracker.getJobIdsForGroup("best sellers") for stage in tracker.getJobInfo(job).stageIds)
+    assert max(tracker.getStageInfo(stage).numCompletedTasks for stage in stages) == 97

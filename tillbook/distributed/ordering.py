@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import array_of, exprs
-from tillbook.sources.workspace import materialize
+from tillbook.sources.workspace import discard, materialize, standing_for
 
 SLICE = "_slice"
 
@@ -62,7 +62,10 @@ def with_running(slices: DataFrame, group: Sequence[str], order: Sequence[str],
 
 
 def numbered(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
-    """`rows` with their `position`, from 1, along the ascending `order`; and the number of rows."""
+    """`rows` with their `position`, from 1, along the ascending `order`; and the number of rows.
+
+    The result is stored, and can be passed to `discard`.
+    """
     ordered = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -72,19 +75,32 @@ def numbered(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
     offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
     # The low 33 bits of the serial number count the rows of a slice from 0.
     position = f"{array_of(map(str, offsets))}[{SLICE}] + _serial % {2**33} + 1"
-    return ordered.selectExpr(*rows.columns, f"{position} AS position"), offsets[-1]
+    return standing_for(ordered, ordered.selectExpr(*rows.columns, f"{position} AS position")), offsets[-1]
 
 
 def with_tiles(rows: DataFrame, key: str, tiles: int, orderings: Mapping[str, str]) -> DataFrame:
-    """Add `ntile(tiles) OVER (ORDER BY value, key)` for each named numeric value, with one range sort for them all."""
-    copies = rows.selectExpr("*", f"posexplode({array_of(orderings.values())}) AS (_ordering, _value)")
-    ranked, copy_count = numbered(copies, ["_ordering", "_value", key])
-    row_count = copy_count // len(orderings)
+    """Add `ntile(tiles) OVER (ORDER BY value, key)` for each named numeric value, and an integer key.
+
+    One range sort of just the values and keys finds where each tile ends. The rows are only compared with those ends.
+    """
+    rows, values = materialize(rows), array_of(orderings.values())
+    entries = rows.selectExpr(f"posexplode({values}) AS (ordering, value)", f"{key} AS key")
+    ranked, entry_count = numbered(entries, entries.columns)
+    row_count = entry_count // len(orderings)
     size, extras = divmod(row_count, tiles)
-    ends = (tile * size + min(tile, extras) for tile in range(1, tiles))
-    tile = " + ".join(["1", *(f"int(position - _ordering * {row_count}L > {end})" for end in ends)])
-    picks = (f"max(if(_ordering = {index}, {tile}, NULL)) AS {name}" for index, name in enumerate(orderings))
-    return ranked.groupBy(*rows.columns).agg(*exprs(*picks))
+    ends = sorted({tile * size + min(tile, extras) for tile in range(1, tiles)})
+    last_entries = ranked.where(F.expr(f"position - ordering * {row_count}L").isin(ends)).collect()
+    discard(ranked)
+
+    def entry(value: object, tie_breaker: object) -> str:
+        kind = dict(entries.dtypes)["value"]
+        return f"struct(CAST({'NULL' if value is None else value} AS {kind}) AS value, bigint({tie_breaker}) AS key)"
+
+    def tile(ordering: int, value: str) -> str:
+        lasts = (entry(last.value, last.key) for last in last_entries if last.ordering == ordering)
+        return " + ".join(["1", *(f"int({entry(value, key)} > {last})" for last in lasts)])
+
+    return rows.withColumns({name: F.expr(tile(index, value)) for index, (name, value) in enumerate(orderings.items())})
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: str, limit: int, rank: str) -> DataFrame:

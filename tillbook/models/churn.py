@@ -41,7 +41,7 @@ def train(orders: DataFrame, cutoff: date, horizon_days: int, release: Release)
     The period just before the cutoff shows today's customers, and the one a year earlier shows the coming season.
     """
     dates = {cutoff - timedelta(horizon_days), cutoff - timedelta(max(horizon_days, 365))}
-    logistic.train(snapshots(orders, dates, horizon_days), FEATURES, "churned", release.path_of("model"))
+    logistic.train(snapshots(orders, dates, horizon_days), FEATURES, "churned", release)
 
 
 def score(orders: DataFrame, as_of: date, horizon_days: int, release: Release) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.frames import small_table
 from tillbook.functions import array_of
+from tillbook.models.convergence import report_fit
 from tillbook.sources.releases import Release
 
 MEASURES = {name: f"ln(1 + greatest(double({name}), 0))" for name in ("recency_days", "frequency", "monetary")}
@@ -27,12 +28,14 @@ def train(customers: DataFrame, release: Release, clusters: int, seed: int) -> N
     )
     release.write("scaling", customers.selectExpr(f"stack({len(MEASURES)}, {moments}) AS (measure, mean, spread)"))
 
-    centres = []
+    centres, passes = [], 0
     if not customers.isEmpty():
         point = F.expr(array_of(_coordinates(release).values()))
         points = customers.select(array_to_vector(point).alias("features"))
         model = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points)
         centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: -centre[-1])
+        passes = model.summary.numIter
+    report_fit(release, passes, MAX_ITERATIONS)
     columns = ", ".join(["cluster_id INT", *(f"{name} DOUBLE" for name in MEASURES)])
     numbered = [(number, *centre) for number, centre in enumerate(centres, start=1)]
     release.write("centres", small_table(customers.sparkSession, numbered, columns))

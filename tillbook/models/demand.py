@@ -41,12 +41,17 @@ def category_forecast(shop: Shop, start: date, days: int) -> DataFrame:
         **{f"weekday_{day}": units(1, YEAR_DAYS, f"pmod(-age, 7) = {day}") for day in range(7)},
     }
     actuals = array_of(f"sum(if(age = {-ahead}, units, 0))" for ahead in range(days)) + " AS actuals"
-    # From the second aggregation on there is one row per category, which is all that the window holds.
-    categories = (
-        with_catalogue(completed_lines(shop), shop)
+    daily = (
+        completed_lines(shop)
         .where("quantity > 0 AND order_date IS NOT NULL")
-        .groupBy(*exprs("category_id", f"{days_before(start, 'order_date')} AS age"))
+        .groupBy(*exprs("product_id", f"{days_before(start, 'order_date')} AS age"))
         .agg(F.expr("sum(quantity) AS units"))
+    )
+    # From the last aggregation on there is one row per category, which is all that the window holds.
+    categories = (
+        with_catalogue(daily, shop)
+        .groupBy("category_id", "age")
+        .agg(F.expr("sum(units) AS units"))
         .groupBy("category_id")
         .agg(*exprs("max(age) AS days_known", actuals, *(f"{total} AS {name}" for name, total in history.items())))
         .where("days_known > 0")

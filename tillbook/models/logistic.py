@@ -7,8 +7,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.distributed.ordering import Running, sliced, with_running
 from tillbook.functions import array_of, exprs
-from tillbook.sources.workspace import materialize
+from tillbook.models.convergence import report_fit
+from tillbook.sources.releases import Release
+from tillbook.sources.workspace import discard, materialize
 
 RIDGE = 1e-4
 MAX_PASSES = 25
@@ -21,8 +24,8 @@ def _feature_array(features: Sequence[str]) -> str:
     return array_of(f"double({feature})" for feature in features)
 
 
-def train(examples: DataFrame, features: Sequence[str], label: str, path: str) -> None:
-    """Fit the condition `label` on the never-null expressions `features`, and save the model to the new folder `path`.
+def train(examples: DataFrame, features: Sequence[str], label: str, release: Release) -> None:
+    """Fit the condition `label` on the never-null expressions `features`, and save the `model` and its `fit`.
 
     The fit is by reweighted least squares, which needs only a handful of passes over the data. It is smoothed by
     Laplace's rule, one extra success and one extra failure, so that it exists even if no outcome has been seen yet.
@@ -31,8 +34,12 @@ def train(examples: DataFrame, features: Sequence[str], label: str, path: str) -
     smoothing = examples.sparkSession.range(2, numPartitions=1).selectExpr(
         f"array_repeat(0D, {len(features)}) AS features", "double(id) AS label"
     )
-    rows = materialize(observed.union(smoothing)).withColumn("features", array_to_vector("features"))
-    GeneralizedLinearRegression(family="binomial", regParam=RIDGE, maxIter=MAX_PASSES).fit(rows).save(path)
+    rows = materialize(observed.union(smoothing))
+    regression = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, maxIter=MAX_PASSES)
+    model = regression.fit(rows.withColumn("features", array_to_vector("features")))
+    model.save(release.path_of("model"))
+    report_fit(release, model.summary.numIterations, MAX_PASSES)
+    discard(rows)
 
 
 def with_probability(rows: DataFrame, features: Sequence[str], path: str, column: str) -> DataFrame:
@@ -45,22 +52,17 @@ def with_probability(rows: DataFrame, features: Sequence[str], path: str, column
 def ranking_quality(rows: DataFrame, outcome: str, rankings: Mapping[str, str]) -> DataFrame:
     """For each named score: the area under the ROC curve for the boolean `outcome`, and the mean score and outcome.
 
-    Scores are counted in steps of 0.0001, so the window holds a histogram and not the rows.
+    The area is exact. Equal scores count half.
     """
     scores = ", ".join(f"'{name}', double({score})" for name, score in rankings.items())
     counts = exprs(f"count_if({outcome}) AS positives", f"count_if(NOT {outcome}) AS negatives", "sum(score) AS scores")
-    below = "sum(negatives) OVER (PARTITION BY ranking ORDER BY step) - negatives / 2"
     measures = exprs(
         "sum(positives + negatives) AS scored",
         "sum(positives) / sum(positives + negatives) AS outcome_share",
         "sum(scores) / sum(positives + negatives) AS mean_score",
-        "try_divide(sum(positives * below), double(sum(positives)) * sum(negatives)) AS roc_auc",
-    )
-    return (
-        rows.selectExpr(outcome, f"stack({len(rankings)}, {scores}) AS (ranking, score)")
-        .groupBy(*exprs("ranking", "floor(score * 10000) AS step"))
-        .agg(*counts)
-        .selectExpr("*", f"{below} AS below")
-        .groupBy("ranking")
-        .agg(*measures)
+        "try_divide(sum(positives * (below + negatives / 2)), double(sum(positives)) * sum(negatives)) AS roc_auc",
     )
+    scored = rows.selectExpr(outcome, f"stack({len(rankings)}, {scores}) AS (ranking, score)")
+    steps = sliced(scored.groupBy("ranking", "score").agg(*counts), ["ranking"], ["score"])
+    ranked = with_running(steps, ["ranking"], ["score"], below=Running("sum", "negatives"))
+    return ranked.groupBy("ranking").agg(*measures)

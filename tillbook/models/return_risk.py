@@ -69,7 +69,7 @@ def train(shop: Shop, orders: DataFrame, cutoff: date, release: Release) -> None
     )
     risk = F.expr(f"ln((count_if(known_return) + 1) / (count(*) / {PRIOR_ORDERS} + 1)) AS category_risk")
     release.write("category_risk", _categorised_lines(shop).join(past, "order_id").groupBy("category_id").agg(risk))
-    logistic.train(_with_basket(past, shop, release), FEATURES, "known_return", release.path_of("model"))
+    logistic.train(_with_basket(past, shop, release), FEATURES, "known_return", release)
 
 
 def score(shop: Shop, orders: DataFrame, release: Release) -> DataFrame:

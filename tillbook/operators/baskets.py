@@ -55,6 +55,10 @@ class Baskets:
         """The number of `baskets` that hold each product."""
         return self.members.groupBy("product_id").agg(F.expr("count(*) AS baskets"))
 
+    def ordinary(self) -> Baskets:
+        """The same without the members of bulk baskets."""
+        return replace(self, members=self.members.where("bulk_size IS NULL"), has_bulk=False)
+
     def bulk_members(self) -> DataFrame:
         return self.members.where("bulk_size IS NOT NULL")
 
@@ -135,9 +139,9 @@ def product_families(baskets: Baskets, min_baskets: int = 3, min_overlap_pct: in
 def frequent_sets(baskets: Baskets, min_baskets: int = 10, min_share: Decimal = Decimal("0.0001")) -> DataFrame:
     """All sets of two or more products that lie in at least `min_baskets` baskets and `min_share` of all baskets.
 
-    Sets grow one product at a time, from their rarest product to their most common. Where a frequent set occurs, the
-    basket is only asked for the products that form a frequent pair with the set's last one and are more common than
-    it. The work therefore follows the size of the result, not that of the baskets, and best sellers extend nothing.
+    Sets grow one product at a time, from their rarest product to their most common, so best sellers extend nothing. A
+    successor forms a frequent pair with a set's last product and is more common. An ordinary basket offers its few
+    members as successors, whereas a bulk basket is only asked for the successors that there are.
     """
     needed = max(min_baskets, math.ceil(baskets.count * min_share))
     frequent = baskets.products().where(f"baskets >= {needed}")
@@ -149,17 +153,20 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 10, min_share: Decimal =
         )
     )
     successors = pairs.selectExpr("products[0] AS last_id", "products[1] AS product_id")
+    offers = skew_join(baskets.ordinary().members, successors.select("product_id").distinct(), "product_id")
+    offers = materialize(offers.drop("bulk_size"))
 
     def extended(occurrences: DataFrame) -> DataFrame:
-        return (
-            occurrences.selectExpr("order_id", "products", "element_at(products, -1) AS last_id")
-            .join(successors, "last_id")
-            .join(baskets.members, ["order_id", "product_id"], "left_semi")
-            .selectExpr("order_id", "array_append(products, product_id) AS products")
-        )
+        ends = occurrences.selectExpr("*", "element_at(products, -1) AS last_id")
+        offered = ends.where("bulk_size IS NULL").join(offers, "order_id")
+        found = [offered.join(successors, ["last_id", "product_id"], "left_semi")]
+        if baskets.has_bulk:
+            asked = ends.where("bulk_size IS NOT NULL").join(successors, "last_id")
+            found.append(asked.join(baskets.bulk_members(), ["order_id", "product_id"], "left_semi"))
+        return stacked(found).selectExpr("order_id", "bulk_size", "array_append(products, product_id) AS products")
 
     levels = [pairs]
-    occurrences = extended(baskets.members.selectExpr("order_id", "array(product_id) AS products"))
+    occurrences = extended(baskets.members.selectExpr("order_id", "bulk_size", "array(product_id) AS products"))
     while not (grown := materialize(extended(occurrences))).isEmpty():
         levels.append(grown.groupBy("products").agg(F.expr("count(*) AS baskets")).where(f"baskets >= {needed}"))
         occurrences = skew_join(grown, levels[-1], "products", "left_semi")

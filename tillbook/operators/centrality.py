@@ -1,7 +1,7 @@
 """PageRank on the co-purchase network, in which two products are linked by the number of baskets they share.
 
 A bulk order links all of its products with each other, which is too many links to list. Instead each product pays its
-share *into* its largest bulk baskets, and each basket hands its pool to all its members. The result is the same.
+share *into* every bulk basket that it is in, and each basket hands its pool to all its members. The result is the same.
 """
 
 from pyspark.sql import DataFrame
@@ -9,24 +9,25 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed import joins
 from tillbook.distributed.frames import stacked
+from tillbook.distributed.ordering import numbered
 from tillbook.functions import exprs
-from tillbook.operators.baskets import MAX_SET_ASIDE, Baskets, count_partners
-from tillbook.sources.workspace import materialize
+from tillbook.operators.baskets import Baskets, count_partners
+from tillbook.sources.workspace import discard, materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
 
+# A bulk basket's bit sets are combined in one block for each so many products.
+PRODUCTS_PER_BLOCK = 10_000
+
 
 def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each product's number of `neighbours` and its weighted PageRank `score` after `iterations` steps."""
-    partners = count_partners(baskets, MAX_SET_ASIDE, wanted="product_id <> partner_id")
-    # A partner that was also looked up in a set-aside basket is counted among that basket's members instead.
-    listed = ("product_id", "partner_id", "together - looked_up AS weight", "bigint(looked_up = 0) AS neighbours")
+    partners = count_partners(baskets.ordinary(), set_aside=0, wanted="product_id <> partner_id")
     # Stored by receiver, the links let each task add up whole sums, so an iteration shuffles products and not links.
-    links = materialize(partners.selectExpr(*listed).hint("rebalance", "partner_id"))
-    ties = [baskets.members.selectExpr("product_id", "0L AS weight", "0L AS neighbours"), links]
-    if baskets.has_bulk:
-        pools = materialize(_pools(baskets))
-        ties.append(pools)
+    links = partners.selectExpr("product_id", "partner_id", "together AS weight").hint("rebalance", "partner_id")
+    links, pools = materialize(links), baskets.bulk_members()
+    ties = [baskets.members.selectExpr("product_id", "coalesce(bulk_size - 1, 0) AS weight", "0L AS neighbours")]
+    ties += [links.selectExpr("*", "1L AS neighbours"), *(_bulk_neighbours(pools, links) if baskets.has_bulk else [])]
     sums = exprs("sum(neighbours) AS neighbours", "sum(weight) AS out_weight")
     products = materialize(stacked(ties).groupBy("product_id").agg(*sums))
     count, isolated_count = products.selectExpr("greatest(count(*), 1)", "count_if(out_weight = 0)").first()
@@ -34,13 +35,13 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
     # Products without neighbours spread their score evenly and receive nothing else. They all have the same score,
     # which is also the part that every other product gets for free, so that part needs no job.
     floor = 1 / count
-    scores = products.selectExpr("*", f"{floor!r}D AS score")
+    scores = checkpoint = products.selectExpr("*", f"{floor!r}D AS score")
     for iteration in range(1, iterations + 1):
         floor = (1 - damping + damping * isolated_count * floor) / count
         shares = scores.selectExpr("product_id", "try_divide(score, out_weight) AS share")
         transfers = [_join(links, shares, count).selectExpr("partner_id AS product_id", "weight * share AS received")]
         if baskets.has_bulk:
-            transfers += _through_pools(_join(pools, shares, count), baskets.bulk_members(), count)
+            transfers += _through_pools(_join(pools, shares, count), pools, baskets.count)
         measures = exprs(
             "max(neighbours) AS neighbours",
             "max(out_weight) AS out_weight",
@@ -48,46 +49,59 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
         )
         scores = stacked([products, *transfers]).groupBy("product_id").agg(*measures)
         # With pools an iteration reads the scores three times, so the plan would triple if it weren't cut each time.
-        if baskets.has_bulk or iteration % ITERATIONS_PER_CHECKPOINT == 0:
+        if baskets.has_bulk or iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
             scores = materialize(scores)
+            discard(checkpoint)
+            checkpoint = scores
+    discard(links)
     return scores.drop("out_weight")
 
 
-def _pools(baskets: Baskets) -> DataFrame:
-    """The bulk baskets that each product pays into, with the `neighbours` that each adds to the larger ones.
+def _bulk_neighbours(pools: DataFrame, links: DataFrame) -> list[DataFrame]:
+    """Rows whose `neighbours` add up to the products that each shares a bulk basket with, but no ordinary one.
 
-    How many of a basket's members are already in the larger baskets depends only on which baskets those are. It is
-    counted once for each such combination, not once for each product.
+    Products that are in the same bulk baskets have the same neighbours there, so they form a class and one stands for
+    all. The classes of a basket are a set of bits, 64 to a row, and a class reaches the union of its baskets' sets.
+    Only classes of one size share a row, so that counting bits counts products. Sets of baskets are told apart by 128
+    bits of hash.
     """
-    larger = "OVER (PARTITION BY product_id ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    steps = baskets.set_aside(MAX_SET_ASIDE).selectExpr("*", f"collect_list(order_id) {larger} AS larger")
-    members = baskets.bulk_members().drop("bulk_size")
-    covered = (
-        steps.selectExpr("order_id", "larger", "explode(larger) AS larger_id")
-        .distinct()
-        .join(members, "order_id")
-        .join(members.withColumnRenamed("order_id", "larger_id"), ["larger_id", "product_id"], "left_semi")
-        .groupBy("order_id", "larger")
-        .agg(F.expr("count(DISTINCT product_id) AS covered"))
-    )
-    counted = stacked([steps.where("rank = 1"), joins.skew_join(steps, covered, ["order_id", "larger"])])
-    return counted.selectExpr(
-        "product_id", "order_id", "bulk_size - 1 AS weight", "bulk_size - coalesce(covered, 1) AS neighbours"
-    )
-
-
-def _through_pools(paid_in: DataFrame, bulk_members: DataFrame, product_count: int) -> list[DataFrame]:
+    signature = ["low", "high"]
+    hashes = exprs(*(f"bit_xor(xxhash64('{half}', order_id)) AS {half}" for half in signature))
+    signed = materialize(pools.groupBy("product_id").agg(*hashes))
+    classes = signed.groupBy(*signature).agg(*exprs("count(*) AS size", "min(product_id) AS leader"))
+    classes, _ = numbered(classes, ["size", "leader"])
+    places = classes.selectExpr("*", "position div 64 AS word", "shiftleft(1L, int(position % 64)) AS bit")
+    word = ["size", "word"]
+
+    leaders = joins.skew_join(pools.withColumnRenamed("product_id", "leader"), places, "leader")
+    leaders = leaders.selectExpr("*", f"bulk_size div {PRODUCTS_PER_BLOCK} + 1 AS blocks")
+    sets = leaders.groupBy("order_id", *word, F.expr("word % blocks AS block")).agg(F.expr("bit_or(bit) AS bits"))
+    seekers = leaders.selectExpr("leader", "order_id", "explode(sequence(0L, blocks - 1)) AS block")
+    reach = seekers.join(sets, ["order_id", "block"]).groupBy("leader", *word).agg(F.expr("bit_or(bits) AS bits"))
+    reach, placed = materialize(reach), joins.skew_join(signed, places, signature)
+
+    led, partners = placed.selectExpr("product_id", "leader"), placed.withColumnRenamed("product_id", "partner_id")
+    totals = reach.groupBy("leader").agg(F.expr("sum(size * bit_count(bits)) - 1 AS neighbours"))
+    linked = links.join(led, "product_id").join(partners.selectExpr("partner_id", *word, "bit"), "partner_id")
+    counted_twice = joins.skew_join(linked, reach, ["leader", *word]).where("bits & bit <> 0")
+    return [
+        joins.skew_join(led, totals, "leader").selectExpr("product_id", "neighbours"),
+        counted_twice.selectExpr("product_id", "-1L AS neighbours"),
+    ]
+
+
+def _through_pools(paid_in: DataFrame, pools: DataFrame, basket_count: int) -> list[DataFrame]:
     """Every member of a bulk basket receives the whole pool, less what it has paid in itself."""
     pooled = paid_in.groupBy("order_id").agg(F.expr("sum(share) AS received"))
     return [
-        _join(bulk_members, pooled, product_count).selectExpr("product_id", "received"),
+        _join(pools, pooled, basket_count).selectExpr("product_id", "received"),
         paid_in.selectExpr("product_id", "-share AS received"),
     ]
 
 
-def _join(rows: DataFrame, values: DataFrame, product_count: int) -> DataFrame:
-    """Join on the first column of `values`, which has at most one row per product and is broadcast if those are few."""
+def _join(rows: DataFrame, values: DataFrame, most_values: int) -> DataFrame:
+    """Join on the first column of `values`, which is broadcast if it is known to have few rows."""
     key = values.columns[0]
-    if product_count <= joins.MAX_BROADCAST_ROWS:
+    if most_values <= joins.MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(values), key)
     return joins.skew_join(rows, values, key)

@@ -1,5 +1,7 @@
 """Approximate answers from summaries whose size doesn't grow with the data."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ HLL_PRECISION = 15
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the rows.
 QUANTILE_ACCURACY = 2000
 
+COUNTER_GROUPS = 1000
+
 
 def monthly_buyer_sketches(orders: DataFrame) -> DataFrame:
     """Each month's number of purchases and a HyperLogLog sketch of its buyers."""
@@ -63,13 +67,19 @@ def rfm_scores(customers: DataFrame) -> DataFrame:
 def best_sellers(order_items: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The products that have at least `min_share` of all order lines, with their count and the total.
 
-    The first pass keeps 2 / min_share counters per task, which no such product can slip through. The second counts
-    only those candidates, with all other products as one group, and so clears out the false ones.
+    The first pass keeps 8 / min_share counters per task, which no such product can slip through, and merges them in two
+    steps so that no task has to merge them all. The second counts only those candidates, with all other products as one
+    group, and so clears out the false ones.
     """
     lines = order_items.where("product_id IS NOT NULL").selectExpr("product_id")
-    # One task merges all sets of counters, so there should be one for each core and not one for each file.
-    per_core = lines.coalesce(lines.sparkSession.sparkContext.defaultParallelism)
-    candidates = per_core.stat.freqItems(["product_id"], support=min_share / 2).first()[0]
+    size = math.ceil(8 / min_share)
+    counters = (
+        lines.selectExpr("*", f"spark_partition_id() % {COUNTER_GROUPS} AS group")
+        .groupBy("group")
+        .agg(F.expr(f"approx_top_k_accumulate(product_id, {size}) AS counters"))
+    )
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(counters, {size}), {size}).item"
+    candidates = [] if lines.isEmpty() else counters.selectExpr(frequent).first()[0]
     is_candidate = f"product_id IN ({', '.join(map(str, candidates)) or 'NULL'})"
     return (
         lines.groupBy(F.expr(f"if({is_candidate}, product_id, NULL) AS product_id"))

@@ -64,6 +64,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def standing_for(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Return `rows`, the only reader of a table from `materialize`, so that discarding them frees that table."""
+    _removers[rows] = _removers.pop(stored)
+    return rows
+
+
 def discard(*frames: DataFrame) -> None:
     """Free the space of tables that `materialize` returned and that nothing will read again. Others are left alone."""
     for stored in frames:
