@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 
 from tests.comparison import sorted_tuples
 from tillbook import Target
-from tillbook.sources import workspace
+from tillbook.sources import files, releases, workspace
 
 
 def test_a_run_that_stops_publishes_nothing_and_the_next_one_recovers(spark, target):
@@ -37,6 +37,31 @@ def test_a_batch_that_is_appended_twice_is_read_once(spark, target):
     assert sorted_tuples(store.read_appended("numbers")) == [(0,), (1,)]
 
 
+def test_a_long_history_is_shelved_and_read_without_opening_every_manifest(spark, target, monkeypatch):
+    monkeypatch.setattr(releases, "SHELF_SIZE", 2)
+    store = Target(spark, target)
+    for number in range(7):
+        if number == 3:
+            with pytest.raises(OSError), store.new_release() as unfinished:
+                unfinished.write("numbers", spark.range(100))
+                raise OSError("stopped for the test")
+        store.publish({"numbers": spark.range(number, number + 1)})
+    read_text, opened = files.read_text, []
+    monkeypatch.setattr(files, "read_text", lambda session, path: opened.append(path) or read_text(session, path))
+    assert sorted_tuples(store.read_appended("numbers")) == [(number,) for number in range(7)]
+    assert len(opened) == 1 and len(list(Path(target).iterdir())) == 2 + 3
+    assert [release.number for release in store.history(before=5)] == [4, 3, 2, 1, 0]
+
+
+def test_discarding_frees_intermediate_tables_and_no_others(spark, target):
+    published = Target(spark, target).publish({"numbers": spark.range(3)}).read("numbers")
+    stored = workspace.materialize(published)
+    paths = stored.inputFiles()
+    workspace.discard(stored, published)
+    assert paths and not any(files.exists(spark, path) for path in paths)
+    assert published.count() == 3
+
+
 def test_reading_before_anything_is_published_says_so(spark, target):
     with pytest.raises(FileNotFoundError, match="nothing has been published"):
         Target(spark, target).read("numbers")

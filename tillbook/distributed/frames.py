@@ -25,3 +25,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)
+
+
+def fingerprint(*frames: DataFrame) -> tuple[int, str]:
+    """The number of rows in some frames, and a digest of their content that does not depend on the order of rows."""
+
+    def hashed(place: int, rows: DataFrame) -> DataFrame:
+        cells = ", ".join(f"{name} IS NULL, {name}" for name in rows.columns)
+        return rows.selectExpr(f"CAST(xxhash64({place}, {cells}) AS DECIMAL(38, 0)) AS hash")
+
+    hashes = stacked(hashed(place, rows) for place, rows in enumerate(frames))
+    count, total = hashes.selectExpr("count(*)", "coalesce(sum(hash), 0)").first()
+    return count, f"{int(total) % 2**64:016x}"

@@ -4,7 +4,10 @@ Every run writes a new folder, `<target>/release-<number>-<token>/<table>`, and
 current tables are those of the highest-numbered folder with a manifest. A run that stops halfway therefore changes
 nothing, a rerun replaces the last result, and a job may read the very target it is replacing.
 
-Nothing is overwritten or deleted; expiring old releases is left to the storage's retention rules.
+A release may take over folders of earlier ones instead of copying them; its manifest says which. From the thousandth
+on, releases are shelved by the thousand in folders `from-<number>`, so that finding the newest stays cheap.
+
+Nothing is overwritten or deleted; expiring what no current manifest names is left to the storage's housekeeping.
 """
 
 from __future__ import annotations
@@ -12,41 +15,70 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillbook.distributed.frames import stacked
 from tillbook.session import concurrently
 from tillbook.sources import files
 from tillbook.sources.workspace import scratch_path
 
 MANIFEST = "_MANIFEST.json"
-RELEASE_NAME = re.compile(r"release-(\d{10})-[0-9a-f]+")
+ENTRY_NAME = re.compile(r"release-(\d{10})-[0-9a-f]+|from-(\d{10})")
+SHELF_SIZE = 1000
 
 
 @dataclass(frozen=True)
 class Release:
-    """The tables that one run, or one batch of a stream, has written."""
+    """The tables of one run, or one batch of a stream. `folders` says where below the target each one's rows are."""
 
     spark: SparkSession
-    path: str
+    root: str
+    name: str
     number: int
     schemas: dict[str, StructType] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
+
+    @property
+    def path(self) -> str:
+        return f"{self.root}/{self.name}"
 
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def read(self, name: str) -> DataFrame:
-        schema = self.schemas[name]
-        rows = self.spark.read.schema(schema).parquet(self.path_of(name))
+    def read(self, name: str, folders: Sequence[str] | None = None) -> DataFrame:
+        """A table, or its rows in some of its `folders`."""
+        schema, scans = self.schemas[name], defaultdict(list)
+        for folder in self.folders[name] if folders is None else folders:
+            table, _, last = f"{self.root}/{folder}".rpartition("/")
+            is_partition = "=" in last and last.partition("=")[0] in schema.names
+            scans[table if is_partition else None].append(f"{table}/{last}")
+        rows = stacked(
+            self.spark.read.schema(schema).options(**{"basePath": base} if base else {}).parquet(*paths)
+            for base, paths in (scans or {None: []}).items()
+        )
         return rows if rows.columns == schema.names else rows.selectExpr(*schema.names)
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         rows.write.parquet(self.path_of(name), partitionBy=list(partition_by) or None)
-        self.schemas[name] = rows.schema
+        self.take_over(name, rows.schema, [f"{self.name}/{name}"])
+
+    def take_over(self, name: str, schema: StructType, folders: Sequence[str]) -> None:
+        """Count the rows in some folders below the target as part of a table."""
+        self.schemas[name] = schema
+        self.folders.setdefault(name, []).extend(folders)
+
+    def partitions(self, name: str, partition: str) -> list[str]:
+        """The folders of a partitioned table that hold one partition, such as `export_id=2`."""
+        own = (folder if folder.endswith(f"/{partition}") else f"{folder}/{partition}" for folder in self.folders[name])
+        return [folder for folder in own if files.exists(self.spark, f"{self.root}/{folder}")]
 
     def write_all(self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> None:
         concurrently(self.spark, lambda name: self.write(name, tables[name], partition_by), tables)
@@ -64,16 +96,12 @@ class Target:
 
     def history(self, before: int | None = None) -> Iterator[Release]:
         """The complete releases numbered below `before`, newest first, one for each number."""
-        for name in reversed(files.list_names(self.spark, self.path)):
-            match = RELEASE_NAME.fullmatch(name)
-            if not match or (before is not None and int(match[1]) >= before):
-                continue
-            manifest = f"{self.path}/{name}/{MANIFEST}"
-            if files.exists(self.spark, manifest):
-                before = int(match[1])
-                listed = json.loads(files.read_text(self.spark, manifest))
-                schemas = {table: StructType.fromJson(schema) for table, schema in listed.items()}
-                yield Release(self.spark, f"{self.path}/{name}", before, schemas)
+        for number, attempts in self._attempts(before):
+            if name := self._complete(attempts):
+                release = Release(self.spark, self.path, name, number)
+                for table, listed in json.loads(files.read_text(self.spark, release.path_of(MANIFEST))).items():
+                    release.take_over(table, StructType.fromJson(listed), listed.get("folders", [f"{name}/{table}"]))
+                yield release
 
     def latest(self, before: int | None = None) -> Release | None:
         return next(self.history(before), None)
@@ -89,23 +117,49 @@ class Target:
         return self.current().read(name)
 
     def read_appended(self, name: str) -> DataFrame:
-        """A table to which every release has added rows."""
-        paths = [release.path_of(name) for release in self.history()]
-        return self.spark.read.schema(self.current().schemas[name]).parquet(*paths)
+        """A table to which every release has added rows.
+
+        A number is only passed once a release has completed it, so a manifest is looked for only where several tried.
+        """
+        current = self.current()
+        names = (own[0] if len(own) == 1 else self._complete(own) for _, own in self._attempts(current.number + 1))
+        return current.read(name, [f"{release}/{name}" for release in names])
 
     @contextmanager
     def new_release(self, number: int | None = None) -> Iterator[Release]:
-        """A release to write to, which readers see only if the block ends without an error."""
+        """A release to write to, which readers see only if the block ends without an error.
+
+        It replaces any earlier one with the same `number`.
+        """
         if number is None:
             previous = self.latest()
             number = previous.number + 1 if previous else 0
-        release = Release(self.spark, f"{self.path}/release-{number:010d}-{uuid.uuid4().hex[:8]}", number)
+        newest, attempts = next(self._attempts(before=number + 1), (None, []))
+        token = f"{len(attempts) if newest == number else 0:04x}{uuid.uuid4().hex[:8]}"
+        shelf = f"from-{number - number % SHELF_SIZE:010d}/" if number >= SHELF_SIZE else ""
+        release = Release(self.spark, self.path, f"{shelf}release-{number:010d}-{token}", number)
         yield release
-        listed = {table: schema.jsonValue() for table, schema in sorted(release.schemas.items())}
-        files.create_text(self.spark, release.path_of(MANIFEST), json.dumps(listed))
+        listed = {name: release.schemas[name].jsonValue() | {"folders": own} for name, own in release.folders.items()}
+        files.create_text(self.spark, release.path_of(MANIFEST), json.dumps(listed, sort_keys=True))
 
     def publish(self, tables: Mapping[str, DataFrame], number: int | None = None) -> Release:
         """Write `tables` side by side as one release."""
         with self.new_release(number) as release:
             release.write_all(tables)
         return release
+
+    def _attempts(self, before: int | None, shelf: str = "") -> Iterator[tuple[int, list[str]]]:
+        """Each number below `before` with the folders that have it, newest first. Shelves are opened only as needed."""
+        entries = map(ENTRY_NAME.fullmatch, files.list_names(self.spark, f"{self.path}/{shelf}"))
+        numbered = sorted(((int(entry[1] or entry[2]), shelf + entry[0]) for entry in entries if entry), reverse=True)
+        for number, group in groupby(numbered, itemgetter(0)):
+            names = [name for _, name in group]
+            if before is not None and number >= before:
+                continue
+            if names[0].startswith(f"{shelf}from-"):
+                yield from self._attempts(before, f"{names[0]}/")
+            else:
+                yield number, names
+
+    def _complete(self, attempts: Sequence[str]) -> str | None:
+        return next((name for name in attempts if files.exists(self.spark, f"{self.path}/{name}/{MANIFEST}")), None)
