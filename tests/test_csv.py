@@ -1,8 +1,9 @@
 """CSV parsing, line numbering and the export round trip. The records are made up, many of them broken on purpose."""
 
+import random
 from datetime import UTC, datetime
 from decimal import Decimal
-from itertools import product
+from itertools import accumulate, product
 
 import pytest
 from hypothesis import example, given, settings
@@ -12,7 +13,7 @@ from tests.comparison import as_tuples, sorted_tuples
 from tests.shops import at, rows
 from tillbook import Shop, Target
 from tillbook.distributed.frames import small_table, stacked
-from tillbook.plans import warehouse
+from tillbook.plans import streams, warehouse
 from tillbook.schema import CATEGORIES, RETURN_ITEMS, TABLES
 from tillbook.sources import csv_files
 from tillbook.sources.csv_records import ROUND_TIMES_SETTING, Exports, MalformedCsvError, parse
@@ -24,6 +25,11 @@ def parsed(spark, table, lines) -> list[tuple]:
     return as_tuples(parse(texts, table).drop("line_text"))
 
 
+def lines_in(exports: Exports, names=("categories",)) -> list[tuple]:
+    with exports.staged(names, keep_text=True) as records:
+        return sorted_tuples(stacked(records.values()).select("export_id", "file_name", "line_no", "line_text"))
+
+
 def test_well_formed_records(spark):
     expected = {
         '1,"Lamps, 12"" shades",2024-03-09 17:05:00+07:00': (1, 'Lamps, 12" shades', at("2024-03-09 10:05")),
@@ -79,8 +85,8 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, configure
     configure({"spark.sql.files.maxPartitionBytes": "300"})
     lines = ["header", *(f"{n},{'x' * (700 if n == 40 else n % 9)}," if n % 50 else "" for n in range(2, 300))]
     (tmp_path / "categories.csv").write_text(newline.join(lines) + newline, newline="")
-    found = Exports.from_files(spark, str(tmp_path)).lines_of(CATEGORIES)
-    assert sorted_tuples(found) == [(1, "categories.csv", n, line) for n, line in enumerate(lines, start=1) if n > 1]
+    found = lines_in(Exports.from_files(spark, str(tmp_path)))
+    assert found == [(1, "categories.csv", n, line) for n, line in enumerate(lines, start=1) if n > 1]
 
 
 def test_an_archive_unpacked_into_parts_reads_back_line_for_line(spark, messy, tmp_path):
@@ -88,8 +94,54 @@ def test_an_archive_unpacked_into_parts_reads_back_line_for_line(spark, messy, t
     folder = str(tmp_path / "exports")
     csv_files.unpack(archive, folder, lines_per_part=25)
     expected = archive.where("line_no > 1 AND endswith(file_name, '.csv')")
-    exports = Exports.from_files(spark, folder)
-    assert sorted_tuples(stacked(map(exports.lines_of, TABLES.values()))) == sorted_tuples(expected)
+    assert lines_in(Exports.from_files(spark, folder), TABLES) == sorted_tuples(expected)
+
+
+@pytest.mark.parametrize("newline", ["\n", "\r\n"])
+def test_records_that_span_lines_and_splits_are_put_together(spark, configure, tmp_path, newline):
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    draw = random.Random(7)
+    pieces = ["a", ",", '""', "\n", "\r\n", "\r", "\n7,Tea,\n"]
+    names = ['"' + "".join(draw.choices(pieces, k=draw.randrange(6))) + '"' for _ in range(300)]
+    names += ['12" stray', '"closed" early"', "plain", '"' + "line\n" * 400 + '"']
+    draw.shuffle(names)
+    records = [*(f"{n},{name}," for n, name in enumerate(names)), '9,"never closed', "10,Tea,"]
+    (tmp_path / "categories.csv").write_text(newline.join(["header", *records, ""]), newline="")
+    exports = Exports.from_files(spark, str(tmp_path), multiline=True)
+    numbers = accumulate((record.count("\n") + 1 for record in records), initial=2)
+    assert [row[2:] for row in lines_in(exports)] == list(zip(numbers, records))
+    assert warehouse.csv_load(spark, str(tmp_path), table="categories", multiline=True).count() == len(records) - 4
+
+
+def test_all_six_readers_take_an_archived_line_as_one_untrimmed_record(spark, source_of, tmp_path):
+    time = "2025-01-01 00:00:00"
+    odd = [f"1,1,1,1,1,0,{time}+19:00", f"2,1,1,1,1,0,{time}+00:00\r", f'3,1,1,1,"1\n",0,{time}+00:00', "\uffffn"]
+    files = dict.fromkeys(TABLES, []) | {"categories": [f'1,"two\r\nlines \uffffr",{time}-99:59'], "order_items": odd}
+    lines = [(1, f"{name}.csv", *line) for name, own in files.items() for line in enumerate(["header", *own], start=1)]
+    source = source_of(csv_lines=rows("export_id file_name line_no line_text", *lines))
+    loaded, streamed, reported = (Target(spark, str(tmp_path / name)) for name in "abc")
+    good, bad = [(1, 1, 1, 1, 1, 1, 0, at("2024-12-31 05:00"))], list(enumerate(odd, start=2))[1:]
+
+    assert as_tuples(warehouse.csv_load(spark, source, loaded.path, table="order_items")) == good
+    assert as_tuples(streams.stream_csv_ingest(spark, source, streamed.path)) == good
+    for aside in (loaded.read("malformed"), warehouse.csv_reject_report(spark, source)):
+        assert sorted_tuples(aside.select("line_no", "line_text")) == bad
+    assert sorted(row.line_text for row in streamed.read_appended("quarantine").collect()) == odd[1:]
+    category = (1, 1, "two\r\nlines \uffffr", at("2025-01-05 03:59"))
+    assert as_tuples(warehouse.csv_load(spark, source, table="categories")) == [category]
+
+    strict = warehouse.warehouse_load(spark, source).where("records > 0").select("records", "outcome")
+    assert sorted_tuples(strict) == [(1, "loaded"), (4, "failed")]
+    screened = warehouse.warehouse_load_quarantine(spark, source).where("records > 0").select("records", "malformed")
+    assert sorted_tuples(screened) == [(1, 0), (4, 3)]
+    warehouse.csv_to_kpi_monthly(spark, source, reported.path)
+    assert as_tuples((reported / "report").read("left_out").select("table_name", "records")) == [("order_items", 4)]
+
+
+def test_exported_customers_load_again_unchanged(spark, large, target):
+    warehouse.csv_export(spark, large, target)
+    loaded = warehouse.csv_load(spark, target, table="customers", strict=True).drop("export_id")
+    assert sorted_tuples(loaded) == sorted_tuples(Shop.read(spark, large).customers)
 
 
 def test_malformed_records_are_kept_aside_or_fail_a_strict_load(spark, tmp_path, target):

@@ -5,11 +5,13 @@ import random
 import pytest
 
 from tests.comparison import sorted_tuples
+from tillbook import Shop
 from tillbook.distributed.components import connected_components
-from tillbook.distributed.frames import side_by_side, small_table
-from tillbook.distributed.joins import join_children, skew_join
+from tillbook.distributed.frames import side_by_side, small_table, stacked
+from tillbook.distributed.joins import skew_join
 from tillbook.distributed.ordering import SLICE, Running, numbered, sliced, top_per_group, with_running, with_tiles
 from tillbook.distributed.periods import with_empty_periods
+from tillbook.operators.revenue import order_net_revenue
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -100,11 +102,15 @@ def test_a_hot_key_is_still_noticed_among_thousands_of_partitions(spark, configu
 
 
 @pytest.mark.usefixtures("everything_is_large")
-def test_join_children_is_a_left_join_that_splits_a_hot_parent(spark, lopsided):
-    parents = spark.range(200).toDF("key")
-    joined = join_children(parents, lopsided, ["key"])
-    assert sorted_tuples(joined) == sorted_tuples(parents.join(lopsided, "key", "left"))
-    assert "skew=true" in executed_plan(joined)
+@pytest.mark.parametrize("hot", ["payments", "returns"])
+def test_the_net_revenue_view_splits_an_order_with_half_of_all_payments_or_returns(spark, empty, lopsided, hot):
+    columns = ("id AS payment_id", "'captured' AS status", "id AS paid_amount", "id AS refund_amount")
+    orders = stacked([Shop.read(spark, empty).orders, spark.range(200).toDF("order_id")])
+    money = dict.fromkeys(("payments", "returns"), spark.range(50).selectExpr("id", "id AS key")) | {hot: lopsided}
+    tables = {name: own.selectExpr("key AS order_id", *columns) for name, own in money.items()}
+    entries = order_net_revenue(Shop.of(tables | {"orders": orders}))
+    assert entries.count() == 3000 + 200 - 97
+    assert "skew=true" in executed_plan(entries)
 
 
 def test_components_of_a_long_chain_a_star_and_loose_nodes(spark):

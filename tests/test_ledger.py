@@ -1,18 +1,20 @@
 """What the bookkeeping jobs write, beyond the rows that they return."""
 
 import hashlib
-from datetime import datetime
+import shutil
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from tests.comparison import as_tuples, sorted_tuples
-from tests.shops import at, rows
-from tillbook import Target
+from tests.shops import at, deliver, rows
+from tillbook import Shop, Target
 from tillbook.operators import sampling
 from tillbook.operators.inserts import apply_defaults
-from tillbook.plans import ledger
+from tillbook.plans import ledger, reports
 from tillbook.schema import AUDIT_COLUMNS, ORDERS, TABLES
+from tillbook.shop import extract_path
 
 NOW = at("2026-02-03 04:05:06")
 
@@ -31,6 +33,25 @@ def test_the_order_ledger_holds_each_line_once_after_a_rerun(spark, typical, tar
     assert book.read("unpriced_lines").count() == summary.selectExpr("sum(rejected_lines)").first()[0] > 0
 
 
+def test_the_booked_tables_can_be_read_as_a_shops_extracts(spark, source_of, tmp_path, target):
+    line = dict(order_date="2025-03-01", quantity=2, price_factor=1, discount_rate=0)
+    checkouts = [(1, 9, 1, "completed"), (2, 3, 1, "cancelled"), (3, 5, 1, "completed"), (4, 12, 2, "completed")]
+    source = source_of(
+        products=rows("product_id list_price", (1, 5), (2, 5 * 10**11)),
+        payments=rows("payment_id", (40,)),
+        checkout_lines=[line | own for own in rows("order_item_id order_id product_id status", *checkouts)],
+    )
+    assert ledger.order_ledger_build(spark, source, target).count() == 4
+    book, extracts = Target(spark, target).current(), deliver(tmp_path / "extracts", returns=[])
+    for name in ("orders", "order_items", "payments"):
+        shutil.copytree(book.path_of(name), extract_path(extracts, name))
+    shop = Shop.read(spark, extracts)
+    assert sorted_tuples(shop.payments.select("payment_id", "order_id", "paid_amount")) == [(41, 5, 10), (42, 9, 10)]
+    assert len(as_tuples(shop.orders)) == len(as_tuples(shop.order_items)) == 3
+    assert as_tuples(reports.kpi_monthly(spark, extracts)) == [(date(2025, 3, 1), 2, 1, Decimal("33.33"), 20, 10)]
+    assert as_tuples(book.read("refused_orders").select("order_id", "rule")) == [(12, "overflow:items_subtotal")]
+
+
 def test_the_return_ledger_accounts_for_every_request(spark, typical, target):
     ledger.return_ledger_build(spark, typical, target)
     book = Target(spark, target).current()

@@ -3,7 +3,7 @@
 import os
 import threading
 import time
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,8 +14,11 @@ from tillbook import Target
 from tillbook.distributed.frames import small_table
 from tillbook.plans import jobs, streams
 from tillbook.plans.sql import statements
+from tillbook.schema import TABLES
 from tillbook.sources import files
+from tillbook.sources.releases import Release
 from tillbook.streaming import runner
+from tillbook.streaming.arrivals import arrivals
 from tillbook.streaming.keyed_table import KeyedTable
 
 STREAMS = [name for name, job in jobs().items() if job.__module__ == streams.__name__]
@@ -106,8 +109,64 @@ def test_a_stream_refuses_to_resume_on_another_snapshot(spark, empty, messy, tar
         streams.stream_orders_upsert(spark, messy, target)
 
 
-def test_an_empty_landing_folder_gives_an_empty_table(spark, tmp_path):
-    assert streams.stream_csv_ingest(spark, str(tmp_path)).count() == 0
+def test_a_changed_snapshot_of_the_same_size_is_refused_but_a_reordered_one_is_not(spark, source_of, target):
+    def payments(*amounts: int) -> str:
+        made = ((amount, "captured", amount, "2025-03-09") for amount in amounts)
+        return source_of(payments=rows("payment_id status paid_amount paid_at", *made))
+
+    for amounts in ((5, 7), (7, 5)):
+        assert streams.stream_payments_daily(spark, payments(*amounts), target).first().settled_amount == 12
+    with pytest.raises(ValueError, match="different snapshot"):
+        streams.stream_payments_daily(spark, payments(500, 7), target)
+
+
+def test_a_stream_that_starts_with_one_file_takes_a_later_burst_at_the_configured_rate(spark, tmp_path, target):
+    source, batches = deliver(tmp_path, returns=rows("return_id", (0,))), []
+    stream = arrivals(source, "returns", Target(spark, target), files_per_batch=5)
+    for number in range(1, 12):
+        deliver(tmp_path, returns=rows("return_id", (number,)))
+    runner.run(stream, Target(spark, target), lambda batch, _: batches.append(batch.count()), "append")
+    assert batches == [5, 5, 2]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_an_empty_landing_folder_gives_an_empty_table(spark, empty, tmp_path, name):
+    for table in (*TABLES, "order_changes"):
+        (tmp_path / f"shop_{table}.parquet").mkdir()
+    assert_same_rows(jobs()[name](spark, str(tmp_path)), run_sql(statements()[name], empty))
+
+
+def test_a_stream_that_found_nothing_goes_on_once_files_arrive(spark, tmp_path, target):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    assert as_tuples(streams.stream_csv_ingest(spark, str(landing), target, table="return_items")) == []
+    (landing / "return_items.csv").write_text("header\n1,1,1,1,2.5\n")
+    (landing / "categories.csv").write_text("header\n1,Tea,\n")
+    assert len(as_tuples(streams.stream_csv_ingest(spark, str(landing), target, table="return_items"))) == 1
+    assert Target(spark, target).read_appended("quarantine").count() == 0
+
+
+def test_a_batch_of_one_week_reads_no_distant_week(spark, tmp_path, target, monkeypatch):
+    line = "order_item_id order_id product_id quantity"
+    mondays = [date(2025, 1, 6) + timedelta(weeks=week) for week in range(20)]
+    source = deliver(
+        tmp_path,
+        orders=rows("order_id order_date status", *((n, str(day), "completed") for n, day in enumerate(mondays))),
+        order_items=rows(line, *((n, n, 1, 1) for n in range(20))),
+    )
+    streams.stream_trending_products(spark, source, target)
+    deliver(tmp_path, order_items=rows(line, (20, 10, 1, 100)))
+    read, weeks = Release.read, set()
+
+    def watched_read(release: Release, name: str, folders=None):
+        table = read(release, name, folders)
+        weeks.update(row.week for row in table.collect() if "week" in row)
+        return table
+
+    monkeypatch.setattr(Release, "read", watched_read)
+    units = dict(as_tuples(streams.stream_trending_products(spark, source, target).select("window_start", "units")))
+    assert weeks == set(mondays[7:14])
+    assert [units[day] for day in mondays[:17]] == [4] * 7 + [104] * 4 + [4] * 6
 
 
 def test_files_are_ingested_as_they_land(spark, tmp_path, target):
@@ -139,9 +198,18 @@ def test_files_are_ingested_as_they_land(spark, tmp_path, target):
 
 
 def test_a_keyed_table_keeps_its_winners_when_batches_are_folded(spark, target):
-    table = KeyedTable(Target(spark, target), key=["key"], rank=["version"], fold_after=2)
+    table = KeyedTable(Target(spark, target), key=["key"], part="0", rank=["version"], fold_after=2)
     batches = [[(1, 5, "a"), (2, 1, "b")], [(1, 4, "stale")], [(3, 1, "c")], [(2, 1, "rewritten")], [(3, 2, "newer")]]
     for number in (0, 1, 2, 2, 3, 4):
         table.upsert(small_table(spark, batches[number], "key INT, version INT, value STRING"), number)
     assert sorted_tuples(table.read()) == [(1, 5, "a"), (2, 1, "rewritten"), (3, 2, "newer")]
     assert all("release-0000000004" in path for path in table.read().inputFiles())
+
+
+def test_a_keyed_table_folds_and_reads_only_the_parts_that_a_batch_touches(spark, target):
+    table = KeyedTable(Target(spark, target), key=["key"], part="key div 10", summed=["total"], fold_after=2)
+    for number, keys in enumerate([(1, 11, 21), (21,), (21,)]):
+        table.upsert(small_table(spark, [(key, 1) for key in keys], "key INT, total BIGINT"), number)
+    assert sorted_tuples(table.read()) == [(1, 1), (11, 1), (21, 3)]
+    assert sorted("/folded/" in path for path in table.read().inputFiles()) == [False, False, True]
+    assert len(table.read(matching=small_table(spark, [(1,), (21,)], "key INT")).inputFiles()) == 2

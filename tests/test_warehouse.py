@@ -9,11 +9,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from tests.comparison import as_tuples, sorted_tuples
+from tests.shops import at, rows
 from tillbook import Shop, Target
 from tillbook.operators import integrity
-from tillbook.plans import reports, warehouse
+from tillbook.plans import ledger, reports, warehouse
 from tillbook.schema import ORDER_ITEMS, RETURN_ITEMS, TABLES
-from tillbook.sources import database
+from tillbook.sources import catalog, database
 from tillbook.sources.warehouse import IncompleteLoadError
 
 T = "2025-01-31 23:30:00-01:00"
@@ -81,7 +82,7 @@ def test_a_bad_delivery_need_not_cost_the_warehouse_and_an_export_loads_again(sp
         warehouse.warehouse_load(spark, write_export(tmp_path / "bad", returns=[]), target, all_or_nothing=True)
     with pytest.raises(FileNotFoundError):
         warehouse.warehouse_load_quarantine(spark, str(tmp_path / "misspelt"), target)
-    assert Target(spark, target).current() == good
+    assert all(set(Shop.read(spark, target)[name].inputFiles()) == set(good.read(name).inputFiles()) for name in TABLES)
 
     exported, copy = str(tmp_path / "exported"), str(tmp_path / "copy")
     warehouse.warehouse_export(spark, target, exported)
@@ -90,6 +91,82 @@ def test_a_bad_delivery_need_not_cost_the_warehouse_and_an_export_loads_again(sp
         assert sorted_tuples(Target(spark, copy).read(name)) == sorted_tuples(good.read(name))
 
 
+def test_an_incomplete_export_keeps_its_warehouse_while_the_others_are_replaced(spark, tmp_path, target):
+    for export in (1, 2):
+        write_export(tmp_path / "first" / f"export_id={export}")
+    write_export(tmp_path / "second" / "export_id=1", categories=["1,New,2025-01-01 00:00:00.123456500+00:00"])
+    write_export(tmp_path / "second" / "export_id=2", returns=None)
+    for delivery in ("first", "second", "second"):
+        report = warehouse.warehouse_load(spark, str(tmp_path / delivery), target)
+
+    assert sorted_tuples(report.where("export_id = 2").groupBy("outcome").count()) == [("missing", 1), ("skipped", 7)]
+    replaced = Shop.read(spark, f"{target}/export_id=1")
+    assert as_tuples(replaced.categories) == [(1, "New", at("2025-01-01 00:00:00.123457"))]
+    assert reports.financial_totals(spark, f"{target}/export_id=2").first().net_revenue == 7
+    assert (2, "payments", 20) in as_tuples(Target(spark, target).read("kept_tables"))
+    assert spark.table("v_order_net_revenue").count() == 4
+
+
+def test_an_export_restores_every_row_and_an_incomplete_one_nothing(spark, messy, tmp_path, target):
+    warehouse.warehouse_export(spark, messy, str(tmp_path / "export"))
+    warehouse.warehouse_restore(spark, str(tmp_path / "export"), target)
+    with pytest.raises(IncompleteLoadError, match="orders missing"):
+        warehouse.warehouse_restore(spark, write_export(tmp_path / "short", orders=None), target)
+    for name in TABLES:
+        assert sorted_tuples(Shop.read(spark, target)[name]) == sorted_tuples(Shop.read(spark, messy)[name])
+
+
+def test_a_restore_counts_line_breaks_and_sets_malformed_records_aside(spark, tmp_path, target):
+    categories = [f'5,"a\r\n6,b,{T}\nc",{T}', f'x,"d\ne",{T}', "3,,"]
+    source = write_export(tmp_path / "in", categories=categories, returns=[])
+    report = warehouse.warehouse_restore(spark, source, target)
+    assert {("categories", 2, 1, 2, 1, 5), ("returns", 0, 0, 0, 0, 1)} < set(as_tuples(report))
+    assert as_tuples(Target(spark, target).read("malformed").select("line_no", "line_text")) == [(5, categories[1])]
+
+
+def test_a_stored_view_follows_a_replaced_table_in_a_new_session(spark, source_of, target):
+    source = source_of(
+        orders=rows("order_id status", (1, "cancelled")),
+        payments=rows("payment_id order_id status paid_amount", (1, 1, "captured", 5), (2, 1, "captured", 2)),
+        order_changes=rows("change_id op order_id status updated_at", (1, "update", 1, "completed", "2025-01-01")),
+    )
+    found = set(as_tuples(warehouse.warehouse_catalog(spark, source, target)))
+    assert {("orders", "table", 1, None), ("v_order_net_revenue", "view", 2, 7)} < found
+
+    later = Target(spark.newSession(), target)
+    payments = later.read("payments").inputFiles()
+    catalog.replace_tables(later, orders=later.read("orders").limit(0))
+    assert len(catalog.open_catalog(later)) == 9
+    assert later.spark.table("v_order_net_revenue").count() == 0
+    assert later.spark.table("payments").inputFiles() == payments
+
+
+def test_bookings_join_a_loaded_warehouse_whole_or_not_at_all_and_only_once(spark, source_of, tmp_path, target):
+    warehouse.warehouse_load(spark, write_export(tmp_path / "in"), target)
+    stored = {name: Shop.read(spark, target)[name].toArrow().to_pylist() for name in TABLES}
+    header = dict(order_date="2025-02-02", status="completed", channel="web", pay_method="cod", pay_delay_seconds=0)
+    line = header | dict(customer_id=1, product_id=1, quantity=2, price_factor=1, discount_rate=0)
+    faults = [{}, {"pay_method": "iou"}, {"customer_id": 9}, {"order_item_id": 1}]
+    request = "return_item_id order_id order_item_id quantity refund_share delay_days reason"
+    source = source_of(
+        **stored,
+        checkout_lines=[line | {"order_item_id": n, "order_id": n} | fault for n, fault in enumerate(faults, start=3)],
+        return_requests=rows(request, (2, 1, 1, 1, "0.5", 1, "Torn")),
+    )
+    for _ in range(2):
+        assert sorted_tuples(ledger.warehouse_append(spark, source, target)) == [
+            ("order_items", 2, 1, 3, 3, 3),
+            ("orders", 2, 1, 3, 3, 3),
+            ("payments", 2, 1, 3, 3, 21),
+            ("return_items", 1, 1, 0, 2, 2),
+            ("returns", 1, 1, 0, 2, 2),
+        ]
+    refused = Target(spark, target).read("refused_orders").select("order_id", "rule")
+    assert sorted_tuples(refused) == [(4, "listed:method"), (5, "parent:customer_id"), (6, "unique:order_item_id")]
+    assert reports.financial_totals(spark, target).first().net_revenue == 7 + 10 - 3
+    assert sum(row.violations for row in integrity.check_schema(Shop.read(spark, target))) == 0
+
+
 def test_rejecting_a_customer_quarantines_all_that_depends_on_them(spark, tmp_path, target):
     twin = f"2,Bo,a@shop.example,Southam,{T},{T}"
     source = write_export(tmp_path / "in", customers=[EXPORT["customers"][0], twin])
@@ -206,6 +283,39 @@ def test_rows_that_a_repeated_task_inserts_twice_are_not_published(spark, source
     assert not repeats
 
 
+def test_a_strict_publish_stores_its_rejects_and_leaves_the_database_alone(spark, source_of, target):
+    source = source_of(categories=rows("category_id category_name", (1, "Tea")))
+    with pytest.raises(IncompleteLoadError, match="'categories': 1"):
+        warehouse.database_publish(spark, source, "jdbc:derby:never-opened", target, strict=True)
+    rejected = as_tuples(Target(spark, target).read("rejected_categories"))
+    assert rejected == [(1, "Tea", None, "invalid", "required:created_at")]
+
+
+@pytest.fixture
+def machine_in_berlin(spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Berlin"))
+    yield
+    zones.setDefault(before)
+
+
+@pytest.mark.usefixtures("machine_in_berlin")
+def test_an_extract_has_every_row_once_whatever_its_id_text_or_time(spark, source_of, embedded, target, monkeypatch):
+    monkeypatch.setattr(database, "ROWS_PER_READ", 2)
+    ids = [-(2**63), -5, 1, 2, 2**62]
+    names = ["", " Thé\r\n", "😀", "long " * 10_000, "NULL"]
+    times = ["2025-03-30 02:30", "2025-10-26 00:30", "2025-10-26 01:30", "2025-01-01 00:00:00.000001", "1969-12-31"]
+    source = source_of(categories=rows("category_id category_name created_at", *zip(ids, names, times)))
+    warehouse.database_publish(spark, source, embedded.url)
+    report = as_tuples(warehouse.database_extract(spark, embedded.url, target))
+    assert ("categories", 5, 50_011, 0, 2**62, at("2025-10-26 01:30")) in report
+    copy, original = Shop.read(spark, target), Shop.read(spark, source)
+    assert sorted_tuples(copy.categories) == sorted_tuples(original.categories)
+    assert len(copy.categories.inputFiles()) == 3
+    assert all(copy[name].dtypes == original[name].dtypes for name in TABLES)
+
+
 def test_postgresql_deletes_owned_rows_but_protects_returned_items():
     dialect = database.DIALECTS["postgresql"]
     steps = [step for table in (ORDER_ITEMS, RETURN_ITEMS) for step in database.promote(table, dialect, next_id=5)]

@@ -5,8 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.distributed.frames import stacked
-
 # With rows of a few numbers or a path, this is at most a few hundred megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -39,13 +37,3 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     keys = [on] if isinstance(on, str) else list(on)
     route = f"xxhash64({', '.join(keys)}) AS _route"
     return left.selectExpr("*", route).join(right.selectExpr("*", route), ["_route", *keys], how).drop("_route")
-
-
-def join_children(parents: DataFrame, children: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A left join whose hot side is the right one.
-
-    Spark never splits the right side of a left join, but it splits both sides of an inner join. So the matches come
-    from an inner join, and the childless parents are added to them.
-    """
-    childless = parents.join(children.selectExpr(*on).distinct(), list(on), "left_anti")
-    return stacked([skew_join(children, parents, on), childless])

@@ -17,7 +17,7 @@ SPELLINGS = {
     COUNT: r"-?\d+",
     MONEY: r"-?\d+(?:\.\d+)?",
     FLAG: r"(?i:true|false)",
-    TIME: r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?[+-]\d\d:\d\d",
+    TIME: r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?[+-]\d\d:[0-5]\d",
 }
 
 
@@ -38,11 +38,19 @@ def unquoted(field: str) -> str:
 def typed(text: str, kind: DataType, round_times: bool = False) -> str:
     """A field's value; null if the text doesn't fit the type. Money is rounded to cents, halves away from zero.
 
-    A time with more than six decimals doesn't fit, unless `round_times` has it rounded to the microsecond.
+    A time may have six decimals, or with `round_times` up to nine, which are rounded to the microsecond.
     """
     if kind == TEXT:
         return text
     if kind == TIME and round_times:
-        cut = typed(rf"regexp_replace({text}, r'(?<=\.\d{{6}})\d+', '')", TIME)
+        cut = typed(rf"regexp_replace({text}, r'(?<=\.\d{{6}})\d{{1,3}}', '')", TIME)
         return rf"timestamp_micros(unix_micros({cut}) + int({text} RLIKE r'\.\d{{6}}[5-9]'))"
-    return rf"if({text} RLIKE r'\A{SPELLINGS[kind]}\z', try_cast({text} AS {kind.simpleString()}), NULL)"
+    value = _instant(text) if kind == TIME else f"try_cast({text} AS {kind.simpleString()})"
+    return rf"if({text} RLIKE r'\A{SPELLINGS[kind]}\z', {value}, NULL)"
+
+
+def _instant(text: str) -> str:
+    """The offset is subtracted by hand, because Spark's cast refuses those beyond 18 hours."""
+    local = f"try_cast(left({text}, length({text}) - 6) || 'Z' AS TIMESTAMP)"
+    minutes = f"try_cast(substr({text}, -5, 2) AS INT) * 60 + try_cast(right({text}, 2) AS INT)"
+    return f"timestamp_micros(unix_micros({local}) + ({minutes}) * if(substr({text}, -6, 1) = '-', 1, -1) * 60000000L)"

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from tillbook.distributed.frames import stacked
 from tillbook.functions import exprs
 from tillbook.functions.money import amount
+from tillbook.schema import SETTLED
 from tillbook.shop import Shop
 
 COMPLETED = "status = 'completed'"
 CANCELLED = "status = 'cancelled'"
-SETTLED = "status IN ('captured', 'authorized')"
 LINE_REVENUE = "quantity * unit_price - discount_amount"
 
 _HAS_REVENUE = "quantity IS NOT NULL AND unit_price IS NOT NULL AND discount_amount IS NOT NULL"
@@ -68,6 +68,7 @@ def with_balance(orders: DataFrame, settled: DataFrame, scope: Sequence[str] = (
     return orders.join(settled, [*scope, "order_id"], "left").selectExpr(
         *orders.columns,
         "coalesce(payment_count, 0) AS settled_payments",
+        "coalesce(return_count, 0) AS return_count",
         f"{amount(paid)} AS paid_amount",
         f"{amount(refunded)} AS refund_amount",
         f"{amount(net)} AS net_revenue",

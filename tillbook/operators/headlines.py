@@ -7,12 +7,11 @@ from tillbook.functions.money import percent, total
 from tillbook.operators.cohorts import month1_retention
 from tillbook.operators.facts import COMPLETED, order_balances, product_sales
 from tillbook.operators.profit import margins
-from tillbook.operators.returns import overall_return_rate
 from tillbook.shop import Shop
 
 
-def _net_revenue(shop: Shop) -> DataFrame:
-    return order_balances(shop).where(COMPLETED).selectExpr(f"{total('entries_net')} AS net_revenue")
+def _net_revenue(shop: Shop, *also: str) -> DataFrame:
+    return order_balances(shop).where(COMPLETED).selectExpr(f"{total('entries_net')} AS net_revenue", *also)
 
 
 def financial_totals(shop: Shop) -> DataFrame:
@@ -32,7 +31,8 @@ def executive_summary(shop: Shop) -> DataFrame:
         f"{total('gross_profit')} AS gross_profit",
         f"min_by(struct(category_name, gross_margin_pct, revenue), {most_profitable}) AS leader",
     )
-    figures = side_by_side(_net_revenue(shop), categories, overall_return_rate(shop), month1_retention(shop.orders))
+    return_rate = f"{percent('count_if(return_count > 0)', 'count(*)')} AS return_rate_pct"
+    figures = side_by_side(_net_revenue(shop, return_rate), categories, month1_retention(shop.orders))
     return figures.selectExpr(
         "net_revenue",
         "gross_profit",

@@ -79,16 +79,12 @@ def with_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def payments(totalled_headers: DataFrame) -> DataFrame:
-    """One payment per completed checkout: its total, or nothing and no transaction id if the payment failed.
-
-    A checkout has a single payment, so that takes the order's id as its own. The id is then the same in every run,
-    whichever other checkouts are booked with it.
-    """
+def payments(totalled_headers: DataFrame, *also: str) -> DataFrame:
+    """One payment per completed checkout: its total, or nothing and no transaction id if the payment failed."""
     failed = "pay_status <=> 'failed'"
     paid_at = plus_seconds("order_date", "pay_delay_seconds")
     return totalled_headers.where(COMPLETED).selectExpr(
-        "order_id AS payment_id",
+        *also,
         "order_id",
         "pay_method AS method",
         f"coalesce(pay_status, {PAYMENTS.defaults['status']}) AS status",

@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.frames import stacked
-from tillbook.distributed.joins import join_children, skew_join
 from tillbook.distributed.periods import with_empty_periods
 from tillbook.functions import exprs
 from tillbook.functions.dates import day_number, utc_month
-from tillbook.functions.money import amount, percent, ratio, total
-from tillbook.operators.facts import CANCELLED, COMPLETED, LINE_REVENUE, order_balances, purchases, settled_payments
+from tillbook.functions.money import percent, ratio, total
+from tillbook.operators.facts import CANCELLED, COMPLETED, LINE_REVENUE, order_balances, purchases
 from tillbook.shop import Shop
-
-NET_REVENUE_VIEW = "v_order_net_revenue"
+from tillbook.views import NET_REVENUE_VIEW, net_revenue_template
 
 _ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "channel", "status")
 _CANCEL_RATE = f"{percent('cancelled_orders', 'entries')} AS cancel_rate_pct"
@@ -27,16 +25,11 @@ def order_net_revenue(shop: Shop, scope: Sequence[str] = ()) -> DataFrame:
     An order that lacks either is kept, with 0 in its place. An order paid in two parts has two entries, and each
     carries the whole refund; `order_net_revenue_collapsed` is the form without that double counting.
     """
-    key = [*scope, "order_id"]
-    orders = shop.orders.selectExpr(*scope, *_ORDER_COLUMNS)
-    paid = join_children(orders, settled_payments(shop.payments, scope), key)
-    refunds = shop.returns.selectExpr(*key, "refund_amount")
-    unreturned = orders.selectExpr(*key).join(refunds.selectExpr(*key).distinct(), key, "left_anti")
-    return skew_join(paid, stacked([refunds, unreturned]), key).selectExpr(
-        *orders.columns,
-        "coalesce(paid_amount, 0) AS paid_amount",
-        "coalesce(refund_amount, 0) AS refund_amount",
-        f"{amount('coalesce(paid_amount, 0) - coalesce(refund_amount, 0)')} AS net_revenue",
+    return shop.orders.sparkSession.sql(
+        net_revenue_template(scope),
+        orders=shop.orders.selectExpr(*scope, *_ORDER_COLUMNS),
+        payments=shop.payments.selectExpr(*scope, "order_id", "payment_id", "status", "paid_amount"),
+        returns=shop.returns.selectExpr(*scope, "order_id", "refund_amount"),
     )
 
 

@@ -5,13 +5,14 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import inserts, order_ledger, return_ledger, sampling
+from tillbook.operators import bookings, inserts, loading, order_ledger, return_ledger, sampling
 from tillbook.plans.defaults import LOAD_TIME, SEED
-from tillbook.schema import ORDERS, RETURN_ITEMS, RETURNS
+from tillbook.schema import ORDERS, TABLES
 from tillbook.session import together
 from tillbook.shop import Shop
+from tillbook.sources.appending import append_bookings
 from tillbook.sources.releases import Target
-from tillbook.sources.workspace import materialize, materialize_all
+from tillbook.sources.workspace import materialize
 
 REFUND_COLUMNS = (
     "order_id",
@@ -30,23 +31,18 @@ def order_ledger_build(
 ) -> DataFrame:
     """Book the checkout feed: publish its `orders`, `order_items` and `payments`, and its `unpriced_lines`.
 
+    The three tables have their declared types, and the payments' ids follow those in use. An order with an amount too
+    large for its column goes, with its items and payment, to tables named `refused_<table>`, which exist only then.
     Returns each order with its totals and its numbers of priced and rejected lines. A rerun replaces the output.
     """
-    shop = Shop.read(spark, source)
-    headers, lines = materialize_all(
-        order_ledger.checkout_headers(shop.checkout_lines).fillna({"shipping_fee": 0}),
-        order_ledger.priced_lines(shop.checkout_lines, shop.products),
-    )
-    totalled = materialize(order_ledger.with_totals(headers, lines))
-    Target(spark, target).publish(
-        {
-            "orders": inserts.apply_defaults(totalled, ORDERS, load_time),
-            "order_items": order_ledger.order_items(lines, headers),
-            "payments": order_ledger.payments(totalled),
-            "unpriced_lines": lines.where("problem IS NOT NULL").drop("unit_price", "discount_amount"),
-        }
-    )
-    return totalled.selectExpr(
+    ledger = bookings.book_checkouts(Shop.read(spark, source), load_time)
+    too_large = bookings.overflowing(ledger.rows)
+    if too_large.isEmpty():
+        tables = {name: bookings.as_declared(rows, TABLES[name]) for name, rows in ledger.rows.items()}
+    else:
+        tables = bookings.sorted_out(ledger.rows, materialize(too_large))
+    Target(spark, target).publish(tables | {"unpriced_lines": ledger.unbooked})
+    return ledger.summary.selectExpr(
         "order_id",
         "customer_id",
         "order_date",
@@ -81,7 +77,7 @@ def derive_payments(spark: SparkSession, source: str) -> DataFrame:
     shop = Shop.read(spark, source)
     lines = order_ledger.priced_lines(shop.checkout_lines, shop.products)
     totalled = order_ledger.with_totals(order_ledger.checkout_headers(shop.checkout_lines), lines)
-    return order_ledger.payments(totalled).drop("payment_id", "created_at")
+    return order_ledger.payments(totalled).drop("created_at")
 
 
 def apply_defaults(spark: SparkSession, source: str, load_time: datetime = LOAD_TIME) -> DataFrame:
@@ -98,21 +94,28 @@ def return_ledger_build(
     Returns each granted request with its refund and what that was based on. A rerun replaces the output, and an order
     that already has a stored return is never refunded again.
     """
-    shop = return_ledger.requested_part(Shop.read(spark, source))
-    headers, lines = together(
-        spark, lambda: return_ledger.numbered_requests(shop), lambda: materialize(return_ledger.requested_lines(shop))
-    )
-    requests = materialize(return_ledger.judged_requests(shop, headers, lines))
-    granted = return_ledger.granted(requests)
-    refused = requests.where("refusal IS NOT NULL")
-    Target(spark, target).publish(
-        {
-            "returns": inserts.apply_defaults(granted, RETURNS, load_time),
-            "return_items": return_ledger.allocate_refunds(granted, lines).selectExpr(*RETURN_ITEMS.columns),
-            "refused_requests": refused.selectExpr("order_id", "return_id", "reason", "refusal"),
-        }
+    ledger = bookings.book_return_requests(Shop.read(spark, source), load_time)
+    Target(spark, target).publish(ledger.rows | {"refused_requests": ledger.unbooked})
+    return ledger.summary.selectExpr(*REFUND_COLUMNS)
+
+
+def warehouse_append(
+    spark: SparkSession, source: str, target: str | None = None, load_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """Book the checkouts and return requests of `source`, and add them to the warehouse in `target` without a reload.
+
+    A booking that would break a schema rule is set aside whole, and a rerun appends nothing twice. An empty target
+    starts with those of the source's rows that keep the rules. Returns the counts and last ids of the five tables.
+    """
+    shop, warehouse = Shop.read(spark, source), Target(spark, target)
+    _, checkouts, refunds = together(
+        spark,
+        lambda: warehouse.latest() or warehouse.publish(loading.screen_shop(shop)[0]),
+        lambda: bookings.book_checkouts(shop, load_time).rows,
+        lambda: bookings.book_return_requests(shop, load_time).rows,
     )
-    return granted.selectExpr(*REFUND_COLUMNS)
+    booked = {name: bookings.with_audit_times(rows, load_time) for name, rows in (checkouts | refunds).items()}
+    return append_bookings(booked, warehouse)
 
 
 def return_eligible_orders(spark: SparkSession, source: str) -> DataFrame:

@@ -13,14 +13,15 @@ from string import Template
 
 def statements() -> dict[str, str]:
     """The complete statement for each job that has one, by the job's name."""
-    texts = {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for file in files(__name__).iterdir()
-        if file.name.endswith(".sql")
-    }
+    names = sorted(file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql"))
+    return {name: expanded(_text_of(name)) for name in names if not name.startswith("_")}
 
-    def expanded(name: str) -> str:
-        template = Template(texts[name])
-        return template.substitute({used: f"(\n{expanded(used)})" for used in template.get_identifiers()})
 
-    return {name: expanded(name) for name in sorted(texts) if not name.startswith("_")}
+def expanded(text: str) -> str:
+    """SQL text with each `$name` replaced by that file as a subquery."""
+    template = Template(text)
+    return template.substitute({used: f"(\n{expanded(_text_of(used))})" for used in template.get_identifiers()})
+
+
+def _text_of(name: str) -> str:
+    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

@@ -20,6 +20,6 @@ SELECT *,
             WHEN kind = 'flag' AND lower(text) IN ('true', 'false') THEN lower(text)
             WHEN kind = 'time'
                 AND regexp_full_match(text, '\d{4}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?[+-]\d\d:[0-5]\d')
-                THEN try_cast(text AS TIMESTAMPTZ)::VARCHAR
+                THEN (try_cast(text[:-7] || 'Z' AS TIMESTAMPTZ) - try_cast(ltrim(text[-6:], '+') AS INTERVAL))::VARCHAR
        END AS value
 FROM texts

@@ -1,5 +1,5 @@
 WITH records AS (
-    FROM $_csv_records WHERE export_id IN (SELECT export_id FROM $warehouse_load WHERE last_id IS NOT NULL)
+    FROM $_csv_records WHERE export_id IN (SELECT export_id FROM $_strict_load WHERE last_id IS NOT NULL)
 ),
 placed AS (
     SELECT export_id, cells[1] AS order_id, cells[3]::TIMESTAMPTZ AS order_date, cells[4] AS status

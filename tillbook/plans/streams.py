@@ -1,7 +1,8 @@
 """Streaming jobs.
 
-Each works off the files that have arrived in its source, in several batches, and returns the stored result. Run again
-with the same `target`, it goes on where it stopped. With `every`, such as "1 minute", it keeps running instead.
+Each works off the files that have arrived in its source, at most `files_per_batch` at a time, and returns the stored
+result. Run again with the same `target`, it goes on where it stopped. With `every`, such as "1 minute", it keeps
+running instead. A source that is a single file is replayed in several batches.
 """
 
 from decimal import Decimal
@@ -13,37 +14,58 @@ from tillbook.schema import table_named
 from tillbook.shop import Shop
 from tillbook.sources.releases import Target
 from tillbook.streaming import ingest, orders, reports
-from tillbook.streaming.arrivals import arrivals, csv_landing
+from tillbook.streaming.arrivals import FILES_PER_BATCH, arrivals, csv_landing
 
 
 def stream_csv_ingest(
-    spark: SparkSession, source: str, target: str | None = None, every: str | None = None, table: str = "order_items"
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    every: str | None = None,
+    table: str = "order_items",
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Append the CSV files that land in `source` to a typed table, and their bad records to a quarantine."""
     store, declared = Target(spark, target), table_named(table)
-    return ingest.ingest_csv(spark, csv_landing(spark, source, declared, store), declared, store, every)
+    return ingest.ingest_csv(csv_landing(source, declared, store, files_per_batch), declared, store, every)
 
 
 def stream_kpi_monthly(
-    spark: SparkSession, source: str, target: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the monthly KPI table current as orders arrive, however late."""
     store = Target(spark, target)
-    return reports.keep_kpi_monthly(arrivals(spark, source, "orders", store), Shop.read(spark, source), store, every)
+    placed = arrivals(source, "orders", store, files_per_batch)
+    return reports.keep_kpi_monthly(placed, Shop.read(spark, source), store, every)
 
 
-def stream_rfm_base(spark: SparkSession, source: str, target: str | None = None, every: str | None = None) -> DataFrame:
+def stream_rfm_base(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Maintain `rfm_base` from arriving orders, so that segments can be scored without rereading history."""
     store = Target(spark, target)
-    return reports.keep_rfm_base(arrivals(spark, source, "orders", store), Shop.read(spark, source), store, every)
+    placed = arrivals(source, "orders", store, files_per_batch)
+    return reports.keep_rfm_base(placed, Shop.read(spark, source), store, every)
 
 
 def stream_payments_daily(
-    spark: SparkSession, source: str, target: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep daily takings and failure rates by payment method current, counting a redelivered payment once."""
     store = Target(spark, target)
-    return reports.keep_payments_daily(arrivals(spark, source, "payments", store), store, every)
+    return reports.keep_payments_daily(arrivals(source, "payments", store, files_per_batch), store, every)
 
 
 def stream_margin_alerts(
@@ -52,46 +74,66 @@ def stream_margin_alerts(
     target: str | None = None,
     every: str | None = None,
     floor_pct: Decimal = MARGIN_FLOOR_PCT,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Raise an alert when arriving lines take a category's monthly margin below the floor; withdraw it on recovery."""
     store = Target(spark, target)
-    lines = arrivals(spark, source, "order_items", store)
+    lines = arrivals(source, "order_items", store, files_per_batch)
     return reports.keep_margin_alerts(lines, Shop.read(spark, source), store, floor_pct, every)
 
 
 def stream_trending_products(
-    spark: SparkSession, source: str, target: str | None = None, every: str | None = None, limit: int = 20
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    every: str | None = None,
+    limit: int = 20,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the best sellers of every sliding four-week window current as order lines arrive."""
     store = Target(spark, target)
-    lines = arrivals(spark, source, "order_items", store)
+    lines = arrivals(source, "order_items", store, files_per_batch)
     return reports.keep_trending_products(lines, Shop.read(spark, source), store, limit, every=every)
 
 
 def stream_orders_upsert(
-    spark: SparkSession, source: str, target: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Mirror the orders table from its change stream. Duplicate and late changes never undo a newer one."""
     store = Target(spark, target)
-    return orders.keep_latest_orders(arrivals(spark, source, "order_changes", store), store, every)
+    return orders.keep_latest_orders(arrivals(source, "order_changes", store, files_per_batch), store, every)
 
 
 def stream_order_payment_match(
-    spark: SparkSession, source: str, target: str | None = None, every: str | None = None, within_hours: int = 24
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    every: str | None = None,
+    within_hours: int = 24,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Match arriving orders and payments, and flag the completed orders that were not paid in time.
 
     An order is overdue until a settled payment dated within the time limit arrives, however late that is.
     """
     store = Target(spark, target)
-    placed, paid = (arrivals(spark, source, name, store) for name in ("orders", "payments"))
+    placed, paid = (arrivals(source, name, store, files_per_batch) for name in ("orders", "payments"))
     return orders.match_payments(placed, paid, store, within_hours, every)
 
 
 def stream_return_gate(
-    spark: SparkSession, source: str, target: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Check each arriving return against its order and payments, and file it as accepted or rejected."""
     store = Target(spark, target)
-    judged = orders.route_returns(arrivals(spark, source, "returns", store), Shop.read(spark, source), store, every)
+    returns = arrivals(source, "returns", store, files_per_batch)
+    judged = orders.route_returns(returns, Shop.read(spark, source), store, every)
     return judged.selectExpr("return_id", "order_id", "refund_amount", "paid_amount", "verdict")

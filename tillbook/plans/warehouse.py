@@ -1,26 +1,30 @@
 """Moving the shop's tables between CSV files, the Parquet warehouse and a relational database.
 
 The `source` of a CSV job is a folder of export files (see `sources.csv_files`), or a folder of extracts in which the
-table `csv_lines` archives the lines of such files.
+table `csv_lines` archives the lines of such files. A line is a record. With `multiline`, and in Tillbook's own exports,
+a quoted field of a file may instead go on over line breaks.
 """
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.distributed.frames import small_table, stacked
-from tillbook.operators import inserts, loading, quality, revenue
-from tillbook.operators.facts import order_balances
-from tillbook.schema import TABLES, table_named
+from tillbook.functions.money import amount, total
+from tillbook.operators import changes, inserts, loading, quality, revenue
+from tillbook.operators.facts import COMPLETED, order_balances
+from tillbook.schema import ORDERS, TABLES, table_named
 from tillbook.session import concurrently
 from tillbook.shop import LOAD_REPORT, Shop
-from tillbook.sources import csv_records, csv_tables, warehouse
+from tillbook.sources import catalog, csv_records, csv_tables, warehouse
 from tillbook.sources.csv_files import FILE_NAMES
 from tillbook.sources.csv_records import EXPORT, Exports
 from tillbook.sources.database import Database, rehearsal_database
 from tillbook.sources.releases import Target
-from tillbook.sources.workspace import materialize
+from tillbook.views import NET_REVENUE_VIEW
 
 DATABASE_SETTINGS = "spark.tillbook.database"
 
@@ -28,60 +32,106 @@ log = logging.getLogger(__name__)
 
 
 def warehouse_load(
-    spark: SparkSession, source: str, target: str | None = None, all_or_nothing: bool = False
+    spark: SparkSession, source: str, target: str | None = None, all_or_nothing: bool = False, multiline: bool = False
 ) -> DataFrame:
-    """Replace the warehouse with the CSV exports, stopping in each at the first table that breaks the schema.
+    """Replace each CSV export's warehouse, stopping in each at the first table that breaks the schema.
 
-    An export without all eight files loads nothing. With `all_or_nothing`, any fault raises `IncompleteLoadError` and
-    leaves the warehouse as it was. Returns the outcome for every export and table, and defines the SQL view
-    `v_order_net_revenue` over the exports that loaded in full. The target can be the source of any report.
+    An export without all eight files loads nothing and keeps what it had. With `all_or_nothing`, any fault raises
+    `IncompleteLoadError` and leaves everything as it was. Times may have nine decimals, and are rounded to six.
+    Returns the outcome for every export and table, and defines the SQL view `v_order_net_revenue` over the exports
+    that are stored in full. The target can be the source of any report.
     """
-    release = warehouse.load_strictly(Exports.from_files(spark, source), Target(spark, target), all_or_nothing)
+    exports = replace(Exports.from_files(spark, source, multiline=multiline), round_times=True)
+    release = warehouse.load_strictly(exports, Target(spark, target), all_or_nothing)
     revenue.define_net_revenue_view(warehouse.complete_exports(release), EXPORT)
     return release.read(LOAD_REPORT)
 
 
-def warehouse_load_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def warehouse_load_quarantine(
+    spark: SparkSession, source: str, target: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Replace the warehouse with every CSV record that keeps the rules, and quarantine the rest with its reason.
 
     Rejecting a record rejects those that depend on it. Returns the count of each fate for every export and table.
     """
-    return warehouse.load_with_quarantine(Exports.read(spark, source), Target(spark, target)).read(LOAD_REPORT)
+    exports = Exports.read(spark, source, multiline)
+    return warehouse.load_with_quarantine(exports, Target(spark, target)).read(LOAD_REPORT)
+
+
+def warehouse_restore(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Rebuild a warehouse, row for row, from a CSV export of all eight tables such as `warehouse_export` writes.
+
+    No rule is tested. Records that don't fit their table are kept in `malformed`. Returns each stored table's size,
+    its line breaks and its last id.
+    """
+    exports = Exports.from_files(spark, source, multiline=True)
+    return warehouse.restore(exports, Target(spark, target)).read("restore_report")
+
+
+def warehouse_catalog(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store the eight tables and the net revenue view for later SQL sessions, and apply the change log to the orders.
+
+    Returns what a new session finds there by name: the rows of each, and the view's net revenue of completed orders.
+    The command `sql` opens the target in the same way, and it can be the source of any report.
+    """
+    shop, store = Shop.read(spark, source), Target(spark, target)
+    catalog.store_shop(shop, store)
+    merged = changes.merge_orders(store.read("orders"), shop.order_changes)
+    catalog.replace_tables(store, orders=merged.selectExpr(*ORDERS.columns))
+
+    session = spark.newSession()
+    revenue_of = {NET_REVENUE_VIEW: total(f"if({COMPLETED}, net_revenue, NULL)")}
+    figures = session.sql(
+        " UNION ALL ".join(
+            f"SELECT '{name}', '{kind}', count(*), {revenue_of.get(name, amount('NULL'))} FROM {name}"
+            for name, kind in catalog.open_catalog(Target(session, store.path)).items()
+        )
+    )
+    columns = "object_name STRING, kind STRING, row_count BIGINT, net_revenue DECIMAL(38, 2)"
+    return small_table(spark, figures.collect(), columns)
 
 
-def csv_to_kpi_monthly(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def csv_to_kpi_monthly(
+    spark: SparkSession, source: str, target: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Load the CSV exports strictly into `<target>/warehouse`, and publish monthly KPIs to `<target>/report`.
 
     Only exports that load in full are reported. The others are logged, and named in the table `left_out`.
     """
     store = Target(spark, target)
-    loaded = warehouse.load_strictly(Exports.read(spark, source), store / "warehouse")
+    loaded = warehouse.load_strictly(Exports.read(spark, source, multiline), store / "warehouse")
     left_out = loaded.read(LOAD_REPORT).where("outcome IN ('missing', 'failed')")
     for row in left_out.collect():
         log.warning("export %d is left out: %s %s", row.export_id, row.table_name, row.outcome)
     kpis = revenue.monthly_totals(order_balances(warehouse.complete_exports(loaded), EXPORT), EXPORT)
+    kpis = kpis.join(left_out, "export_id", "left_anti")
     return (store / "report").publish({"kpi_monthly": kpis, "left_out": left_out}).read("kpi_monthly")
 
 
 def csv_load(
-    spark: SparkSession, source: str, target: str | None = None, table: str = "products", strict: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    table: str = "products",
+    strict: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
     """Publish one table's CSV records as typed rows, and the `malformed` ones beside them. No rule is tested.
 
     In strict mode a malformed record raises `MalformedCsvError` instead, and nothing is published.
     """
     declared = table_named(table)
-    records = materialize(Exports.from_files(spark, source, declared).records(declared))
-    if strict:
-        csv_records.require_well_formed(records)
-    rows = records.where("problem IS NULL").selectExpr(*EXPORT, *declared.columns)
-    return Target(spark, target).publish({table: rows, "malformed": csv_records.malformed(records)}).read(table)
+    with Exports.from_files(spark, source, declared, multiline).staged([table]) as records:
+        if strict:
+            csv_records.require_well_formed(records[table])
+        rows = records[table].where("problem IS NULL").selectExpr(*EXPORT, *declared.columns)
+        release = Target(spark, target).publish({table: rows, "malformed": csv_records.malformed(records[table])})
+    return release.read(table)
 
 
-def csv_reject_report(spark: SparkSession, source: str) -> DataFrame:
+def csv_reject_report(spark: SparkSession, source: str, multiline: bool = False) -> DataFrame:
     """Every malformed CSV record with its file, line and fault, to send back to whoever made the export."""
-    exports = Exports.read(spark, source)
-    return stacked(map(csv_records.malformed, concurrently(spark, exports.records, TABLES.values()).values()))
+    return Exports.read(spark, source, multiline).malformed()
 
 
 def warehouse_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -97,27 +147,42 @@ def csv_export(spark: SparkSession, source: str, target: str | None = None, tabl
 
 def rejected_rows(spark: SparkSession, source: str) -> DataFrame:
     """The rows of the typed extracts that a database with the schema's rules would not take, and why."""
-    rejects = loading.screen(loading.as_records(Shop.read(spark, source)))
-    return stacked(
-        rejects[name].selectExpr(f"'{name}' AS table_name", "line_no AS row_id", "reason", "rule") for name in TABLES
-    )
+    return loading.screen_shop(Shop.read(spark, source))[1]
 
 
-def database_publish(spark: SparkSession, source: str, url: str | None = None) -> DataFrame:
+def database_publish(
+    spark: SparkSession, source: str, url: str | None = None, target: str | None = None, strict: bool = False
+) -> DataFrame:
     """Replace the eight tables in a PostgreSQL or Derby database, and move its id sequences past every id in use.
 
     The JDBC `url` defaults to the setting `spark.tillbook.database.url`; the settings `.user` and `.password` log in.
     Without a URL the publish is rehearsed on a throwaway embedded database. The database enforces the schema's rules,
-    so the `rejected_rows` are left out. Returns how many rows each table got and lacks, and its next id.
+    so the `rejected_rows` are left out and published to `target` as `rejected_<table>`, whole and with their reasons.
+    In strict mode any such row raises `IncompleteLoadError` instead, and the database stays as it was. Returns how many
+    rows each table got and lacks, and its next id.
     """
     shop = Shop.read(spark, source)
-    settings = {name: spark.conf.get(f"{DATABASE_SETTINGS}.{name}", None) for name in ("url", "user", "password")}
-    if url := url or settings["url"]:
-        login = {name: settings[name] for name in ("user", "password") if settings[name]}
-        return _publish(shop, Database(spark, url, login))
-    log.warning("%s.url is not set; rehearsing on an embedded database", DATABASE_SETTINGS)
-    with rehearsal_database(spark) as database:
-        return _publish(shop, database)
+    tables, rejects = loading.screen_shop(shop)
+    Target(spark, target).publish({f"rejected_{name}": loading.with_contents(rejects, shop, name) for name in TABLES})
+    rejected = dict(rejects.groupBy("table_name").count().collect())
+    if strict and rejected:
+        raise warehouse.IncompleteLoadError(f"rows break the schema's rules: {dict(sorted(rejected.items()))}")
+    # The ids of rejected rows stay reserved, so that the rows can be added once they are repaired.
+    next_ids = {row.table_name: row.next_id for row in inserts.key_high_water(shop).collect()}
+    with _connected(spark, url) as database:
+        database.replace_shop(tables, next_ids)
+        report = [(name, database.row_count(name), rejected.get(name, 0), next_ids[name]) for name in TABLES]
+    return small_table(spark, report, "table_name STRING, published_rows BIGINT, rejected_rows BIGINT, next_id BIGINT")
+
+
+def database_extract(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Copy the eight tables from the database whose JDBC URL is `source` into a warehouse that the reports can read.
+
+    It logs in as `database_publish` does, and only reads. Returns control totals of the stored copy.
+    """
+    database = Database(spark, source, _login(spark))
+    release = Target(spark, target).publish(concurrently(spark, lambda name: database.read(TABLES[name]), TABLES))
+    return stacked(quality.extent_totals(release.read(name), table) for name, table in TABLES.items())
 
 
 def _export(spark: SparkSession, source: str, target: str | None, names: Collection[str]) -> Mapping[str, DataFrame]:
@@ -132,14 +197,16 @@ def _export(spark: SparkSession, source: str, target: str | None, names: Collect
         return concurrently(spark, export_table, names)
 
 
-def _publish(shop: Shop, database: Database) -> DataFrame:
-    records = loading.as_records(shop)
-    rejects = loading.screen(records)
-    tables = {name: loading.accepted(records[name], rejects[name]).selectExpr(*TABLES[name].columns) for name in TABLES}
-    # The ids of rejected rows stay reserved, so that the rows can be added once they are repaired.
-    next_ids = {row.table_name: row.next_id for row in inserts.key_high_water(shop).collect()}
-    database.replace_shop(tables, next_ids)
-    rejected = concurrently(database.spark, lambda name: rejects[name].count(), TABLES)
-    report = [(name, database.row_count(name), rejected[name], next_ids[name]) for name in TABLES]
-    columns = "table_name STRING, published_rows BIGINT, rejected_rows BIGINT, next_id BIGINT"
-    return small_table(database.spark, report, columns)
+def _login(spark: SparkSession) -> dict[str, str]:
+    settings = {name: spark.conf.get(f"{DATABASE_SETTINGS}.{name}", None) for name in ("user", "password")}
+    return {name: value for name, value in settings.items() if value}
+
+
+@contextmanager
+def _connected(spark: SparkSession, url: str | None) -> Iterator[Database]:
+    if url := url or spark.conf.get(f"{DATABASE_SETTINGS}.url", None):
+        yield Database(spark, url, _login(spark))
+    else:
+        log.warning("%s.url is not set; rehearsing on an embedded database", DATABASE_SETTINGS)
+        with rehearsal_database(spark) as database:
+            yield database

@@ -31,6 +31,9 @@ RATE = DecimalType(6, 4)
 # Columns that default to the time of loading, in every table that has them.
 AUDIT_COLUMNS = ("created_at", "updated_at")
 
+# The payments that count as money received.
+SETTLED = "status IN ('captured', 'authorized')"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:

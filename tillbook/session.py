@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -12,11 +13,16 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+log = logging.getLogger(__name__)
+
+# Above 2000 partitions Spark reports only the average size of shuffle blocks, which hides every hot key, unless told.
+SKEWED_BLOCKS_SETTING = "spark.shuffle.accurateBlockSkewedFactor"
+MAX_PARTITIONS_REPORTED = 2000
+
 # No result depends on these settings. The first group is fixed at start-up; the second yields to the user's own values.
 STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Above 2000 partitions Spark reports only the average size of shuffle blocks, which would hide every hot key.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    SKEWED_BLOCKS_SETTING: "5",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -38,6 +44,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def warn_of_hidden_hot_keys(spark: SparkSession) -> None:
+    """A session that was made elsewhere may lack a setting that cannot be changed once it runs."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions > MAX_PARTITIONS_REPORTED and spark.conf.get(SKEWED_BLOCKS_SETTING, None) is None:
+        log.warning("hot keys will not be split over %d partitions; start with %s=5", partitions, SKEWED_BLOCKS_SETTING)
+
+
 def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply those of `settings` that the user has not set themselves, and return their names."""
     applied = [name for name in settings if spark.conf.get(name, None) is None]

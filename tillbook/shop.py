@@ -9,13 +9,16 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schema import FEEDS, TABLES
+from tillbook.session import warn_of_hidden_hot_keys
 from tillbook.sources import files
-from tillbook.sources.releases import Target
+from tillbook.sources.releases import Release, Target
+from tillbook.views import VIEWS
 
 DECLARED = TABLES | FEEDS
 
-# A warehouse keeps each export in a partition of its own, and says in this table what it has loaded.
+# A warehouse keeps each export in a partition of its own, and says in these tables what it has loaded and kept.
 LOAD_REPORT = "load_report"
+KEPT_TABLES = "kept_tables"
 EXPORT_FOLDER = r"export_id=(-?\d+)"
 
 
@@ -48,6 +51,7 @@ class Shop:
                 raise FileNotFoundError(f"{source} has neither an extract nor a published table for {name}")
             return published()[name]
 
+        warn_of_hidden_hot_keys(spark)
         published = cache(lambda: _published_tables(spark, source))
         return cls(open_table)
 
@@ -60,10 +64,12 @@ class Shop:
         """This shop with some tables exchanged, for instance for a stream."""
         return Shop(lambda name: tables[name] if name in tables else self[name])
 
-    def create_views(self) -> None:
-        """Offer the eight tables to the session's SQL users under their own names."""
+    def create_views(self, views: Mapping[str, str] = VIEWS) -> None:
+        """Offer the eight tables, and the `views` that are defined over them, to the session's SQL users by name."""
         for name in TABLES:
             self[name].createOrReplaceTempView(name)
+        for name, definition in views.items():
+            self.orders.sparkSession.sql(definition).createOrReplaceTempView(name)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
@@ -74,6 +80,16 @@ class Shop:
         return self[name]
 
 
+def reported_tables(release: Release) -> list[dict]:
+    """What a warehouse's release says about each export and table."""
+    reports = (release.read(name) for name in (LOAD_REPORT, KEPT_TABLES) if name in release.schemas)
+    return [row.asDict() for report in reports for row in report.collect()]
+
+
+def is_loaded(reported: Mapping) -> bool:
+    return reported.get("outcome", "loaded") == "loaded"
+
+
 def _published_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     """The shop tables in a target's current release; in a warehouse, those that were loaded for one export."""
     folder, _, last_part = source.rstrip("/").rpartition("/")
@@ -83,7 +99,7 @@ def _published_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
         return {}
     tables = {name: release.read(name) for name in TABLES if name in release.schemas}
     if LOAD_REPORT in release.schemas:
-        report = [row.asDict() for row in release.read(LOAD_REPORT).collect()]
+        report = reported_tables(release)
         exports = [int(chosen[1])] if chosen else sorted({row["export_id"] for row in report})
         if len(exports) > 1:
             choices = ", ".join(f"export_id={export}" for export in exports)
@@ -91,6 +107,6 @@ def _published_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
         tables = {
             row["table_name"]: tables[row["table_name"]].where(f"export_id = {row['export_id']}")
             for row in report
-            if row["export_id"] in exports and row.get("outcome", "loaded") == "loaded"
+            if row["export_id"] in exports and is_loaded(row)
         }
     return {name: rows.selectExpr(*TABLES[name].columns) for name, rows in tables.items()}

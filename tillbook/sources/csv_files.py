@@ -1,4 +1,4 @@
-"""Finding storefront CSV exports and reading their lines in parallel, with line numbers.
+"""Finding storefront CSV exports and reading their lines, which end in LF or CRLF, in parallel.
 
 An export is a folder with the files `customers.csv` to `return_items.csv`, each starting with a header. A large file
 may instead be a folder of that name whose parts each start with the header. Several exports can lie side by side in
@@ -6,18 +6,14 @@ folders named `export_id=<number>`.
 """
 
 import re
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from tillbook.distributed.joins import broadcast_if_small
-from tillbook.functions import exprs
 from tillbook.schema import CSV_LINES, TABLES, Table
 from tillbook.shop import EXPORT_FOLDER, Shop, extract_path
 from tillbook.sources import files
 from tillbook.sources.releases import Target
-from tillbook.sources.workspace import materialize
 
 SOLE_EXPORT_ID = 1
 MIN_LINES_PER_PART = 5_000
@@ -26,6 +22,11 @@ FILE_NAMES = {name: f"{name}.csv" for name in TABLES}
 
 _TABLE_FILE = rf"(?:file_name=)?({'|'.join(TABLES)})\.csv"
 
+# An archived line is one record whatever it contains. In unpacked files, a line break within it is therefore written
+# with a code point that Unicode reserves for internal use.
+_ESCAPE = r"\uFFFF"
+_STAND_INS = {_ESCAPE: f"{_ESCAPE}e", r"\n": f"{_ESCAPE}n", r"\r": f"{_ESCAPE}r"}
+
 
 def archive_in(spark: SparkSession, source: str, only: Table | None = None) -> DataFrame | None:
     """The archived CSV lines in a folder of extracts, or `only` those of one table; None if it has no archive."""
@@ -48,8 +49,12 @@ def unpack(archive: DataFrame, folder: str, lines_per_part: int | None = None) -
     part = ["export_id", "file_name", "part"]
     lines = archive.selectExpr("*", f"lpad(greatest(line_no - 1, 0) div {lines_per_part:d}, 10, '0') AS part")
     first_lines = lines.selectExpr(*part).distinct().selectExpr("*", "NULL AS line_no", f"{header} AS line_text")
+    on_one_line = "line_text"
+    for character, stand_in in _STAND_INS.items():
+        on_one_line = f"replace({on_one_line}, '{character}', '{stand_in}')"
     (
         lines.where("line_no <> 1")
+        .selectExpr(*part, "line_no", f"{on_one_line} AS line_text")
         .unionByName(first_lines)
         .repartition(*part)
         .sortWithinPartitions(*part, "line_no")
@@ -78,33 +83,21 @@ def find_exports(spark: SparkSession, folder: str) -> dict[int, dict[str, str]]:
     return {int(match[1]): table_files(f"{folder}/{match[0]}") for match in matches if match}
 
 
+def is_other_table(table: Table) -> str:
+    """A condition on `path`: whether the file, or the folder that it is a part of, is named after another table."""
+    return rf"(regexp_extract(path, r'.*/{_TABLE_FILE}(?:/|$)') NOT IN ('', '{table.name}'))"
+
+
 def open_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    """The lines of files, each with its file's `path` and the `start` of its input split. Lines end in LF or CRLF."""
+    """Each line of some files as `value`, with the file's `path` and the `start` of its input split."""
     return reader.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS start",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+        "_metadata.file_path AS path", "_metadata.file_block_start AS start", "value"
     )
 
 
-def number_lines(text: DataFrame, file_name: str, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
-    """`export_id, file_name, line_no, line_text` for the lines of `open_text` that are not headers.
-
-    `file_name` is a SQL expression; parts that share it are numbered through in the order of their paths. Files are
-    read in parallel splits, and a line's number is its place in its split plus the sizes of the splits before.
-    `keep` has to make sure that the two passes this takes see the same splits.
-    """
-    stored = keep(text.selectExpr("*", "monotonically_increasing_id() AS serial"))
-    export_id = f"coalesce(try_cast(regexp_extract(path, r'.*/{EXPORT_FOLDER}/') AS BIGINT), {SOLE_EXPORT_ID})"
-    records_so_far = "sum(records) OVER (PARTITION BY export_id, file_name ORDER BY path, start)"
-    splits = keep(
-        stored.groupBy("path", "start")
-        .agg(*exprs("max(serial) AS last_serial", "count(*) - int(start = 0) AS records"))
-        .selectExpr("*", f"{export_id} AS export_id", f"{file_name} AS file_name")
-        .selectExpr("*", f"1 + {records_so_far} AS last_line_no")
-    )
-    return (
-        stored.join(broadcast_if_small(splits), ["path", "start"])
-        .where("last_serial - serial < records")
-        .selectExpr("export_id", "file_name", "last_line_no - (last_serial - serial) AS line_no", "line_text")
-    )
+def record_text() -> str:
+    """An expression for the text of the record in `value`: without the CR of a CRLF, and as it was before `unpack`."""
+    written = original = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
+    for character, stand_in in reversed(_STAND_INS.items()):
+        original = f"replace({original}, '{stand_in}', '{character}')"
+    return f"if(contains(value, '{_ESCAPE}') AND contains(path, '/file_name='), {original}, {written})"

@@ -1,81 +1,165 @@
 """Typed records from storefront CSV exports, each with its text, its line number and what is wrong with it.
 
-Every line after the header is one record, and its fields bind to the table's columns by position.
+Every line after the header is one record, and its fields bind to the table's columns by position. In files that are
+read as `multiline`, a quoted field may go on over line breaks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections import Counter
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.distributed.frames import small_table, stacked
+from tillbook.functions import exprs
 from tillbook.functions.csv_fields import split_fields, typed, unquoted
 from tillbook.schema import TABLES, TEXT, Table
 from tillbook.session import concurrently
-from tillbook.sources.csv_files import FILE_NAMES, archive_in, find_exports, number_lines, open_text, unpack
-from tillbook.sources.workspace import materialize, scratch_path
+from tillbook.sources import csv_files
+from tillbook.sources.csv_files import FILE_NAMES, SOLE_EXPORT_ID
+from tillbook.sources.csv_multiline import join_lines
+from tillbook.sources.releases import Target
+from tillbook.sources.workspace import discard, materialize, scratch_path
 
 EXPORT = ("export_id",)
 
 # Set this to true for files with times in nanoseconds, as pandas writes them.
 ROUND_TIMES_SETTING = "spark.tillbook.csv.roundTimes"
 
+_EXPORT_OF_PATH = "try_cast(substring_index(substring_index(path, '/export_id=', -1), '/', 1) AS BIGINT)"
+
 
 class MalformedCsvError(ValueError):
     """A strict read has met a record that doesn't fit its table."""
 
 
+class Staged(dict[str, DataFrame]):
+    """Each table's records, parsed once and stored for the passes that follow. Leaving a `with` block frees them."""
+
+    def __init__(self, records: Mapping[str, DataFrame], stored: Collection[DataFrame]):
+        super().__init__(records)
+        self._stored = stored
+
+    def __enter__(self) -> Staged:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        discard(*self._stored)
+
+
 @dataclass(frozen=True)
 class Exports:
-    """Some exports: for each the `tables` that it has a file for, and a way to get a table's numbered record lines."""
+    """Some exports, each with the `tables` that it has: as paths of files, or as lines of an `archive`."""
 
     spark: SparkSession
-    tables: Mapping[int, Collection[str]]
-    lines_of: Callable[[Table], DataFrame]
+    tables: Mapping[int, Mapping[str, str] | Collection[str]]
+    archive: DataFrame | None = None
+    multiline: bool = False
+    round_times: bool = False
 
     @classmethod
-    def read(cls, spark: SparkSession, source: str) -> Exports:
+    def read(cls, spark: SparkSession, source: str, multiline: bool = False) -> Exports:
         """The exports in `source`: straight from its archive of lines if it has one, and otherwise from its files."""
-        archive = archive_in(spark, source)
+        archive = csv_files.archive_in(spark, source)
         if archive is None:
-            return cls.from_files(spark, source)
-
-        def lines_of(table: Table) -> DataFrame:
-            return archive.where(f"file_name = '{FILE_NAMES[table.name]}' AND line_no <> 1")
-
-        return cls(spark, _archived_tables(archive), lines_of)
+            return cls.from_files(spark, source, multiline=multiline)
+        return cls(spark, _archived_tables(archive), archive)
 
     @classmethod
-    def from_files(cls, spark: SparkSession, source: str, only: Table | None = None) -> Exports:
-        """The exports in `source`, from files. An archive is unpacked first, all of it or `only` one table."""
-        archive = archive_in(spark, source, only)
+    def from_files(
+        cls, spark: SparkSession, source: str, only: Table | None = None, multiline: bool = False
+    ) -> Exports:
+        """The exports in `source`, from files. An archive is unpacked first, all of it or `only` one table.
+
+        What Tillbook has published to `source` itself is always `multiline`, and an archive never is.
+        """
+        archive = csv_files.archive_in(spark, source, only)
         if archive is not None:
-            source = scratch_path(spark, "exports")
-            unpack(archive, source)
-        found = find_exports(spark, source)
-        if not found and archive is None:
+            folder = scratch_path(spark, "exports")
+            csv_files.unpack(archive, folder)
+            return cls(spark, csv_files.find_exports(spark, folder))
+        if not (found := csv_files.find_exports(spark, source)):
             raise FileNotFoundError(f"{source} has no CSV files of the shop's tables")
+        return cls(spark, found, multiline=multiline or Target(spark, source).latest() is not None)
+
+    def staged(self, names: Collection[str] = TABLES, keep_text: bool = False, numbered: bool = True) -> Staged:
+        """The records of some tables in all exports. See `parse` and `stage_text`."""
+        if self.archive is None:
+            texts = concurrently(self.spark, self._text, names)
+            return stage_text(texts, keep_text, numbered, multiline=self.multiline, round_times=self.round_times)
+        stored = concurrently(self.spark, lambda name: _store(self._archived(name), keep_text), names)
+        return Staged(stored, stored.values())
+
+    def malformed(self) -> DataFrame:
+        """The `malformed` records of all eight tables."""
+        records = self.staged() if self.archive is None else concurrently(self.spark, self._archived, TABLES)
+        return stacked(map(malformed, records.values()))
+
+    def _text(self, name: str) -> DataFrame:
+        return csv_files.open_text(self.spark.read, [paths[name] for paths in self.tables.values() if name in paths])
+
+    def _archived(self, name: str) -> DataFrame:
+        lines = self.archive.where(f"file_name = '{FILE_NAMES[name]}' AND line_no <> 1")
+        return parse(lines, TABLES[name], self.round_times)
+
+
+def stage_text(
+    texts: Mapping[str, DataFrame],
+    keep_text: bool = False,
+    numbered: bool = True,
+    by_path: bool = False,
+    multiline: bool = False,
+    round_times: bool = False,
+) -> Staged:
+    """Parse each table's `open_text` in the scan, and store it once. Only malformed records keep their text unasked.
+
+    A line's number is its place in its input split plus the lines of the splits before, which are known afterwards. So
+    `numbered` records get their `file_name` and `line_no` as they are read back. The parts of a file are numbered
+    through in the order of their paths, unless each is to go `by_path`.
+    """
+    spark = next(iter(texts.values())).sparkSession
+
+    def store(name: str) -> DataFrame:
+        lines = texts[name].selectExpr("*", "monotonically_increasing_id() AS serial")
+        lines = (join_lines(lines) if multiline else lines).selectExpr(
+            "* EXCEPT (value)",
+            f"coalesce({_EXPORT_OF_PATH}, {SOLE_EXPORT_ID}) AS export_id",
+            f"{csv_files.record_text()} AS line_text",
+        )
+        return _store(parse(lines, TABLES[name], round_times, broken="cut_off" if multiline else "false"), keep_text)
+
+    stored = concurrently(spark, store, texts)
+    split = ("export_id", "path", "start")
+    places = stacked(rows.selectExpr(f"'{name}' AS name", *split, "serial") for name, rows in stored.items())
+    # One row for each input split, which is no more than Spark held when it planned the scan.
+    splits = places.groupBy("name", *split).agg(*exprs("min(serial) AS first", "max(serial) AS last")).collect()
 
-        def lines_of(table: Table) -> DataFrame:
-            paths = [files[table.name] for files in found.values() if table.name in files]
-            return number_lines(open_text(spark.read, paths), file_name=f"'{FILE_NAMES[table.name]}'")
+    def records(name: str) -> DataFrame:
+        own = sorted(row for row in splits if row.name == name)
+        headers = ", ".join({str(row.first) for row in own if row.start == 0}) or "-1"
+        rows = stored[name].where(f"serial NOT IN ({headers})")
+        return _with_line_numbers(rows, own, by_path) if numbered else rows
 
-        return cls(spark, found, lines_of)
+    return Staged({name: records(name) for name in stored}, stored.values())
 
-    def records(self, table: Table) -> DataFrame:
-        """One table's records in all exports. See `parse`."""
-        return parse(self.lines_of(table), table)
 
-    def staged(self, keep_text: bool = False) -> Mapping[str, DataFrame]:
-        """The records of all eight tables, parsed once and stored for the passes that follow."""
+def _store(records: DataFrame, keep_text: bool) -> DataFrame:
+    text = "line_text" if keep_text else "if(problem IS NULL, NULL, line_text)"
+    return materialize(records.withColumn("line_text", F.expr(text)))
 
-        def stage(name: str) -> DataFrame:
-            records = self.records(TABLES[name])
-            return materialize(records if keep_text else records.drop("line_text"))
 
-        return concurrently(self.spark, stage, TABLES)
+def _with_line_numbers(records: DataFrame, splits: list[Row], by_path: bool) -> DataFrame:
+    shifts, lines_before = [], Counter()
+    for split in splits:
+        file_name = split.path if by_path else FILE_NAMES[split.name]
+        first_record = split.first + (split.start == 0)
+        shifts.append((split.path, split.start, file_name, lines_before[split.export_id, file_name] + 2 - first_record))
+        lines_before[split.export_id, file_name] += split.last + 1 - first_record
+    shifts = small_table(records.sparkSession, shifts, "path STRING, start BIGINT, file_name STRING, shift BIGINT")
+    return records.join(F.broadcast(shifts), ["path", "start"]).selectExpr("*", "serial + shift AS line_no")
 
 
 def _archived_tables(archive: DataFrame) -> dict[int, list[str]]:
@@ -85,17 +169,17 @@ def _archived_tables(archive: DataFrame) -> dict[int, list[str]]:
     return {export: [name for name in TABLES if FILE_NAMES[name] in files] for export, files in exports}
 
 
-def parse(lines: DataFrame, table: Table) -> DataFrame:
+def parse(lines: DataFrame, table: Table, round_times: bool = False, broken: str = "false") -> DataFrame:
     """Add the table's typed columns to rows with a `line_text`, and say what is wrong with malformed records.
 
-    `problem` is "shape" for broken quoting or a wrong number of fields, "type" if a field doesn't fit its column, and
-    null for a well-formed record. `column_name` is the leftmost such column.
+    `problem` is "shape" for broken quoting, a wrong number of fields or a row that is known to be `broken`; "type" if a
+    field doesn't fit its column; and null for a well-formed record. `column_name` is the leftmost such column.
     """
     texts = (
         f"if(size(fields) = {len(table.columns)}, {unquoted(f'fields[{index}]')}, NULL) AS text_{name}"
         for index, name in enumerate(table.columns)
     )
-    round_times = lines.sparkSession.conf.get(ROUND_TIMES_SETTING, "false").lower() == "true"
+    round_times |= lines.sparkSession.conf.get(ROUND_TIMES_SETTING, "false").lower() == "true"
     values = (f"{typed(f'text_{name}', kind, round_times)} AS {name}" for name, kind in table.columns.items())
     misfits = " ".join(
         f"WHEN text_{name} IS NOT NULL AND {name} IS NULL THEN '{name}'"
@@ -107,7 +191,7 @@ def parse(lines: DataFrame, table: Table) -> DataFrame:
     # The generator keeps later filters from being pushed into the parsing, which they would repeat for every column.
     result = f"inline(array(struct({', '.join(table.columns)}, {problem} AS problem, column_name)))"
     return (
-        lines.selectExpr("*", f"{split_fields('line_text')} AS fields")
+        lines.selectExpr("*", f"if({broken}, NULL, {split_fields('line_text')}) AS fields")
         .selectExpr("*", *texts)
         .selectExpr("*", *values)
         .selectExpr("*", f"CASE {misfits} END AS column_name")

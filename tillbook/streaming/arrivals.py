@@ -1,10 +1,12 @@
 """Reading a shop's extracts as streams."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from tillbook.distributed.frames import fingerprint
 from tillbook.schema import Table
 from tillbook.shop import DECLARED, Shop, extract_path
 from tillbook.sources import files
@@ -12,52 +14,62 @@ from tillbook.sources.csv_files import archive_in, unpack
 from tillbook.sources.releases import Target
 from tillbook.sources.workspace import QUICK_PARQUET
 
-# A backlog is worked off in about this many batches, but no batch takes more than so many files.
-CATCH_UP_BATCHES = 3
-MAX_FILES_PER_BATCH = 1000
+FILES_PER_BATCH = 1000
+
+# A snapshot is replayed in at least about this many batches.
+REPLAY_BATCHES = 3
 MAX_ROWS_PER_PIECE = 500_000
 
 # By default Spark skips a file that is dated a week before the newest one, as a late delivery may well be.
 MAX_FILE_AGE = "36500d"
 
 
-def reader_for(spark: SparkSession, folder: str) -> DataStreamReader:
-    """A stream reader that takes the files now waiting in a folder in several batches, and ignores none for its age."""
-    waiting = files.count_files(spark, folder)
-    per_batch = min(max(waiting // CATCH_UP_BATCHES, 1), MAX_FILES_PER_BATCH) if waiting else MAX_FILES_PER_BATCH
-    return spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge=MAX_FILE_AGE)
+class Landing(NamedTuple):
+    """A folder in which files arrive, and how many of them a batch may take."""
+
+    folder: str
+    files_per_batch: int = FILES_PER_BATCH
+
+    def reader(self, spark: SparkSession) -> DataStreamReader:
+        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=MAX_FILE_AGE)
 
 
-def arrivals(spark: SparkSession, source: str, name: str, target: Target) -> DataFrame:
+def arrivals(source: str, name: str, target: Target, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A table or feed of the folder `source` as a stream with its declared schema.
 
     An extract that is a folder is watched in place for new files. Anything else is a fixed snapshot, which a stream
     cannot watch: it is cut into pieces inside `target`, once, and those are replayed.
     """
-    folder = extract_path(source, name)
-    if not files.is_folder(spark, folder):
-        folder = _replay_folder(Shop.read(spark, source)[name], target / f"replay-{name}", _cut_into_pieces)
-    return reader_for(spark, folder).schema(DECLARED[name].schema).parquet(folder)
+    spark, landing = target.spark, Landing(extract_path(source, name), files_per_batch)
+    if not files.is_folder(spark, landing.folder):
+        landing = _replay(Shop.read(spark, source)[name], target / f"replay-{name}", _cut_into_pieces, files_per_batch)
+    return landing.reader(spark).schema(DECLARED[name].schema).parquet(landing.folder)
 
 
-def csv_landing(spark: SparkSession, source: str, table: Table, target: Target) -> str:
-    """The folder in which a table's CSV files land: `source`, or one inside `target` if an archive must be unpacked."""
-    archive = archive_in(spark, source, table)
-    return source if archive is None else _replay_folder(archive, target / f"replay-{table.name}", unpack)
+def csv_landing(source: str, table: Table, target: Target, files_per_batch: int = FILES_PER_BATCH) -> Landing:
+    """Where a table's CSV files land: in `source`, or inside `target` if an archive must be unpacked."""
+    archive = archive_in(target.spark, source, table)
+    if archive is None:
+        return Landing(source, files_per_batch)
+    return _replay(archive, target / f"replay-{table.name}", unpack, files_per_batch)
 
 
 def _cut_into_pieces(snapshot: DataFrame, folder: str, piece_rows: int) -> None:
     snapshot.write.options(**QUICK_PARQUET, maxRecordsPerFile=piece_rows).parquet(folder)
 
 
-def _replay_folder(snapshot: DataFrame, replay: Target, write: Callable[[DataFrame, str, int], None]) -> str:
+def _replay(
+    snapshot: DataFrame, replay: Target, write: Callable[[DataFrame, str, int], None], files_per_batch: int
+) -> Landing:
     """The snapshot as files that the first run writes. Later runs get the same files, which their checkpoint knows."""
-    row_count = snapshot.count()
-    name = f"{row_count}-rows"
+    row_count, digest = fingerprint(snapshot)
+    name = f"{row_count}-rows-{digest}"
     release = replay.latest()
     if release is None:
         with replay.new_release() as release:
-            write(snapshot, release.path_of(name), min(row_count // CATCH_UP_BATCHES + 1, MAX_ROWS_PER_PIECE))
+            write(snapshot, release.path_of(name), min(row_count // REPLAY_BATCHES + 1, MAX_ROWS_PER_PIECE))
     elif not files.exists(replay.spark, release.path_of(name)):
         raise ValueError(f"{replay.path} replays a different snapshot; use a new target, or deliver files to a folder")
-    return release.path_of(name)
+    # No file is ever added to these, so pacing by their number cannot make the stream fall behind.
+    pieces = files.count_files(replay.spark, release.path_of(name))
+    return Landing(release.path_of(name), min(max(pieces // REPLAY_BATCHES, 1), files_per_batch))

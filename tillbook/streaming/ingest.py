@@ -1,40 +1,31 @@
 """Loading CSV files into a typed table as they land."""
 
-from contextlib import ExitStack
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tillbook.distributed.frames import small_table
 from tillbook.operators.loading import own_fault
 from tillbook.schema import Table
-from tillbook.sources.csv_files import number_lines, open_text
-from tillbook.sources.csv_records import parse
+from tillbook.sources.csv_files import is_other_table, open_text
+from tillbook.sources.csv_records import stage_text
 from tillbook.sources.releases import Target
-from tillbook.streaming.arrivals import reader_for
-from tillbook.streaming.runner import cached, run
+from tillbook.streaming.arrivals import Landing
+from tillbook.streaming.runner import run
 
 
-def ingest_csv(spark: SparkSession, landing: str, table: Table, target: Target, every: str | None = None) -> DataFrame:
+def ingest_csv(landing: Landing, table: Table, target: Target, every: str | None = None) -> DataFrame:
     """Append the records of every file below `landing` to `table`, or to `quarantine`, and return the table.
 
-    A record is quarantined, with its file, line and text, if it is malformed or breaks a rule on its own. Uniqueness
-    and parents are not tested, since a parent may simply not have landed yet.
+    Files that are named after another of the shop's tables are left alone. A record is quarantined, with its file, line
+    and text, if it is malformed or breaks a rule on its own. Uniqueness and parents are not tested, since a parent may
+    simply not have landed yet.
     """
 
     def store(text: DataFrame, batch_id: int) -> None:
-        # A batch's splits are fixed, so caching is enough, and a stream that runs for months leaves no scratch files.
-        with ExitStack() as caches:
-
-            def keep(rows: DataFrame) -> DataFrame:
-                return caches.enter_context(cached(rows))
-
-            lines = number_lines(text, file_name="path", keep=keep)
-            records = keep(parse(lines, table).selectExpr("*", f"{own_fault(table)} AS rule"))
+        with stage_text({table.name: text}, keep_text=True, by_path=True) as staged:
+            records = staged[table.name].selectExpr("*", f"{own_fault(table)} AS rule")
             good = records.where("rule IS NULL").selectExpr("export_id", *table.columns)
             bad = records.where("rule IS NOT NULL").selectExpr("export_id", "file_name", "line_no", "line_text", "rule")
             target.publish({table.name: good, "quarantine": bad}, batch_id)
 
-    run(open_text(reader_for(spark, landing), landing), target, store, "append", every)
-    if target.latest() is None:
-        return small_table(spark, [], f"export_id BIGINT, {table.schema.toDDL()}")
+    lines = open_text(landing.reader(target.spark), landing.folder)
+    run(lines.where(f"NOT {is_other_table(table)}"), target, store, "append", every)
     return target.read_appended(table.name)

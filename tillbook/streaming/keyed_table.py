@@ -1,5 +1,6 @@
 """Upserts into plain Parquet folders."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,62 +10,84 @@ from pyspark.sql import functions as F
 from tillbook.distributed.joins import skew_join
 from tillbook.distributed.ordering import one_per_group
 from tillbook.functions import exprs
+from tillbook.sources import files
 from tillbook.sources.releases import Release, Target
 
-CHANGED, WHOLE = "changed_rows", "all_rows"
+ROWS = "rows"
+
+# However scattered the keys are, a table has no more parts than this.
+MAX_PARTS = 256
+IDS_PER_PART = 2**24
+
+
+def id_range(column: str) -> str:
+    """The `part` for an id that grows with time."""
+    return f"{column} div {IDS_PER_PART}"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per `key`.
+    """A table with one row per `key`, stored in parts by `part`, an integer SQL expression of the key.
 
     Of several rows with one key, the highest by the columns `rank` wins, and then the one upserted last. In a table
     of counters, whose other columns are all `summed`, they are added up instead.
 
-    A batch stores only its own rows, so it costs the same however large the table is, and reading combines them.
-    After `fold_after` batches the combined rows are stored whole, in key order, and readers need nothing older.
+    A batch stores only its own rows, and reading combines them. Once a part has been written to more than `fold_after`
+    times, its rows are stored combined. A batch never reads or rewrites a part that none of its keys is in.
     """
 
     target: Target
     key: Sequence[str]
+    part: str
     rank: Sequence[str] = ()
     summed: Sequence[str] = ()
     fold_after: int = 24
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch and return its rows as stored. Storing it again under the same number changes nothing."""
-        earlier = self._live_releases(before=batch_id)
+        previous = self.target.latest(before=batch_id)
+        rows = rows.selectExpr("*", f"{batch_id:d}L AS _batch")
         with self.target.new_release(batch_id) as release:
-            release.write(CHANGED, rows.selectExpr("*", f"{batch_id:d}L AS _batch"))
-            if len(earlier) >= self.fold_after:
-                whole = self._combined(self._rows_of([release, *earlier]))
-                release.write(WHOLE, whole.orderBy(*self.key))
-        return release.read(CHANGED).drop("_batch")
+            changed = self._write(release, "changed", rows)
+            release.take_over(ROWS, rows.schema, changed + (previous.folders[ROWS] if previous else []))
+            writes = Counter(map(_part_of, release.folders[ROWS]))
+            if crowded := {folder for folder in release.folders[ROWS] if writes[_part_of(folder)] > self.fold_after}:
+                folded = self._write(release, "folded", self._combined(release.read(ROWS, sorted(crowded))))
+                release.folders[ROWS] = [folder for folder in release.folders[ROWS] if folder not in crowded] + folded
+        return release.read(ROWS, changed).drop("_batch")
+
+    def insert_unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """`upsert` only the rows whose key no earlier batch has stored."""
+        if previous := self.target.latest(before=batch_id):
+            rows = skew_join(rows, self._near(previous, rows).selectExpr(*self.key), self.key, "left_anti")
+        return self.upsert(rows, batch_id)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose first key column has a value that occurs in `matching`.
-
-        Files outside the range of those values are skipped, which is most of them if ids grow with time.
-        """
-        rows = self._rows_of(self._live_releases() or [self.target.current()])
-        if matching is not None:
-            column = self.key[0]
-            lowest, highest = matching.selectExpr(f"min({column})", f"max({column})").first()
-            nearby = rows.where(F.col(column).between(lowest, highest))
-            rows = skew_join(nearby, matching.selectExpr(column).distinct(), column, "left_semi")
+        """The current rows, or those that agree with a row of `matching`, which has the first key column or more."""
+        if matching is None:
+            rows = self.target.read(ROWS)
+        else:
+            near = self._near(self.target.current(), matching)
+            rows = skew_join(near, matching.distinct(), matching.columns, "left_semi")
         return self._combined(rows).drop("_batch")
 
-    def _live_releases(self, before: int | None = None) -> list[Release]:
-        releases = []
-        for release in self.target.history(before):
-            releases.append(release)
-            if WHOLE in release.schemas:
-                break
-        return releases
+    @property
+    def _part_number(self) -> str:
+        return f"coalesce(pmod({self.part}, {MAX_PARTS}), 0)"
 
-    def _rows_of(self, releases: Sequence[Release]) -> DataFrame:
-        paths = (release.path_of(WHOLE if WHOLE in release.schemas else CHANGED) for release in releases)
-        return self.target.spark.read.schema(releases[0].schemas[CHANGED]).parquet(*paths)
+    def _near(self, release: Release, keys: DataFrame) -> DataFrame:
+        """The stored rows in the parts that `keys` fall in, and within their range of the first key column."""
+        first = self.key[0]
+        parts, *ends = keys.selectExpr(f"collect_set({self._part_number})", f"min({first})", f"max({first})").first()
+        folders = [folder for folder in release.folders[ROWS] if _part_of(folder) in parts]
+        return release.read(ROWS, folders).where(F.col(first).between(*ends))
+
+    def _write(self, release: Release, name: str, rows: DataFrame) -> list[str]:
+        """Write rows in key order, with a folder for each part, and return those folders."""
+        parted = rows.selectExpr("*", f"{self._part_number} AS _part").hint("rebalance", "_part")
+        parted.sortWithinPartitions("_part", *self.key).write.parquet(release.path_of(name), partitionBy="_part")
+        written = files.list_names(release.spark, release.path_of(name))
+        return [f"{release.name}/{name}/{folder}" for folder in written if folder.startswith("_part=")]
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         needs_a_winner = set(rows.columns) - {*self.key, *self.summed, "_batch"}
@@ -72,3 +95,7 @@ class KeyedTable:
             return one_per_group(rows, self.key, "max", by=[*self.rank, "_batch"])
         sums = (f"sum({name}) AS {name}" for name in self.summed)
         return rows.groupBy(*self.key).agg(*exprs(*sums, "max(_batch) AS _batch"))
+
+
+def _part_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

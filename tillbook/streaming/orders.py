@@ -8,22 +8,22 @@ from tillbook.functions import exprs
 from tillbook.functions.dates import plus_seconds
 from tillbook.functions.money import CENT, amount
 from tillbook.operators.changes import CHANGE_RANK, IS_DELETE, latest_changes
-from tillbook.operators.facts import COMPLETED, SETTLED, paid_per_order
-from tillbook.schema import ORDERS
+from tillbook.operators.facts import COMPLETED, paid_per_order
+from tillbook.schema import ORDERS, SETTLED
 from tillbook.shop import Shop
 from tillbook.sources.releases import Target
-from tillbook.streaming.keyed_table import KeyedTable
+from tillbook.streaming.keyed_table import KeyedTable, id_range
 from tillbook.streaming.runner import cached, look_up, lookup_table, run
 
 
 def latest_orders_table(target: Target) -> KeyedTable:
     """What `keep_latest_orders` maintains, for reading it while the stream runs."""
-    return KeyedTable(target, key=["order_id"], rank=CHANGE_RANK)
+    return KeyedTable(target, key=["order_id"], part=id_range("order_id"), rank=CHANGE_RANK)
 
 
 def payment_outcomes_table(target: Target) -> KeyedTable:
     """What `match_payments` maintains, for reading it while the stream runs."""
-    return KeyedTable(target / "outcomes", key=["order_id"])
+    return KeyedTable(target / "outcomes", key=["order_id"], part=id_range("order_id"))
 
 
 def keep_latest_orders(changes: DataFrame, target: Target, every: str | None = None) -> DataFrame:
@@ -61,12 +61,13 @@ def match_payments(
     A stream-stream outer join would need a watermark and would lose what comes after it. So both streams are stored
     as events, and each batch judges the orders that it mentions again from all their events.
     """
-    events = KeyedTable(target / "events", key=["order_id", "order_date", "payment_id", "paid_at", "paid_amount"])
+    event = ["order_id", "order_date", "payment_id", "paid_at", "paid_amount"]
+    events = KeyedTable(target / "events", key=event, part=id_range("order_id"))
     outcomes = payment_outcomes_table(target)
 
     def store(arrived: DataFrame, batch_id: int) -> None:
         stored = events.upsert(arrived, batch_id)
-        with cached(events.read(matching=stored)) as known:
+        with cached(events.read(matching=stored.selectExpr("order_id"))) as known:
             placed = known.where("payment_id IS NULL").selectExpr("order_id", "order_date")
             paid = known.where("payment_id IS NOT NULL").drop("order_date")
             outcomes.upsert(payment_outcomes(placed, paid, within_hours), batch_id)

@@ -11,13 +11,14 @@ from tillbook.distributed.ordering import top_per_group
 from tillbook.functions import array_of, exprs
 from tillbook.functions.dates import utc_day, utc_month
 from tillbook.functions.money import amount, percent
-from tillbook.operators.facts import COMPLETED, SETTLED, settlements, with_balance, with_line_profit
+from tillbook.operators.facts import COMPLETED, settlements, with_balance, with_line_profit
 from tillbook.operators.profit import MARGIN_FLOOR_PCT, margins
 from tillbook.operators.revenue import monthly_totals
 from tillbook.operators.rfm import rfm_base
+from tillbook.schema import SETTLED
 from tillbook.shop import Shop
 from tillbook.sources.releases import Release, Target
-from tillbook.streaming.keyed_table import KeyedTable
+from tillbook.streaming.keyed_table import KeyedTable, id_range
 from tillbook.streaming.runner import look_up, lookup_table, run
 
 
@@ -31,7 +32,7 @@ def keep_kpi_monthly(orders: DataFrame, shop: Shop, target: Target, every: str |
 
 def rfm_base_table(target: Target) -> KeyedTable:
     """What `keep_rfm_base` maintains, for reading it while the stream runs."""
-    return KeyedTable(target, key=["customer_id"])
+    return KeyedTable(target, key=["customer_id"], part=id_range("customer_id"))
 
 
 def keep_rfm_base(orders: DataFrame, shop: Shop, target: Target, every: str | None = None) -> DataFrame:
@@ -45,31 +46,26 @@ def keep_rfm_base(orders: DataFrame, shop: Shop, target: Target, every: str | No
 def keep_payments_daily(payments: DataFrame, target: Target, every: str | None = None) -> DataFrame:
     """Maintain `payments_daily`: attempts, failures and takings by day and method, each payment counting once.
 
-    A payment is new in the batch that has seen all its deliveries so far. Finding that by aggregation, unlike
-    `dropDuplicates`, merges copies before the shuffle, so a flood of redeliveries doesn't land on one task.
+    The payments that have been counted are stored, so a copy is recognised however late it comes. Copies within a
+    batch merge before the shuffle, so a flood of redeliveries doesn't land on one task.
     """
-    first_deliveries = (
-        payments.where("paid_at IS NOT NULL")
-        .selectExpr("*", f"{utc_day('paid_at')} AS day", "current_timestamp() AS batch_time")
-        .groupBy("payment_id", "day", "method", "status", "paid_amount")
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .selectExpr(
-            "day",
+    counted = KeyedTable(target / "counted", key=["payment_id"], part=id_range("payment_id"))
+
+    def store(deliveries: DataFrame, batch_id: int) -> None:
+        new = counted.insert_unseen(deliveries.distinct(), batch_id).selectExpr(
+            f"{utc_day('paid_at')} AS day",
             "method",
             "1L AS attempts",
             "bigint(status <=> 'failed') AS failed",
             f"if({SETTLED}, 1L, 0L) AS settled",
             f"if({SETTLED}, {amount('coalesce(paid_amount, 0)')}, 0) AS settled_amount",
         )
-    )
-
-    def store(new: DataFrame, batch_id: int) -> None:
         days = _added_to(target.latest(before=batch_id), "payments_daily", new, key=["day", "method"])
         failure_rate = f"{percent('failed', 'attempts')} AS failure_rate_pct"
         target.publish({"payments_daily": days.selectExpr("*", failure_rate)}, batch_id)
 
-    run(first_deliveries, target, store, "update", every, state_per_key=True)
+    dated = payments.where("paid_at IS NOT NULL").selectExpr("payment_id", "paid_at", "method", "status", "paid_amount")
+    run(dated, target, store, "append", every)
     return target.read("payments_daily")
 
 
@@ -115,27 +111,26 @@ def keep_trending_products(
     """Maintain `rankings`: the best sellers by units in windows of some `weeks` that start every Monday.
 
     Units are stored per product and week. They only grow, so a window's new leaders are among its old leaders and the
-    products that the batch has sold.
+    products that the batch has sold in it. A batch reads only the weeks that share a window with its own.
     """
-    weekly = KeyedTable(target / "weekly_units", key=["product_id", "week"], summed=["units"])
-    window_starts = array_of(f"week - {7 * back}" for back in range(weeks))
+    weekly = KeyedTable(target / "weekly", key=["product_id", "week"], part="unix_date(week) div 7", summed=["units"])
+    window_start = f"explode({array_of(f'week - {7 * back}' for back in range(weeks))}) AS window_start"
+    nearby_week = f"explode({array_of(f'week + {7 * ahead}' for ahead in range(1 - weeks, weeks))}) AS week"
+    entry = ["window_start", "product_id"]
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        sold = (
+        sold = weekly.upsert(
             look_up(lines, orders, "order_id")
             .groupBy(*exprs("product_id", f"trunc({utc_day('order_date')}, 'week') AS week"))
-            .agg(F.expr("sum(quantity) AS units"))
-        )
-        changed = weekly.upsert(sold, batch_id).selectExpr("product_id").distinct()
-        contenders = (
-            weekly.read(matching=changed)
-            .selectExpr(f"explode({window_starts}) AS window_start", "product_id", "units")
-            .groupBy("window_start", "product_id")
-            .agg(F.expr("sum(units) AS units"))
+            .agg(F.expr("sum(quantity) AS units")),
+            batch_id,
         )
+        nearby = weekly.read(matching=sold.selectExpr("product_id", nearby_week))
+        contenders = nearby.selectExpr("*", window_start).groupBy(*entry).agg(F.expr("sum(units) AS units"))
         if previous := target.latest(before=batch_id):
-            unchanged = previous.read("rankings").join(changed, "product_id", "left_anti")
-            contenders = stacked([contenders, unchanged.drop("sales_rank")])
+            # A window that the batch has not touched may be summed only in part, which cannot beat its true sum.
+            old_and_new = stacked([contenders, previous.read("rankings")])
+            contenders = old_and_new.groupBy(*entry).agg(F.expr("max(units) AS units"))
         leaders = top_per_group(contenders, ["window_start"], "units DESC, product_id", limit, rank="sales_rank")
         target.publish({"rankings": leaders.selectExpr("window_start", "sales_rank", "product_id", "units")}, batch_id)
 

@@ -6,8 +6,10 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.distributed.frames import small_table
 from tillbook.distributed.joins import skew_join
 from tillbook.session import set_if_unset
+from tillbook.sources import files
 from tillbook.sources.releases import Target
 from tillbook.sources.workspace import runs_in_one_process
 
@@ -33,14 +35,14 @@ def run(
     """Pass each batch of `stream` and its number to `store`, resuming from the checkpoint inside `target`.
 
     With an interval in `every`, such as "1 minute", this runs until it is stopped. Without one it works off what has
-    arrived and returns.
+    arrived and returns. If nothing has ever arrived, an empty batch 0 is stored so that the target's tables exist.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(store).trigger(**trigger)
-    spark = stream.sparkSession
+    spark, checkpoint = stream.sparkSession, f"{target.path}/_checkpoint"
     applied = set_if_unset(spark, _state_settings(spark, state_per_key))
     try:
-        query = writer.start(checkpointLocation=f"{target.path}/_checkpoint")
+        query = writer.start(checkpointLocation=checkpoint)
     finally:
         # A query copies the session's settings when it starts, so they can be put back straight away.
         for name in applied:
@@ -49,6 +51,8 @@ def run(
         query.awaitTermination()
     finally:
         query.stop()
+    if not files.list_names(spark, f"{checkpoint}/offsets"):
+        store(small_table(spark, [], stream.schema.toNullable().toDDL()), 0)
 
 
 @contextmanager
