@@ -4,17 +4,20 @@ import argparse
 import inspect
 import re
 import typing
-from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from enum import Enum
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.plans import jobs
 from tillbook.session import build_session
+from tillbook.sources.catalog import open_catalog
 from tillbook.sources.releases import Target
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 
 def number(text: str) -> Decimal:
     """`Decimal`, failing in the way that argparse reports as a usage error."""
@@ -23,18 +26,33 @@ def number(text: str) -> Decimal:
     return Decimal(text)
 
 
+def day(text: str) -> date:
+    """A date in ISO form, or "today" for the current one in UTC."""
+    return datetime.now(UTC).date() if text == "today" else date.fromisoformat(text)
+
+
 def setting(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value
 
 
-PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Decimal: number}
+PARSERS = {date: day, datetime: datetime.fromisoformat, Decimal: number}
+
+
+def sql(spark: SparkSession, source: str, statement: str = "SHOW VIEWS") -> DataFrame:
+    """Run a SQL statement over a source's eight tables and the view `v_order_net_revenue`, by their names."""
+    open_catalog(Target(spark, source))
+    return spark.sql(statement)
+
+
+def _shop_jobs() -> Jobs:
+    return jobs() | {"sql": sql}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillbook", description="Order, payment and return analytics on Spark.")
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillbook", description="Run one of Tillbook's jobs on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or _shop_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -59,13 +77,15 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(flag, type=PARSERS.get(kind, kind), default=default, help=f"default: {default}")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    """Run one of the `offered` jobs, which by default are those for a shop."""
+    offered = offered or _shop_jobs()
+    options = vars(build_parser(offered).parse_args(arguments))
     name, folder, rows_to_show = options.pop("job"), options.pop("save"), options.pop("show")
     settings = dict(options.pop("conf"))
     spark = SparkSession.getActiveSession() or build_session(settings=settings)
     try:
-        result = jobs()[name](spark, **options)
+        result = offered[name](spark, **options)
     except (ValueError, FileNotFoundError) as error:
         raise SystemExit(f"tillbook {name}: {error}") from error
     if folder:
