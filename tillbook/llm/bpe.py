@@ -1,4 +1,8 @@
-"""Byte-level BPE encoding and decoding, with the same results as the `tokenizers` library."""
+"""Byte-level BPE encoding and decoding, with the same results as the `tokenizers` library.
+
+The merges are applied by the segment trees of `merge_trees`. Only a letter so new that the Unicode tables of `regex`
+have it and the library's don't can be cut differently.
+"""
 
 from __future__ import annotations
 

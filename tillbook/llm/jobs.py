@@ -135,3 +135,17 @@ def personal_data_report(spark: SparkSession, source: str) -> DataFrame:
         f"sha2({listed(base)}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
     )
+
+
+JOBS = (
+    page_texts,
+    language_id,
+    quality_scores,
+    personal_data_report,
+    exact_duplicate_report,
+    near_duplicate_report,
+    benchmark_leaks,
+    shard_plan,
+    bpe_round_trip,
+    token_files_round_trip,
+)
