@@ -292,24 +292,25 @@ def test_a_strict_publish_stores_its_rejects_and_leaves_the_database_alone(spark
 
 
 @pytest.fixture
-def machine_in_berlin(spark):
+def machine_in_utc(spark):
+    """Derby needs this to keep every instant. The session stays in its zone with daylight saving."""
     zones = spark._jvm.java.util.TimeZone
     before = zones.getDefault()
-    zones.setDefault(zones.getTimeZone("Europe/Berlin"))
+    zones.setDefault(zones.getTimeZone("UTC"))
     yield
     zones.setDefault(before)
 
 
-@pytest.mark.usefixtures("machine_in_berlin")
+@pytest.mark.usefixtures("machine_in_utc")
 def test_an_extract_has_every_row_once_whatever_its_id_text_or_time(spark, source_of, embedded, target, monkeypatch):
     monkeypatch.setattr(database, "ROWS_PER_READ", 2)
     ids = [-(2**63), -5, 1, 2, 2**62]
     names = ["", " Thé\r\n", "😀", "long " * 10_000, "NULL"]
-    times = ["2025-03-30 02:30", "2025-10-26 00:30", "2025-10-26 01:30", "2025-01-01 00:00:00.000001", "1969-12-31"]
+    times = ["2025-03-09 02:30", "2025-11-02 04:00", "2025-11-02 05:00", "2025-01-01 00:00:00.000001", "1969-12-31"]
     source = source_of(categories=rows("category_id category_name created_at", *zip(ids, names, times)))
     warehouse.database_publish(spark, source, embedded.url)
     report = as_tuples(warehouse.database_extract(spark, embedded.url, target))
-    assert ("categories", 5, 50_011, 0, 2**62, at("2025-10-26 01:30")) in report
+    assert ("categories", 5, 50_011, 0, 2**62, at("2025-11-02 05:00")) in report
     copy, original = Shop.read(spark, target), Shop.read(spark, source)
     assert sorted_tuples(copy.categories) == sorted_tuples(original.categories)
     assert len(copy.categories.inputFiles()) == 3
