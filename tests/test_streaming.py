@@ -20,6 +20,7 @@ from tillbook.sources.releases import Release
 from tillbook.streaming import runner
 from tillbook.streaming.arrivals import arrivals
 from tillbook.streaming.keyed_table import KeyedTable
+from tillbook.streaming.reports import WEEKS_PER_PART
 
 STREAMS = [name for name, job in jobs().items() if job.__module__ == streams.__name__]
 
@@ -148,14 +149,14 @@ def test_a_stream_that_found_nothing_goes_on_once_files_arrive(spark, tmp_path,
 
 def test_a_batch_of_one_week_reads_no_distant_week(spark, tmp_path, target, monkeypatch):
     line = "order_item_id order_id product_id quantity"
-    mondays = [date(2025, 1, 6) + timedelta(weeks=week) for week in range(20)]
+    mondays = [date(2025, 1, 6) + timedelta(weeks=week) for week in range(60)]
     source = deliver(
         tmp_path,
         orders=rows("order_id order_date status", *((n, str(day), "completed") for n, day in enumerate(mondays))),
-        order_items=rows(line, *((n, n, 1, 1) for n in range(20))),
+        order_items=rows(line, *((n, n, 1, 1) for n in range(60))),
     )
     streams.stream_trending_products(spark, source, target)
-    deliver(tmp_path, order_items=rows(line, (20, 10, 1, 100)))
+    deliver(tmp_path, order_items=rows(line, (60, 30, 1, 100)))
     read, weeks = Release.read, set()
 
     def watched_read(release: Release, name: str, folders=None):
@@ -165,8 +166,8 @@ def test_a_batch_of_one_week_reads_no_distant_week(spark, tmp_path, target, monk
 
     monkeypatch.setattr(Release, "read", watched_read)
     units = dict(as_tuples(streams.stream_trending_products(spark, source, target).select("window_start", "units")))
-    assert weeks == set(mondays[7:14])
-    assert [units[day] for day in mondays[:17]] == [4] * 7 + [104] * 4 + [4] * 6
+    assert set(mondays[27:34]) <= weeks <= set(mondays[27 - WEEKS_PER_PART : 34 + WEEKS_PER_PART])
+    assert [units[day] for day in mondays[:57]] == [4] * 27 + [104] * 4 + [4] * 26
 
 
 def test_files_are_ingested_as_they_land(spark, tmp_path, target):

@@ -18,7 +18,7 @@ from tillbook.functions import exprs
 from tillbook.functions.csv_fields import split_fields, typed, unquoted
 from tillbook.schema import TABLES, TEXT, Table
 from tillbook.session import concurrently
-from tillbook.sources import csv_files
+from tillbook.sources import csv_files, files
 from tillbook.sources.csv_files import FILE_NAMES, SOLE_EXPORT_ID
 from tillbook.sources.csv_multiline import join_lines
 from tillbook.sources.releases import Target
@@ -29,6 +29,9 @@ EXPORT = ("export_id",)
 # Set this to true for files with times in nanoseconds, as pandas writes them.
 ROUND_TIMES_SETTING = "spark.tillbook.csv.roundTimes"
 
+# Tables are read side by side, so a small one gains nothing from a task for each of its files.
+MIN_BYTES_PER_TASK = 2**19
+
 _EXPORT_OF_PATH = "try_cast(substring_index(substring_index(path, '/export_id=', -1), '/', 1) AS BIGINT)"
 
 
@@ -99,7 +102,9 @@ class Exports:
         return stacked(map(malformed, records.values()))
 
     def _text(self, name: str) -> DataFrame:
-        return csv_files.open_text(self.spark.read, [paths[name] for paths in self.tables.values() if name in paths])
+        paths = [own[name] for own in self.tables.values() if name in own]
+        most_tasks = sum(files.size(self.spark, path) for path in paths) // MIN_BYTES_PER_TASK + 1
+        return csv_files.open_text(self.spark.read, paths).coalesce(most_tasks)
 
     def _archived(self, name: str) -> DataFrame:
         lines = self.archive.where(f"file_name = '{FILE_NAMES[name]}' AND line_no <> 1")
@@ -122,28 +127,23 @@ def stage_text(
     """
     spark = next(iter(texts.values())).sparkSession
 
-    def store(name: str) -> DataFrame:
+    def stage(name: str) -> tuple[DataFrame, DataFrame]:
         lines = texts[name].selectExpr("*", "monotonically_increasing_id() AS serial")
         lines = (join_lines(lines) if multiline else lines).selectExpr(
             "* EXCEPT (value)",
             f"coalesce({_EXPORT_OF_PATH}, {SOLE_EXPORT_ID}) AS export_id",
             f"{csv_files.record_text()} AS line_text",
         )
-        return _store(parse(lines, TABLES[name], round_times, broken="cut_off" if multiline else "false"), keep_text)
-
-    stored = concurrently(spark, store, texts)
-    split = ("export_id", "path", "start")
-    places = stacked(rows.selectExpr(f"'{name}' AS name", *split, "serial") for name, rows in stored.items())
-    # One row for each input split, which is no more than Spark held when it planned the scan.
-    splits = places.groupBy("name", *split).agg(*exprs("min(serial) AS first", "max(serial) AS last")).collect()
-
-    def records(name: str) -> DataFrame:
-        own = sorted(row for row in splits if row.name == name)
-        headers = ", ".join({str(row.first) for row in own if row.start == 0}) or "-1"
-        rows = stored[name].where(f"serial NOT IN ({headers})")
-        return _with_line_numbers(rows, own, by_path) if numbered else rows
+        stored = _store(parse(lines, TABLES[name], round_times, broken="cut_off" if multiline else "false"), keep_text)
+        # One row for each input split, which is no more than Spark held when it planned the scan.
+        split = exprs("export_id", "path", "start", f"{'path' if by_path else repr(FILE_NAMES[name])} AS file_name")
+        splits = sorted(stored.groupBy(*split).agg(*exprs("min(serial) AS first", "max(serial) AS last")).collect())
+        headers = ", ".join({str(row.first) for row in splits if row.start == 0}) or "-1"
+        records = stored.where(f"serial NOT IN ({headers})")
+        return _with_line_numbers(records, splits) if numbered else records, stored
 
-    return Staged({name: records(name) for name in stored}, stored.values())
+    records, stored = zip(*concurrently(spark, stage, texts).values())
+    return Staged(dict(zip(texts, records)), stored)
 
 
 def _store(records: DataFrame, keep_text: bool) -> DataFrame:
@@ -151,13 +151,12 @@ def _store(records: DataFrame, keep_text: bool) -> DataFrame:
     return materialize(records.withColumn("line_text", F.expr(text)))
 
 
-def _with_line_numbers(records: DataFrame, splits: list[Row], by_path: bool) -> DataFrame:
-    shifts, lines_before = [], Counter()
-    for split in splits:
-        file_name = split.path if by_path else FILE_NAMES[split.name]
-        first_record = split.first + (split.start == 0)
-        shifts.append((split.path, split.start, file_name, lines_before[split.export_id, file_name] + 2 - first_record))
-        lines_before[split.export_id, file_name] += split.last + 1 - first_record
+def _with_line_numbers(records: DataFrame, splits: list[Row]) -> DataFrame:
+    shifts, records_before = [], Counter()
+    for export_id, path, start, file_name, first, last in splits:
+        first_record = first + (start == 0)
+        shifts.append((path, start, file_name, records_before[export_id, file_name] + 2 - first_record))
+        records_before[export_id, file_name] += last + 1 - first_record
     shifts = small_table(records.sparkSession, shifts, "path STRING, start BIGINT, file_name STRING, shift BIGINT")
     return records.join(F.broadcast(shifts), ["path", "start"]).selectExpr("*", "serial + shift AS line_no")
 

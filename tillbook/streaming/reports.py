@@ -21,6 +21,8 @@ from tillbook.sources.releases import Release, Target
 from tillbook.streaming.keyed_table import KeyedTable, id_range
 from tillbook.streaming.runner import look_up, lookup_table, run
 
+WEEKS_PER_PART = 13
+
 
 def keep_kpi_monthly(orders: DataFrame, shop: Shop, target: Target, every: str | None = None) -> DataFrame:
     """Maintain `kpi_monthly` from a stream of orders and the shop's stored payments and returns."""
@@ -111,9 +113,10 @@ def keep_trending_products(
     """Maintain `rankings`: the best sellers by units in windows of some `weeks` that start every Monday.
 
     Units are stored per product and week. They only grow, so a window's new leaders are among its old leaders and the
-    products that the batch has sold in it. A batch reads only the weeks that share a window with its own.
+    products that the batch has sold in it. A batch opens only the quarters that share a window with its weeks.
     """
-    weekly = KeyedTable(target / "weekly", key=["product_id", "week"], part="unix_date(week) div 7", summed=["units"])
+    part = f"unix_date(week) div {7 * WEEKS_PER_PART}"
+    weekly = KeyedTable(target / "weekly_units", key=["week", "product_id"], part=part, summed=["units"])
     window_start = f"explode({array_of(f'week - {7 * back}' for back in range(weeks))}) AS window_start"
     nearby_week = f"explode({array_of(f'week + {7 * ahead}' for ahead in range(1 - weeks, weeks))}) AS week"
     entry = ["window_start", "product_id"]
