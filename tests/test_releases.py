@@ -62,6 +62,18 @@ def test_discarding_frees_intermediate_tables_and_no_others(spark, target):
     assert published.count() == 3
 
 
+def test_a_job_leaves_only_the_intermediate_tables_that_its_result_reads(spark):
+    unrelated, made = workspace.materialize(spark.range(1)), []
+
+    @workspace.frees_scratch
+    def job():
+        made.extend(workspace.materialize_all(spark.range(2), spark.range(3)))
+        return made[1].where("id > 0")
+
+    assert job().count() == 2
+    assert [files.exists(spark, table.inputFiles()[0]) for table in (unrelated, *made)] == [True, False, True]
+
+
 def test_reading_before_anything_is_published_says_so(spark, target):
     with pytest.raises(FileNotFoundError, match="nothing has been published"):
         Target(spark, target).read("numbers")

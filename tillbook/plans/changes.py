@@ -6,6 +6,7 @@ from tillbook.operators import cascade, changes, incremental, revenue
 from tillbook.operators.facts import order_balances
 from tillbook.shop import Shop
 from tillbook.sources.releases import Target
+from tillbook.sources.workspace import frees_scratch
 
 
 def orders_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -15,6 +16,7 @@ def orders_merge(spark: SparkSession, source: str, target: str | None = None) ->
     return Target(spark, target).publish({"orders": merged}).read("orders")
 
 
+@frees_scratch
 def order_status_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish `status_history`: from when to when each order had each status, for questions about the past."""
     shop = Shop.read(spark, source)
@@ -30,6 +32,7 @@ def returns_gate_asof(spark: SparkSession, source: str) -> DataFrame:
     return changes.returns_gate_asof(Shop.read(spark, source))
 
 
+@frees_scratch
 def cascade_delete_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the order tables without the orders that the log deletes and everything that those own.
 
@@ -42,6 +45,7 @@ def cascade_delete_orders(spark: SparkSession, source: str, target: str | None =
     return release.read("deletes")
 
 
+@frees_scratch
 def kpi_monthly_incremental(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Update the stored `kpi_monthly` for the change log, recomputing only the months that the log touches.
 

@@ -10,6 +10,7 @@ from tillbook.operators.rfm import Scoring
 from tillbook.plans.defaults import LAST_HALF_YEAR_START, REPORT_DATE
 from tillbook.shop import Shop
 from tillbook.sources.releases import Target
+from tillbook.sources.workspace import frees_scratch
 
 
 def rfm_base(spark: SparkSession, source: str) -> DataFrame:
@@ -41,6 +42,7 @@ def rfm_summary(
     return rfm.rfm_summary(rfm.rfm_segments(rfm_base(spark, source), as_of, scoring))
 
 
+@frees_scratch
 def rfm_segment_migration(
     spark: SparkSession,
     source: str,

@@ -12,7 +12,7 @@ from tillbook.session import together
 from tillbook.shop import Shop
 from tillbook.sources.appending import append_bookings
 from tillbook.sources.releases import Target
-from tillbook.sources.workspace import materialize
+from tillbook.sources.workspace import frees_scratch, materialize
 
 REFUND_COLUMNS = (
     "order_id",
@@ -26,6 +26,7 @@ REFUND_COLUMNS = (
 )
 
 
+@frees_scratch
 def order_ledger_build(
     spark: SparkSession, source: str, target: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
@@ -36,7 +37,8 @@ def order_ledger_build(
     Returns each order with its totals and its numbers of priced and rejected lines. A rerun replaces the output.
     """
     ledger = bookings.book_checkouts(Shop.read(spark, source), load_time)
-    too_large = bookings.overflowing(ledger.rows)
+    # No line or payment is larger than its order's totals.
+    too_large = bookings.overflowing({"orders": ledger.rows["orders"]})
     if too_large.isEmpty():
         tables = {name: bookings.as_declared(rows, TABLES[name]) for name, rows in ledger.rows.items()}
     else:
@@ -86,6 +88,7 @@ def apply_defaults(spark: SparkSession, source: str, load_time: datetime = LOAD_
     return inserts.apply_defaults(headers, ORDERS, load_time)
 
 
+@frees_scratch
 def return_ledger_build(
     spark: SparkSession, source: str, target: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
@@ -99,6 +102,7 @@ def return_ledger_build(
     return ledger.summary.selectExpr(*REFUND_COLUMNS)
 
 
+@frees_scratch
 def warehouse_append(
     spark: SparkSession, source: str, target: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
@@ -129,6 +133,7 @@ def cap_refunds(spark: SparkSession, source: str) -> DataFrame:
     return _granted_requests(shop, return_ledger.requested_lines(shop)).selectExpr(*REFUND_COLUMNS)
 
 
+@frees_scratch
 def allocate_refunds(spark: SparkSession, source: str) -> DataFrame:
     """Each new refund split over its returned lines by their net value, to the cent.
 

@@ -12,9 +12,10 @@ from tillbook.operators.facts import order_balances
 from tillbook.plans.defaults import LAST_HALF_YEAR_START, LAST_MONTH_START, LAST_QUARTER_START, REPORT_DATE, SEED
 from tillbook.shop import Shop
 from tillbook.sources.releases import Target
-from tillbook.sources.workspace import materialize
+from tillbook.sources.workspace import frees_scratch, materialize
 
 
+@frees_scratch
 def return_risk_model(
     spark: SparkSession, source: str, target: str | None = None, cutoff: date = LAST_HALF_YEAR_START
 ) -> DataFrame:
@@ -33,6 +34,7 @@ def return_risk_model(
     return release.read("scores").drop("lines")
 
 
+@frees_scratch
 def churn_model(
     spark: SparkSession,
     source: str,
@@ -69,6 +71,7 @@ def customer_clusters(
     return clusters.assign(customers, release)
 
 
+@frees_scratch
 def product_recommendations(
     spark: SparkSession, source: str, target: str | None = None, cutoff: date = LAST_QUARTER_START, slots: int = 10
 ) -> DataFrame:

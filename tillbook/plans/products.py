@@ -8,6 +8,7 @@ from tillbook.operators import baskets, centrality, profit, returns, sketches
 from tillbook.operators.baskets import Baskets
 from tillbook.operators.facts import product_sales
 from tillbook.shop import Shop
+from tillbook.sources.workspace import frees_scratch
 
 
 def top_products(spark: SparkSession, source: str, limit: int = 20) -> DataFrame:
@@ -41,6 +42,7 @@ def product_pairs(spark: SparkSession, source: str, min_baskets: int = 3) -> Dat
     return baskets.product_pairs(Baskets.of(Shop.read(spark, source)), min_baskets)
 
 
+@frees_scratch
 def frequent_baskets(
     spark: SparkSession, source: str, min_baskets: int = 10, min_share: Decimal = Decimal("0.0001")
 ) -> DataFrame:
@@ -51,11 +53,13 @@ def frequent_baskets(
     return baskets.frequent_sets(Baskets.of(Shop.read(spark, source)), min_baskets, min_share)
 
 
+@frees_scratch
 def product_families(spark: SparkSession, source: str, min_baskets: int = 3, min_overlap_pct: int = 5) -> DataFrame:
     """Families of products that are connected by chains of strong co-purchase links."""
     return baskets.product_families(Baskets.of(Shop.read(spark, source)), min_baskets, min_overlap_pct)
 
 
+@frees_scratch
 def product_copurchase_rank(spark: SparkSession, source: str, iterations: int = 20) -> DataFrame:
     """Which products pull others into the basket: PageRank over what is bought together.
 

@@ -14,7 +14,7 @@ from tillbook.plans.defaults import REPORT_DATE
 from tillbook.session import together
 from tillbook.shop import Shop
 from tillbook.sources.releases import Target
-from tillbook.sources.workspace import materialize
+from tillbook.sources.workspace import frees_scratch, materialize
 
 # What each published report's control total adds up.
 CONTROL_TOTALS = {
@@ -29,6 +29,7 @@ CONTROL_TOTALS = {
 }
 
 
+@frees_scratch
 def report_refresh(spark: SparkSession, source: str, target: str | None = None, as_of: date = REPORT_DATE) -> DataFrame:
     """Rebuild the seven standard reports and the audit counts, and publish them together.
 

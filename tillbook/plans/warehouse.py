@@ -24,6 +24,7 @@ from tillbook.sources.csv_files import FILE_NAMES
 from tillbook.sources.csv_records import EXPORT, Exports
 from tillbook.sources.database import Database, rehearsal_database
 from tillbook.sources.releases import Target
+from tillbook.sources.workspace import frees_scratch
 from tillbook.views import NET_REVENUE_VIEW
 
 DATABASE_SETTINGS = "spark.tillbook.database"
@@ -58,6 +59,7 @@ def warehouse_load_quarantine(
     return warehouse.load_with_quarantine(exports, Target(spark, target)).read(LOAD_REPORT)
 
 
+@frees_scratch
 def warehouse_restore(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rebuild a warehouse, row for row, from a CSV export of all eight tables such as `warehouse_export` writes.
 
@@ -150,6 +152,7 @@ def rejected_rows(spark: SparkSession, source: str) -> DataFrame:
     return loading.screen_shop(Shop.read(spark, source))[1]
 
 
+@frees_scratch
 def database_publish(
     spark: SparkSession, source: str, url: str | None = None, target: str | None = None, strict: bool = False
 ) -> DataFrame:

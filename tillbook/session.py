@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -62,10 +63,10 @@ def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run `job` for each item at the same time, so that small tables don't leave the cluster idle.
 
-    The jobs inherit the caller's job group and tags. The first failure is raised once all have ended.
+    The jobs inherit the caller's job group, tags and context. The first failure is raised once all have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        running = {item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in running.items()}
 
 

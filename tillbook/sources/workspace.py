@@ -3,7 +3,8 @@
 import tempfile
 import threading
 from collections.abc import Callable
-from functools import partial
+from contextvars import ContextVar
+from functools import partial, wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ _run_folders: dict[tuple[str, str], files.TemporaryFolder] = {}
 _removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 _lock = threading.Lock()
 
+# For each table that the current job has made, by the name of its folder: the function that removes it.
+_made_by_job: ContextVar[dict[str, Callable[[], None]]] = ContextVar("made_by_job")
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     master = spark.sparkContext.master
@@ -60,7 +64,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     path, remove = _run_folder(spark).new_entry("step")
     rows.write.options(**QUICK_PARQUET).parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
-    _removers[stored] = remove
+    _removers[stored] = _made_by_job.get({})[path.rpartition("/")[2]] = remove
     return stored
 
 
@@ -77,6 +81,23 @@ def discard(*frames: DataFrame) -> None:
             remove()
 
 
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a job end by discarding every table that it has materialized and that its result does not read."""
+
+    @wraps(job)
+    def run_and_free(*arguments, **options) -> DataFrame:
+        token = _made_by_job.set(made := {})
+        try:
+            result = job(*arguments, **options)
+        finally:
+            _made_by_job.reset(token)
+        for folder in made.keys() - {file.split("/")[-2] for file in result.inputFiles()}:
+            made[folder]()
+        return result
+
+    return run_and_free
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """`materialize` independent frames at the same time."""
     return together(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
