@@ -58,6 +58,12 @@ def test_repeats_alone_remove_a_template_and_spare_copies_and_quotations(spark):
     assert texts(spark, [*rows, elsewhere]) == articles | {14: f"{NOTICE}\n{prose(3)}"}
 
 
+def test_a_headline_that_two_pages_share_stays():
+    page, runs = f"<h1>{STOCK_LINE}</h1>{paragraphs(prose(1))}", [{"position": 0, "tokens": 1, "pages": 2}]
+    assert extract_text(page, runs, host_pages=10)[0] == f"{STOCK_LINE}\n{prose(1)}"
+    assert extract_text(page, runs, host_pages=2)[0] == prose(1)
+
+
 def test_inside_an_article_only_what_the_whole_site_has_goes(spark):
     articles = {n: prose(n) + (f"\n{STOCK_LINE}" if n < 6 else "") for n in range(10)}
     rows = [(n, "//site.example", f"<article>{paragraphs(text)}<p>{NOTICE}</article>") for n, text in articles.items()]

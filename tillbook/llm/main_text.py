@@ -93,9 +93,11 @@ def _own_blocks(blocks: list[Block], host_pages: int) -> list[Block]:
     if not prose:
         return []
     body = max(prose, key=lambda block: len(block.text) / block.pages**2)
-    return [
-        block for block in prose if block.pages <= body.pages or (block.look == body.look and block.pages < site_wide)
-    ]
+
+    def is_quoted(block: Block) -> bool:
+        return block.pages < site_wide and (block.look == body.look or block.look.startswith("h1."))
+
+    return [block for block in prose if block.pages <= body.pages or is_quoted(block)]
 
 
 def _blocks(tokens: list[Token], runs: Sequence[dict]) -> Iterator[Block]:
