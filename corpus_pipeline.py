@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm import bpe, language
 from tillbook.llm.decontamination import find_leaks
-from tillbook.llm.documents import TEXT, survivors, without
+from tillbook.llm.documents import survivors, without
 from tillbook.llm.exact_duplicates import exact_duplicates
 from tillbook.llm.jobs import default_tokenizer, read_table
 from tillbook.llm.near_duplicates import near_duplicates
 from tillbook.llm.tasks import stored
-from tillbook.sources.workspace import discard
+from tillbook.sources.workspace import discard, frees_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,10 +38,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id`, token `ids` and `n_tokens`, and whether the ids decode to the text again."""
-    vocabulary = bpe.Vocabulary.load(default_tokenizer())
-    decoded = bpe.with_decoded_text(bpe.with_token_ids(docs.select("doc_id", "text"), vocabulary), vocabulary)
-    return decoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", f"decoded = {TEXT} AS lossless")
+    """Each row's `doc_id`, token `ids` and `n_tokens`. The ids are decoded once to make sure that nothing is lost."""
+    encoded = bpe.with_token_ids(docs.select("doc_id", "text"), bpe.Vocabulary.load(default_tokenizer()), verify=True)
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens")
 
 
 STAGES = [
@@ -53,6 +52,7 @@ STAGES = [
 ]
 
 
+@frees_scratch
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of a source folder. Each reads what the one before wrote as Parquet."""
     docs = read_table(spark, sf_dir, "documents")

@@ -1,10 +1,12 @@
 """The stages on a made-up corpus with one planted case for each."""
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.comparison import sorted_tuples
 from tests.llm.corpus import ODD_ROWS, documents, edited, in_order, odd_documents, prose
+from tillbook.llm.jobs import default_tokenizer
 
 ITEM = prose(700, 30)
 STAGES = dict(corpus_pipeline.STAGES)
@@ -22,7 +24,7 @@ def source(spark, tmp_path_factory) -> str:
 
 
 def test_every_stage_takes_effect_and_clean_documents_arrive(spark, source):
-    tokens = corpus_pipeline.run(spark, source).selectExpr("doc_id", "lossless AND n_tokens = size(ids)")
+    tokens = corpus_pipeline.run(spark, source).selectExpr("doc_id", "n_tokens > 0 AND n_tokens = size(ids)")
     assert sorted_tuples(tokens) == [(doc_id, True) for doc_id in (0, *range(2, 10), 22)]
 
 
@@ -45,8 +47,9 @@ def test_odd_rows_pass_a_filter_unchanged_or_not_at_all(spark, source, name, dro
 
 
 def test_odd_rows_are_all_encoded(spark, source):
-    tokens = STAGES["bpe"](spark, odd_documents(spark), source).select("doc_id", "lossless")
-    assert sorted_tuples(tokens) == in_order((doc_id, True) for doc_id, _ in ODD_ROWS)
+    tokens = STAGES["bpe"](spark, odd_documents(spark), source).select("doc_id", "ids")
+    library = Tokenizer.from_file(default_tokenizer())
+    assert sorted_tuples(tokens) == in_order((doc_id, library.encode(text or "").ids) for doc_id, text in ODD_ROWS)
 
 
 @pytest.mark.parametrize("name", STAGES)

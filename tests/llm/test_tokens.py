@@ -6,6 +6,7 @@ import os
 import random
 import struct
 import zlib
+from dataclasses import replace
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -16,6 +17,7 @@ import pytest
 import zstandard
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from tests.comparison import as_tuples, sorted_tuples
@@ -92,6 +94,12 @@ def test_odd_rows_encode_and_decode(spark, library, vocabulary):
     assert bpe.with_token_ids(documents(spark, []), vocabulary).collect() == []
 
 
+def test_verifying_notices_a_vocabulary_that_decodes_to_other_text(spark, vocabulary):
+    blanked = replace(vocabulary.spellings, content=np.zeros_like(vocabulary.spellings.content))
+    with pytest.raises(PythonException, match="does not decode its own tokens"):
+        bpe.with_token_ids(documents(spark, [(1, "a")]), replace(vocabulary, spellings=blanked), verify=True).collect()
+
+
 def test_any_ids_decode_as_in_the_library(spark, library, vocabulary):
     draw = random.Random(2)
     lists = [draw.choices([*range(90, 260), 50_256, 99_999], k=20) for _ in range(100)]

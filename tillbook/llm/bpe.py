@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from tillbook.llm.merge_trees import Merges
-from tillbook.llm.tasks import batch_function
+from tillbook.llm.tasks import batch_function, texts_of
 from tillbook.llm.token_ids import rows_of
 from tillbook.llm.word_memory import WordMemory, bytes_of
 from tillbook.llm.words import ranges
@@ -29,16 +29,20 @@ PIECE = regex.compile(
 )
 
 
-def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
     """Add `ids`, the tokens of the whole `text`. A special token written out in the text becomes its id.
 
     Every row is handled alone, whatever its id or length. Null and empty texts have no tokens. Other columns pass
-    through, except that one named `ids` is replaced.
+    through, except that one named `ids` is replaced. With `verify`, the same task decodes the ids again and fails if
+    they don't give the text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def bpe_encode(texts: pa.Array) -> pa.Array:
-        return shared.value.encode(texts)
+        ids = shared.value.encode(texts)
+        if verify and list(map(shared.value.spellings.decode, rows_of(ids))) != texts_of(texts):
+            raise ValueError("the vocabulary does not decode its own tokens to the same text")
+        return ids
 
     # Spark would otherwise copy the encoder into every later function of `ids`, and run it once for each.
     encode_once = batch_function(docs.sparkSession, bpe_encode, "array<int>").asNondeterministic()
