@@ -28,6 +28,7 @@ from tillbook.llm.merge_trees import Merges
 from tillbook.llm.token_files import read_token_files, write_token_files
 
 CHARACTERS = " \n\t\r\x1c\x85\xa0\u2003\u3000.,'!aé\u0301字1٣😀\0"
+PLANES_IN_USE = (0, 1, 2, 3, 14)
 PARTS = [*CHARACTERS, "  ", "'s", "'ll", "the", "<|endoftext|>", "<|end"]
 TEXTS = st.lists(st.sampled_from(PARTS), max_size=30).map("".join) | st.text(st.characters(max_codepoint=0x52F))
 
@@ -79,6 +80,20 @@ def test_both_encoders_agree_with_the_library(library, encoders, texts):
         assert found.to_pylist() == [ids_of(library, text) for text in texts]
 
 
+@pytest.mark.parametrize("neighbour", ["a", "1"])
+def test_every_character_is_cut_as_the_library_cuts_it(library, vocabulary, neighbour):
+    for plane in PLANES_IN_USE:
+        text = neighbour.join(chr(code) for code in range(plane << 16, (plane + 1) << 16) if code not in bpe.SURROGATES)
+        expected = [text[start:end] for _, (start, end) in library.pre_tokenizer.pre_tokenize_str(text)]
+        assert vocabulary.piece.findall(text) == expected
+
+
+def test_letters_newer_than_the_librarys_tables_get_the_librarys_ids(library, encoders):
+    texts = [f"x{letter}'s {letter}'ll" for letter in "\u088f\ua7ce\U000323b0\U00011de0"]
+    for encoder in encoders:
+        assert encoder.encode(pa.array(texts)).to_pylist() == [ids_of(library, text) for text in texts]
+
+
 def test_a_memory_that_is_full_and_full_of_collisions_changes_nothing(library, monkeypatch):
     monkeypatch.setattr(word_memory, "SLOT_BITS", 2)
     monkeypatch.setattr(word_memory, "MAX_REMEMBERED_BYTES", 5000)

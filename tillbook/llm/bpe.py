@@ -1,32 +1,32 @@
 """Byte-level BPE encoding and decoding, with the same results as the `tokenizers` library.
 
-The merges are applied by the segment trees of `merge_trees`. Only a letter so new that the Unicode tables of `regex`
-have it and the library's don't can be cut differently.
+The merges are applied by the segment trees of `merge_trees`. The library is only asked which characters it takes for
+letters and numbers, because that depends on the edition of Unicode that it was built with.
 """
 
 from __future__ import annotations
 
 import json
+import re
+import sys
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from tillbook.llm.merge_trees import Merges
 from tillbook.llm.tasks import batch_function, texts_of
 from tillbook.llm.token_ids import rows_of
 from tillbook.llm.word_memory import WordMemory, bytes_of
-from tillbook.llm.words import ranges
+from tillbook.llm.words import code_points, ranges
 
 # Unicode's white space.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# How byte-level tokenizers cut text before merging: contractions, letters, numbers, other signs, white space.
-PIECE = regex.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
-)
+SURROGATES = range(0xD800, 0xE000)
 
 
 def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
@@ -84,8 +84,9 @@ class Spellings:
 
 @dataclass
 class Vocabulary:
-    """A byte-level BPE model."""
+    """A byte-level BPE model. Merges stay within each match of `piece`."""
 
+    piece: re.Pattern
     byte_ids: np.ndarray
     merges: Merges
     special_ids: dict[str, int]
@@ -106,6 +107,7 @@ class Vocabulary:
         special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
         tokens = {ids[token]: bytes(map(byte_of.get, token)) for token in ids if token not in special_ids}
         return cls(
+            piece=_piece_pattern(),
             byte_ids=np.array([ids[character] for character in alphabet]),
             merges=Merges(
                 ranks={(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)},
@@ -123,9 +125,9 @@ class Vocabulary:
         return WordMemory(self._encode_strings, self.spellings.lengths)
 
     @cached_property
-    def _special_token(self) -> regex.Pattern:
+    def _special_token(self) -> re.Pattern:
         longest_first = sorted(self.special_ids, key=len, reverse=True)
-        return regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     def _encode_strings(self, strings: list[str]) -> np.ndarray:
         """A special token stands in as a piece of one byte, which merges with nothing."""
@@ -136,7 +138,7 @@ class Vocabulary:
                     specials[len(pieces)] = self.special_ids[part]
                     pieces.append(" ")
                 else:
-                    pieces += PIECE.findall(part)
+                    pieces += self.piece.findall(part)
         content, bounds = bytes_of(pa.array(pieces, pa.string()))
         symbols = self.byte_ids[content]
         symbols[bounds[list(specials)]] = list(specials.values())
@@ -144,17 +146,32 @@ class Vocabulary:
 
 
 def is_plain_byte_level(definition: dict) -> bool:
-    """Whether a tokenizer cuts unchanged text by `PIECE`, so that each word can be encoded on its own."""
+    """Whether a tokenizer cuts unchanged text into the usual pieces, so that each word can be encoded on its own."""
     cutter, added = definition.get("pre_tokenizer") or {}, definition["added_tokens"]
     return (
         cutter.get("type") == "ByteLevel"
         and cutter.get("use_regex", True)
         and not (cutter.get("add_prefix_space") or definition.get("normalizer") or definition["model"].get("dropout"))
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        and not any(regex.search(f"[{SPACE}.,]", token["content"]) for token in added)
+        and not any(re.search(f"[{SPACE}.,]", token["content"]) for token in added)
     )
 
 
+@cache
+def _piece_pattern() -> re.Pattern:
+    """How byte-level tokenizers cut text before merging: contractions, letters, numbers, other signs, white space."""
+    letters, numbers = _character_class("L"), _character_class("N")
+    runs = f" ?[{letters}]+| ?[{numbers}]+| ?[^{SPACE}{letters}{numbers}]+"
+    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|{runs}|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+
+
+def _character_class(category: str) -> str:
+    """The ranges of the characters that the `tokenizers` library puts in a Unicode category."""
+    everything = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), SURROGATES).tobytes().decode("utf-32-le")
+    codes = code_points(Replace(Regex(rf"\P{{{category}}}+"), "").normalize_str(everything))
+    return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1))
+
+
 def _byte_alphabet() -> list[str]:
     """The character that stands for each byte in a vocabulary: itself if visible, else the next one from U+0100."""
     substitutes = map(chr, range(256, 512))
