@@ -87,6 +87,35 @@ def test_markup_on_a_page_without_repeats(page, expected):
     assert extract_text(page, [], 1)[0] == expected
 
 
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        ('<div class="page has-sidebar no-ads"><p>kept<div class="sidebar">x</div></div>', "kept"),
+        ('<article><p>a<h2 id="related-work">Related work</h2><p>b<h3 class="share">x', "a\nRelated work\nb"),
+        ("<p>The start<p>See <a>this report</a>.<p>End<p><a>Next</a>", "The start\nSee this report.\nEnd"),
+        ("<p>One <a>longer link</a> and more <i>words</i> here", "One longer link and more words here"),
+        ('<div class="story-intro"><p>The longest</div><p>Second<p>And third', "The longest\nSecond\nAnd third"),
+        ("<p>Foreword<h1>Title</h1><p>The longest one<ul><li>Point</ul>", "Foreword\nTitle\nThe longest one\nPoint"),
+    ],
+)
+def test_article_text_that_resembles_furniture_stays(page, expected):
+    assert extract_text(page, [], 1)[0] == expected
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div>Buy now</div><h1>Title</h1><p>The whole story<div>All rights kept</div>",
+        '<p>Welcome<h1>Title</h1><div class="entry-content"><p>The whole story</div><div><p>Nice post</div>',
+        '<h1>Title</h1><div itemprop="articleBody">The whole story</div><p>Nice post',
+        '<main><h1>Title<span aria-hidden="true">#</span></h1><p>The whole story<p style="Visibility: hidden">x',
+        '<main><h1>Title</h1><p>The whole story<div id="respond">x</div><div class="gdpr">x</div>',
+    ],
+)
+def test_unique_boilerplate_around_an_article_goes(page):
+    assert extract_text(page, [], 1)[0] == "Title\nThe whole story"
+
+
 @pytest.mark.parametrize("unit", ["<", "<a ", "<div>", "</x>", "<!--", "<script>", '<a b="', "<main><h1>", "<p><b>"])
 def test_broken_markup_takes_linear_time(unit):
     assert extract_text("<p>kept</p>" + unit * 100_000, [], 1)[0].startswith("kept")

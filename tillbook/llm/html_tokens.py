@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import takewhile
 from typing import NamedTuple
 
 MARKUP = re.compile(
@@ -22,6 +23,7 @@ MARKUP = re.compile(
 TAG_NAME = re.compile(r"/?([^\s/]+)")
 ATTRIBUTE = re.compile(r"""([^\s=]++)\s*+(?:=\s*+("[^"]*"|'[^']*'|\S*))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
+HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
 
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCK_TAGS = frozenset(
@@ -33,14 +35,21 @@ LIST_TAGS = frozenset("dd dt li td th tr".split())
 FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
 # Words in a class, id or role by which authors mark what is not the article.
 FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies dialog footer gdpr menu menubar modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo related replies reply respond share sharing sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar".split()
 )
 HEADER_NAMES = frozenset(["header", "masthead"])
+# Elements that only group others, and the words by which authors name the one that holds the article.
+CONTAINER_TAGS = frozenset(["body", "div", "section"])
+CONTENT_NAMES = frozenset("article content entry main post story".split())
+# What follows one of these in a name, as in "has-sidebar", is not what the element itself is.
+QUALIFIERS = frozenset(["has", "no", "with", "without"])
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Flags for what a token is `within`, by the markup.
-LINK, HEADER, FURNITURE, MAIN, ARTICLE = 1, 2, 4, 8, 16
+LINK, HEADER, FURNITURE, MAIN, ARTICLE, CONTENT = 1, 2, 4, 8, 16, 32
 
 
 class Token(NamedTuple):
@@ -128,20 +137,35 @@ def _read_tag(written: str) -> Tag:
     opening = TAG_NAME.match(written)
     name = opening[1].lower()
     attributes = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(written, opening.end())}
-    labels = "" if name in ("html", "body") else " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
-    names = {part.lower() for part in NAME_PART.findall(labels)}
-    hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    names, hidden = _names(name, attributes), _is_hidden(attributes)
     marks = (
         LINK * (name == "a")
         | HEADER * (name == "header" or not names.isdisjoint(HEADER_NAMES))
         | FURNITURE * (name in FURNITURE_TAGS or hidden or not names.isdisjoint(FURNITURE_NAMES))
         | MAIN * (name == "main" or attributes.get("role") == "main")
         | ARTICLE * (name == "article")
+        | CONTENT * (name in CONTAINER_TAGS and not names.isdisjoint(CONTENT_NAMES))
     )
     is_empty = name in VOID_TAGS or (name == "svg" and written.endswith("/"))
     return Tag(name, written[0] == "/", name in BLOCK_TAGS, is_empty, f"{name}.{attributes.get('class', '')}", marks)
 
 
+def _names(element: str, attributes: dict[str, str]) -> set[str]:
+    """The words that say what an element is. A heading's id is made from its text, and says nothing of the kind."""
+    if element in ("html", "body"):
+        return set()
+    keys = ("class", "role") if element in HEADING_TAGS else ("class", "role", "id", "itemprop")
+    names = set()
+    for label in " ".join(attributes.get(key, "") for key in keys).split():
+        names.update(takewhile(lambda part: part not in QUALIFIERS, map(str.lower, NAME_PART.findall(label))))
+    return names
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    by_style = bool(HIDING_STYLE.search(attributes.get("style", "")))
+    return by_style or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+
+
 def _unescape(text: str) -> str:
     """Python refuses to read a number of thousands of digits, which is out of range anyway unless it is padded."""
     try:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import skew_join
-from tillbook.llm.html_tokens import ARTICLE, FURNITURE, HEADER, LINK, MAIN, Token, tokenize
+from tillbook.llm.html_tokens import ARTICLE, CONTAINER_TAGS, CONTENT, FURNITURE, HEADER, LINK, MAIN, Token, tokenize
 from tillbook.llm.suffix_array import MAX_LENGTH, shared_runs, symbol
 from tillbook.llm.tasks import Columns, batch_function, map_batches, stored, texts_of
 from tillbook.sources.workspace import discard
@@ -29,13 +29,20 @@ TAGS_PER_TOKEN = 2
 
 
 class Block(NamedTuple):
-    """A paragraph, heading or cell. At least half of it is on `pages` pages. The rest describes its longest token."""
+    """A paragraph, heading or cell, at least half of which is on `pages` pages.
+
+    It is `within` a link if half of it is. Its other flags and its `look` are those of its longest token.
+    """
 
     text: str
     pages: int
     look: str
     within: int
 
+    @property
+    def element(self) -> str:
+        return self.look.partition(".")[0]
+
 
 def main_text(pages: DataFrame, min_run: int = 8) -> DataFrame:
     """The `page_id`, `url` and main `text` of each row of `pages`, from its whole `html`.
@@ -95,9 +102,39 @@ def _own_blocks(blocks: list[Block], host_pages: int) -> list[Block]:
     body = max(prose, key=lambda block: len(block.text) / block.pages**2)
 
     def is_quoted(block: Block) -> bool:
-        return block.pages < site_wide and (block.look == body.look or block.look.startswith("h1."))
+        return block.pages < site_wide and (block.look == body.look or block.element == "h1")
+
+    own = [block for block in blocks if block.pages <= body.pages or is_quoted(block)]
+    return _without_link_lists(_from_headline(_in_named_container(own, body), body), body)
+
+
+def _in_named_container(blocks: list[Block], body: Block) -> list[Block]:
+    """A container named like an article is believed if it holds the `body` and, with the headline, most prose."""
+
+    def prose_size(chosen: list[Block]) -> int:
+        return sum(len(block.text) for block in chosen if not block.within & LINK)
+
+    named = [block for block in blocks if block.within & CONTENT or block.element == "h1"]
+    return named if body.within & CONTENT and 2 * prose_size(named) >= prose_size(blocks) else blocks
+
+
+def _from_headline(blocks: list[Block], body: Block) -> list[Block]:
+    """An article that opens with a headline begins there, and does not end in loose text unlike its `body`."""
+    first = next(index for index, block in enumerate(blocks) if block.look == body.look or block.element == "h1")
+    if blocks[first].look == body.look:
+        return blocks
+    ends = (index for index, block in enumerate(blocks) if block.look == body.look or not _is_loose(block))
+    return blocks[first : max(ends) + 1]
+
+
+def _is_loose(block: Block) -> bool:
+    return block.element in CONTAINER_TAGS and not block.within & CONTENT
+
 
-    return [block for block in prose if block.pages <= body.pages or is_quoted(block)]
+def _without_link_lists(blocks: list[Block], body: Block) -> list[Block]:
+    """A block of links stays only if it looks like the `body` and has prose on both sides."""
+    prose = [index for index, block in enumerate(blocks) if not block.within & LINK]
+    return [block for block in blocks[prose[0] : prose[-1] + 1] if not block.within & LINK or block.look == body.look]
 
 
 def _blocks(tokens: list[Token], runs: Sequence[dict]) -> Iterator[Block]:
@@ -112,9 +149,18 @@ def _blocks(tokens: list[Token], runs: Sequence[dict]) -> Iterator[Block]:
         members[token.block, token.within & (HEADER | FURNITURE)].append((token, pages))
     for own in members.values():
         if text := " ".join("".join([token.text for token, _ in own]).split()):
-            longest = max(own, key=lambda pair: len(pair[0].text.strip()))[0]
-            pages = _median([(pages, len(token.text.strip())) for token, pages in own])
-            yield Block(text, pages, longest.look, longest.within)
+            yield _block(text, own)
+
+
+def _block(text: str, own: list[tuple[Token, int]]) -> Block:
+    if len(own) == 1:
+        token, pages = own[0]
+        return Block(text, pages, token.look, token.within)
+    tokens, spreads = zip(*own)
+    sizes = [len(token.text.strip()) for token in tokens]
+    longest = tokens[sizes.index(max(sizes))]
+    link = _median([(token.within & LINK, size) for token, size in zip(tokens, sizes)])
+    return Block(text, _median(list(zip(spreads, sizes))), longest.look, longest.within & ~LINK | link)
 
 
 def _median(weighted: list[tuple[int, int]]) -> int:
