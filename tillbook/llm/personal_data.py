@@ -5,6 +5,7 @@ cues such as "IBAN". A small parser for each kind then walks outwards from the a
 what lies between. No parser returns to text that it has consumed, so the work is linear in the length of the text.
 """
 
+import ipaddress
 import re
 import string
 from collections.abc import Callable, Iterator
@@ -23,6 +24,7 @@ ALPHANUMERIC = DIGITS | set(string.ascii_letters)
 MAILBOX = ALPHANUMERIC | set("._%+-")
 HOST_LABEL = ALPHANUMERIC | {"-"}
 PHONE = DIGITS | set(" ().-")
+IPV6 = frozenset(string.hexdigits + ":")
 URL = ALPHANUMERIC | set("-._~:/?#@!$&*+,;=%")
 SECRET = ALPHANUMERIC | set("-._~+/=!@#$%^&*")
 
@@ -32,6 +34,9 @@ NUMBER_LABEL = re.compile(r"\.?(?: (?:number|no|nr|id)\.?)?[ :#=]{1,4}", re.I)
 ASSIGNMENT = re.compile(r"""["']? ?[:=] ?["']?""")
 HOUSE_AND_NAME = re.compile(r"\b[0-9]{1,5}[A-Za-z]? (?:[A-Z][a-z]{1,20} ){1,3}\Z")
 SOCIAL_SECURITY_NUMBER = re.compile(r"(?!000|666|9)[0-9]{3}([ -]?)(?!00)[0-9]{2}\1(?!0000)[0-9]{4}")
+# How issuers print card numbers, and how North American phone numbers are written.
+CARD_LAYOUT = re.compile(r"(?<![\w.])[2-6][0-9]{3}([ -]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})\b")
+PHONE_LAYOUT = re.compile(r"(?<![\w.-])(?:\+1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[0-9]{3}[.-][0-9]{4}\b")
 
 
 class Span(NamedTuple):
@@ -71,14 +76,15 @@ def redacted(docs: DataFrame) -> DataFrame:
 
 
 def find_spans(text: str) -> list[Span]:
-    found, consumed = [], dict.fromkeys(KINDS, 0)
+    found, consumed, covered = [], dict.fromkeys(KINDS, 0), {}
     for last, (length, kinds) in _anchors().iter(text):
         anchor = last + 1 - length
         for kind in kinds:
-            if anchor >= consumed[kind]:
+            if anchor >= consumed[kind] and anchor >= covered.get(KINDS[kind].second_to, 0):
                 start, consumed[kind], valid = KINDS[kind].parse(text, anchor, last + 1, consumed[kind])
                 if valid:
                     found.append(Span(kind, start, consumed[kind]))
+                    covered[kind] = consumed[kind]
     return sorted(found, key=lambda span: (span.start, list(KINDS).index(span.kind)))
 
 
@@ -92,6 +98,12 @@ def _pieces_around_spans(text: str) -> Iterator[str]:
     yield text[position:]
 
 
+def _run_start(text: str, position: int, characters: frozenset[str], earliest: int) -> int:
+    while position > earliest and text[position - 1] in characters:
+        position -= 1
+    return position
+
+
 def _run_end(text: str, position: int, characters: frozenset[str]) -> int:
     while position < len(text) and text[position] in characters:
         position += 1
@@ -116,9 +128,7 @@ def _after(label: re.Pattern, text: str, cue: int, cue_end: int) -> int | None:
 
 
 def _email(text: str, at_sign: int, domain: int, consumed: int) -> Candidate:
-    start = at_sign
-    while start > consumed and text[start - 1] in MAILBOX:
-        start -= 1
+    start = _run_start(text, at_sign, MAILBOX, consumed)
     labels, end = _groups(text, domain, HOST_LABEL, ".")
     return (start, end, True) if start < at_sign and len(labels) > 1 else (consumed, consumed, False)
 
@@ -128,12 +138,35 @@ def _ip_address(text: str, start: int, *_: int) -> Candidate:
     return start, end, len(parts) == 4 and all(int(part.lstrip("0")[:4] or 0) <= 255 for part in parts)
 
 
+def _ipv6_address(text: str, colon: int, _: int, consumed: int) -> Candidate:
+    """Three groups and a digit are asked for, which spares scopes and slices in code, such as `a::b` and `1::2`."""
+    start = _run_start(text, colon, IPV6, consumed)
+    end = _run_end(text, colon, IPV6)
+    written = text[start:end]
+    in_a_word = text[start - 1 : start].isalnum() or text[end : end + 1].isalnum()
+    if in_a_word or sum(map(bool, written.split(":"))) < 3 or DIGITS.isdisjoint(written):
+        return start, end, False
+    try:
+        ipaddress.IPv6Address(written)
+    except ValueError:
+        return start, end, False
+    return start, end, True
+
+
 def _card(text: str, start: int, *_: int) -> Candidate:
     groups, end = _groups(text, start, DIGITS, " -")
     digits = "".join(groups)
     return start, end, 12 <= len(digits) <= 19 and _passes_luhn(digits)
 
 
+def _embedded_card(text: str, start: int, *_: int) -> Candidate:
+    """A card within a longer run of numbers, as when its expiry date follows it."""
+    match = CARD_LAYOUT.match(text, start)
+    if match and _passes_luhn("".join(filter(str.isdigit, match[0]))):
+        return start, match.end(), True
+    return start, _run_end(text, start, DIGITS), False
+
+
 def _passes_luhn(digits: str) -> bool:
     doubled = (sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
@@ -146,6 +179,16 @@ def _phone(text: str, plus: int, number: int, _: int) -> Candidate:
     return plus, number + len(written), 9 <= sum(character in DIGITS for character in written) <= 15
 
 
+def _local_phone(text: str, anchor: int, anchor_end: int, _: int) -> Candidate:
+    """A number that its layout or a cue gives away, though it lacks a country code or runs on into other digits."""
+    if match := PHONE_LAYOUT.match(text, anchor):
+        return anchor, match.end(), True
+    if text[anchor].isalpha() and (start := _after(NUMBER_LABEL, text, anchor, anchor_end)):
+        written = text[start : _run_end(text, start, PHONE)].rstrip(" ().-")
+        return start, start + len(written), 9 <= sum(character in DIGITS for character in written) <= 15
+    return anchor, max(anchor_end, _run_end(text, anchor, DIGITS)), False
+
+
 def _url(text: str, scheme: int, host: int, _: int) -> Candidate:
     address = text[host : _run_end(text, host, URL)].rstrip(".,;:!?")
     return scheme, host + len(address), bool(PERSONAL_URL.search(address))
@@ -196,8 +239,11 @@ def _access_key(text: str, start: int, *_: int) -> Candidate:
 
 
 class Kind(NamedTuple):
+    """A kind that is `second_to` another is not looked for within that one's spans."""
+
     parse: Parser
     anchors: tuple[str, ...]
+    second_to: str | None = None
 
 
 KINDS = {
@@ -212,6 +258,9 @@ KINDS = {
     "ssn": Kind(_social_security_number, ("ssn", "social security")),
     "secret": Kind(_secret, ("password", "passwd", "secret", "token", "api_key", "apikey")),
     "access_key": Kind(_access_key, ("AKIA",)),
+    "ipv6": Kind(_ipv6_address, (":",)),
+    "embedded_card": Kind(_embedded_card, tuple(string.digits), second_to="card"),
+    "local_phone": Kind(_local_phone, (*"+(", *string.digits, "phone", "telephone", "tel", "fax"), second_to="phone"),
 }
 
 
