@@ -4,12 +4,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparison import as_tuples, sorted_tuples
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, prose, with_clashes
 from tillbook.llm import decontamination, jobs
-from tillbook.llm.decontamination import align, find_leaks
+from tillbook.llm.decontamination import Index, Rules, align, find_leaks
 
 ITEM_COLUMNS = "item_id BIGINT, text STRING"
 ITEMS = [(n, prose(500 + n, 36, "south")) for n in range(6)]
@@ -64,6 +65,18 @@ def test_an_item_in_every_document_and_one_made_of_a_template_are_still_found(sp
     assert sorted_tuples(leaks.select("doc_id", "item_id")) == [*((n, 0) for n in range(60)), (60, 104)]
 
 
+@pytest.mark.parametrize("postings_at_a_time", [10**6, 100])
+@pytest.mark.parametrize("questions", [50, 51, 120])
+def test_a_passage_is_found_however_many_items_share_it(monkeypatch, questions, postings_at_a_time):
+    monkeypatch.setattr(decontamination, "POSTINGS_AT_A_TIME", postings_at_a_time)
+    passage = prose(700, 60, "south")
+    items = [f"{passage} {prose(800 + n, 12, 'east')}" for n in range(questions)]
+    index = Index.of(pa.table({"item_id": range(questions), "text": items}), Rules())
+    quoted = [passage, edited(passage, *range(5, 60, 6)), *(" ".join(passage.split()[:words]) for words in (13, 12, 4))]
+    leaks = index.leaks([around(n, text) for n, text in enumerate(quoted)], np.ones(len(index.seeds), bool))
+    assert sorted(leak[:2] for leak in leaks) == [(text, item) for text in range(3) for item in range(questions)]
+
+
 def test_odd_rows(spark):
     first, second = ITEMS[0][1], ITEMS[1][1]
     rows = [*ODD_ROWS, (8, f"{LONG_TEXT} {first} {LONG_TEXT} {first}"), (None, second), (None, second)]

@@ -28,8 +28,10 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 ALWAYS_RARE_DOCUMENTS = 10
 # An item that leaked very often has no rare n-grams left, so this many common ones close together count as a rare one.
 COMMON_SEEDS_NEEDED = 3
-# An n-gram that occurs more often than this among the items is their template. It seeds only items with nothing else.
-MAX_ITEMS_PER_SEED = 50
+# An n-gram that occurs more often than this among the items is their template. On its own it seeds only the items that
+# have nothing else. A long run of such n-grams, like a passage that many questions are about, seeds them all.
+TEMPLATE_OCCURRENCES = 50
+POSTINGS_AT_A_TIME = 1_000_000
 
 BLOCK_CHARACTERS = 4_000_000
 FILTER_BITS = 22
@@ -111,7 +113,10 @@ def _leaks_of_block(texts: DataFrame, index: Index) -> DataFrame:
 
 @dataclass(frozen=True)
 class Index:
-    """A block of items. The n-gram `seeds[i]` starts at the words `postings[bounds[i]:bounds[i + 1]]` of `words`."""
+    """A block of items. The n-gram `seeds[i]` starts at the words `postings[bounds[i]:bounds[i + 1]]` of `words`.
+
+    Outside a long run, only the first `lone_postings[i]` of them are followed.
+    """
 
     rules: Rules
     item_ids: list[int | None]
@@ -119,21 +124,21 @@ class Index:
     seeds: np.ndarray
     bounds: np.ndarray
     postings: np.ndarray
+    lone_postings: np.ndarray
     may_be_seed: np.ndarray
 
     @classmethod
     def of(cls, items: pa.Table, rules: Rules) -> Index:
         words = split_words(texts_of(items["text"]), LETTERS_AND_DIGITS)
         hashes, firsts = ngrams(words, rules.seed_words)
-        _, inverse, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        telling, owners = counts[inverse] <= MAX_ITEMS_PER_SEED, words.owners[firsts]
-        usable = np.flatnonzero(telling | ~np.isin(owners, owners[telling]))
-        usable = usable[np.argsort(hashes[usable])]
-        seeds, starts = np.unique(hashes[usable], return_index=True)
+        seeds, inverse, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        telling, owners = counts[inverse] <= TEMPLATE_OCCURRENCES, words.owners[firsts]
+        lone = telling | ~np.isin(owners, owners[telling])
+        bounds, postings = np.cumulative_sum(counts, include_initial=True), firsts[np.lexsort((~lone, inverse))]
+        lone_postings = np.bincount(inverse[lone], minlength=len(seeds))
         may_be_seed = np.zeros(2**FILTER_BITS, bool)
         may_be_seed[seeds >> (64 - FILTER_BITS)] = True
-        bounds = np.append(starts, len(usable))
-        return cls(rules, items["item_id"].to_pylist(), words, seeds, bounds, firsts[usable], may_be_seed)
+        return cls(rules, items["item_id"].to_pylist(), words, seeds, bounds, postings, lone_postings, may_be_seed)
 
     def seeds_by_text(self, texts: list[str]) -> np.ndarray:
         """The number of each seed, once for each text that has it."""
@@ -168,9 +173,27 @@ class Index:
     def _passages(self, words: Words, rare: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """The text, item, first word and end of each cluster of hits with enough evidence, and some room around it."""
         seeds, positions = self._hits(words)
-        if not len(seeds):
+        fan_out = self._fan_out(seeds, positions, words.owners[positions])
+        hits, texts = np.stack([seeds, positions, fan_out])[:, fan_out > 0], words.owners[positions[fan_out > 0]]
+        if not len(texts):
             return
-        fan_out = self.bounds[seeds + 1] - self.bounds[seeds]
+        turns = np.cumsum(np.bincount(texts, hits[-1]))[texts] // POSTINGS_AT_A_TIME
+        for part in np.split(hits, np.flatnonzero(np.diff(turns)) + 1, axis=1):
+            yield from self._clusters(words, rare, *part)
+
+    def _fan_out(self, seeds: np.ndarray, positions: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """How many postings each hit follows. A run is long if it has the hits of the shortest copy that can count."""
+        fan_out, every = self.lone_postings[seeds], self.bounds[seeds + 1] - self.bounds[seeds]
+        template, reach = np.flatnonzero(every > TEMPLATE_OCCURRENCES), self.rules.sufficient_words
+        places = positions[template] + reach * texts[template]
+        nearby = np.searchsorted(places, places + reach, "right") - np.searchsorted(places, places - reach)
+        in_long_run = template[nearby > self.rules.necessary_words - self.rules.seed_words]
+        fan_out[in_long_run] = every[in_long_run]
+        return fan_out
+
+    def _clusters(
+        self, words: Words, rare: np.ndarray, seeds: np.ndarray, positions: np.ndarray, fan_out: np.ndarray
+    ) -> Iterator[tuple[int, int, int, int]]:
         items = self.words.owners[self.postings[ranges(self.bounds[seeds], fan_out)]]
         order = np.argsort(items, kind="stable")
         items, seeds, positions = items[order], np.repeat(seeds, fan_out)[order], np.repeat(positions, fan_out)[order]
