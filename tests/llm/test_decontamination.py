@@ -2,6 +2,7 @@
 
 import random
 import re
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from tests.comparison import as_tuples, sorted_tuples
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, prose, with_clashes
 from tillbook.llm import decontamination, jobs
-from tillbook.llm.decontamination import Index, Rules, align, find_leaks
+from tillbook.llm.decontamination import Index, Rules, find_leaks, pieces
 
 ITEM_COLUMNS = "item_id BIGINT, text STRING"
 ITEMS = [(n, prose(500 + n, 36, "south")) for n in range(6)]
@@ -20,6 +21,13 @@ def around(seed: int, passage: str) -> str:
     return f"{prose(seed, 60)} {passage} {prose(seed + 1, 60)}"
 
 
+def leaks_of(item: str, text: str) -> list[tuple[float, str]]:
+    """The similarity and the passage of the copy in one text, if there is one."""
+    index = Index.of(pa.table({"item_id": [0], "text": [item]}), Rules())
+    found = index.leaks([text], np.ones(len(index.seeds), bool))
+    return [(similarity, text[start:end]) for *_, similarity, start, end in found]
+
+
 def textbook_score(item: list[int], passage: list[int]) -> int:
     table = [[0] * (len(passage) + 1) for _ in range(len(item) + 1)]
     for i, wanted in enumerate(item):
@@ -33,7 +41,7 @@ def test_the_alignment_is_smith_watermans():
     draw = random.Random(4)
     for _ in range(300):
         item, passage = (draw.choices(range(5), k=draw.randint(1, most)) for most in (12, 40))
-        score, start, end = align(np.array(item), np.array(passage))
+        score, start, end = next(pieces(np.array(item), np.array(passage), 1), (0, 0, 0))
         assert score == textbook_score(item, passage) == textbook_score(item, passage[start:end])
 
 
@@ -58,6 +66,41 @@ def test_edited_copies_are_found_and_clean_texts_are_not(spark, monkeypatch, blo
     assert (similarity, rows[0][1][start:end] + ".") == (1, ITEMS[0][1])
 
 
+@pytest.mark.parametrize(
+    "respell",
+    [
+        lambda text: unicodedata.normalize("NFD", text),
+        lambda text: unicodedata.normalize("NFD", text).encode("ascii", "ignore").decode(),
+        lambda text: re.sub(r"\B", "\N{SOFT HYPHEN}", text),
+        lambda text: re.sub("[a-z]", lambda letter: chr(ord(letter[0]) + 0xFEE0), text),
+    ],
+    ids=["decomposed accents", "no accents", "soft hyphens", "full width"],
+)
+def test_another_spelling_is_the_same_text_and_keeps_its_own_offsets(respell):
+    item = ITEMS[0][1].rstrip(".")
+    text = respell(prose(1, 24, "south")) + f" {respell(item)}. {prose(2)}"
+    assert leaks_of(item, text) == [(1, respell(item))]
+
+
+def test_a_script_without_spaces_is_compared_by_character():
+    item = "".join(chr(0x4E00 + code) for code in random.Random(1).choices(range(500), k=60))
+    assert leaks_of(item, f"今天天气很好{item}请认真作答") == [(1, item)]
+    assert leaks_of(item, f"{item[:20]}猫{item[21:40]}，{item[42:]}")[0][0] > 0.9
+    assert leaks_of(item, f"今天天气很好{item[:20]}") == []
+
+
+def test_a_copy_without_three_adjacent_words_is_found():
+    assert [similarity for similarity, _ in leaks_of(ITEMS[0][1], edited(ITEMS[0][1], *range(2, 36, 3)))] == [37 / 72]
+
+
+def test_moved_sentences_add_up_but_two_stock_phrases_do_not():
+    words = ITEMS[0][1].rstrip(".").split()
+    moved = " ".join([*words[24:], *words[12:24], *words[:12]]).rstrip(".")
+    assert leaks_of(ITEMS[0][1], around(1, moved)) == [(68 / 72, moved)]
+    assert leaks_of(ITEMS[0][1], around(1, " ".join([*words[20:28], *words[:8]]))) == []
+    assert leaks_of(ITEMS[0][1], around(1, " ".join(words[:12] * 3))) == []
+
+
 def test_an_item_in_every_document_and_one_made_of_a_template_are_still_found(spark):
     items = [ITEMS[0], *((100 + n, f"which of the following is thing{n} of kind{n}") for n in range(80))]
     rows = [(n, around(n, edited(ITEMS[0][1], 7))) for n in range(60)] + [(60, around(1, items[5][1]))]

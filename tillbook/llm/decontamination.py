@@ -2,8 +2,11 @@
 
 The benchmark is the small side of the join, and is broadcast in blocks of bounded size, so the corpus is never
 shuffled. For each block, one pass counts in how many documents each of its n-grams occurs. A second pass looks up every
-n-gram of the corpus and aligns the passages around the rare ones with their items, word by word and ignoring case and
-punctuation. That scores copies in which words were replaced, added or left out.
+n-gram of the corpus and aligns the passages around the rare ones with their items, word by word and ignoring case,
+accents and punctuation. That scores copies in which words were replaced, added or left out, or sentences were moved.
+
+Seeds come in two shapes: adjacent words, and the same number with a gap before the last. The second finds copies that
+were edited so densely that no run of the first is left.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +24,15 @@ from tillbook.distributed.frames import small_table, stacked
 from tillbook.distributed.ordering import Running, sliced, with_running
 from tillbook.llm.documents import KEY, keyed
 from tillbook.llm.tasks import Columns, map_batches, stored, texts_of
-from tillbook.llm.words import LETTERS_AND_DIGITS, Words, ngrams, ranges, split_words
+from tillbook.llm.words import UNSPACED, Words, code_points, loose_folding, members, ngrams, ranges, split_words
 
-MATCH, MISMATCH, GAP = 2, -1, -1
+MATCH, MISMATCH, GAP, MOVE = 2, -1, -1, -2
+# A piece that was moved counts if it scores like five copied words.
+MIN_PIECE_SCORE = 5 * MATCH
+# Scripts without spaces are aligned by character, and so many characters are as much evidence as a word.
+CHARACTERS_PER_WORD = 3
+# What stands for the hash of a word that a piece has taken, so that it matches no other.
+USED_IN_ITEM, USED_IN_PASSAGE = 2**62, 2**62 + 1
 
 # An n-gram is common if it is in more documents than this and than the stated share of them.
 ALWAYS_RARE_DOCUMENTS = 10
@@ -44,7 +54,8 @@ LEAK_COLUMNS = "doc_id long, text_hash long, item_id long, score int, similarity
 class Rules:
     """What counts as a leak. An alignment must score like `min_similarity` of the item copied word for word.
 
-    `sufficient_words` copied words are always enough, and fewer than `necessary_words` only if they are the whole item.
+    `sufficient_words` copied words in one piece are always enough, and fewer than `necessary_words` only if they are
+    the whole item.
     """
 
     seed_words: int = 3
@@ -53,9 +64,19 @@ class Rules:
     necessary_words: int = 8
     sufficient_words: int = 13
 
-    def score_needed(self, item_words: int) -> int:
-        words = min(max(self.min_similarity * item_words, self.necessary_words), self.sufficient_words, item_words)
-        return math.ceil(MATCH * words)
+    def scores_needed(self, length: int, unspaced: int) -> tuple[int, int]:
+        """For one piece and for several, of an item of `length` words of which `unspaced` are single characters."""
+        scale = 1 + (CHARACTERS_PER_WORD - 1) * min(unspaced / max(length, 1), 1)
+        words = min(max(self.min_similarity * length, scale * self.necessary_words), length)
+        return math.ceil(MATCH * min(words, scale * self.sufficient_words)), math.ceil(MATCH * words)
+
+
+class Alignment(NamedTuple):
+    """How well the words of a passage from `start` up to `end` match some part of an item."""
+
+    score: int
+    start: int
+    end: int
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -120,6 +141,7 @@ class Index:
 
     rules: Rules
     item_ids: list[int | None]
+    scores_needed: list[tuple[int, int]]
     words: Words
     seeds: np.ndarray
     bounds: np.ndarray
@@ -129,8 +151,11 @@ class Index:
 
     @classmethod
     def of(cls, items: pa.Table, rules: Rules) -> Index:
-        words = split_words(texts_of(items["text"]), LETTERS_AND_DIGITS)
-        hashes, firsts = ngrams(words, rules.seed_words)
+        texts = texts_of(items["text"])
+        words = split_words(texts, loose_folding())
+        unspaced = (members(UNSPACED).take(code_points(text)).sum() for text in texts)
+        needed = list(map(rules.scores_needed, np.diff(words.bounds), unspaced))
+        hashes, firsts = map(np.concatenate, zip(*_seed_shapes(words, rules)))
         seeds, inverse, counts = np.unique(hashes, return_inverse=True, return_counts=True)
         telling, owners = counts[inverse] <= TEMPLATE_OCCURRENCES, words.owners[firsts]
         lone = telling | ~np.isin(owners, owners[telling])
@@ -138,37 +163,39 @@ class Index:
         lone_postings = np.bincount(inverse[lone], minlength=len(seeds))
         may_be_seed = np.zeros(2**FILTER_BITS, bool)
         may_be_seed[seeds >> (64 - FILTER_BITS)] = True
-        return cls(rules, items["item_id"].to_pylist(), words, seeds, bounds, postings, lone_postings, may_be_seed)
+        item_ids = items["item_id"].to_pylist()
+        return cls(rules, item_ids, needed, words, seeds, bounds, postings, lone_postings, may_be_seed)
 
     def seeds_by_text(self, texts: list[str]) -> np.ndarray:
         """The number of each seed, once for each text that has it."""
-        words = split_words(texts, LETTERS_AND_DIGITS)
+        words = split_words(texts, loose_folding())
         seeds, positions = self._hits(words)
-        return np.unique(np.stack([seeds, words.owners[positions]]), axis=1)[0]
+        return np.unique(seeds * len(texts) + words.owners[positions]) // len(texts)
 
     def leaks(self, texts: list[str], rare: np.ndarray) -> list[tuple]:
         """The index of the text followed by the values of `LEAK`, for each text and item that align well enough."""
-        words, best = split_words(texts, LETTERS_AND_DIGITS), {}
+        words, best = split_words(texts, loose_folding()), {}
         for text, item, start, end in self._passages(words, rare):
             wanted = self.words.hashes[self.words.bounds[item] : self.words.bounds[item + 1]]
-            passage, needed = words.hashes[start:end], self.rules.score_needed(len(wanted))
-            if (text, item) in best:
-                needed = best[text, item][2] + 1
-            if MATCH * sum(map(set(passage.tolist()).__contains__, wanted.tolist())) < needed:
-                continue
-            score, first, stop = align(wanted, passage)
-            if score >= needed:
+            to_beat = best[text, item][2] if (text, item) in best else 0
+            needed = (max(score, to_beat + 1) for score in self.scores_needed[item])
+            if found := _copy_of(wanted, words.hashes[start:end], *needed):
+                score, first, stop = found
                 span = words.starts[start + first], words.ends[start + stop - 1]
                 best[text, item] = (text, self.item_ids[item], score, score / (MATCH * len(wanted)), *span)
         return list(best.values())
 
     def _hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The number of each seed that occurs, and the word at which it does."""
-        hashes, firsts = ngrams(words, self.rules.seed_words)
-        likely = np.flatnonzero(self.may_be_seed.take((hashes >> (64 - FILTER_BITS)).view(np.int64)))
-        seeds = np.searchsorted(self.seeds, hashes[likely]).clip(max=len(self.seeds) - 1)
-        found = self.seeds[seeds] == hashes[likely]
-        return seeds[found], firsts[likely[found]]
+        """The number of each seed that occurs, and the word at which it does, in the order of the words."""
+        hits = []
+        for hashes, firsts in _seed_shapes(words, self.rules):
+            likely = np.flatnonzero(self.may_be_seed.take((hashes >> (64 - FILTER_BITS)).view(np.int64)))
+            seeds = np.searchsorted(self.seeds, hashes[likely]).clip(max=len(self.seeds) - 1)
+            found = self.seeds[seeds] == hashes[likely]
+            hits.append((seeds[found], firsts[likely[found]]))
+        seeds, positions = np.hstack(hits)
+        order = np.argsort(positions, kind="stable")
+        return seeds[order], positions[order]
 
     def _passages(self, words: Words, rare: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """The text, item, first word and end of each cluster of hits with enough evidence, and some room around it."""
@@ -186,7 +213,8 @@ class Index:
         fan_out, every = self.lone_postings[seeds], self.bounds[seeds + 1] - self.bounds[seeds]
         template, reach = np.flatnonzero(every > TEMPLATE_OCCURRENCES), self.rules.sufficient_words
         places = positions[template] + reach * texts[template]
-        nearby = np.searchsorted(places, places + reach, "right") - np.searchsorted(places, places - reach)
+        distinct = np.unique(places)
+        nearby = np.searchsorted(distinct, places + reach, "right") - np.searchsorted(distinct, places - reach)
         in_long_run = template[nearby > self.rules.necessary_words - self.rules.seed_words]
         fan_out[in_long_run] = every[in_long_run]
         return fan_out
@@ -201,18 +229,38 @@ class Index:
 
         apart = (np.diff(items) != 0) | (np.diff(texts) != 0) | (np.diff(positions) > reach[1:])
         firsts, lasts = np.flatnonzero(np.append(True, apart)), np.flatnonzero(np.append(apart, True))
-        enough = np.add.reduceat(np.where(rare[seeds], COMMON_SEEDS_NEEDED, 1), firsts) >= COMMON_SEEDS_NEEDED
+        elsewhere = np.append(True, apart | (np.diff(positions) > 0))
+        enough = np.add.reduceat(np.where(rare[seeds], COMMON_SEEDS_NEEDED, elsewhere), firsts) >= COMMON_SEEDS_NEEDED
         firsts, lasts = firsts[enough], lasts[enough]
         starts = np.maximum(positions[firsts] - reach[firsts], words.bounds[texts[firsts]])
         ends = np.minimum(positions[lasts] + reach[lasts], words.bounds[texts[lasts] + 1])
         yield from zip(texts[firsts].tolist(), items[firsts].tolist(), starts.tolist(), ends.tolist())
 
 
-def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The Smith-Waterman score of two word sequences, and the start and end of that alignment in the passage."""
-    score, item_end, end = _best_cell(item, passage)
-    _, _, length = _best_cell(item[:item_end][::-1], passage[:end][::-1])
-    return score, end - length, end
+def _seed_shapes(words: Words, rules: Rules) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return (ngrams(words, rules.seed_words, skip) for skip in (0, 1))
+
+
+def _copy_of(item: np.ndarray, passage: np.ndarray, in_one: int, in_several: int) -> tuple[int, int, int] | None:
+    """The score, start and end of a copy, if its best piece scores `in_one` or all its pieces `in_several`."""
+    if MATCH * sum(map(set(passage.tolist()).__contains__, item.tolist())) < in_one:
+        return None
+    if not (found := list(pieces(item, passage, min(in_one, MIN_PIECE_SCORE)))):
+        return None
+    score = sum(piece.score for piece in found) + MOVE * (len(found) - 1)
+    if found[0].score < in_one and score < in_several:
+        return None
+    return score, min(piece.start for piece in found), max(piece.end for piece in found)
+
+
+def pieces(item: np.ndarray, passage: np.ndarray, min_score: int) -> Iterator[Alignment]:
+    """The Smith-Waterman alignment of two sequences of word hashes, then that of the words it leaves, and so on."""
+    item, passage = item.copy(), passage.copy()
+    while (best := _best_cell(item, passage))[0] >= max(min_score, 1):
+        score, item_end, end = best
+        _, item_length, length = _best_cell(item[:item_end][::-1], passage[:end][::-1])
+        yield Alignment(score, end - length, end)
+        item[item_end - item_length : item_end], passage[end - length : end] = USED_IN_ITEM, USED_IN_PASSAGE
 
 
 def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:

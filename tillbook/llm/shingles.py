@@ -9,7 +9,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-from tillbook.llm.words import NOT_SPACE, ngrams, split_words
+from tillbook.llm.words import NOT_SPACE, folding, ngrams, split_words
 
 # A code point that Unicode promises never to assign.
 FILLER = " \uffff"
@@ -17,7 +17,7 @@ FILLER = " \uffff"
 
 def hashed_shingles(texts: Sequence[str], length: int) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hash of every shingle, repeats included, and the index of its text."""
-    words = split_words([_filled(text, length) for text in texts], NOT_SPACE)
+    words = split_words([_filled(text, length) for text in texts], folding(NOT_SPACE))
     hashes, firsts = ngrams(words, length)
     return hashes, words.owners[firsts]
 

@@ -1,6 +1,7 @@
 """Words and word n-grams of a batch of texts, as flat arrays of 64-bit hashes."""
 
 import sys
+import unicodedata
 from collections.abc import Sequence
 from functools import cache
 from typing import NamedTuple
@@ -13,6 +14,14 @@ LETTERS = r"[\p{L}\p{M}]"
 LETTERS_AND_DIGITS = r"[\p{L}\p{M}\p{N}]"
 NOT_SPACE = r"[^\p{White_Space}\x1c-\x1f]"
 
+# Combining accents and invisible characters such as the soft hyphen; and the scripts that are written without spaces.
+DECORATIONS = r"[\p{Script=Inherited}\p{Cf}]"
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
+# In a folding table: the flag of a character that is a word by itself, and the code of one that is passed over.
+ALONE = 2**30
+IGNORED = 2**31
+
 BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE_BASE = np.uint64(pow(int(BASE), -1, 2**64))
 
@@ -50,6 +59,20 @@ def folding(characters: str) -> np.ndarray:
     return table * members(characters)
 
 
+@cache
+def loose_folding() -> np.ndarray:
+    """The `folding` of letters and digits, blind to `DECORATIONS` and width too, with `UNSPACED` ones standing alone."""
+    exact, decoration = folding(LETTERS_AND_DIGITS), members(DECORATIONS)
+    table = exact.copy()
+    for code in np.flatnonzero(members(r"\P{Decomposition_Type=None}") & (exact != 0)):
+        bare = [part for part in map(ord, unicodedata.normalize("NFKD", chr(code))) if not decoration[part]]
+        if len(bare) == 1:
+            table[code] = exact[bare[0]]
+    table[members(UNSPACED) & (table != 0)] |= ALONE
+    table[decoration] = IGNORED
+    return table
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, so that every bit depends on all the others."""
     values = (values ^ (values >> 32)) * BASE
@@ -57,31 +80,41 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 32)
 
 
-def split_words(texts: Sequence[str], characters: str) -> Words:
-    """The runs of `characters` in each text, ignoring case. Starts and ends count code points within the text."""
-    codes = folding(characters).take(code_points(" ".join(["", *texts, ""])))
+def split_words(texts: Sequence[str], table: np.ndarray) -> Words:
+    """The words of each text by a folding `table`. Starts and ends count code points within the text as it was given."""
+    codes = table.take(code_points(" ".join(["", *texts, ""])))
+    if len(ignored := np.flatnonzero(codes == IGNORED)):
+        codes = np.delete(codes, ignored)
     inside = codes != 0
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
+    joining = inside & (codes < ALONE)
+    parted = ~(joining[:-1] & joining[1:])
+    starts, ends = np.flatnonzero(parted & inside[1:]) + 1, np.flatnonzero(parted & inside[:-1]) + 1
     # A polynomial in the characters, weighted by position in the batch and then shifted back to the word's start.
     weighted = np.cumprod(np.broadcast_to(BASE, len(codes)))
     weighted *= codes
     shifts = np.cumprod(_INVERSE_BASE ** np.diff(starts, prepend=0).astype(np.uint64))
     hashes = mixed(np.add.reduceat(weighted, starts) * shifts)
 
+    if len(ignored):
+        gaps = ignored - np.arange(len(ignored))
+        starts, ends = (edges + np.searchsorted(gaps, edges, "right") for edges in (starts, ends))
     text_starts = np.cumsum([1, *(len(text) + 1 for text in texts)])
     bounds = np.searchsorted(starts, text_starts)
     owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
     return Words(hashes, owners, starts - text_starts[owners], ends - text_starts[owners], bounds)
 
 
-def ngrams(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every run of `length` words within one text, and the index of its first word."""
-    count = max(len(words.hashes) - length + 1, 0)
-    hashes = words.hashes[:count]
-    for offset in range(1, length):
+def ngrams(words: Words, length: int, skip: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every run of `length` words within one text, and the index of its first word.
+
+    With `skip`, so many words of any kind stand before the last. Runs with different skips have different hashes.
+    """
+    span = length - 1 + skip
+    count = max(len(words.hashes) - span, 0)
+    hashes = words.hashes[:count] + np.uint64(skip)
+    for offset in [*range(1, length - 1), span][: length - 1]:
         hashes = hashes * BASE + words.hashes[offset : offset + count]
-    firsts = np.flatnonzero(words.owners[:count] == words.owners[length - 1 :])
+    firsts = np.flatnonzero(words.owners[:count] == words.owners[span:])
     return mixed(hashes[firsts]), firsts
 
 
