@@ -116,6 +116,43 @@ def test_unique_boilerplate_around_an_article_goes(page):
     assert extract_text(page, [], 1)[0] == "Title\nThe whole story"
 
 
+STORY = "<p>The whole story, which is told at some length.</p>"
+TEASER = "<article><h3><a href=x>Other</a></h3><p>Read on</p></article>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<article class="post category-social tag-cookies"><h2>Title</h2>{STORY}</article>',
+        f'<div class="content-sidebar-wrap"><div><h1>Title</h1>{STORY}</div><div class="sidebar">x</div></div>Top',
+        f'<header><h1>Site</h1></header><form id="page"><nav>x</nav><h1>Title</h1>{STORY}<label>Name</label></form>',
+        f'<div class="post"><div class="post-header"><h1>Title</h1>By Ann</div>{STORY}</div>',
+        f"<article><header><h2>Title</h2><h3>By Ann</h3></header>{STORY}</article>",
+        f"<main><h1>Title</h1>{STORY}<section>{TEASER * 3}</section></main>",
+        f"{TEASER}<article><h1>Title</h1>{STORY}</article>{TEASER}",
+        f"<main><h1>Title</h1><article>{STORY}</article><p>{prose(1)}</main>",
+        f"<article><h1>Title</h1>{STORY}<video>Your browser is too old</video></article>",
+        f"<h1>Title</h1>{STORY}<h3>12 Comments</h3><p>{prose(1)}",
+        f"<article><h1>Title</h1>{STORY}<h2>Kommentare (1)</h2><p>Nice post</article>",
+    ],
+)
+def test_wrappers_hide_no_article_and_teasers_and_unmarked_comments_go(page):
+    assert extract_text(page, [], 1)[0] == "Title\nThe whole story, which is told at some length."
+
+
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        ('<div class="banner"><h1>Site</h1>Motto</div><p>A longer story than that', "A longer story than that"),
+        ('<div class="banner"><h1>Site</h1>Motto</div><article></article>', ""),
+        ("<nav><h1>Menu</h1>Home</nav><div hidden><h1>Later</h1></div>", ""),
+        ("<article><p>Syntax.<h2>Comments</h2><p>Use #.", "Syntax.\nComments\nUse #."),
+    ],
+)
+def test_a_heading_alone_makes_neither_a_wrapper_nor_comments(page, expected):
+    assert extract_text(page, [], 1)[0] == expected
+
+
 @pytest.mark.parametrize("unit", ["<", "<a ", "<div>", "</x>", "<!--", "<script>", '<a b="', "<main><h1>", "<p><b>"])
 def test_broken_markup_takes_linear_time(unit):
     assert extract_text("<p>kept</p>" + unit * 100_000, [], 1)[0].startswith("kept")

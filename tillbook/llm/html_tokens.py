@@ -5,7 +5,7 @@ The scanner forgives what browsers forgive, such as unclosed and stray tags, and
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import takewhile
@@ -32,7 +32,10 @@ BLOCK_TAGS = frozenset(
 )
 # Elements that end where the next of their kind begins.
 LIST_TAGS = frozenset("dd dt li td th tr".split())
-FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
+FURNITURE_TAGS = frozenset(
+    "aside audio button canvas datalist dialog fieldset footer form label menu nav object select svg template "
+    "video".split()
+)
 # Words in a class, id or role by which authors mark what is not the article.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
@@ -44,21 +47,27 @@ HEADER_NAMES = frozenset(["header", "masthead"])
 # Elements that only group others, and the words by which authors name the one that holds the article.
 CONTAINER_TAGS = frozenset(["body", "div", "section"])
 CONTENT_NAMES = frozenset("article content entry main post story".split())
-# What follows one of these in a name, as in "has-sidebar", is not what the element itself is.
-QUALIFIERS = frozenset(["has", "no", "with", "without"])
+# What follows one of these in a name, as in "has-sidebar" or "tag-cookies", is not what the element itself is.
+QUALIFIERS = frozenset(["category", "has", "no", "tag", "with", "without"])
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Flags for what a token is `within`, by the markup.
 LINK, HEADER, FURNITURE, MAIN, ARTICLE, CONTENT = 1, 2, 4, 8, 16, 32
+# Furniture that, unlike a form or a named container, is never wrapped around a whole page.
+SURE_FURNITURE = 64
 
 
 class Token(NamedTuple):
-    """Decoded `text` in the page's `block` with this number, whose element and class are its `look`."""
+    """Decoded `text` in the page's `block` with this number, whose element and class are its `look`.
+
+    `article` counts the page's outermost articles from 1, and is 0 outside them.
+    """
 
     text: str
     block: int
     look: str
     within: int
+    article: int
 
 
 class Tag(NamedTuple):
@@ -72,17 +81,22 @@ class Tag(NamedTuple):
 
 @dataclass(slots=True)
 class Element:
-    """An open element. `block` is the tag of the innermost block that it is, or is in."""
+    """An open element. `block` is the tag of the innermost block that it is, or is in.
+
+    Likewise `article` is the number of the outermost article, and `furniture` that of the innermost furniture.
+    """
 
     name: str
     block: Tag
-    within: int
+    within: int = 0
+    article: int = 0
+    furniture: int = 0
 
 
 def tokenize(page: str) -> list[Token]:
     """The visible text of a page in order. White space counts as a token only after other text of its block."""
     pieces = MARKUP.split(page)
-    tokens, block, elements = [], 0, OpenElements()
+    tokens, furniture, block, elements = [], [], 0, OpenElements()
     for written, text in zip([None, *pieces[2::3]], pieces[::3]):
         if written:
             tag = _read_tag(written) if len(written) < 200 else _read_tag.__wrapped__(written)
@@ -93,37 +107,72 @@ def tokenize(page: str) -> list[Token]:
                 elements.open(tag)
         if text and (not text.isspace() or (tokens and tokens[-1].block == block)):
             parent = elements.stack[-1]
-            tokens.append(Token(_unescape(text), block, parent.block.look, parent.within))
-    return tokens
+            tokens.append(Token(_unescape(text), block, parent.block.look, parent.within, parent.article))
+            furniture.append(parent.furniture)
+    return _unwrapped(tokens, furniture, elements.wrapper) if elements.wrapper else tokens
+
+
+def _unwrapped(tokens: list[Token], furniture: list[int], wrapper: int) -> list[Token]:
+    """The furniture around the headline is the page itself, if it has more prose than lies outside all furniture."""
+    prose = Counter()
+    for token, number in zip(tokens, furniture):
+        prose[number] += 0 if token.within & (LINK | HEADER) else len(token.text.strip())
+    if prose[wrapper] <= prose[0]:
+        return tokens
+    return [
+        token._replace(within=token.within & ~FURNITURE) if number == wrapper else token
+        for token, number in zip(tokens, furniture)
+    ]
 
 
 class OpenElements:
     """The elements around the current place in a page, outermost first."""
 
     def __init__(self) -> None:
-        self.stack = [Element("", _read_tag("body"), 0)]
+        self.stack = [Element("", _read_tag("body"))]
         self._counts: dict[str, int] = defaultdict(int)
-        self._found = 0
+        self._found = self._articles = self._titled_articles = self._furniture = 0
+        self._around_headline: int | None = None
+
+    @property
+    def wrapper(self) -> int | None:
+        """On a page with neither an article nor a main part, the number of the furniture around its first headline."""
+        return None if self._found or self._articles else self._around_headline
 
     def open(self, tag: Tag) -> None:
         around = self.stack[-1].block.name
         if tag.is_block and (around == "p" or (around == tag.name and around in LIST_TAGS)):
             self.close(around)
         parent = self.stack[-1]
-        element = Element(tag.name, tag if tag.is_block else parent.block, parent.within | tag.marks)
+        block = tag if tag.is_block else parent.block
+        element = Element(tag.name, block, parent.within | tag.marks, parent.article, parent.furniture)
         self.stack.append(element)
         self._counts[tag.name] += 1
+        if tag.marks & FURNITURE:
+            element.furniture = self._furniture = self._furniture + 1
+        if tag.marks & ARTICLE and not parent.article:
+            element.article = self._articles = self._articles + 1
         if tag.marks & MAIN:
             self._trust_wrappers(MAIN)
-        elif tag.name == "h1" and element.within & (MAIN | ARTICLE):
-            element.within &= ~HEADER
-            self._trust_wrappers(element.within & ARTICLE)
+        elif tag.name in HEADING_TAGS:
+            self._open_heading(element)
 
     def close(self, name: str) -> None:
         remaining = self._counts[name] - 1
         while self._counts[name] > remaining >= 0:
             self._counts[self.stack.pop().name] -= 1
 
+    def _open_heading(self, heading: Element) -> None:
+        """A header gives way to an article's first heading, and to a headline within the content."""
+        is_headline = heading.name == "h1"
+        if heading.article > self._titled_articles or (is_headline and heading.within & (MAIN | ARTICLE | CONTENT)):
+            heading.within &= ~HEADER
+            self._titled_articles = max(self._titled_articles, heading.article)
+        if is_headline:
+            self._trust_wrappers(heading.within & ARTICLE)
+            if self._around_headline is None and not heading.within & (HEADER | SURE_FURNITURE):
+                self._around_headline = heading.furniture
+
     def _trust_wrappers(self, landmark: int) -> None:
         """What holds the main part or the first article's headline is not furniture, be it a form or "has-sidebar"."""
         if landmark & ~self._found:
@@ -142,6 +191,7 @@ def _read_tag(written: str) -> Tag:
         LINK * (name == "a")
         | HEADER * (name == "header" or not names.isdisjoint(HEADER_NAMES))
         | FURNITURE * (name in FURNITURE_TAGS or hidden or not names.isdisjoint(FURNITURE_NAMES))
+        | SURE_FURNITURE * (hidden or (name in FURNITURE_TAGS and name != "form"))
         | MAIN * (name == "main" or attributes.get("role") == "main")
         | ARTICLE * (name == "article")
         | CONTENT * (name in CONTAINER_TAGS and not names.isdisjoint(CONTENT_NAMES))

@@ -5,6 +5,7 @@ a single page, are unique, so what is marked as furniture goes anyway. An articl
 stock line, so inside it a repeat goes only if nearly the whole site has it.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from operator import itemgetter
@@ -15,7 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import skew_join
-from tillbook.llm.html_tokens import ARTICLE, CONTAINER_TAGS, CONTENT, FURNITURE, HEADER, LINK, MAIN, Token, tokenize
+from tillbook.llm.html_tokens import (
+    CONTAINER_TAGS,
+    CONTENT,
+    FURNITURE,
+    HEADER,
+    HEADING_TAGS,
+    LINK,
+    MAIN,
+    Token,
+    tokenize,
+)
 from tillbook.llm.suffix_array import MAX_LENGTH, shared_runs, symbol
 from tillbook.llm.tasks import Columns, batch_function, map_batches, stored, texts_of
 from tillbook.sources.workspace import discard
@@ -27,17 +38,22 @@ SITE_WIDE_SHARE = 0.8
 SITE_WIDE_PAGES = 5
 TAGS_PER_TOKEN = 2
 
+# Headings above reader comments. The bare word is not enough, as an article may have a section about comments.
+COMMENT_WORDS = "comments?|responses?|repl(?:y|ies)|kommentare?|commentaires?|comentarios?"
+COMMENTS_HEADING = re.compile(rf"(?:\d+|no|reader|leave a) (?:{COMMENT_WORDS}):?|(?:{COMMENT_WORDS}) \(\d+\)", re.I)
+
 
 class Block(NamedTuple):
     """A paragraph, heading or cell, at least half of which is on `pages` pages.
 
-    It is `within` a link if half of it is. Its other flags and its `look` are those of its longest token.
+    It is `within` a link if half of it is. Its other flags, `look` and `article` are those of its longest token.
     """
 
     text: str
     pages: int
     look: str
     within: int
+    article: int
 
     @property
     def element(self) -> str:
@@ -80,7 +96,8 @@ def main_text(pages: DataFrame, min_run: int = 8) -> DataFrame:
 def extract_text(page: str, runs: Sequence[dict], host_pages: int) -> tuple[str, int, int]:
     """The main text, and the characters removed as repeats and by markup alone, given the page's `shared_runs`."""
     blocks = list(_blocks(tokenize(page), runs))
-    kept = _own_blocks([block for block in blocks if not block.within & (HEADER | FURNITURE)], host_pages)
+    unmarked = [block for block in blocks if not block.within & (HEADER | FURNITURE)]
+    kept = _own_blocks(_before_comments(unmarked), host_pages)
     removed = [0, 0]
     for sign, counted in ((1, blocks), (-1, kept)):
         for block in counted:
@@ -92,11 +109,9 @@ def _own_blocks(blocks: list[Block], host_pages: int) -> list[Block]:
     """Text is the page's own if it is on no more pages than the article is, which may have copies."""
     prose = [block for block in blocks if not block.within & LINK]
     site_wide = SITE_WIDE_SHARE * host_pages
-    for landmark in (ARTICLE, MAIN):
-        if any(block.within & landmark for block in prose):
-            article = [block for block in blocks if block.within & landmark]
-            copies = _median([(block.pages, len(block.text)) for block in article])
-            return [block for block in article if block.pages < max(site_wide, SITE_WIDE_PAGES, 2 * copies)]
+    if article := _marked_article(blocks):
+        copies = _median([(block.pages, len(block.text)) for block in article])
+        return [block for block in article if block.pages < max(site_wide, SITE_WIDE_PAGES, 2 * copies)]
     if not prose:
         return []
     body = max(prose, key=lambda block: len(block.text) / block.pages**2)
@@ -108,14 +123,49 @@ def _own_blocks(blocks: list[Block], host_pages: int) -> list[Block]:
     return _without_link_lists(_from_headline(_in_named_container(own, body), body), body)
 
 
-def _in_named_container(blocks: list[Block], body: Block) -> list[Block]:
-    """A container named like an article is believed if it holds the `body` and, with the headline, most prose."""
+def _prose_size(blocks: list[Block]) -> int:
+    return sum(len(block.text) for block in blocks if not block.within & LINK)
+
+
+def _before_comments(blocks: list[Block]) -> list[Block]:
+    """Comments start at their heading, if it follows prose. Right below a headline it is only their count."""
+    after_prose = False
+    for index, block in enumerate(blocks):
+        if block.element not in HEADING_TAGS:
+            after_prose |= block.element == "p" and block.text.endswith((".", "!", "?"))
+        elif block.element == "h1":
+            after_prose = False
+        elif after_prose and not block.within & LINK and COMMENTS_HEADING.fullmatch(block.text):
+            return blocks[:index]
+    return blocks
+
 
-    def prose_size(chosen: list[Block]) -> int:
-        return sum(len(block.text) for block in chosen if not block.within & LINK)
+def _marked_article(blocks: list[Block]) -> list[Block]:
+    """The page's articles with the headline of its main part, or else all of that part; in both cases without teasers.
 
+    Beside a main part that has the headline and most prose outside them, all articles with a heading are teasers.
+    Otherwise those are that open with a link and are under half as long as the longest.
+    """
+    articles = defaultdict(list)
+    for block in blocks:
+        articles[block.article].append(block)
+    around = [block for block in articles.pop(0, []) if block.within & MAIN]
+    sizes = {number: _prose_size(own) for number, own in articles.items()}
+    if not (longest := max(sizes.values(), default=0)):
+        return around if _prose_size(around) else []
+    headlines = [block for block in blocks if block.element == "h1" and (block.article or block.within & MAIN)]
+    outer = headlines[0] if headlines and not any(block.article for block in headlines) else None
+    titled = all(own[0].element in HEADING_TAGS or own[0].within & LINK for own in articles.values())
+    if outer and titled and _prose_size(around) > 2 * longest:
+        return around
+    full = {number for number, own in articles.items() if not own[0].within & LINK or 2 * sizes[number] >= longest}
+    return [block for block in blocks if block.article in full or block is outer]
+
+
+def _in_named_container(blocks: list[Block], body: Block) -> list[Block]:
+    """A container named like an article is believed if it holds the `body` and, with the headline, most prose."""
     named = [block for block in blocks if block.within & CONTENT or block.element == "h1"]
-    return named if body.within & CONTENT and 2 * prose_size(named) >= prose_size(blocks) else blocks
+    return named if body.within & CONTENT and 2 * _prose_size(named) >= _prose_size(blocks) else blocks
 
 
 def _from_headline(blocks: list[Block], body: Block) -> list[Block]:
@@ -155,12 +205,12 @@ def _blocks(tokens: list[Token], runs: Sequence[dict]) -> Iterator[Block]:
 def _block(text: str, own: list[tuple[Token, int]]) -> Block:
     if len(own) == 1:
         token, pages = own[0]
-        return Block(text, pages, token.look, token.within)
+        return Block(text, pages, token.look, token.within, token.article)
     tokens, spreads = zip(*own)
     sizes = [len(token.text.strip()) for token in tokens]
     longest = tokens[sizes.index(max(sizes))]
     link = _median([(token.within & LINK, size) for token, size in zip(tokens, sizes)])
-    return Block(text, _median(list(zip(spreads, sizes))), longest.look, longest.within & ~LINK | link)
+    return Block(text, _median(list(zip(spreads, sizes))), longest.look, longest.within & ~LINK | link, longest.article)
 
 
 def _median(weighted: list[tuple[int, int]]) -> int:
