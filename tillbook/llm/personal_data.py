@@ -27,12 +27,36 @@ PHONE = DIGITS | set(" ().-")
 IPV6 = frozenset(string.hexdigits + ":")
 URL = ALPHANUMERIC | set("-._~:/?#@!$&*+,;=%")
 SECRET = ALPHANUMERIC | set("-._~+/=!@#$%^&*")
+TOKEN = ALPHANUMERIC | set("-_")
+
+# How people spell out the signs of an email address to hide it from crawlers.
+SPELLED_AT = ("[at]", "(at)", "{at}")
+SPELLED_DOT = re.compile(r"\.| ?[\[({]dot[\])}] ?", re.I)
+# Words for a street, by where they stand: after its name, fused with the name's end, or before the name.
+STREET_WORDS = ("Street", "Avenue", "Road", "Lane", "Drive", "Boulevard", "St.", "Ave.", "Rd.", "Blvd.")
+STREET_ENDINGS = ("straße", "strasse", "str.", "gasse", "allee", "weg", "platz")
+STREET_PREFIXES = ("rue ", "avenue ", "boulevard ", "impasse ", "calle ", "avenida ", "plaza ", "paseo ")
+# How the access tokens of widely used services begin.
+TOKEN_PREFIXES = ("ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "AIza")
 
 # What makes a web address personal: a login, a home or profile page, or a parameter that identifies the visitor.
 PERSONAL_URL = re.compile(r"^[^/?#]*@|/~\w|/(?:users?|profiles?)/\w|[?&](?:user|uid|email|token|session)\w{0,8}=", re.I)
 NUMBER_LABEL = re.compile(r"\.?(?: (?:number|no|nr|id)\.?)?[ :#=]{1,4}", re.I)
 ASSIGNMENT = re.compile(r"""["']? ?[:=] ?["']?""")
-HOUSE_AND_NAME = re.compile(r"\b[0-9]{1,5}[A-Za-z]? (?:[A-Z][a-z]{1,20} ){1,3}\Z")
+NAME = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,20}"
+HOUSE = r"[0-9]{1,5}[A-Za-z]?\b"
+HOUSE_AND_NAME = re.compile(rf"\b{HOUSE} (?:[NSEW]\.? )?(?:(?:{NAME}|[0-9]{{1,3}}(?:st|nd|rd|th)) ){{1,3}}\Z")
+HOUSE_BEFORE, HOUSE_AFTER = re.compile(rf"\b{HOUSE}(?: bis)?,? \Z"), re.compile(rf",? {HOUSE}")
+NAME_BEFORE = re.compile(rf"\b(?:(?:{NAME}-){{1,3}}|{NAME}(?:(?<=\w{{3}}er) )?)\Z")
+NAME_AFTER = re.compile(rf"(?:(?:de|del|des|du|la|las|le|los) |[dl]['’]){{0,2}}{NAME}(?:[ -]{NAME}){{0,3}}")
+# What may follow a street: a flat, and then a town with its state and postcode or a postcode with its town.
+PLACE = re.compile(
+    rf"(?:,? (?:Apt|Suite|Unit)\.? {HOUSE})?"
+    rf"(?:, {NAME}(?: {NAME})?, [A-Z]{{2}} [0-9]{{5}}(?:-[0-9]{{4}})?\b|,? [0-9]{{4,5}} {NAME})?"
+)
+SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+]{1,19}\Z")
+IBAN_START = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11}| [A-Z0-9]{4} )")
+KEY_ARMOUR = re.compile(r"(?:[A-Z]{2,10} )?PRIVATE KEY-----(?:[\w\s+/=]*+-----END [A-Z ]+-----|(?:\s+[\w+/=]{40,})+)")
 SOCIAL_SECURITY_NUMBER = re.compile(r"(?!000|666|9)[0-9]{3}([ -]?)(?!00)[0-9]{2}\1(?!0000)[0-9]{4}")
 # How issuers print card numbers, and how North American phone numbers are written.
 CARD_LAYOUT = re.compile(r"(?<![\w.])[2-6][0-9]{3}([ -]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})\b")
@@ -127,12 +151,43 @@ def _after(label: re.Pattern, text: str, cue: int, cue_end: int) -> int | None:
     return match and match.end()
 
 
+def _before(pattern: re.Pattern, text: str, anchor: int, consumed: int) -> re.Match | None:
+    """The match, within a line's length, of a pattern that must end at the anchor."""
+    return pattern.search(text, max(consumed, anchor - 80), anchor)
+
+
 def _email(text: str, at_sign: int, domain: int, consumed: int) -> Candidate:
     start = _run_start(text, at_sign, MAILBOX, consumed)
     labels, end = _groups(text, domain, HOST_LABEL, ".")
     return (start, end, True) if start < at_sign and len(labels) > 1 else (consumed, consumed, False)
 
 
+def _written_email(text: str, sign: int, sign_end: int, consumed: int) -> Candidate:
+    """An address that the plain rule misses or cuts short, as it has spelled-out signs or letters beyond ASCII."""
+    spelled = sign_end - sign > 1
+    start = mailbox_end = sign - (spelled and text[sign - 1 : sign] == " ")
+    while start > consumed and (text[start - 1] in MAILBOX or _is_cased(text[start - 1])):
+        start -= 1
+    labels, end, position = 0, sign_end, sign_end + (spelled and text[sign_end : sign_end + 1] == " ")
+    while (stop := _label_end(text, position)) > position:
+        labels, end = labels + 1, stop
+        position = dot.end() if (dot := SPELLED_DOT.match(text, stop)) else stop
+    if start == mailbox_end or labels < 2:
+        return consumed, consumed, False
+    return start, end, not MAILBOX.issuperset(text[start:end].replace("@", ""))
+
+
+def _label_end(text: str, position: int) -> int:
+    while position < len(text) and (text[position] in HOST_LABEL or _is_cased(text[position])):
+        position += 1
+    return position
+
+
+def _is_cased(character: str) -> bool:
+    """Scripts without case mostly lack spaces too, and would draw the sentence around an address into it."""
+    return character.islower() or character.isupper()
+
+
 def _ip_address(text: str, start: int, *_: int) -> Candidate:
     parts, end = _groups(text, start, DIGITS, ".", most=4)
     return start, end, len(parts) == 4 and all(int(part.lstrip("0")[:4] or 0) <= 255 for part in parts)
@@ -189,19 +244,55 @@ def _local_phone(text: str, anchor: int, anchor_end: int, _: int) -> Candidate:
     return anchor, max(anchor_end, _run_end(text, anchor, DIGITS)), False
 
 
-def _url(text: str, scheme: int, host: int, _: int) -> Candidate:
+def _url(text: str, colon: int, host: int, consumed: int) -> Candidate:
+    if not (scheme := _before(SCHEME, text, colon, consumed)):
+        return colon, host, False
     address = text[host : _run_end(text, host, URL)].rstrip(".,;:!?")
-    return scheme, host + len(address), bool(PERSONAL_URL.search(address))
+    return scheme.start(), host + len(address), bool(PERSONAL_URL.search(address))
+
 
+def _street(text: str, cue: int, cue_end: int, consumed: int) -> Candidate:
+    """A street needs a capitalised name and a house number, and takes in the flat, postcode and town that follow."""
+    for layout in (_number_name_street, _name_street_number, _street_before_name):
+        if bounds := layout(text, cue, cue_end, consumed):
+            return bounds[0], PLACE.match(text, bounds[1]).end(), True
+    return consumed, consumed, False
 
-def _street(text: str, cue: int, end: int, consumed: int) -> Candidate:
-    house = HOUSE_AND_NAME.search(text, max(consumed, cue - 80), cue)
-    return (house.start(), end, True) if house and not text[end : end + 1].isalpha() else (consumed, consumed, False)
 
+def _number_name_street(text: str, cue: int, cue_end: int, consumed: int) -> tuple[int, int] | None:
+    if text[cue:cue_end].title() not in STREET_WORDS or text[cue_end : cue_end + 1].isalpha():
+        return None
+    house = _before(HOUSE_AND_NAME, text, cue, consumed)
+    return house and (house.start(), cue_end)
 
-def _iban(text: str, cue: int, cue_end: int, _: int) -> Candidate:
-    """Groups are added until the check digits agree, because a word in capitals may follow the number."""
-    if start := _after(NUMBER_LABEL, text, cue, cue_end):
+
+def _name_street_number(text: str, cue: int, cue_end: int, consumed: int) -> tuple[int, int] | None:
+    if text[cue:cue_end].lower() not in STREET_ENDINGS or not (house := HOUSE_AFTER.match(text, cue_end)):
+        return None
+    name = _before(NAME_BEFORE, text, cue, consumed)
+    return name and (name.start(), house.end())
+
+
+def _street_before_name(text: str, cue: int, cue_end: int, consumed: int) -> tuple[int, int] | None:
+    if text[cue:cue_end].lower() not in STREET_PREFIXES or not (end := _after(NAME_AFTER, text, cue, cue_end)):
+        return None
+    if house := _before(HOUSE_BEFORE, text, cue, consumed):
+        return house.start(), end
+    house = HOUSE_AFTER.match(text, end)
+    return house and (cue, house.end())
+
+
+def _iban(text: str, cue: int, cue_end: int, consumed: int) -> Candidate:
+    """Groups are added until the check digits agree, because a word in capitals may follow the number.
+
+    Where no cue precedes it, the check digits are the anchor, and the number must be in one piece or in fours.
+    """
+    if text[cue] in DIGITS:
+        start = cue - 2 if cue - 2 >= consumed and IBAN_START.match(text, cue - 2) else None
+        cue_end = _run_end(text, cue, DIGITS)
+    else:
+        start = _after(NUMBER_LABEL, text, cue, cue_end)
+    if start is not None:
         groups, _ = _groups(text, start, CAPITALS_AND_DIGITS, " ", most=9)
         for count in range(1, len(groups) + 1):
             number = "".join(groups[:count])
@@ -238,6 +329,19 @@ def _access_key(text: str, start: int, *_: int) -> Candidate:
     return start, end, end - start == 20 and text[start - 1 : start] not in ALPHANUMERIC
 
 
+def _access_token(text: str, cue: int, cue_end: int, _: int) -> Candidate:
+    """A long value after "Bearer", or one that begins as a known service's tokens do."""
+    start = cue_end if text[cue_end - 1] == " " else cue
+    groups, end = _groups(text, start, TOKEN, "./+")
+    value = "".join(groups)
+    return start, end, len(value) >= 20 and not DIGITS.isdisjoint(value) and text[cue - 1 : cue] not in TOKEN
+
+
+def _private_key(text: str, start: int, cue_end: int, _: int) -> Candidate:
+    armour = KEY_ARMOUR.match(text, cue_end)
+    return start, armour.end() if armour else cue_end, bool(armour)
+
+
 class Kind(NamedTuple):
     """A kind that is `second_to` another is not looked for within that one's spans."""
 
@@ -251,9 +355,9 @@ KINDS = {
     "ip": Kind(_ip_address, tuple(string.digits)),
     "card": Kind(_card, tuple(string.digits)),
     "phone": Kind(_phone, ("+",)),
-    "url": Kind(_url, ("http://", "https://", "ftp://", "ssh://")),
-    "street": Kind(_street, ("Street", "Avenue", "Road", "Lane", "Drive", "Boulevard")),
-    "iban": Kind(_iban, ("iban",)),
+    "url": Kind(_url, ("://",)),
+    "street": Kind(_street, STREET_WORDS + STREET_ENDINGS + STREET_PREFIXES),
+    "iban": Kind(_iban, tuple(string.digits)),
     "account": Kind(_account, ("account", "acct", "konto", "compte", "cuenta")),
     "ssn": Kind(_social_security_number, ("ssn", "social security")),
     "secret": Kind(_secret, ("password", "passwd", "secret", "token", "api_key", "apikey")),
@@ -261,6 +365,9 @@ KINDS = {
     "ipv6": Kind(_ipv6_address, (":",)),
     "embedded_card": Kind(_embedded_card, tuple(string.digits), second_to="card"),
     "local_phone": Kind(_local_phone, (*"+(", *string.digits, "phone", "telephone", "tel", "fax"), second_to="phone"),
+    "written_email": Kind(_written_email, ("@", *SPELLED_AT)),
+    "access_token": Kind(_access_token, ("bearer ", *TOKEN_PREFIXES)),
+    "private_key": Kind(_private_key, ("-----BEGIN ",)),
 }
 
 
