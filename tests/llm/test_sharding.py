@@ -39,6 +39,14 @@ def test_a_group_larger_than_a_shard_fills_one_and_overflows(spark):
     assert max(shards_by(placed, "text")["hot"].values()) == 30
 
 
+def test_a_hot_group_takes_few_shards_and_tears_no_other_apart(spark):
+    texts = ["hot"] * 400 + [f"group {n}" for n in range(40)] * 5 + [f"single {n}" for n in range(600)]
+    placed = with_shards(documents(spark, enumerate(texts)), ["text"])
+    assert_even_and_gapless(placed, 8)
+    spread = {text: len(shards) for text, shards in shards_by(placed, "text").items() if len(shards) > 1}
+    assert spread in ({"hot": 3}, {"hot": 4})
+
+
 def test_exchanges_cut_fewer_links_even_when_every_shard_is_full(spark):
     draw = random.Random(2)
     links = [(node, node // 12 * 12 + draw.randrange(12)) for node in range(240) for _ in range(3)]

@@ -3,6 +3,9 @@
 Documents start out dealt evenly. In each pass, joins tell every linked document where its neighbours are, and it asks
 to move to the shard that holds most of them. Quotas between each two shards grant the requests that gain most, as far
 as exchanges and free places allow. Documents without links cut nothing wherever they are, so they fill what is left.
+
+A group that no shard could hold has to be cut anyway. Its requests would only crowd out those of groups that can stay
+whole, so it takes the first of the places left, in one run over as few shards as these allow.
 """
 
 from collections.abc import Sequence
@@ -47,11 +50,14 @@ def with_shards(docs: DataFrame, link_by: Sequence[str], shards: int = 8, max_pa
 
     bonded = rows.selectExpr("node", "explode(bonds) AS bond").dropna()
     hubs = bonded.groupBy("bond").agg(*exprs("min(node) AS hub", "count(*) AS size")).where("size > 1")
-    links = skew_join(bonded, hubs, "bond").where("node <> hub")
+    members, fits = stored(skew_join(bonded, hubs, "bond").drop("bond")), f"size <= {capacities.max()}"
+    links = members.where(f"{fits} AND node <> hub")
     arcs = stored(links.selectExpr("stack(2, node, hub, hub, node) AS (node, neighbour)"))
     labels, loads = propagate_labels(arcs, capacities, max_passes)
-    result = _with_slots(rows.join(labels.select("node", "shard"), "node", "left"), loads, capacities)
-    discard(dealt, arcs, labels)
+    crowds = members.where(f"NOT {fits}").groupBy("node").agg(F.expr("min(hub) AS crowd"))
+    rows = rows.join(labels.select("node", "shard"), "node", "left").join(crowds, "node", "left")
+    result = _with_slots(rows, loads, capacities)
+    discard(dealt, members, arcs, labels)
     passing = [name for name in docs.columns if name.lower() not in ("shard", "slot")]
     return result.select(*(F.col("row")[name].alias(name) for name in passing), "shard", "slot")
 
@@ -124,13 +130,13 @@ def _moved(state: DataFrame, turn: int, requests: np.ndarray, granted: np.ndarra
 
 
 def _with_slots(rows: DataFrame, loads: np.ndarray, capacities: np.ndarray) -> DataFrame:
-    """Number the linked rows shard by shard and then the others, and cut those into runs that fill each shard."""
+    """Number the rows that have a `shard`, then each `crowd` and the rest, which are cut into runs that fill them."""
 
     def longs(values: np.ndarray) -> str:
         return array_of(f"{value}L" for value in values)
 
-    queued = rows.selectExpr("row", "node", f"coalesce(shard, {len(loads)}) AS queue")
-    queued, _ = numbered(queued, ["queue", "node"])
+    order = (f"coalesce(shard, {len(loads)}) AS queue", f"coalesce(crowd, {capacities.sum()}) AS crowd", "node")
+    queued, _ = numbered(rows.selectExpr("row", *order), ["queue", "crowd", "node"])
     linked, run_ends = f"queue < {len(loads)}", loads.sum() + np.cumsum(capacities - loads)
     shard = f"if({linked}, queue, size(filter({longs(run_ends)}, run_end -> run_end < position))) AS shard"
     before = f"if({linked}, {longs(np.cumsum(loads) - loads)}, {longs(run_ends - capacities)})[shard]"
