@@ -61,7 +61,7 @@ def folding(characters: str) -> np.ndarray:
 
 @cache
 def loose_folding() -> np.ndarray:
-    """The `folding` of letters and digits, blind to `DECORATIONS` and width too, with `UNSPACED` ones standing alone."""
+    """The `folding` of letters and digits, blind to `DECORATIONS` and width too. `UNSPACED` ones stand alone."""
     exact, decoration = folding(LETTERS_AND_DIGITS), members(DECORATIONS)
     table = exact.copy()
     for code in np.flatnonzero(members(r"\P{Decomposition_Type=None}") & (exact != 0)):
@@ -81,7 +81,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def split_words(texts: Sequence[str], table: np.ndarray) -> Words:
-    """The words of each text by a folding `table`. Starts and ends count code points within the text as it was given."""
+    """The words of each text by a folding `table`. Starts and ends count code points within the text as given."""
     codes = table.take(code_points(" ".join(["", *texts, ""])))
     if len(ignored := np.flatnonzero(codes == IGNORED)):
         codes = np.delete(codes, ignored)
