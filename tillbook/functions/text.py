@@ -1,4 +1,9 @@
-"""Text normalisation and repeatable hashing."""
+"""Text normalisation, edit distances and repeatable hashing."""
+
+from string import ascii_lowercase, ascii_uppercase
+
+# Spark's `levenshtein` takes quadratic time even with a limit, so it is given no longer texts than this.
+SHORT_TEXT = 200
 
 
 def folded(text: str) -> str:
@@ -6,6 +11,40 @@ def folded(text: str) -> str:
     return f"nullif(lower(trim({text})), '')"
 
 
+def ascii_lower(text: str) -> str:
+    """Text with A to Z in lower case, and every other character as it is."""
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+def common_prefix(a: str, b: str) -> str:
+    """The number of leading code points in which two texts agree, found by bisection."""
+    shorter = f"least(length({a}), length({b}))"
+    longer = "agreed + shiftleft(1, power)"
+    agrees = f"{longer} <= {shorter} AND left({a}, {longer}) = left({b}, {longer})"
+    return f"aggregate(sequence(int(log2({shorter} + 1)), 0, -1), 0, (agreed, power) -> if({agrees}, {longer}, agreed))"
+
+
+def may_be_within_edits(a: str, b: str, limit: int) -> str:
+    """A quick test for a join to apply: false only if the `edit_distance` is null, and exact for short texts."""
+    return f"if(length({a}) > {SHORT_TEXT}, true, levenshtein({a}, {b}, {limit:d}) >= 0)"
+
+
+def edit_distance(a: str, b: str, limit: int) -> str:
+    """The fewest insertions, deletions and replacements of code points that turn `a` into `b`; null above `limit`."""
+    short = f"nullif(levenshtein({a}, {b}, {limit:d}), -1)"
+    return f"if(length({a}) > {SHORT_TEXT}, {_edits_after_common_prefix(a, b, limit)}, {short})"
+
+
+def _edits_after_common_prefix(a: str, b: str, limit: int) -> str:
+    """Try each of the three edits at the first difference, and go on with the rest."""
+    if limit == 0:
+        return f"if({a} = {b}, 0, NULL)"
+    agreed = f"agreed_{limit}"
+    rests = ((f"substr({a}, {agreed} + {i})", f"substr({b}, {agreed} + {j})") for i, j in ((2, 2), (1, 2), (2, 1)))
+    fewest = f"least({', '.join(_edits_after_common_prefix(*rest, limit - 1) for rest in rests)})"
+    return f"if({a} = {b}, 0, transform(array({common_prefix(a, b)}), {agreed} -> 1 + {fewest})[0])"
+
+
 def draw(key: str, seed: int) -> str:
     """A lottery ticket for a key: evenly spread, and the same on every run, engine and partitioning."""
     return f"md5(concat('{seed:d}:', CAST({key} AS STRING)))"
