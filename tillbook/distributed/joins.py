@@ -4,6 +4,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from tillbook.distributed.bloom import BloomFilter
 
 # With rows of a few numbers or a path, this is at most a few hundred megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -14,16 +17,43 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+class KeyList:
+    """The values in one column of a stored table, for picking the rows that have them out of larger tables.
+
+    Unwanted rows are dropped at the scan, however long the list is: by the list itself if it is short enough to
+    broadcast, and otherwise by its Bloom filter. The range of the ids is pushed down too, so files outside it are not
+    read. Repeats in the list change nothing, and null matches nothing.
+    """
+
+    def __init__(self, stored: DataFrame, key: str):
+        self._key = key
+        self._keys = stored.selectExpr(key).distinct()
+        ends = (f"min({key})", f"max({key})") if isinstance(stored.schema[key].dataType, IntegralType) else ()
+        count, *ends = stored.selectExpr(f"count({key})", *ends).first()
+        self._in_range = f"{key} BETWEEN {ends[0]}L AND {ends[1]}L" if count and ends else f"{key} IS NOT NULL"
+        self._filter = BloomFilter.of(stored, key, count) if count > MAX_BROADCAST_ROWS else None
+
+    def likely(self, rows: DataFrame) -> DataFrame:
+        """All the listed `rows` and perhaps some others, without a shuffle."""
+        rows = rows.where(self._in_range)
+        if self._filter:
+            return self._filter.passing(rows, self._key)
+        return rows.join(F.broadcast(self._keys), self._key, "left_semi")
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        """Exactly the listed `rows`, with their columns in order. At most the `likely` ones are shuffled."""
+        listed = self.likely(rows)
+        if self._filter:
+            listed = skew_join(listed, self._keys, self._key, "left_semi")
+        return listed.selectExpr(*rows.columns)
+
+
 def prefilter(feed: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A step for tables that are about to be joined with a stored `feed` and matter only where they match it.
 
-    If the feed is short enough to broadcast, the step drops the other rows at the scan, so that a day's feed doesn't
-    shuffle years of history. Otherwise it does nothing.
+    The step drops the other rows at the scan, or nearly all of them, so that a feed doesn't shuffle years of history.
     """
-    if feed.count() > MAX_BROADCAST_ROWS:
-        return lambda rows: rows
-    keys = F.broadcast(feed.selectExpr(key).distinct())
-    return lambda rows: rows.join(keys, key, "left_semi")
+    return KeyList(feed, key).likely
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
