@@ -1,7 +1,8 @@
 """Each operator applied to a whole table of a source folder, with a compact result that can be audited.
 
-A source folder holds `documents.parquet` (doc_id, text, lang), and for some jobs `labels.parquet` (doc_id, quality),
-`benchmark.parquet` (item_id, text) or `pages.parquet` (page_id, url, html).
+A source folder holds `documents.parquet` (doc_id, text, lang, source), and for some jobs `labels.parquet` (doc_id,
+quality), `benchmark.parquet` (item_id, text), `pages.parquet` (page_id, url, html) or `conversations.parquet` (conv_id,
+turn, role, text).
 """
 
 import os
@@ -13,9 +14,12 @@ from tillbook.llm import bpe, language, personal_data, quality, token_files
 from tillbook.llm.decontamination import find_leaks
 from tillbook.llm.documents import keyed
 from tillbook.llm.exact_duplicates import exact_duplicates
+from tillbook.llm.host_rules import judge_by_host
 from tillbook.llm.main_text import main_text
 from tillbook.llm.near_duplicates import near_duplicates
+from tillbook.llm.prefix_trie import prefix_trie, with_last_turns
 from tillbook.llm.sharding import with_shards
+from tillbook.llm.spelling import spelling_variants, word_occurrences
 from tillbook.llm.token_ids import packed
 from tillbook.sources.workspace import scratch_path
 
@@ -32,6 +36,31 @@ EXACT_DUPLICATES_SQL = """
     WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
 
+# The columns of `host_rule_report` that depend on each text alone, likewise.
+TEXT_MEASURES_SQL = r"""
+    WITH texts AS (
+        SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
+               [line FOR line IN split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        FROM documents
+    ),
+    placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+    windows AS (
+        SELECT doc_id, place, list(word) OVER (
+                   PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+               ) AS five
+        FROM placed
+    ),
+    covered AS (
+        SELECT DISTINCT doc_id, unnest(range(place, place + 5))
+        FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1)
+    )
+    SELECT doc_id, len(words) AS n_words, length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+           len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+           len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(repeated, 0) AS n_repeat_words,
+           n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+    FROM texts LEFT JOIN (SELECT doc_id, count(*) AS repeated FROM covered GROUP BY doc_id) USING (doc_id)
+"""
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
@@ -71,6 +100,25 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     return scored.selectExpr("doc_id", f"{held_out} AS held_out", "score", "int(score >= 0.5) AS predicted")
 
 
+def host_rule_report(spark: SparkSession, source: str, origin: str = "source") -> DataFrame:
+    """Every document's measures, the quality rules it fails, the verdict on its host, and whether it is kept."""
+    judged = judge_by_host(read_table(spark, source, "documents"), origin).documents
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    reasons = ("array_join(failed_rules, ',') AS failed_rules", "host", "host_rate", "host_verdict")
+    return judged.selectExpr("doc_id", *measures, "base_failed", "kept", *reasons)
+
+
+def spelling_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Every long word that occurs twice, with the far more common spelling that it seems to be a slip of."""
+    return spelling_variants(word_occurrences(read_table(spark, source, "documents")))
+
+
+def conversation_trie(spark: SparkSession, source: str) -> DataFrame:
+    """The conversations as a trie that holds each shared opening once, with what that saves below every node."""
+    turns = read_table(spark, source, "conversations")
+    return with_last_turns(prefix_trie(turns), turns)
+
+
 def exact_duplicate_report(spark: SparkSession, source: str) -> DataFrame:
     """For every document: which of those with the very same text stays, and how many they are."""
     verdicts = exact_duplicates(read_table(spark, source, "documents"))
@@ -141,6 +189,9 @@ JOBS = (
     page_texts,
     language_id,
     quality_scores,
+    host_rule_report,
+    spelling_groups,
+    conversation_trie,
     personal_data_report,
     exact_duplicate_report,
     near_duplicate_report,
