@@ -44,7 +44,8 @@ class KeyList:
         """Exactly the listed `rows`, with their columns in order. At most the `likely` ones are shuffled."""
         listed = self.likely(rows)
         if self._filter:
-            listed = skew_join(listed, self._keys, self._key, "left_semi")
+            same_type = f"try_cast({self._key} AS {dict(rows.dtypes)[self._key]}) AS {self._key}"
+            listed = skew_join(listed, self._keys.selectExpr(same_type), self._key, "left_semi")
         return listed.selectExpr(*rows.columns)
 
 
@@ -62,7 +63,8 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     Spark splits an oversized join partition only if both inputs come straight from a shuffle and no later step
     relies on the join's partitioning. Joining rows to their own group's totals breaks the first condition, and a
     chain of joins on one key breaks both. Adding the key's hash to the join keys matches exactly the same rows, but
-    gives the join shuffles of its own. A side that turns out to be small is still broadcast.
+    gives the join shuffles of its own. A side that turns out to be small is still broadcast. The keys must have the
+    same types on both sides, as their hashes differ otherwise.
     """
     keys = [on] if isinstance(on, str) else list(on)
     route = f"xxhash64({', '.join(keys)}) AS _route"
