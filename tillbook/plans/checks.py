@@ -5,8 +5,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.money import CENT
-from tillbook.operators import inserts, integrity, quality, reconcile
+from tillbook.operators import bursts, inserts, integrity, quality, reconcile
 from tillbook.shop import Shop
+from tillbook.sources.workspace import frees_scratch
 
 
 def data_quality_checks(spark: SparkSession, source: str) -> DataFrame:
@@ -96,3 +97,10 @@ def duplicate_charges(spark: SparkSession, source: str) -> DataFrame:
 def refund_reconcile(spark: SparkSession, source: str, tolerance: Decimal = CENT) -> DataFrame:
     """The returns whose lines don't explain the refund, come from another order or exceed what was bought."""
     return reconcile.refund_reconcile(Shop.read(spark, source), tolerance)
+
+
+@frees_scratch
+def payment_failure_bursts(spark: SparkSession, source: str, min_failures: int = 2) -> DataFrame:
+    """Each payment method's runs of failures, with the orders placed while they lasted, to size the trade at risk."""
+    shop = Shop.read(spark, source)
+    return bursts.with_trade_at_risk(bursts.failure_bursts(shop.payments, min_failures), shop.orders)
