@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.distributed.frames import small_table, stacked
 from tillbook.functions.money import amount, total
-from tillbook.operators import changes, inserts, loading, quality, revenue
+from tillbook.operators import changes, extracts, inserts, loading, quality, revenue, versions
 from tillbook.operators.facts import COMPLETED, order_balances
 from tillbook.schema import ORDERS, TABLES, table_named
 from tillbook.session import concurrently
 from tillbook.shop import LOAD_REPORT, Shop
-from tillbook.sources import catalog, csv_records, csv_tables, warehouse
+from tillbook.sources import catalog, csv_records, csv_tables, files, warehouse
 from tillbook.sources.csv_files import FILE_NAMES
 from tillbook.sources.csv_records import EXPORT, Exports
 from tillbook.sources.database import Database, rehearsal_database
@@ -93,6 +93,36 @@ def warehouse_catalog(spark: SparkSession, source: str, target: str | None = Non
     return small_table(spark, figures.collect(), columns)
 
 
+@frees_scratch
+def warehouse_diff(spark: SparkSession, source: str, old: str | None = None, target: str | None = None) -> DataFrame:
+    """Publish `differences`: each id whose rows were added, removed or changed from the warehouse `old` to `source`.
+
+    Without `old`, the source's current release is compared with the one before, which audits its last refresh. Any two
+    sources of the reports will do. Neither is changed, and id ranges in which they agree are not shuffled.
+    """
+    store = Target(spark, target)
+    if files.qualified(spark, store.path) in {files.qualified(spark, folder) for folder in (source, old or source)}:
+        raise ValueError("the differences need a target of their own, as they would replace the warehouse")
+    earlier = Shop.read(spark, old) if old else Shop.read(spark, source, Target(spark, source).current().number)
+    differences = versions.shop_differences(earlier, Shop.read(spark, source))
+    return store.publish({"differences": differences}).read("differences")
+
+
+@frees_scratch
+def warehouse_order_extract(
+    spark: SparkSession, source: str, target: str | None = None, order_list: str | None = None
+) -> DataFrame:
+    """Publish a warehouse of just some orders, with all that they own or refer to, so that every report runs on it.
+
+    `order_list` is a Parquet table with the column `order_id`, of any length; by default, the source's return requests.
+    Returns the table `contents`: each copied id with its role and number of rows. A rerun replaces the extract.
+    """
+    shop = Shop.read(spark, source)
+    extract = extracts.order_extract(shop, spark.read.parquet(order_list) if order_list else shop.return_requests)
+    tables = extracts.tables_of(extract) | {"contents": extracts.contents_of(extract)}
+    return Target(spark, target).publish(tables).read("contents")
+
+
 def csv_to_kpi_monthly(
     spark: SparkSession, source: str, target: str | None = None, multiline: bool = False
 ) -> DataFrame:

@@ -38,10 +38,11 @@ class Shop:
         self._open_table = cache(open_table)
 
     @classmethod
-    def read(cls, spark: SparkSession, source: str) -> Shop:
+    def read(cls, spark: SparkSession, source: str, before: int | None = None) -> Shop:
         """The shop in `source`: a folder of Parquet extracts, or the target of a job that has published its tables.
 
-        In a warehouse with several exports, whose ids clash, choose one as `<target>/export_id=<number>`.
+        In a warehouse with several exports, whose ids clash, choose one as `<target>/export_id=<number>`. With
+        `before`, a target is read as it was before the release of that number.
         """
 
         def open_table(name: str) -> DataFrame:
@@ -52,7 +53,7 @@ class Shop:
             return published()[name]
 
         warn_of_hidden_hot_keys(spark)
-        published = cache(lambda: _published_tables(spark, source))
+        published = cache(lambda: _published_tables(spark, source, before))
         return cls(open_table)
 
     @classmethod
@@ -64,6 +65,13 @@ class Shop:
         """This shop with some tables exchanged, for instance for a stream."""
         return Shop(lambda name: tables[name] if name in tables else self[name])
 
+    def has(self, name: str) -> bool:
+        try:
+            self[name]
+        except (FileNotFoundError, KeyError):
+            return False
+        return True
+
     def create_views(self, views: Mapping[str, str] = VIEWS) -> None:
         """Offer the eight tables, and the `views` that are defined over them, to the session's SQL users by name."""
         for name in TABLES:
@@ -90,11 +98,11 @@ def is_loaded(reported: Mapping) -> bool:
     return reported.get("outcome", "loaded") == "loaded"
 
 
-def _published_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    """The shop tables in a target's current release; in a warehouse, those that were loaded for one export."""
+def _published_tables(spark: SparkSession, source: str, before: int | None) -> dict[str, DataFrame]:
+    """The shop tables in a target's release; in a warehouse, those that were loaded for one export."""
     folder, _, last_part = source.rstrip("/").rpartition("/")
     chosen = re.fullmatch(EXPORT_FOLDER, last_part)
-    release = Target(spark, folder if chosen else source).latest()
+    release = Target(spark, folder if chosen else source).latest(before)
     if release is None:
         return {}
     tables = {name: release.read(name) for name in TABLES if name in release.schemas}
