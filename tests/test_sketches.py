@@ -1,13 +1,17 @@
 """The approximate jobs stay within their error bounds of the exact answers."""
 
+import math
 from bisect import bisect_left, bisect_right
 
 import pytest
 
 from tests.comparison import as_tuples, run_sql, sorted_tuples
+from tillbook import Shop
+from tillbook.distributed.frames import stacked
 from tillbook.operators import sketches
 from tillbook.plans import customers, products, reports
-from tillbook.plans.sql import statements
+from tillbook.plans.sql import expanded, statements
+from tillbook.sources.workspace import materialize
 
 
 @pytest.fixture(params=["large", "messy", "empty"])
@@ -83,3 +87,31 @@ def test_best_sellers_are_sought_by_as_many_tasks_as_the_input_has_partitions(sp
     context.setLocalProperty("spark.jobGroup.id", None)
     stages = (stage for job in tracker.getJobIdsForGroup("best sellers") for stage in tracker.getJobInfo(job).stageIds)
     assert max(tracker.getStageInfo(stage).numCompletedTasks for stage in stages) == 97
+
+
+def test_overlaps_of_small_categories_are_exact(spark, source):
+    expected = sorted_tuples(run_sql(expanded("FROM $_category_overlap"), source))
+    assert sorted_tuples(customers.approx_category_overlap(spark, source)) == expected
+
+
+def test_overlaps_of_large_categories_come_from_bounded_sketches_that_can_be_merged(spark):
+    """Each category is bought by the customers whose id is a multiple of its own."""
+    steps, buyers = (1, 2, 3, 5, 700), 1_470_000
+    kinds = spark.range(1).selectExpr(f"explode(array{steps}) AS category_id")
+    orders = spark.range(buyers).selectExpr("id AS order_id", "id AS customer_id", "'completed' AS status")
+    items = orders.selectExpr("order_id", f"explode(array{steps}) AS product_id").where("order_id % product_id = 0")
+    tables = {
+        "orders": orders.selectExpr("*", "NULL AS order_date", "NULL AS channel"),
+        "products": kinds.selectExpr("*", "category_id AS product_id", "'' product_name", "0 unit_cost", "0 list_price"),
+        "categories": kinds.selectExpr("*", "string(category_id) AS category_name"),
+    }
+    overlapping = (items.where(part) for part in ("order_id < 900000", "order_id > 500000"))
+    parts = stacked(sketches.category_buyer_sketches(Shop.of(tables | {"order_items": own})) for own in overlapping)
+    stored = materialize(sketches.merged_buyer_sketches(parts))
+    assert stored.selectExpr("max(length(buyers))").first()[0] <= 2**20
+    pairs = as_tuples(sketches.category_overlap(stored))
+    assert len(pairs) == 10
+    for a, b, *estimates, shared in pairs:
+        sizes = [buyers / int(a), buyers / int(b)]
+        assert estimates == pytest.approx(sizes, rel=0.015)
+        assert shared == pytest.approx(buyers / math.lcm(int(a), int(b)), abs=0.01 * max(sizes))

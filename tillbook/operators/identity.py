@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 
 from tillbook.distributed.components import connected_components
+from tillbook.distributed.edit_join import similar_pairs
 from tillbook.distributed.joins import skew_join
 from tillbook.functions import exprs
-from tillbook.functions.text import folded
+from tillbook.functions.text import ascii_lower, folded
+from tillbook.sources.workspace import materialize
 
 
 def identity_clusters(customers: DataFrame) -> DataFrame:
@@ -29,3 +31,23 @@ def orders_by_person(orders: DataFrame, people: DataFrame) -> DataFrame:
     aliases = people.where("person_id <> customer_id").selectExpr("customer_id", "person_id")
     renamed = ("coalesce(person_id, customer_id) AS customer_id", "* EXCEPT (customer_id, person_id)")
     return skew_join(orders, aliases, "customer_id", "left").selectExpr(*renamed)
+
+
+def email_typo_pairs(customers: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Each two email addresses that 1 to `max_edits` inserted, deleted or replaced characters separate.
+
+    A to Z count as lower case, and nothing else is normalised. An address is named by its lowest customer id, and comes
+    with its number of accounts. Those are merged before the search, so a placeholder on a million accounts is one row.
+    """
+    addresses = (
+        customers.where("email <> ''")
+        .groupBy(*exprs(f"{ascii_lower('email')} AS text"))
+        .agg(*exprs("struct(min(customer_id) AS customer, count(*) AS accounts) AS id"))
+    )
+    return similar_pairs(materialize(addresses), max_edits).selectExpr(
+        "a.customer AS customer_a",
+        "b.customer AS customer_b",
+        "distance",
+        "a.accounts AS accounts_a",
+        "b.accounts AS accounts_b",
+    )

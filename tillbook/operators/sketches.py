@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import exprs
 from tillbook.functions.dates import utc_month
-from tillbook.operators.facts import COMPLETED, purchases
+from tillbook.operators.facts import COMPLETED, completed_lines, purchases, with_catalogue
 from tillbook.operators.rfm import BEST_FIRST, FIFTHS
+from tillbook.shop import Shop
 from tillbook.sources.workspace import materialize
 
 # 2^15 registers: about 16 KB for a sketch and a standard error of 0.6%.
 HLL_PRECISION = 15
 
+# A theta sketch keeps the 2^16 lowest hashes of its set, and up to twice that between trims: at most a megabyte. It is
+# exact for smaller sets. For larger ones, a size or an intersection has a standard error of 0.4% of the larger set.
+THETA_PRECISION = 16
+
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the rows.
 QUANTILE_ACCURACY = 2000
 
@@ -36,6 +41,47 @@ def active_customers(sketches: DataFrame) -> DataFrame:
     return sketches.selectExpr("*", periods).groupBy("grain", "period_start").agg(*measures)
 
 
+def category_buyer_sketches(shop: Shop, precision: int = THETA_PRECISION) -> DataFrame:
+    """A theta sketch of the `buyers` of each category name: the customers with one of its items in a completed order.
+
+    Unlike a HyperLogLog, such a sketch is a sample of the set itself, and so can be intersected.
+    """
+    lines = completed_lines(shop).where("customer_id IS NOT NULL").selectExpr("product_id", "customer_id")
+    buyers = F.expr(f"theta_sketch_agg(customer_id, {precision:d}) AS buyers")
+    return with_catalogue(lines, shop).groupBy("category_name").agg(buyers)
+
+
+def merged_buyer_sketches(sketches: DataFrame, precision: int = THETA_PRECISION) -> DataFrame:
+    """One sketch for each category from several, such as yesterday's and one of today's orders. Buyers count once."""
+    return sketches.groupBy("category_name").agg(F.expr(f"theta_union_agg(buyers, {precision:d}) AS buyers"))
+
+
+def category_overlap(sketches: DataFrame) -> DataFrame:
+    """For each two categories, in order of name with null last, the estimated buyers of each and of both.
+
+    It reads only the `category_buyer_sketches`. A pair is two numbers until it is spread over the tasks.
+    """
+    place = "row_number() OVER (ORDER BY category_name NULLS LAST) AS place"
+    places = sketches.selectExpr("category_name AS name", place)
+    placed = sketches.join(places, F.expr("category_name <=> name")).selectExpr(
+        "place", "name", "buyers", "theta_sketch_estimate(buyers)"
+    )
+    a, b = (placed.toDF(side, f"category_{side}", f"buyers_{side}", f"approx_buyers_{side}") for side in "ab")
+    pairs = places.where("place > 1").selectExpr("explode(sequence(1, place - 1)) AS a", "place AS b").repartition("a")
+    shared = "theta_sketch_estimate(theta_intersection(buyers_a, buyers_b))"
+    return (
+        pairs.join(a, "a")
+        .join(b, "b")
+        .selectExpr(
+            "category_a",
+            "category_b",
+            "approx_buyers_a",
+            "approx_buyers_b",
+            f"least({shared}, approx_buyers_a, approx_buyers_b) AS approx_shared",
+        )
+    )
+
+
 def order_value_quantiles(balances: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of completed orders' net value, by month and channel."""
     quantiles = f"percentile_approx(net_revenue, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import cohorts, identity, rfm, sketches
+from tillbook.operators import cohorts, identity, loyalty, rfm, sketches
 from tillbook.operators.facts import order_balances
 from tillbook.operators.rfm import Scoring
 from tillbook.plans.defaults import LAST_HALF_YEAR_START, REPORT_DATE
@@ -133,3 +133,25 @@ def cohort_retention_by_person(spark: SparkSession, source: str, max_index: int
     shop = Shop.read(spark, source)
     orders = identity.orders_by_person(shop.orders, identity.identity_clusters(shop.customers))
     return cohorts.cohort_retention(orders, max_index)
+
+
+@frees_scratch
+def email_typo_pairs(spark: SparkSession, source: str, max_edits: int = 2) -> DataFrame:
+    """Email addresses within two typing slips of each other, which the unique rule takes for different customers."""
+    return identity.email_typo_pairs(Shop.read(spark, source).customers, max_edits)
+
+
+def approx_category_overlap(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store a sketch of each category's buyers, and estimate from those how many each two categories share.
+
+    Publishes `category_buyers`. Figures are exact up to 65,536 buyers, and then typically within 1% of the larger one.
+    """
+    buyers = sketches.category_buyer_sketches(Shop.read(spark, source))
+    return sketches.category_overlap(Target(spark, target).publish({"category_buyers": buyers}).read("category_buyers"))
+
+
+@frees_scratch
+def loyalty_points_ledger(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Publish `loyalty_statements`: each customer's points earned and refunded, with a balance that stops at zero."""
+    statements = loyalty.statements(loyalty.point_entries(Shop.read(spark, source)))
+    return Target(spark, target).publish({"loyalty_statements": statements}).read("loyalty_statements")
