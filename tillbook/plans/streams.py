@@ -9,12 +9,15 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.distributed.frames import stacked
+from tillbook.operators.lifecycle import Deadlines, order_events
 from tillbook.operators.profit import MARGIN_FLOOR_PCT
+from tillbook.operators.sessions import GAP_MINUTES
 from tillbook.schema import table_named
 from tillbook.shop import Shop
 from tillbook.sources.releases import Target
-from tillbook.streaming import ingest, orders, reports
-from tillbook.streaming.arrivals import FILES_PER_BATCH, arrivals, csv_landing
+from tillbook.streaming import closing, ingest, lifecycles, orders, reports, sessions
+from tillbook.streaming.arrivals import FILES_PER_BATCH, arrivals, can_grow, csv_landing
 
 
 def stream_csv_ingest(
@@ -137,3 +140,58 @@ def stream_return_gate(
     returns = arrivals(source, "returns", store, files_per_batch)
     judged = orders.route_returns(returns, Shop.read(spark, source), store, every)
     return judged.selectExpr("return_id", "order_id", "refund_amount", "paid_amount", "verdict")
+
+
+def stream_daily_close(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    every: str | None = None,
+    grace_hours: int = closing.GRACE_HOURS,
+    input_ended: bool = False,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Close each day's sales for good a grace period after its end, and book later orders as corrections.
+
+    Appends to `closed_days` and `corrections`, and returns both summed by day; together they hold every order. The days
+    that are still open are closed too when the input has ended. A single file has; of a folder, say so.
+    """
+    store = Target(spark, target)
+    placed = arrivals(source, "orders", store, files_per_batch, replay_order="created_at")
+    closing.close_days(placed, store, grace_hours, every)
+    if input_ended or not can_grow(spark, source, "orders"):
+        closing.close_open_days(store)
+    return closing.daily_sales(store)
+
+
+def stream_order_lifecycle(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    every: str | None = None,
+    pay_hours: int = Deadlines().pay_hours,
+    return_hours: int = Deadlines().return_hours,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Follow each order through payment and return, and store its outcome once an event or a deadline finishes it.
+
+    Returns every order as "not_completed", "unpaid", "returned" or "kept", as if all deadlines had passed. Events may
+    come before their order, and a late one corrects the stored outcome.
+    """
+    store = Target(spark, target)
+    streams = (arrivals(source, name, store, files_per_batch) for name in ("orders", "payments", "returns"))
+    lifecycles.follow_orders(order_events(*streams), store, Deadlines(pay_hours, return_hours), every)
+    return stacked([lifecycles.finished_orders(store), lifecycles.waiting_orders(store)])
+
+
+def stream_order_sessions(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    every: str | None = None,
+    gap_minutes: int = GAP_MINUTES,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep each customer's bursts of orders current, to tell one visit split over orders from a repeat purchase."""
+    store = Target(spark, target)
+    return sessions.keep_sessions(arrivals(source, "orders", store, files_per_batch), store, gap_minutes, every)

@@ -1,7 +1,8 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -82,6 +83,15 @@ def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"could not create {path}")
 
 
+def date_in_order(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Give new files modification times that ascend by a second, which is the order in which a stream takes them."""
+    for second, path in enumerate(paths, start=int(time.time()) - len(paths)):
+        system, location = _locate(spark, path)
+        system.setTimes(location, 1000 * second, -1)
+        if system.getFileStatus(location).getModificationTime() != 1000 * second:
+            raise OSError(f"the time of {path} cannot be set; deliver the files to a folder in their order instead")
+
+
 class TemporaryFolder:
     """A new folder under `parent` that goes away when this application ends."""
 

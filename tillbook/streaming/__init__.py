@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Shop data arrives weeks late and still has to count, so no job has a watermark. State is either bounded by the
-calendar, or has one small entry per key and lives in RocksDB or in a stored table. Each batch is published as a
-release with the batch's number, which makes replaying it after a stop harmless.
+Shop data arrives weeks late and still has to count, so no job lets a watermark drop rows. State is bounded by the
+calendar, or is evicted when a day closes or an order finishes, or has one small entry per key and lives in RocksDB or
+in a stored table. Each batch is published as a release with the batch's number, which makes replaying it harmless.
 
 Spark cannot split a hot key in a join that is part of a streaming plan. So only orders, whose ids are unique, are
 joined there. Lines, payments and returns are joined batch by batch, where adaptive execution applies.

@@ -1,9 +1,12 @@
 """Reading a shop's extracts as streams."""
 
+import re
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillbook.distributed.frames import fingerprint
@@ -19,6 +22,8 @@ FILES_PER_BATCH = 1000
 # A snapshot is replayed in at least about this many batches.
 REPLAY_BATCHES = 3
 MAX_ROWS_PER_PIECE = 500_000
+# Spark names a file by its partition, and its number within that.
+PIECE_NAME = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.(?:\w+\.)?parquet")
 
 # By default Spark skips a file that is dated a week before the newest one, as a late delivery may well be.
 MAX_FILE_AGE = "36500d"
@@ -34,15 +39,24 @@ class Landing(NamedTuple):
         return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=MAX_FILE_AGE)
 
 
-def arrivals(source: str, name: str, target: Target, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def can_grow(spark: SparkSession, source: str, name: str) -> bool:
+    """Whether more rows of a table or feed may yet arrive, because its extract is a folder."""
+    return files.is_folder(spark, extract_path(source, name))
+
+
+def arrivals(
+    source: str, name: str, target: Target, files_per_batch: int = FILES_PER_BATCH, replay_order: str | None = None
+) -> DataFrame:
     """A table or feed of the folder `source` as a stream with its declared schema.
 
     An extract that is a folder is watched in place for new files. Anything else is a fixed snapshot, which a stream
-    cannot watch: it is cut into pieces inside `target`, once, and those are replayed.
+    cannot watch: it is cut into pieces inside `target`, once, and those are replayed. With the column
+    `replay_order`, the rows then arrive in its ascending order, nulls last.
     """
     spark, landing = target.spark, Landing(extract_path(source, name), files_per_batch)
-    if not files.is_folder(spark, landing.folder):
-        landing = _replay(Shop.read(spark, source)[name], target / f"replay-{name}", _cut_into_pieces, files_per_batch)
+    if not can_grow(spark, source, name):
+        cut = partial(_cut_in_order, replay_order) if replay_order else _cut_into_pieces
+        landing = _replay(Shop.read(spark, source)[name], target / f"replay-{name}", cut, files_per_batch)
     return landing.reader(spark).schema(DECLARED[name].schema).parquet(landing.folder)
 
 
@@ -58,6 +72,13 @@ def _cut_into_pieces(snapshot: DataFrame, folder: str, piece_rows: int) -> None:
     snapshot.write.options(**QUICK_PARQUET, maxRecordsPerFile=piece_rows).parquet(folder)
 
 
+def _cut_in_order(column: str, snapshot: DataFrame, folder: str, piece_rows: int) -> None:
+    _cut_into_pieces(snapshot.orderBy(F.asc_nulls_last(column)), folder, piece_rows)
+    pieces = filter(None, map(PIECE_NAME.fullmatch, files.list_names(snapshot.sparkSession, folder)))
+    ordered = sorted(pieces, key=lambda piece: (int(piece[1]), int(piece[2])))
+    files.date_in_order(snapshot.sparkSession, [f"{folder}/{piece[0]}" for piece in ordered])
+
+
 def _replay(
     snapshot: DataFrame, replay: Target, write: Callable[[DataFrame, str, int], None], files_per_batch: int
 ) -> Landing:

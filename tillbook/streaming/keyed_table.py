@@ -62,13 +62,16 @@ class KeyedTable:
             rows = skew_join(rows, self._near(previous, rows).selectExpr(*self.key), self.key, "left_anti")
         return self.upsert(rows, batch_id)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of `matching`, which has the first key column or more."""
+    def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The current rows, or those that agree with a row of `matching`, which has the first key column or more.
+
+        With `before`, they are the rows as that batch found them, which a replay of the batch must see again.
+        """
+        release = self.target.current() if before is None else self.target.latest(before)
         if matching is None:
-            rows = self.target.read(ROWS)
+            rows = release.read(ROWS)
         else:
-            near = self._near(self.target.current(), matching)
-            rows = skew_join(near, matching.distinct(), matching.columns, "left_semi")
+            rows = skew_join(self._near(release, matching), matching.distinct(), matching.columns, "left_semi")
         return self._combined(rows).drop("_batch")
 
     @property
