@@ -4,7 +4,7 @@ A booking is an order with its items and its payment, or a return with its items
 arithmetic made it, and `as_declared` narrows it.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from datetime import datetime
 from typing import NamedTuple
 
@@ -19,7 +19,7 @@ from tillbook.operators.integrity import first_broken_rule
 from tillbook.schema import AUDIT_COLUMNS, MONEY, ORDERS, PAYMENTS, RETURN_ITEMS, RETURNS, TABLES, Table
 from tillbook.session import together
 from tillbook.shop import Shop
-from tillbook.sources.workspace import materialize
+from tillbook.sources.workspace import materialize, materialize_all
 
 # The table whose key names the booking that a table's rows belong to.
 HEAD_OF = {"orders": ORDERS, "order_items": ORDERS, "payments": ORDERS, "returns": RETURNS, "return_items": RETURNS}
@@ -71,6 +71,41 @@ def book_return_requests(shop: Shop, load_time: datetime) -> Ledger:
     return Ledger(rows, granted, refused)
 
 
+def book_feeds(shop: Shop, load_time: datetime) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The stored rows that both feeds book for each table, and the `unpriced_lines` and `refused_requests`."""
+    checkouts, refunds = together(
+        shop.checkout_lines.sparkSession,
+        lambda: book_checkouts(shop, load_time),
+        lambda: book_return_requests(shop, load_time),
+    )
+    booked = {name: with_audit_times(rows, load_time) for name, rows in (checkouts.rows | refunds.rows).items()}
+    unbooked = {"unpriced_lines": checkouts.unbooked, "refused_requests": refunds.unbooked}
+    return dict(zip(booked, materialize_all(*booked.values()), strict=True)), unbooked
+
+
+def book_delivery(feeds: Shop, stored: Shop, last_ids: Mapping[str, int], load_time: datetime) -> dict[str, DataFrame]:
+    """Book two feeds against a warehouse alone: what `sorted_out` returns, and what could not be booked at all.
+
+    Payments and returns are numbered only once they are accepted, by order id and on from their table's last id. So
+    their ids have no gaps and never cause a refusal. A return id in the feed is not used.
+    """
+    # A delivery has one request for an order, so until it is numbered a return goes by its order's id.
+    requests = feeds.return_requests.withColumn("return_id", F.col("order_id"))
+    shop = stored.replace(checkout_lines=feeds.checkout_lines, return_requests=requests)
+    booked, unbooked = book_feeds(shop, load_time)
+    tables = sorted_out(booked, materialize(unacceptable(booked, stored, provisional=(PAYMENTS.key, RETURNS.key))))
+
+    for table in (PAYMENTS, RETURNS):
+        accepted, refused = numbered(tables[table.name], ["order_id"])[0], f"refused_{table.name}"
+        new_id = F.expr(f"position + {last_ids[table.name]:d}L")
+        tables[table.name] = accepted.withColumn(table.key, new_id).drop("position")
+        tables[refused] = tables[refused].withColumn(table.key, F.expr("bigint(NULL)"))
+    for name in ("return_items", "refused_return_items"):
+        tables[name] = tables[name].withColumnRenamed("return_id", "order_id")
+    items = skew_join(tables["return_items"], tables["returns"].selectExpr("order_id", "return_id"), "order_id")
+    return tables | {"return_items": items.selectExpr(*RETURN_ITEMS.columns)} | unbooked
+
+
 def with_audit_times(rows: DataFrame, load_time: datetime) -> DataFrame:
     """`rows` with the load time wherever a time of creation or change is null."""
     times = (name for name in AUDIT_COLUMNS if name in rows.columns)
@@ -86,17 +121,17 @@ def overflowing(bookings: Mapping[str, DataFrame]) -> DataFrame:
     return _refusals(_breaking(rows, name, _overflow(TABLES[name])) for name, rows in bookings.items())
 
 
-def unacceptable(bookings: Mapping[str, DataFrame], stored: Shop) -> DataFrame:
+def unacceptable(bookings: Mapping[str, DataFrame], stored: Shop, provisional: Collection[str] = ()) -> DataFrame:
     """The same for each booking that the `stored` tables could not take and still keep every rule.
 
     Bookings that claim the same unique value are all refused. A parent must be stored already, or be the booking's own.
-    Unless the bookings are very many, stored rows that they don't mention are dropped at the scan.
+    Ids in `provisional` columns claim nothing. Stored rows that the bookings don't mention are dropped at the scan.
     """
 
     def findings(name: str, rows: DataFrame) -> Iterator[DataFrame]:
         table = TABLES[name]
         yield _breaking(rows, name, f"coalesce({first_broken_rule(table)}, {_overflow(table)})")
-        for column in table.unique:
+        for column in (column for column in table.unique if column not in provisional):
             claims = stacked(own.selectExpr(column) for own in (rows, prefilter(rows, column)(stored[name])))
             contested = claims.groupBy(column).count().where("count > 1")
             yield _breaking(skew_join(rows, contested, column, "left_semi"), name, f"'unique:{column}'")

@@ -1,7 +1,9 @@
 """Bookkeeping: turning the checkout and return request feeds into rows of the shop's tables."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +12,8 @@ from tillbook.plans.defaults import LOAD_TIME, SEED
 from tillbook.schema import ORDERS, TABLES
 from tillbook.session import together
 from tillbook.shop import Shop
-from tillbook.sources.appending import append_bookings
-from tillbook.sources.releases import Target
+from tillbook.sources import appending
+from tillbook.sources.releases import Release, Target
 from tillbook.sources.workspace import frees_scratch, materialize
 
 REFUND_COLUMNS = (
@@ -108,18 +110,37 @@ def warehouse_append(
 ) -> DataFrame:
     """Book the checkouts and return requests of `source`, and add them to the warehouse in `target` without a reload.
 
-    A booking that would break a schema rule is set aside whole, and a rerun appends nothing twice. An empty target
-    starts with those of the source's rows that keep the rules. Returns the counts and last ids of the five tables.
+    A booking that would break a schema rule is set aside whole, and a rerun appends nothing twice. Returns the counts
+    and last ids of the five tables.
+
+    A warehouse's first feeds are booked against the tables beside them in `source`, if there are any, and an empty
+    target starts with those of their rows that keep the rules. Later ones are booked as by `warehouse_book_deliveries`.
     """
     shop, warehouse = Shop.read(spark, source), Target(spark, target)
-    _, checkouts, refunds = together(
+    if appending.has_taken_deliveries(warehouse) or not shop.has("products"):
+        return _append_delivery(shop, warehouse, load_time).read(appending.APPEND_REPORT)
+    _, (booked, unbooked) = together(
         spark,
         lambda: warehouse.latest() or warehouse.publish(loading.screen_shop(shop)[0]),
-        lambda: bookings.book_checkouts(shop, load_time).rows,
-        lambda: bookings.book_return_requests(shop, load_time).rows,
+        lambda: bookings.book_feeds(shop, load_time),
     )
-    booked = {name: bookings.with_audit_times(rows, load_time) for name, rows in (checkouts | refunds).items()}
-    return append_bookings(booked, warehouse)
+
+    def sort_out(stored: Shop, _: Mapping[str, int]) -> dict[str, DataFrame]:
+        return bookings.sorted_out(booked, materialize(bookings.unacceptable(booked, stored))) | unbooked
+
+    return appending.append_delivery(shop, warehouse, sort_out).read(appending.APPEND_REPORT)
+
+
+@frees_scratch
+def warehouse_book_deliveries(
+    spark: SparkSession, source: str, target: str | None = None, load_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """Add the next delivery, a `source` with just checkouts and return requests, to the warehouse in `target`.
+
+    Prices, orders and ids come from the warehouse as it stands. A booking is appended whole or set aside with a reason.
+    Returns the appended bookings with their new ids. A delivery that comes again, even after others, adds nothing.
+    """
+    return appending.appended_bookings(_append_delivery(Shop.read(spark, source), Target(spark, target), load_time))
 
 
 def return_eligible_orders(spark: SparkSession, source: str) -> DataFrame:
@@ -168,3 +189,7 @@ def sample_per_group(spark: SparkSession, source: str, size: int = 3, seed: int
 def _granted_requests(shop: Shop, lines: DataFrame) -> DataFrame:
     headers = return_ledger.request_headers(shop.return_requests)
     return return_ledger.granted(return_ledger.judged_requests(shop, headers, lines))
+
+
+def _append_delivery(feeds: Shop, warehouse: Target, load_time: datetime) -> Release:
+    return appending.append_delivery(feeds, warehouse, partial(bookings.book_delivery, feeds, load_time=load_time))

@@ -1,40 +1,76 @@
-"""Adding bookings to a stored warehouse. Only the new rows are written; the release takes over all the others."""
+"""Adding deliveries to a stored warehouse. Only the new rows are written; the release takes over all the others."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillbook.distributed.frames import fingerprint, stacked
-from tillbook.functions import exprs
-from tillbook.operators import bookings
+from tillbook.distributed.frames import fingerprint, small_table, stacked
+from tillbook.operators.bookings import HEAD_OF
 from tillbook.operators.inserts import EMPTY_TABLE_LAST_ID
-from tillbook.schema import AUDIT_COLUMNS, TABLES
+from tillbook.schema import TABLES
 from tillbook.shop import Shop, reported_tables
 from tillbook.sources.catalog import VIEW_DEFINITIONS
 from tillbook.sources.releases import Release, Target
-from tillbook.sources.workspace import discard, materialize, materialize_all
 
 APPEND_REPORT = "append_report"
+# The digest of every delivery that the warehouse has taken, with the number of the release that added it.
+DELIVERIES = "deliveries"
 
 
-def append_bookings(booked: Mapping[str, DataFrame], target: Target) -> DataFrame:
-    """Add every booking that the warehouse can take, all in one release, and return each table's counts and last id.
+class Level(NamedTuple):
+    """A table's number of rows, and its largest id if it has any."""
 
-    The rows of the other bookings are in `refused_<table>`, with the rule that their booking breaks. If the newest
-    release came from the very same bookings, nothing happens. Older ones that come again are refused for their ids.
+    rows: int = 0
+    highest: int | None = None
+
+    @property
+    def last_id(self) -> int:
+        return self.highest if self.rows else EMPTY_TABLE_LAST_ID
+
+
+def has_taken_deliveries(target: Target) -> bool:
+    release = target.latest()
+    return release is not None and DELIVERIES in release.schemas
+
+
+def append_delivery(
+    feeds: Shop, target: Target, book: Callable[[Shop, Mapping[str, int]], Mapping[str, DataFrame]]
+) -> Release:
+    """Add a delivery's checkouts and return requests to a warehouse, all in one release, and return that release.
+
+    `book` gets the stored shop and its tables' last ids. It returns the new rows of each table, `refused_<table>`, and
+    whatever else is to be set aside. If the warehouse has taken the very same feeds before, however long ago, nothing
+    happens and the release is that of then.
     """
-    previous, stored = target.current(), Shop.read(target.spark, target.path)
-    booked = dict(zip(booked, materialize_all(*booked.values())))
-    _, digest = fingerprint(*(rows.drop(*AUDIT_COLUMNS) for rows in booked.values()))
-    if APPEND_REPORT not in previous.schemas or previous.read(APPEND_REPORT).first().bookings != digest:
-        refused = materialize(bookings.unacceptable(booked, stored))
-        with target.new_release() as release:
-            release.write_all(bookings.sorted_out(booked, refused))
-            release.write(APPEND_REPORT, _report(stored, release).selectExpr("*", f"'{digest}' AS bookings"))
-            _take_over_tables(previous, release)
-        discard(refused)
-    discard(*booked.values())
-    return target.read(APPEND_REPORT).drop("bookings")
+    previous, (_, digest) = target.current(), fingerprint(feeds.checkout_lines, feeds.return_requests)
+    journal = [previous.read(DELIVERIES)] if DELIVERIES in previous.schemas else []
+    if journal and (taken := journal[0].where(f"digest = '{digest}'").first()):
+        return target.latest(before=taken.release + 1)
+
+    stored = Shop.read(target.spark, target.path)
+    levels = _carried_levels(previous) or _levels({name: stored[name] for name in HEAD_OF})
+    with target.new_release() as release:
+        entry = small_table(target.spark, [(digest, release.number)], "digest STRING, release BIGINT")
+        tables = book(stored, {name: level.last_id for name, level in levels.items()})
+        release.write_all({**tables, DELIVERIES: stacked([*journal, entry]).coalesce(1)})
+        release.write(APPEND_REPORT, _report(levels, release))
+        _take_over_tables(previous, release)
+    return release
+
+
+def appended_bookings(release: Release) -> DataFrame:
+    """The "order" and "return" bookings that a release added, each with its amount and its payment's or own id."""
+    orders, payments, returns = (
+        release.read(name, [f"{release.name}/{name}"]) for name in ("orders", "payments", "returns")
+    )
+    paid = orders.join(payments.selectExpr("order_id", "payment_id"), "order_id", "left")
+    return stacked(
+        [
+            paid.selectExpr("'order' AS kind", "order_id", "order_total AS amount", "payment_id AS new_id"),
+            returns.selectExpr("'return' AS kind", "order_id", "refund_amount AS amount", "return_id AS new_id"),
+        ]
+    )
 
 
 def _take_over_tables(previous: Release, release: Release) -> None:
@@ -47,17 +83,29 @@ def _take_over_tables(previous: Release, release: Release) -> None:
         release.take_over(VIEW_DEFINITIONS, previous.schemas[VIEW_DEFINITIONS], previous.folders[VIEW_DEFINITIONS])
 
 
-def _report(stored: Shop, release: Release) -> DataFrame:
-    def counts(name: str) -> DataFrame:
-        parts = {"starting": stored[name], "appended": release.read(name), "refused": release.read(f"refused_{name}")}
-        ids = stacked(rows.selectExpr(f"'{fate}' AS fate", f"{TABLES[name].key} AS id") for fate, rows in parts.items())
-        return ids.agg(
-            *exprs(
-                f"'{name}' AS table_name",
-                *(f"count_if(fate = '{fate}') AS {fate}_rows" for fate in parts),
-                "count_if(fate <> 'refused') AS stored_rows",
-                f"coalesce(max(id) FILTER (WHERE fate <> 'refused'), {EMPTY_TABLE_LAST_ID}) AS last_id",
-            )
-        )
-
-    return stacked(map(counts, bookings.HEAD_OF))
+def _carried_levels(previous: Release) -> dict[str, Level]:
+    """What the last append reported, unless another job has changed the tables since and only taken the report over."""
+    if previous.folders.get(APPEND_REPORT) != [f"{previous.name}/{APPEND_REPORT}"]:
+        return {}
+    return {row.table_name: Level(row.stored_rows, row.last_id) for row in previous.read(APPEND_REPORT).collect()}
+
+
+def _levels(tables: Mapping[str, DataFrame]) -> dict[str, Level]:
+    def measured(name: str, rows: DataFrame) -> DataFrame:
+        key = TABLES[name.removeprefix("refused_")].key
+        return rows.selectExpr(f"'{name}' AS name", "count(*) AS rows", f"max({key}) AS highest")
+
+    return {name: Level(*level) for name, *level in stacked(measured(*each) for each in tables.items()).collect()}
+
+
+def _report(starting: Mapping[str, Level], release: Release) -> DataFrame:
+    written = _levels({name: release.read(name) for table in HEAD_OF for name in (table, f"refused_{table}")})
+
+    def counts(name: str) -> tuple:
+        parts = [level for level in (starting[name], written[name]) if level.rows]
+        stored = Level(sum(part.rows for part in parts), max((part.highest for part in parts), default=None))
+        refused = written[f"refused_{name}"]
+        return name, starting[name].rows, written[name].rows, refused.rows, stored.rows, stored.last_id
+
+    figures = ", ".join(f"{fate}_rows BIGINT" for fate in ("starting", "appended", "refused", "stored"))
+    return small_table(release.spark, map(counts, HEAD_OF), f"table_name STRING, {figures}, last_id BIGINT")
