@@ -22,7 +22,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     merges = []
     links = materialize(links.where("a <> b").select("a", "b"))
     while not links.isEmpty():
-        merges.append(materialize(_first_within_two_links(links, seed=len(merges))))
+        merges.append(materialize(first_within_two_links(links, seed=len(merges))))
         earlier, links = links, materialize(_contracted(links, merges[-1]))
         discard(earlier)
     discard(links)
@@ -39,7 +39,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return stacked([alone.join(labels, "node", "left_anti"), skew_join(labels, components, "label").drop("label")])
 
 
-def _first_within_two_links(links: DataFrame, seed: int) -> DataFrame:
+def first_within_two_links(links: DataFrame, seed: int) -> DataFrame:
+    """The `label` of each linked `node`: the first node near it, in an order that the seed picks."""
     first_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS label"
     arcs = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", first_end)
     first = exprs(f"min_by(label, xxhash64({seed}, label)) AS label")
