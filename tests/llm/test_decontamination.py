@@ -5,13 +5,15 @@ import re
 import unicodedata
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tests.comparison import as_tuples, sorted_tuples
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, prose, with_clashes
-from tillbook.llm import decontamination, jobs
-from tillbook.llm.decontamination import Index, Rules, find_leaks, pieces
+from tillbook.llm import decontamination, jobs, seeds
+from tillbook.llm.alignment import Rules, Wanted, copy_of, pieces
+from tillbook.llm.decontamination import find_leaks
+from tillbook.llm.seeds import seeds_of_items
+from tillbook.llm.words import loose_folding, split_words
 
 ITEM_COLUMNS = "item_id BIGINT, text STRING"
 ITEMS = [(n, prose(500 + n, 36, "south")) for n in range(6)]
@@ -23,11 +25,26 @@ def around(seed: int, passage: str) -> str:
 
 def leaks_of(item: str, text: str) -> list[tuple[float, str]]:
     """The similarity and the passage of the copy in one text, if there is one."""
-    index = Index.of(pa.table({"item_id": [0], "text": [item]}), Rules())
-    found = index.leaks([text], np.ones(len(index.seeds), bool))
+    wanted, words = Wanted.of([item], Rules()), split_words([text], loose_folding())
+    hashes, positions = seeds_of_items(words, Rules().seed_words)
+    positions = positions[np.isin(hashes, seeds_of_items(wanted.words, Rules().seed_words)[0])]
+    found = wanted.copies(words, positions, np.zeros_like(positions))
     return [(similarity, text[start:end]) for *_, similarity, start, end in found]
 
 
+def every_pair_aligned(rows: list[tuple], items: list[tuple]) -> list[tuple]:
+    """The ids and the score of each whole text and item that align well enough, with no seeds involved."""
+    words = {text: split_words([text], loose_folding()).hashes for _, text in rows + items}
+    needed = {item: Rules().scores_needed(len(words[item]), 0) for _, item in items}
+    pairs = ((a, b, copy_of(words[item], words[text], *needed[item])) for a, text in rows for b, item in items)
+    return sorted((doc_id, item_id, found[0]) for doc_id, item_id, found in pairs if found)
+
+
+@pytest.fixture(params=[10**6, 500], ids=["broadcast", "joined"])
+def either_way(request, monkeypatch) -> None:
+    monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", request.param)
+
+
 def textbook_score(item: list[int], passage: list[int]) -> int:
     table = [[0] * (len(passage) + 1) for _ in range(len(item) + 1)]
     for i, wanted in enumerate(item):
@@ -45,9 +62,8 @@ def test_the_alignment_is_smith_watermans():
         assert score == textbook_score(item, passage) == textbook_score(item, passage[start:end])
 
 
-@pytest.mark.parametrize("block_characters", [10**6, 500], ids=["one block", "several blocks"])
-def test_edited_copies_are_found_and_clean_texts_are_not(spark, monkeypatch, block_characters):
-    monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", block_characters)
+@pytest.mark.usefixtures("either_way")
+def test_edited_copies_are_found_and_clean_texts_are_not(spark):
     words = [text.split() for _, text in ITEMS]
     planted = [
         ITEMS[0][1],
@@ -108,24 +124,62 @@ def test_an_item_in_every_document_and_one_made_of_a_template_are_still_found(sp
     assert sorted_tuples(leaks.select("doc_id", "item_id")) == [*((n, 0) for n in range(60)), (60, 104)]
 
 
-@pytest.mark.parametrize("postings_at_a_time", [10**6, 100])
-@pytest.mark.parametrize("questions", [50, 51, 120])
-def test_a_passage_is_found_however_many_items_share_it(monkeypatch, questions, postings_at_a_time):
-    monkeypatch.setattr(decontamination, "POSTINGS_AT_A_TIME", postings_at_a_time)
+def test_a_passage_is_found_however_many_items_share_it(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "POSTINGS_AT_A_TIME", 100)
     passage = prose(700, 60, "south")
-    items = [f"{passage} {prose(800 + n, 12, 'east')}" for n in range(questions)]
-    index = Index.of(pa.table({"item_id": range(questions), "text": items}), Rules())
+    items = [(n, f"{passage} {prose(800 + n, 12, 'east')}") for n in range(120)]
     quoted = [passage, edited(passage, *range(5, 60, 6)), *(" ".join(passage.split()[:words]) for words in (13, 12, 4))]
-    leaks = index.leaks([around(n, text) for n, text in enumerate(quoted)], np.ones(len(index.seeds), bool))
-    assert sorted(leak[:2] for leak in leaks) == [(text, item) for text in range(3) for item in range(questions)]
+    docs = documents(spark, [(n, around(n, text)) for n, text in enumerate(quoted)])
+    leaks = find_leaks(docs, documents(spark, items, ITEM_COLUMNS)).select("doc_id", "item_id")
+    assert sorted_tuples(leaks) == [(text, item) for text in range(3) for item in range(120)]
+
+
+@pytest.mark.usefixtures("either_way")
+def test_the_join_equals_aligning_every_pair_for_edited_short_and_templated_items(spark):
+    draw, template = random.Random(5), prose(700, 14, "south")
+    short = [" ".join(f"term{length}x{place}" for place in range(length)) for length in (1, 2, 3, 4, 5, 9)]
+    items = [text for _, text in ITEMS] + short + [f"{template} question{n}" for n in range(51)]
+    planted = [edited(ITEMS[n % 4][1], *draw.sample(range(36), n % 15), mark=n) for n in range(150)]
+    planted += [*short, edited(template, 2, 5, 8, 11), edited(ITEMS[4][1], *range(2, 36, 3))] * 11
+    planted += [" ".join(text.split()[:3]) for text in (ITEMS[4][1], template, short[3])]
+    rows, items = [(n, around(2 * n, passage)) for n, passage in enumerate(planted)], list(enumerate(items))
+    leaks = find_leaks(documents(spark, rows), documents(spark, items, ITEM_COLUMNS))
+    expected = every_pair_aligned(rows, items)
+    assert len(expected) > 750 and sorted_tuples(leaks.select("doc_id", "item_id", "score")) == expected
+
+
+def test_ten_blocks_and_a_full_filter_take_three_scans_and_change_nothing(spark, monkeypatch):
+    items = documents(spark, [(n, prose(500 + n, 36, "south")) for n in range(30)], ITEM_COLUMNS)
+    docs = documents(spark, [(n, around(n, edited(prose(500 + n, 36, "south"), 9))) for n in range(40)])
+    expected, rows_read = sorted_tuples(find_leaks(docs, items)), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", items.selectExpr("sum(length(text)) div 10").first()[0])
+    monkeypatch.setattr(seeds, "MAX_CELL_BITS", 1)
+    assert sorted_tuples(find_leaks(docs.mapInArrow(count_rows, docs.schema), items)) == expected
+    assert len(expected) == 30 and rows_read.value == 3 * 40
+
+
+def test_a_very_long_item_is_found_whole_and_by_any_passage(spark):
+    item = " ".join(f"term{n}" for n in range(20_000))
+    rows = [(first, around(1, " ".join(item.split()[first : first + 13]))) for first in (0, 441, 505, 19_987)]
+    items = documents(spark, [(1, item), (2, "term1 term2")], ITEM_COLUMNS)
+    leaks = find_leaks(documents(spark, [(-1, f"See {item}."), *rows]), items, Rules(shortest_item=3))
+    assert sorted_tuples(leaks.select("doc_id", "score")) == [(-1, 1024), *((first, 26) for first, _ in rows)]
+    assert as_tuples(leaks.where("doc_id = -1").select("similarity", "start", "end")) == [(1, 4, 4 + len(item))]
 
 
+@pytest.mark.usefixtures("either_way")
 def test_odd_rows(spark):
     first, second = ITEMS[0][1], ITEMS[1][1]
     rows = [*ODD_ROWS, (8, f"{LONG_TEXT} {first} {LONG_TEXT} {first}"), (None, second), (None, second)]
     items = [(0, first), (0, first), (None, second), (2, None), (3, ""), (4, "word"), (5, "?!")]
     leaks = find_leaks(with_clashes(documents(spark, rows)), with_clashes(documents(spark, items, ITEM_COLUMNS)))
-    expected = [(8, 0, len(LONG_TEXT) + 1), (None, None, 0), (None, None, 0)]
+    expected = [(-(2**63), 4, 0), (8, 0, len(LONG_TEXT) + 1), (2**63 - 1, 4, 0), (None, None, 0), (None, None, 0)]
     assert sorted_tuples(leaks.select("doc_id", "item_id", "start")) == expected
 
 

@@ -1,276 +1,213 @@
-"""Finding test items in training text: seed with rare word n-grams, then extend by Smith-Waterman alignment.
+"""Finding test items in training text: join them by rare word n-grams, then extend by Smith-Waterman alignment.
 
-The benchmark is the small side of the join, and is broadcast in blocks of bounded size, so the corpus is never
-shuffled. For each block, one pass counts in how many documents each of its n-grams occurs. A second pass looks up every
-n-gram of the corpus and aligns the passages around the rare ones with their items, word by word and ignoring case,
-accents and punctuation. That scores copies in which words were replaced, added or left out, or sentences were moved.
+One scan counts in how many documents each of the benchmark's seeds occurs. An item is then posted under its rare seeds,
+under its rarest however common that is, and under every pair of its common ones. So it is still found when it has
+leaked into any number of documents, and other items have no bearing on it. A second scan looks those keys up.
 
-Seeds come in two shapes: adjacent words, and the same number with a gap before the last. The second finds copies that
-were edited so densely that no run of the first is left.
+A small benchmark is broadcast, and that scan aligns at once. Of a larger one, the tasks get only a Bloom filter: the
+hits are joined with the postings, and a third scan fetches the texts that have a candidate. The result is the same.
 """
 
-from __future__ import annotations
-
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from tillbook.distributed.frames import small_table, stacked
-from tillbook.distributed.ordering import Running, sliced, with_running
-from tillbook.llm.documents import KEY, keyed
-from tillbook.llm.tasks import Columns, map_batches, stored, texts_of
-from tillbook.llm.words import UNSPACED, Words, code_points, loose_folding, members, ngrams, ranges, split_words
-
-MATCH, MISMATCH, GAP, MOVE = 2, -1, -1, -2
-# A piece that was moved counts if it scores like five copied words.
-MIN_PIECE_SCORE = 5 * MATCH
-# Scripts without spaces are aligned by character, and so many characters are as much evidence as a word.
-CHARACTERS_PER_WORD = 3
-# What stands for the hash of a word that a piece has taken, so that it matches no other.
-USED_IN_ITEM, USED_IN_PASSAGE = 2**62, 2**62 + 1
+from tillbook.distributed.frames import stacked
+from tillbook.distributed.joins import prefilter, skew_join
+from tillbook.functions import exprs
+from tillbook.llm.alignment import Copy, Rules, Wanted
+from tillbook.llm.documents import KEY, keyed, with_occurrences
+from tillbook.llm.seeds import PAIR_DISTANCES, PAIR_KEY, Seeder, SeedFilter, seeds_of_items
+from tillbook.llm.tasks import Columns, batch_function, map_batches, stored, texts_of
+from tillbook.llm.words import Words, loose_folding, ranges, split_words
+from tillbook.sources.workspace import discard
 
 # An n-gram is common if it is in more documents than this and than the stated share of them.
 ALWAYS_RARE_DOCUMENTS = 10
-# An item that leaked very often has no rare n-grams left, so this many common ones close together count as a rare one.
-COMMON_SEEDS_NEEDED = 3
-# An n-gram that occurs more often than this among the items is their template. On its own it seeds only the items that
-# have nothing else. A long run of such n-grams, like a passage that many questions are about, seeds them all.
-TEMPLATE_OCCURRENCES = 50
-POSTINGS_AT_A_TIME = 1_000_000
 
+# Aligning costs the product of two lengths, so a long item is looked for in overlapping parts.
+PART_WORDS, PART_OVERLAP = 512, 64
+
+# So much of the benchmark is in one place at most: in the broadcast, or beside a text in the join.
 BLOCK_CHARACTERS = 4_000_000
-FILTER_BITS = 22
+MAX_BROADCAST_POSTINGS = 4_000_000
+POSTINGS_AT_A_TIME = 1_000_000
+
+COPY_COLUMNS = "doc_id long, text_hash long, part long, score int, similarity double, start int, end int"
 
-LEAK = ("item_id", "score", "similarity", "start", "end")
-LEAK_COLUMNS = "doc_id long, text_hash long, item_id long, score int, similarity double, start int, end int"
 
+def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """One row for each row of `docs` and each item of `benchmark` (item_id, text) that it contains a copy of.
 
-@dataclass(frozen=True)
-class Rules:
-    """What counts as a leak. An alignment must score like `min_similarity` of the item copied word for word.
+    Besides `doc_id`, `text_hash` and `item_id` it has the best alignment's `score`, its `similarity` (1 for the whole
+    item word for word), and its `start` and exclusive `end` in code points. Of equally good passages it is the first.
+    For an item of more than `PART_WORDS` words, score and similarity are those of its best part, and the span covers
+    all its parts that were found. Texts are searched whole.
 
-    `sufficient_words` copied words in one piece are always enough, and fewer than `necessary_words` only if they are
-    the whole item.
+    Null texts and items, and those without words, match nothing. Null ids are reported as they are. A repeated document
+    is reported again, a repeated item is not. Other columns are ignored, and an empty table gives no rows.
     """
+    context, texts, parts = docs.sparkSession.sparkContext, keyed(docs), stored(_parts(benchmark, rules))
+    seeds = stored(_seeds(parts, rules))
+    short_lengths = seeds.where(f"length < {rules.seed_words:d}").selectExpr("collect_set(length)").first()[0]
+    seeder = context.broadcast(Seeder(rules.seed_words, short_lengths, SeedFilter.of(seeds, "seed")))
+    counts = stored(_document_counts(texts, seeder))
+    postings = stored(_postings(seeds, counts, rules))
+    chosen = context.broadcast(SeedFilter.of(postings, "key"))
+
+    blocks = parts.selectExpr(f"coalesce(sum(length(text)), 0) div {BLOCK_CHARACTERS} + 1").first()[0]
+    if blocks == 1 and postings.count() <= MAX_BROADCAST_POSTINGS:
+        copies = _copies_by_broadcast(texts, parts, postings, seeder, chosen, rules)
+    else:
+        copies = _copies_by_join(texts, _candidates(texts, parts, postings, seeder, chosen, blocks), rules)
+    leaks = stored(_by_item(copies, parts))
+    discard(parts, seeds, counts, postings, copies)
+    seeder.unpersist()
+    chosen.unpersist()
+    return leaks
+
+
+def _parts(benchmark: DataFrame, rules: Rules) -> DataFrame:
+    """The `text` of each `part` of each different `item`; both are named by hashes."""
+
+    def cut_into_parts(items: pa.Array) -> Iterator[list[str]]:
+        words = _words(items)
+        for text, (first, end) in zip(texts_of(items), pairwise(words.bounds), strict=True):
+            is_sought = end - first >= max(rules.shortest_item, 1)
+            starts = range(first, max(end - PART_OVERLAP, first + 1), PART_WORDS - PART_OVERLAP) if is_sought else ()
+            yield [text[words.starts[start] : words.ends[min(start + PART_WORDS, end) - 1]] for start in starts]
+
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS whole").distinct()
+    cut = items.withColumn("parts", batch_function(benchmark.sparkSession, cut_into_parts, "array<string>")("whole"))
+    parts = cut.selectExpr("item_id", "xxhash64(item_id, whole) AS item", "parts")
+    parts = parts.selectExpr("item_id", "item", "posexplode(parts) AS (number, text)")
+    return parts.selectExpr("item_id", "item", "xxhash64(item, number) AS part", "text")
+
+
+def _seeds(parts: DataFrame, rules: Rules) -> DataFrame:
+    def list_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            words = _words(batch["text"])
+            hashes, firsts = seeds_of_items(words, rules.seed_words)
+            owners = words.owners[firsts]
+            places = {"position": firsts - words.bounds[owners], "length": np.diff(words.bounds)[owners]}
+            yield {"part": batch["part"].take(owners), "seed": hashes.view(np.int64)} | places
 
-    seed_words: int = 3
-    rare_share: float = 0.001
-    min_similarity: float = 0.5
-    necessary_words: int = 8
-    sufficient_words: int = 13
-
-    def scores_needed(self, length: int, unspaced: int) -> tuple[int, int]:
-        """For one piece and for several, of an item of `length` words of which `unspaced` are single characters."""
-        scale = 1 + (CHARACTERS_PER_WORD - 1) * min(unspaced / max(length, 1), 1)
-        words = min(max(self.min_similarity * length, scale * self.necessary_words), length)
-        return math.ceil(MATCH * min(words, scale * self.sufficient_words)), math.ceil(MATCH * words)
+    return map_batches(parts, list_seeds, "part long, seed long, position int, length int")
 
 
-class Alignment(NamedTuple):
-    """How well the words of a passage from `start` up to `end` match some part of an item."""
+def _document_counts(texts: DataFrame, seeder: Broadcast) -> DataFrame:
+    """The number of `documents` with each `seed`; under null, that of all documents."""
 
-    score: int
-    start: int
-    end: int
+    def count_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            words = _words(batch["text"])
+            hits, positions = seeder.value.hits(words)
+            seeds, numbers = np.unique_inverse(hits)
+            once_per_text = np.unique_counts(numbers * len(batch) + words.owners[positions]).values // len(batch)
+            yield {"seed": seeds.view(np.int64), "documents": np.bincount(once_per_text)}
+            yield {"seed": [None], "documents": [len(batch)]}
 
+    counted = map_batches(texts.select("text"), count_seeds, "seed long, documents long")
+    return counted.groupBy("seed").agg(*exprs("sum(documents) AS documents"))
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """One row for each row of `docs` and each item of `benchmark` (item_id, text) that it contains a copy of.
 
-    Besides `doc_id`, `text_hash` and `item_id` it has the best alignment's `score`, its `similarity` (1 for the whole
-    item word for word), and its `start` and exclusive `end` in code points. Of equally good passages it is the first.
+def _postings(seeds: DataFrame, counts: DataFrame, rules: Rules) -> DataFrame:
+    """Each `key` that leads to a `part`.
 
-    Texts and items that are null or shorter than a seed match nothing. Null ids are reported as they are. A repeated
-    document is reported again, a repeated item is not. Other columns are ignored, and an empty table gives no rows.
+    A seed that occurs nowhere may have been lost to an edit, so the rarest is the rarest that occurs. Only a part so
+    short that it must be copied whole is ruled out by such a seed.
     """
-    found = [_leaks_of_block(keyed(docs), Index.of(items, rules)) for items in _blocks(benchmark)]
-    return stacked(found) if found else small_table(docs.sparkSession, [], LEAK_COLUMNS)
+    corpus_size = counts.where("seed IS NULL").selectExpr("coalesce(sum(documents), 0)").first()[0]
+    rare = f"documents <= {int(max(ALWAYS_RARE_DOCUMENTS, rules.rare_share * corpus_size))}"
+    fewest = f"min(if(length <= {rules.necessary_words:d}, coalesce(documents, 0), documents)) OVER (PARTITION BY part)"
+    counted = skew_join(seeds, counts, "seed", "left").selectExpr("*", f"documents = {fewest} AS is_rarest")
+    alone = counted.where(f"{rare} OR is_rarest").selectExpr("seed AS key", "part")
+
+    common = counted.where(f"NOT ({rare} OR is_rarest)")
+    reach = f"explode(sequence(position + {PAIR_DISTANCES[0]}, position + {PAIR_DISTANCES[-1]})) AS position"
+    following = common.selectExpr("part", "position", "seed AS next_seed")
+    pairs = common.selectExpr("part", "seed", reach).join(following, ["part", "position"])
+    return stacked([alone, pairs.selectExpr(f"{PAIR_KEY} AS key", "part")]).distinct()
+
+
+def _copies_by_broadcast(
+    texts: DataFrame, parts: DataFrame, postings: DataFrame, seeder: Broadcast, chosen: Broadcast, rules: Rules
+) -> DataFrame:
+    listed, posted = parts.toArrow().sort_by("part"), postings.toArrow().sort_by("key")
+    names = listed["part"].to_numpy()
+    index = posted["key"].to_numpy(), np.searchsorted(names, posted["part"].to_numpy())
+    shared = texts.sparkSession.sparkContext.broadcast((Wanted.of(texts_of(listed["text"]), rules), names, *index))
+
+    def look_up_and_align(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        wanted, part_names, posted_keys, posted_parts = shared.value
+        for batch in batches:
+            words = _words(batch["text"])
+            keys, positions = seeder.value.keys(words, chosen.value)
+            firsts, owners = np.searchsorted(posted_keys, keys), words.owners[positions]
+            fan_out = np.searchsorted(posted_keys, keys, "right") - firsts
+            turns = np.cumsum(np.bincount(owners, fan_out))[owners] // POSTINGS_AT_A_TIME
+            for now in (turns == turn for turn in np.unique(turns)):
+                indices = posted_parts[ranges(firsts[now], fan_out[now])]
+                yield from _rows(batch, part_names, wanted.copies(words, positions[now].repeat(fan_out[now]), indices))
+
+    copies = stored(map_batches(texts, look_up_and_align, COPY_COLUMNS))
+    shared.unpersist()
+    return copies
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
-    """The items in blocks, each of which passes `BLOCK_CHARACTERS` by less than one item."""
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text").where("text <> ''").distinct()
-    items = sliced(items.selectExpr("*", "xxhash64(item_id, text) AS place"), [], ["place"])
-    placed = with_running(items, [], ["place"], before=Running("sum", "length(text)"))
-    characters = items.selectExpr("sum(length(text))").first()[0] or 0
-    for block in range(math.ceil(characters / BLOCK_CHARACTERS)):
-        if (own := placed.where(f"before div {BLOCK_CHARACTERS} = {block}").toArrow()).num_rows:
-            yield own
+def _candidates(
+    texts: DataFrame, parts: DataFrame, postings: DataFrame, seeder: Broadcast, chosen: Broadcast, blocks: int
+) -> DataFrame:
+    """For each `text_hash` and block of the benchmark, the `candidates`: parts, with the `positions` of their keys."""
 
+    def find_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            words = _words(batch["text"])
+            keys, positions = seeder.value.keys(words, chosen.value)
+            owners = words.owners[positions]
+            yield {"text_hash": batch["text_hash"].take(owners), "key": keys, "word": positions - words.bounds[owners]}
 
-def _leaks_of_block(texts: DataFrame, index: Index) -> DataFrame:
-    context = texts.sparkSession.sparkContext
-    shared = context.broadcast(index)
+    hits = skew_join(map_batches(texts, find_keys, "text_hash long, key long, word int"), postings, "key")
+    seeded = hits.groupBy("text_hash", "part").agg(*exprs("collect_set(word) AS positions"))
+    by_block = skew_join(seeded, parts, "part").groupBy(*exprs("text_hash", f"pmod(part, {blocks:d}) AS block"))
+    return by_block.agg(*exprs("collect_list(struct(part, text, positions)) AS candidates"))
 
-    def count_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(len(shared.value.seeds) + 1, np.int64)
+
+def _copies_by_join(texts: DataFrame, candidates: DataFrame, rules: Rules) -> DataFrame:
+    def align_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            np.add.at(counts, shared.value.seeds_by_text(texts_of(batch["text"])), 1)
-            counts[-1] += len(batch)
-        yield {"seed": np.flatnonzero(counts), "documents": counts[counts > 0]}
+            words, (names, wanted, positions) = _words(batch["text"]), batch["candidates"].flatten().flatten()
+            indices = np.arange(len(names)).repeat(positions.value_lengths())
+            first_words = words.bounds[:-1].repeat(batch["candidates"].value_lengths())[indices]
+            places = first_words + positions.flatten().to_numpy()
+            yield from _rows(batch, names, Wanted.of(texts_of(wanted), rules).copies(words, places, indices))
 
-    counted = map_batches(texts.select("text"), count_seeds, "seed long, documents long")
-    seeds, documents = counted.groupBy("seed").sum("documents").toArrow().columns
-    counts = np.zeros(len(index.seeds) + 1, np.int64)
-    counts[seeds.to_numpy()] = documents.to_numpy()
-    rare = context.broadcast(counts[:-1] <= max(ALWAYS_RARE_DOCUMENTS, index.rules.rare_share * counts[-1]))
+    candidates = stored(candidates)
+    suspects = skew_join(prefilter(candidates, "text_hash")(texts), candidates, "text_hash")
+    copies = stored(map_batches(suspects, align_candidates, COPY_COLUMNS))
+    discard(candidates)
+    return copies
 
-    def align_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            if leaks := shared.value.leaks(texts_of(batch["text"]), rare.value):
-                rows, *values = zip(*leaks)
-                yield {name: batch[name].take(list(rows)) for name in KEY} | dict(zip(LEAK, values))
 
-    result = stored(map_batches(texts, align_passages, LEAK_COLUMNS))
-    shared.unpersist()
-    rare.unpersist()
-    return result
+def _by_item(copies: DataFrame, parts: DataFrame) -> DataFrame:
+    """Join the copies of an item's parts. Each repeat of a document has found every one of them once."""
+    once = copies.groupBy(*copies.columns).agg(*exprs("count(*) AS repeats"))
+    highest = (f"max(`{name}`) AS `{name}`" for name in ("score", "similarity", "end", "repeats"))
+    items = skew_join(once, parts, "part").groupBy(*KEY, "item", "item_id").agg(*exprs(*highest, "min(start) AS start"))
+    return with_occurrences(items).select(*KEY, "item_id", "score", "similarity", "start", "end")
 
 
-@dataclass(frozen=True)
-class Index:
-    """A block of items. The n-gram `seeds[i]` starts at the words `postings[bounds[i]:bounds[i + 1]]` of `words`.
+def _words(texts: pa.Array) -> Words:
+    return split_words(texts_of(texts), loose_folding())
 
-    Outside a long run, only the first `lone_postings[i]` of them are followed.
-    """
 
-    rules: Rules
-    item_ids: list[int | None]
-    scores_needed: list[tuple[int, int]]
-    words: Words
-    seeds: np.ndarray
-    bounds: np.ndarray
-    postings: np.ndarray
-    lone_postings: np.ndarray
-    may_be_seed: np.ndarray
-
-    @classmethod
-    def of(cls, items: pa.Table, rules: Rules) -> Index:
-        texts = texts_of(items["text"])
-        words = split_words(texts, loose_folding())
-        unspaced = (members(UNSPACED).take(code_points(text)).sum() for text in texts)
-        needed = list(map(rules.scores_needed, np.diff(words.bounds), unspaced))
-        hashes, firsts = map(np.concatenate, zip(*_seed_shapes(words, rules)))
-        seeds, inverse, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        telling, owners = counts[inverse] <= TEMPLATE_OCCURRENCES, words.owners[firsts]
-        lone = telling | ~np.isin(owners, owners[telling])
-        bounds, postings = np.cumulative_sum(counts, include_initial=True), firsts[np.lexsort((~lone, inverse))]
-        lone_postings = np.bincount(inverse[lone], minlength=len(seeds))
-        may_be_seed = np.zeros(2**FILTER_BITS, bool)
-        may_be_seed[seeds >> (64 - FILTER_BITS)] = True
-        item_ids = items["item_id"].to_pylist()
-        return cls(rules, item_ids, needed, words, seeds, bounds, postings, lone_postings, may_be_seed)
-
-    def seeds_by_text(self, texts: list[str]) -> np.ndarray:
-        """The number of each seed, once for each text that has it."""
-        words = split_words(texts, loose_folding())
-        seeds, positions = self._hits(words)
-        return np.unique(seeds * len(texts) + words.owners[positions]) // len(texts)
-
-    def leaks(self, texts: list[str], rare: np.ndarray) -> list[tuple]:
-        """The index of the text followed by the values of `LEAK`, for each text and item that align well enough."""
-        words, best = split_words(texts, loose_folding()), {}
-        for text, item, start, end in self._passages(words, rare):
-            wanted = self.words.hashes[self.words.bounds[item] : self.words.bounds[item + 1]]
-            to_beat = best[text, item][2] if (text, item) in best else 0
-            needed = (max(score, to_beat + 1) for score in self.scores_needed[item])
-            if found := _copy_of(wanted, words.hashes[start:end], *needed):
-                score, first, stop = found
-                span = words.starts[start + first], words.ends[start + stop - 1]
-                best[text, item] = (text, self.item_ids[item], score, score / (MATCH * len(wanted)), *span)
-        return list(best.values())
-
-    def _hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The number of each seed that occurs, and the word at which it does, in the order of the words."""
-        hits = []
-        for hashes, firsts in _seed_shapes(words, self.rules):
-            likely = np.flatnonzero(self.may_be_seed.take((hashes >> (64 - FILTER_BITS)).view(np.int64)))
-            seeds = np.searchsorted(self.seeds, hashes[likely]).clip(max=len(self.seeds) - 1)
-            found = self.seeds[seeds] == hashes[likely]
-            hits.append((seeds[found], firsts[likely[found]]))
-        seeds, positions = np.hstack(hits)
-        order = np.argsort(positions, kind="stable")
-        return seeds[order], positions[order]
-
-    def _passages(self, words: Words, rare: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """The text, item, first word and end of each cluster of hits with enough evidence, and some room around it."""
-        seeds, positions = self._hits(words)
-        fan_out = self._fan_out(seeds, positions, words.owners[positions])
-        hits, texts = np.stack([seeds, positions, fan_out])[:, fan_out > 0], words.owners[positions[fan_out > 0]]
-        if not len(texts):
-            return
-        turns = np.cumsum(np.bincount(texts, hits[-1]))[texts] // POSTINGS_AT_A_TIME
-        for part in np.split(hits, np.flatnonzero(np.diff(turns)) + 1, axis=1):
-            yield from self._clusters(words, rare, *part)
-
-    def _fan_out(self, seeds: np.ndarray, positions: np.ndarray, texts: np.ndarray) -> np.ndarray:
-        """How many postings each hit follows. A run is long if it has the hits of the shortest copy that can count."""
-        fan_out, every = self.lone_postings[seeds], self.bounds[seeds + 1] - self.bounds[seeds]
-        template, reach = np.flatnonzero(every > TEMPLATE_OCCURRENCES), self.rules.sufficient_words
-        places = positions[template] + reach * texts[template]
-        distinct = np.unique(places)
-        nearby = np.searchsorted(distinct, places + reach, "right") - np.searchsorted(distinct, places - reach)
-        in_long_run = template[nearby > self.rules.necessary_words - self.rules.seed_words]
-        fan_out[in_long_run] = every[in_long_run]
-        return fan_out
-
-    def _clusters(
-        self, words: Words, rare: np.ndarray, seeds: np.ndarray, positions: np.ndarray, fan_out: np.ndarray
-    ) -> Iterator[tuple[int, int, int, int]]:
-        items = self.words.owners[self.postings[ranges(self.bounds[seeds], fan_out)]]
-        order = np.argsort(items, kind="stable")
-        items, seeds, positions = items[order], np.repeat(seeds, fan_out)[order], np.repeat(positions, fan_out)[order]
-        texts, reach = words.owners[positions], 2 * np.diff(self.words.bounds)[items]
-
-        apart = (np.diff(items) != 0) | (np.diff(texts) != 0) | (np.diff(positions) > reach[1:])
-        firsts, lasts = np.flatnonzero(np.append(True, apart)), np.flatnonzero(np.append(apart, True))
-        elsewhere = np.append(True, apart | (np.diff(positions) > 0))
-        enough = np.add.reduceat(np.where(rare[seeds], COMMON_SEEDS_NEEDED, elsewhere), firsts) >= COMMON_SEEDS_NEEDED
-        firsts, lasts = firsts[enough], lasts[enough]
-        starts = np.maximum(positions[firsts] - reach[firsts], words.bounds[texts[firsts]])
-        ends = np.minimum(positions[lasts] + reach[lasts], words.bounds[texts[lasts] + 1])
-        yield from zip(texts[firsts].tolist(), items[firsts].tolist(), starts.tolist(), ends.tolist())
-
-
-def _seed_shapes(words: Words, rules: Rules) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return (ngrams(words, rules.seed_words, skip) for skip in (0, 1))
-
-
-def _copy_of(item: np.ndarray, passage: np.ndarray, in_one: int, in_several: int) -> tuple[int, int, int] | None:
-    """The score, start and end of a copy, if its best piece scores `in_one` or all its pieces `in_several`."""
-    if MATCH * sum(map(set(passage.tolist()).__contains__, item.tolist())) < in_one:
-        return None
-    if not (found := list(pieces(item, passage, min(in_one, MIN_PIECE_SCORE)))):
-        return None
-    score = sum(piece.score for piece in found) + MOVE * (len(found) - 1)
-    if found[0].score < in_one and score < in_several:
-        return None
-    return score, min(piece.start for piece in found), max(piece.end for piece in found)
-
-
-def pieces(item: np.ndarray, passage: np.ndarray, min_score: int) -> Iterator[Alignment]:
-    """The Smith-Waterman alignment of two sequences of word hashes, then that of the words it leaves, and so on."""
-    item, passage = item.copy(), passage.copy()
-    while (best := _best_cell(item, passage))[0] >= max(min_score, 1):
-        score, item_end, end = best
-        _, item_length, length = _best_cell(item[:item_end][::-1], passage[:end][::-1])
-        yield Alignment(score, end - length, end)
-        item[item_end - item_length : item_end], passage[end - length : end] = USED_IN_ITEM, USED_IN_PASSAGE
-
-
-def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """Fill the table a row at a time. With linear gap costs, gaps along a row are a running maximum."""
-    gaps = GAP * np.arange(len(passage) + 1)
-    row, best = np.zeros(len(passage) + 1, np.int64), (0, 0, 0)
-    for index, word in enumerate(item, start=1):
-        row[1:] = np.maximum(np.maximum(row[:-1] + np.where(passage == word, MATCH, MISMATCH), row[1:] + GAP), 0)
-        row = np.maximum.accumulate(row - gaps) + gaps
-        column = row.argmax()
-        if row[column] > best[0]:
-            best = int(row[column]), index, int(column)
-    return best
+def _rows(batch: pa.RecordBatch, part_names: np.ndarray | pa.Array, copies: list[Copy]) -> Iterator[Columns]:
+    if copies:
+        rows, indices, *values = map(list, zip(*copies))
+        names = {name: batch[name].take(rows) for name in KEY} | {"part": part_names.take(indices)}
+        yield names | dict(zip(Copy._fields[2:], values))
