@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from tests.comparison import as_tuples, sorted_tuples
 from tests.llm.corpus import ODD_ROWS, documents, in_order, odd_documents
 from tillbook.llm import jobs
+from tillbook.llm.packing import pack
 from tillbook.llm.sharding import propagate_labels, quotas, with_shards
 
 
@@ -47,12 +49,48 @@ def test_a_hot_group_takes_few_shards_and_tears_no_other_apart(spark):
     assert spread in ({"hot": 3}, {"hot": 4})
 
 
+def fewest_strays(sizes: tuple[int, ...], capacities: np.ndarray) -> int:
+    """The best cut, by trying every main shard for every group: what overflows a shard has to leave its group."""
+    homes = product(range(len(capacities)), repeat=len(sizes))
+    return min(np.maximum(np.bincount(own, sizes, len(capacities)) - capacities, 0).sum() for own in homes)
+
+
+def even(count: int, shards: int) -> np.ndarray:
+    return np.bincount(np.arange(count) % shards, minlength=shards)
+
+
+@pytest.mark.parametrize(
+    ("sizes", "singles", "shards"),
+    [((80,) * 6, 320, 8), ((3, 3, 2, 2, 2), 0, 2), ((9, 4, 4), 1, 3), ((3, 3, 3, 3), 0, 3)],
+    ids=["large groups that fit", "a tight fit", "a group beyond a shard", "one group too many"],
+)
+def test_the_cut_is_the_best_there_is(spark, sizes, singles, shards):
+    texts = [f"group {number}" for number, size in enumerate(sizes + (1,) * singles) for _ in range(size)]
+    placed = with_shards(documents(spark, enumerate(texts)), ["text"], shards)
+    assert_even_and_gapless(placed, shards)
+    strays = sum(own.total() - max(own.values()) for own in shards_by(placed, "text").values())
+    assert strays == fewest_strays(sizes, even(len(texts), shards))
+
+
+def test_the_seeds_leave_room_for_nearly_the_best_cut_of_every_tiny_corpus():
+    excess = []
+    for groups, singles, shards in product(range(1, 6), (0, 3), (2, 3)):
+        for sizes in combinations_with_replacement(range(2, 8), groups):
+            capacities = even(sum(sizes) + singles, shards)
+            strays, runs = pack(Counter(sizes), capacities)
+            rows, targets = zip(*runs)
+            assert sum(rows) == sum(sizes) and (np.bincount(targets, rows, shards) <= capacities).all()
+            excess.append(strays - fewest_strays(sizes, capacities))
+    assert min(excess) == 0 and max(excess) <= 2 and excess.count(0) > 0.95 * len(excess)
+
+
 def test_exchanges_cut_fewer_links_even_when_every_shard_is_full(spark):
     draw = random.Random(2)
     links = [(node, node // 12 * 12 + draw.randrange(12)) for node in range(240) for _ in range(3)]
     links = [(a, b) for a, b in links if a != b]
     arcs = documents(spark, links + [(b, a) for a, b in links], "node BIGINT, neighbour BIGINT")
-    labels, loads = propagate_labels(arcs, np.full(4, 60), max_passes=8)
+    dealt = spark.range(240).selectExpr("id AS node", "int(id % 4) AS shard")
+    labels, loads = propagate_labels(arcs, dealt, np.full(4, 60), max_passes=8)
     shard = dict(as_tuples(labels.select("node", "shard")))
     assert list(loads) == list(Counter(shard.values()).values()) == [60] * 4
     assert sum(shard[a] != shard[b] for a, b in links) < sum(a % 4 != b % 4 for a, b in links) / 2

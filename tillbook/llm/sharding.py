@@ -1,39 +1,42 @@
 """Sharding by balanced label propagation (Ugander and Backstrom, 2013).
 
-Documents start out dealt evenly. In each pass, joins tell every linked document where its neighbours are, and it asks
-to move to the shard that holds most of them. Quotas between each two shards grant the requests that gain most, as far
-as exchanges and free places allow. Documents without links cut nothing wherever they are, so they fill what is left.
+One document of each group is its seed, and starts on a shard that has room for the group. A group that fits nowhere
+gets a seed for each of its pieces. All other documents start without a shard.
 
-A group that no shard could hold has to be cut anyway. Its requests would only crowd out those of groups that can stay
-whole, so it takes the first of the places left, in one run over as few shards as these allow.
+In each pass, joins tell every linked document where its neighbours are, and it asks to move to the shard that holds
+most of them. Quotas between each two shards grant the requests that gain most, as far as exchanges and free places
+allow. Documents without links cut nothing wherever they are, so they fill what is left.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.distributed.frames import stacked
+from tillbook.distributed.frames import small_table, stacked
+from tillbook.distributed.intervals import interval_join
 from tillbook.distributed.joins import skew_join
-from tillbook.distributed.ordering import Running, numbered, sliced, with_running
+from tillbook.distributed.ordering import Running, numbered, one_per_group, sliced, with_running
 from tillbook.functions import array_of, exprs
+from tillbook.llm.packing import pack
 from tillbook.llm.tasks import stored
 from tillbook.sources.workspace import discard
 
 # Quotas are worked out in one place, from a count for each pair of shards.
 MAX_SHARDS = 1024
 
-# Neighbours that move at once can pass each other, so only one of three sets moves in a pass: the documents that hang
-# on a single earlier one, or one of two random halves of the rest.
+# Neighbours that move at once can pass each other, so only one of three sets moves in a pass: the documents that have
+# no shard or hang on a single earlier one, or one of two random halves of the rest.
 TURNS = 3
 
 
 def with_shards(docs: DataFrame, link_by: Sequence[str], shards: int = 8, max_passes: int = 20) -> DataFrame:
     """Add each row's `shard`, from 0, and its `slot` there, gapless from 0. The shards' counts are at most one apart.
 
-    Rows with the same value in any one column of `link_by` are linked, each to the first of them, and stay together as
+    Rows with the same value in any one column of `link_by` are a group, linked as a star, and stay together as
     far as the shards' sizes allow; a null links nothing. Linked rows take a shard's first slots. Every row is placed,
     whatever its `doc_id`, repeats too, and ties are settled by hashes. No rows give no rows.
 
@@ -50,37 +53,42 @@ def with_shards(docs: DataFrame, link_by: Sequence[str], shards: int = 8, max_pa
 
     bonded = rows.selectExpr("node", "explode(bonds) AS bond").dropna()
     hubs = bonded.groupBy("bond").agg(*exprs("min(node) AS hub", "count(*) AS size")).where("size > 1")
-    members, fits = stored(skew_join(bonded, hubs, "bond").drop("bond")), f"size <= {capacities.max()}"
-    links = members.where(f"{fits} AND node <> hub")
-    arcs = stored(links.selectExpr("stack(2, node, hub, hub, node) AS (node, neighbour)"))
-    labels, loads = propagate_labels(arcs, capacities, max_passes)
-    crowds = members.where(f"NOT {fits}").groupBy("node").agg(F.expr("min(hub) AS crowd"))
-    rows = rows.join(labels.select("node", "shard"), "node", "left").join(crowds, "node", "left")
+    members = stored(skew_join(bonded, hubs, "bond"))
+    sown = _sown(members, capacities)
+    # Within the group that it was sown with, a row hangs on its seed. Seeds and all other rows hang on the hub.
+    centre = "if(seed <> node, seed, hub) AS centre"
+    links = members.join(sown, ["node", "bond"], "left").selectExpr("node", centre).where("node <> centre")
+    arcs = stored(links.selectExpr("stack(2, node, centre, centre, node) AS (node, neighbour)"))
+    seeds = sown.selectExpr("node", f"if(node = seed, shard, {shards}) AS shard")
+    labels, loads = propagate_labels(arcs, seeds, capacities, max_passes)
+    rows = rows.join(labels.where(f"shard < {shards}").select("node", "shard"), "node", "left")
     result = _with_slots(rows, loads, capacities)
-    discard(dealt, members, arcs, labels)
+    discard(dealt, members, sown, arcs, labels)
     passing = [name for name in docs.columns if name.lower() not in ("shard", "slot")]
     return result.select(*(F.col("row")[name].alias(name) for name in passing), "shard", "slot")
 
 
-def propagate_labels(arcs: DataFrame, capacities: np.ndarray, max_passes: int) -> tuple[DataFrame, np.ndarray]:
+def propagate_labels(
+    arcs: DataFrame, labels: DataFrame, capacities: np.ndarray, max_passes: int
+) -> tuple[DataFrame, np.ndarray]:
     """A stored table of the `shard` of each `node` of `arcs`, which hold both directions; and each shard's count.
 
-    Node n starts in shard n modulo their number, which must be within the capacities. It ends when no request can be
-    granted, or after `max_passes` passes of moves.
+    The first `labels` must be within the capacities. The number after the last shard stands for none, and attracts
+    nobody. It ends when no request can be granted, or after `max_passes` passes of moves.
     """
     shards, state = len(capacities), None
-    labels = arcs.selectExpr("node", f"int(node % {shards}) AS shard").distinct()
+    cells = (TURNS, shards + 1, shards + 1)
     for number in range(max_passes + 1):
-        earlier, state = state, stored(_requests(arcs, labels, seed=number))
+        earlier, state = state, stored(_requests(arcs, labels, shards, salt=number))
         if earlier:
             discard(earlier)
         summary = state.groupBy("turn", "shard", "target").agg(*exprs("count(*)", "sum(gain)")).toArrow()
         *cell, counts, gains = (column.to_numpy() for column in summary.columns)
-        requests, mean_gains = np.zeros((TURNS, shards, shards), np.int64), np.zeros((TURNS, shards, shards))
+        requests, mean_gains = np.zeros(cells, np.int64), np.zeros(cells)
         requests[*cell], mean_gains[*cell] = counts, gains / counts
-        loads = requests.sum(axis=(0, 2))
+        loads = requests.sum(axis=(0, 2))[:shards]
         requests[mean_gains == 0] = 0
-        granted = np.array([quotas(own, capacities - loads) for own in requests])
+        granted = np.array([quotas(own, np.append(capacities - loads, 0)) for own in requests])
         if number == max_passes or not granted.any():
             break
         turn = (granted * mean_gains).sum(axis=(1, 2)).argmax()
@@ -99,18 +107,39 @@ def quotas(requests: np.ndarray, room: np.ndarray) -> np.ndarray:
         granted += extra
 
 
-def _requests(arcs: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
+def _sown(members: DataFrame, capacities: np.ndarray) -> DataFrame:
+    """For each linked `node`: the `bond` of its largest group, the `seed` of its piece of that, and the seed's `shard`.
+
+    Room is shared out from the number of groups of each size. Among n rows there are under √(2n) different sizes.
+    """
+    own = one_per_group(members.select("node", "bond", "size"), ["node"], "max", by=["size", "bond"]).drop("size")
+    sizes = own.groupBy("bond").agg(F.expr("count(*) AS size"))
+    sized = stored(skew_join(own, sizes, "bond"))
+    queue, _ = numbered(sized.selectExpr("*", "-size AS by_size"), ["by_size", "bond", "node"])
+    runs = pack({size: rows // size for size, rows in sized.groupBy("size").count().collect()}, capacities).runs
+    starts = accumulate((rows for rows, _ in runs), initial=1)
+    spans = [(start, start + rows, shard) for start, (rows, shard) in zip(starts, runs)]
+    spans = small_table(members.sparkSession, spans, "start BIGINT, stop BIGINT, shard INT")
+    planned = interval_join(queue, "position", spans, "start", "stop").select("node", "bond", "shard")
+    seeds = planned.groupBy("bond", "shard").agg(F.expr("min(node) AS seed"))
+    sown = stored(skew_join(planned, seeds, ["bond", "shard"]))
+    discard(sized, queue)
+    return sown
+
+
+def _requests(arcs: DataFrame, labels: DataFrame, shards: int, salt: int) -> DataFrame:
     """Each node's `shard`, the `target` with most of its neighbours, the links it would `gain`, and its `turn`."""
     votes = (
         skew_join(arcs, labels.toDF("neighbour", "target"), "neighbour")
         .groupBy("node", "target")
-        .agg(*exprs("count(*) AS votes", "min(neighbour) AS first"))
+        .agg(*exprs(f"count_if(target < {shards}) AS votes", "min(neighbour) AS first"))
     )
+    follows = f"shard = {shards} OR sum(votes) = 1 AND min(first) < node"
     return votes.join(labels, "node").groupBy("node", "shard").agg(
         *exprs(
-            f"max_by(target, struct(votes, target = shard, xxhash64({seed}, node, target))) AS target",
+            f"max_by(target, struct(votes, target = shard, xxhash64({salt}, node, target))) AS target",
             "max(votes) - sum(if(target = shard, votes, 0)) AS gain",
-            f"if(sum(votes) = 1 AND min(first) < node, 0, 1 + pmod(xxhash64({seed}, node), 2)) AS turn",
+            f"if({follows}, 0, 1 + pmod(xxhash64({salt}, node), 2)) AS turn",
         )
     )
 
@@ -130,13 +159,12 @@ def _moved(state: DataFrame, turn: int, requests: np.ndarray, granted: np.ndarra
 
 
 def _with_slots(rows: DataFrame, loads: np.ndarray, capacities: np.ndarray) -> DataFrame:
-    """Number the rows that have a `shard`, then each `crowd` and the rest, which are cut into runs that fill them."""
+    """Number the rows that have a `shard`, then the rest, which are cut into runs that fill them."""
 
     def longs(values: np.ndarray) -> str:
         return array_of(f"{value}L" for value in values)
 
-    order = (f"coalesce(shard, {len(loads)}) AS queue", f"coalesce(crowd, {capacities.sum()}) AS crowd", "node")
-    queued, _ = numbered(rows.selectExpr("row", *order), ["queue", "crowd", "node"])
+    queued, _ = numbered(rows.selectExpr("row", f"coalesce(shard, {len(loads)}) AS queue", "node"), ["queue", "node"])
     linked, run_ends = f"queue < {len(loads)}", loads.sum() + np.cumsum(capacities - loads)
     shard = f"if({linked}, queue, size(filter({longs(run_ends)}, run_end -> run_end < position))) AS shard"
     before = f"if({linked}, {longs(np.cumsum(loads) - loads)}, {longs(run_ends - capacities)})[shard]"
