@@ -88,6 +88,16 @@ def test_neither_a_template_nor_a_popular_passage_is_compared_pair_by_pair(spark
     assert sum(sent) < 50
 
 
+def test_a_chain_twice_as_long_takes_about_twice_the_work(spark, monkeypatch):
+    tiled, sent = jaccard._tiled, []
+    monkeypatch.setattr(jaccard, "_tiled", lambda members: sent.append(tiled(members).count()) or tiled(members))
+    for count in (4000, 8000):
+        revisions = [(n, " ".join(f"w{word}" for word in range(8 * n, 8 * n + 104))) for n in range(count)]
+        result = near_duplicates(documents(spark, revisions))
+        assert sorted_tuples(result.groupBy("class_id", "n_links").count()) == [(0, 1, 2), (0, 2, count - 2)]
+    assert sent[1] < 2.4 * sent[0] and sent[1] < 3 * 8000
+
+
 def test_the_report_misses_no_link_in_the_sample_corpus(spark, data_dir):
     source = data_dir / "sf0.001"
     rows = as_tuples(pq.read_table(source / "documents.parquet", columns=["doc_id", "text"]))

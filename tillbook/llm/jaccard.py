@@ -2,7 +2,8 @@
 
 A group is cut into blocks, and a task compares one pair of blocks by multiplying their text-by-shingle matrices. It
 reports two numbers for each text and never the pairs themselves. Groups too large for one block are first reduced by
-two exact arguments, so that neither a popular passage nor a flood of close copies leads to quadratic work.
+two exact arguments, so that neither a popular passage nor a flood of close copies leads to quadratic work. A text
+then meets only the blocks that have one of its rare shingles, so a chain of revisions takes linear work too.
 """
 
 from fractions import Fraction
@@ -11,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillbook.distributed.components import first_within_two_links
 from tillbook.distributed.frames import stacked
 from tillbook.distributed.joins import skew_join
 from tillbook.functions import exprs
@@ -22,6 +24,8 @@ from tillbook.sources.workspace import discard
 BLOCK_TEXTS = 1024
 BLOCK_BYTES = 2**21
 SHINGLES_PER_PRODUCT = 2048
+# A flock stays in one block if so many of its size would fit there.
+FLOCKS_PER_BLOCK = 4
 
 
 def verified_links(members: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
@@ -33,12 +37,14 @@ def verified_links(members: DataFrame, threshold: float, shingle_words: int) ->
     ratio = Fraction(threshold).limit_denominator(10**6)
     sizes = members.groupBy("component").agg(*exprs("count(*) AS texts", f"{_blocks_needed('true')} AS blocks"))
     crowds = stored(sizes.where("blocks > 1").drop("blocks"))
-    placed = members.join(crowds, "component", "left_anti").selectExpr("*", "false AS core")
+    placed = members.join(crowds, "component", "left_anti").selectExpr("*", "0 AS block", "array(0) AS partners")
     tables, certain = [crowds], []
     if not crowds.isEmpty():
-        tables.append(_thinned(skew_join(members, crowds, "component"), ratio, shingle_words))
-        placed = stacked([placed, tables[-1]])
-        certain.append(_all_linked(tables[-1].where("core")))
+        thinned, rare = _thinned(skew_join(members, crowds, "component"), ratio, shingle_words)
+        blocks = stored(_blocks(thinned))
+        tables += [thinned, rare, blocks]
+        placed = stacked([placed, thinned.join(_partners(blocks, rare), "node")])
+        certain.append(_all_linked(thinned.where("core")))
 
     def compare_blocks(tile: pa.Table) -> Columns:
         return _compare(tile, ratio, shingle_words)
@@ -54,14 +60,16 @@ def _blocks_needed(counted: str) -> str:
     return f"int(least({texts}, ceil(greatest({texts} / {BLOCK_TEXTS}, {size} / {BLOCK_BYTES}))))"
 
 
-def _thinned(crowded: DataFrame, ratio: Fraction, shingle_words: int) -> DataFrame:
-    """The members of large groups, in smaller groups that separate no similar pair, with the `core` ones marked.
+def _thinned(crowded: DataFrame, ratio: Fraction, shingle_words: int) -> tuple[DataFrame, DataFrame]:
+    """The members of large groups, in smaller groups that separate no similar pair; and their rare shingles.
 
     A text of n shingles shares at least t·n with any that is similar by t. With shingles ranked from the most common,
     the last shared one therefore has a rank of t·n or more in both, and texts with no such shingle in common part.
 
-    Let C be the shingles that most of a group has. A text that lacks m of them and has e others is core if
+    Let C be the shingles that most of a group has. A text that lacks m of them and has e others is `core` if
     |C| - 2m >= t·(|C| + 2e). Any two core texts are similar, and need not be compared.
+
+    A text's `flock` is shared by some of the texts that its rare shingles lead to.
     """
 
     def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -87,10 +95,11 @@ def _thinned(crowded: DataFrame, ratio: Fraction, shingle_words: int) -> DataFra
     majorities = counts.groupBy("component").agg(*exprs("count_if(2 * count > texts) AS majority"))
     is_core = f"{one} * (2 * usual - majority) >= {t} * (majority + 2 * (size - usual)) AS core"
     cores = skew_join(rare.drop("shingle").distinct(), majorities, "component").selectExpr("node", is_core)
+    flocks = first_within_two_links(links, seed=0).toDF("node", "flock")
     # The new groups are named after nodes. A name that an untouched group has too would only add candidates.
-    result = stored(crowded.drop("component", "texts").join(parts, "node").join(cores, "node"))
-    discard(sets, counts, rare, links, parts)
-    return result
+    result = stored(crowded.drop("component", "texts").join(parts, "node").join(cores, "node").join(flocks, "node"))
+    discard(sets, counts, links, parts)
+    return result, rare
 
 
 def _all_linked(cores: DataFrame) -> DataFrame:
@@ -98,14 +107,30 @@ def _all_linked(cores: DataFrame) -> DataFrame:
     return skew_join(cores, totals, "component").selectExpr("node", "root", "total - copies AS links")
 
 
-def _tiled(members: DataFrame) -> DataFrame:
-    """Send each text to every pair of blocks that includes its own. Core blocks come last and skip one another."""
+def _blocks(members: DataFrame) -> DataFrame:
+    """The `block` of each `node` in a group that is not all `core`. Core texts have the last blocks to themselves."""
     layout = members.groupBy("component").agg(
         *exprs(f"{_blocks_needed('NOT core')} AS fringes", f"{_blocks_needed('core')} AS cores")
     )
-    block = "if(core, fringes + pmod(hash(node), cores), pmod(hash(node), fringes)) AS block"
-    partner = "explode(sequence(0, fringes + if(core, 0, cores) - 1)) AS partner"
-    paired = skew_join(members, layout.where("fringes > 0"), "component").selectExpr("*", block, partner)
+    share = f"greatest(count(*) / {BLOCK_TEXTS}, sum(n_bytes) / {BLOCK_BYTES})"
+    flocks = members.groupBy("flock").agg(*exprs(f"{share} * {FLOCKS_PER_BLOCK} <= 1 AS is_small"))
+    lot = "hash(if(is_small, flock, node))"
+    placed = skew_join(skew_join(members, layout.where("fringes > 0"), "component"), flocks, "flock")
+    return placed.selectExpr("node", "core", f"if(core, fringes + pmod({lot}, cores), pmod({lot}, fringes)) AS block")
+
+
+def _partners(blocks: DataFrame, rare: DataFrame) -> DataFrame:
+    """Each `node`, its `block` and the `partners` with one of its rare shingles. Core blocks skip one another."""
+    held = rare.join(blocks, "node")
+    open_to = "explode(if(core, array(false), array(false, true))) AS core"
+    holders = held.selectExpr("component", "shingle", "block AS partner", open_to).distinct()
+    met = skew_join(held, holders, ["component", "shingle", "core"])
+    return met.groupBy("node", "block").agg(*exprs("collect_set(partner) AS partners"))
+
+
+def _tiled(members: DataFrame) -> DataFrame:
+    """Send each text to the pair of its own block and each partner. Two texts can so meet in only one tile."""
+    paired = members.selectExpr("*", "explode(partners) AS partner")
     tile = ("component", "least(block, partner) AS low", "greatest(block, partner) AS high")
     return paired.selectExpr(*tile, "block", "node", "copies", "text")
 
