@@ -4,14 +4,17 @@ import html
 import random
 import re
 from collections import defaultdict
+from collections.abc import Iterator
+from itertools import permutations, product
 
+import numpy as np
 import pytest
 
 from tests.comparison import as_tuples, sorted_tuples
 from tests.llm.corpus import LONG_TEXT, documents, prose, with_clashes
 from tillbook.llm import jobs
 from tillbook.llm.main_text import extract_text, main_text
-from tillbook.llm.suffix_array import DEPTH, MAX_LENGTH, shared_runs, symbol
+from tillbook.llm.suffix_array import BOUNDARY, SYMBOL, shared_runs
 
 PAGE_COLUMNS = "page_id BIGINT, url STRING, html STRING"
 NOTICE, STOCK_LINE = prose(900, 12), prose(901, 12)
@@ -32,20 +35,49 @@ def texts(spark, rows: list[tuple]) -> dict[int, str]:
     return dict(as_tuples(main_text(documents(spark, rows, PAGE_COLUMNS)).select("page_id", "text")))
 
 
+def maximal_repeats(own: list[int], other: list[int]) -> Iterator[range]:
+    """Every stretch of one stream, of whatever length, that the other has too and that cannot be extended there."""
+    for first, there in product(range(len(own)), range(len(other))):
+        if not (first and there and own[first - 1] == other[there - 1]):
+            same = [*map(int.__eq__, own[first:], other[there:]), False]
+            yield range(first, first + same.index(False))
+
+
 @pytest.mark.usefixtures("many_partitions")
-def test_the_array_finds_every_long_shared_run_across_slices_and_batches(spark, configure):
+@pytest.mark.parametrize("depth", [4, 8, 15])
+def test_the_array_covers_every_long_shared_run_across_slices_and_batches(spark, configure, depth):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "11"})
-    draw, alphabet = random.Random(1), [symbol(str(length), length) for length in (2, 3, 4, 5, 9)]
-    streams = [(int(page < 8), page, draw.choices(alphabet, k=draw.randint(0, 25))) for page in range(30)]
-    places = defaultdict(set)
-    for host, page, symbols in streams:
-        for first in range(len(symbols)):
-            for end in range(first + 1, min(first + DEPTH, len(symbols)) + 1):
-                if sum(each & MAX_LENGTH for each in symbols[first:end]) >= 8:
-                    places[host, *symbols[first:end]].add((page, first, end - first))
-    counted = [(*place, len({page for page, *_ in own})) for own in places.values() for place in own]
-    found = shared_runs(documents(spark, streams, "host BIGINT, page BIGINT, symbols ARRAY<BIGINT>"), 8)
-    assert sorted_tuples(found.selectExpr("page", "inline(runs)")) == sorted(row for row in counted if row[-1] > 1)
+    draw = random.Random(1)
+    phrases = [[BOUNDARY]] * 4 + [draw.choices(range(1, 400, 9), k=draw.randint(1, 30)) for _ in range(12)]
+    streams = {page: sum(draw.choices(phrases, k=draw.randint(0, 9)), []) for page in range(24)}
+    rows = [(page % 2, page, np.array(symbols, SYMBOL).tobytes()) for page, symbols in streams.items()]
+    found = shared_runs(documents(spark, rows, "host BIGINT, page BIGINT, symbols BINARY"), depth)
+
+    covered, texts_by_page = defaultdict(set), {page: "".join(map(chr, symbols)) for page, symbols in streams.items()}
+    for page, first, length, pages in as_tuples(found.selectExpr("page", "inline(runs)")):
+        run = texts_by_page[page][first : first + length]
+        assert 1 < pages == sum(run in text for other, text in texts_by_page.items() if other % 2 == page % 2)
+        covered[page].update(range(first, first + length))
+    for page, other in permutations(streams, 2):
+        for repeat in maximal_repeats(streams[page], streams[other]) if page % 2 == other % 2 else ():
+            if len(repeat) >= depth:
+                head, tail = (0 if streams[page][end] == BOUNDARY else depth - 2 for end in (repeat[0], repeat[-1]))
+                is_certain = len(repeat) >= 2 * depth - 2 or not (head and tail)
+                assert not is_certain or covered[page].issuperset(repeat[head : len(repeat) - tail])
+    assert covered
+
+
+@pytest.mark.parametrize(
+    ("tag", "places"),
+    [("p", [30] * 12), ("p", [15] * 12), ("div", range(0, 36, 3))],
+    ids=["at the end", "in the middle", "somewhere else on every page"],
+)
+def test_a_notice_goes_although_it_holds_the_number_of_its_page(spark, tag, places):
+    notice, articles = prose(902, 30).split(), {n: prose(n) for n in range(12)}
+    worded = [" ".join([*notice[:place], f"page{n}", *notice[place:]]) for n, place in enumerate(places)]
+    articles[0] += f"\n{' '.join(notice)} {prose(903, 20)}"
+    rows = [(n, "//site.example", f"{paragraphs(articles[n])}<{tag}>{worded[n]}") for n in articles]
+    assert texts(spark, rows) == articles
 
 
 def test_repeats_alone_remove_a_template_and_spare_copies_and_quotations(spark):
@@ -59,7 +91,7 @@ def test_repeats_alone_remove_a_template_and_spare_copies_and_quotations(spark):
 
 
 def test_a_headline_that_two_pages_share_stays():
-    page, runs = f"<h1>{STOCK_LINE}</h1>{paragraphs(prose(1))}", [{"position": 0, "tokens": 1, "pages": 2}]
+    page, runs = f"<h1>{STOCK_LINE}</h1>{paragraphs(prose(1))}", [{"position": 0, "tokens": 14, "pages": 2}]
     assert extract_text(page, runs, host_pages=10)[0] == f"{STOCK_LINE}\n{prose(1)}"
     assert extract_text(page, runs, host_pages=2)[0] == prose(1)
 
@@ -153,6 +185,29 @@ def test_a_heading_alone_makes_neither_a_wrapper_nor_comments(page, expected):
     assert extract_text(page, [], 1)[0] == expected
 
 
+@pytest.mark.parametrize(
+    ("part", "expected"),
+    [
+        ("<h2>No comment</h2><p>He said nothing.<h2>Later</h2><p>More", "No comment\nHe said nothing.\nLater\nMore"),
+        (f"<h2>3 responses</h2><p>{prose(1, 30)}", f"3 responses\n{prose(1, 30)}"),
+        ('<section id="social-policy"><h2>Policy</h2><p>It changed.</section>', "Policy\nIt changed."),
+        ('<div class="related-work"><p>Others <a>tried</a> this too.</div>', "Others tried this too."),
+        ('<pre><code>x = 1 <span class="comment"># counted from one</span></code></pre>', "x = 1 # counted from one"),
+        ('<p>The <span class="social">social</span> cost.', "The social cost."),
+        ('<blockquote class="reply">We deny it.</blockquote>', "We deny it."),
+        ('<header><p class="lead">What it means.</p><p class="by">By Ann</p></header>', "What it means."),
+        ('<div class="related-posts"><h3>More</h3><p><a>Another story that we wrote.</a></div>', ""),
+        ('<div class="share-bar">Share this</div><div class="ad-slot">Buy it today.</div><p class="ad">Now.', ""),
+        (f'<div class="user-comments">{"<div>Ann</div><p>Well said.</p>" * 2}</div>', ""),
+        (f"<h2>Reader comments</h2>{'<div>Bo, 1 May</div><p>Well said.</p>' * 2}", ""),
+        ('<section id="comments"><p>Well said.</section><h2>No comments</h2>', ""),
+    ],
+)
+def test_inside_an_article_one_word_is_not_enough_to_delete_prose(part, expected):
+    text, *_ = extract_text(f"<article><h1>Title</h1><p>The start.</p>{part}</article>", [], 1)
+    assert text == f"Title\nThe start.\n{expected}".strip()
+
+
 @pytest.mark.parametrize("unit", ["<", "<a ", "<div>", "</x>", "<!--", "<script>", '<a b="', "<main><h1>", "<p><b>"])
 def test_broken_markup_takes_linear_time(unit):
     assert extract_text("<p>kept</p>" + unit * 100_000, [], 1)[0].startswith("kept")

@@ -50,17 +50,22 @@ CONTENT_NAMES = frozenset("article content entry main post story".split())
 # What follows one of these in a name, as in "has-sidebar" or "tag-cookies", is not what the element itself is.
 QUALIFIERS = frozenset(["category", "has", "no", "tag", "with", "without"])
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+CODE_TAGS = frozenset(["code", "pre"])
 
 # Flags for what a token is `within`, by the markup.
 LINK, HEADER, FURNITURE, MAIN, ARTICLE, CONTENT = 1, 2, 4, 8, 16, 32
 # Furniture that, unlike a form or a named container, is never wrapped around a whole page.
 SURE_FURNITURE = 64
+# Furniture by a mere hint: one word of a longer name, an id, or the name of a span or a quotation. Those may as well
+# tell what the text is about, so within the content such an element is only a suspect. In code, names are syntax.
+HINTED, CODE = 128, 256
 
 
 class Token(NamedTuple):
     """Decoded `text` in the page's `block` with this number, whose element and class are its `look`.
 
-    `article` counts the page's outermost articles from 1, and is 0 outside them.
+    `article` counts the page's outermost articles from 1, and is 0 outside them. `suspect` does the same for the
+    outermost elements that are `HINTED` at.
     """
 
     text: str
@@ -68,6 +73,7 @@ class Token(NamedTuple):
     look: str
     within: int
     article: int
+    suspect: int
 
 
 class Tag(NamedTuple):
@@ -83,13 +89,14 @@ class Tag(NamedTuple):
 class Element:
     """An open element. `block` is the tag of the innermost block that it is, or is in.
 
-    Likewise `article` is the number of the outermost article, and `furniture` that of the innermost furniture.
+    `article` and `suspect` are as for a token, and `furniture` is the number of the innermost furniture.
     """
 
     name: str
     block: Tag
     within: int = 0
     article: int = 0
+    suspect: int = 0
     furniture: int = 0
 
 
@@ -107,7 +114,8 @@ def tokenize(page: str) -> list[Token]:
                 elements.open(tag)
         if text and (not text.isspace() or (tokens and tokens[-1].block == block)):
             parent = elements.stack[-1]
-            tokens.append(Token(_unescape(text), block, parent.block.look, parent.within, parent.article))
+            around = parent.block.look, parent.within, parent.article, parent.suspect
+            tokens.append(Token(_unescape(text), block, *around))
             furniture.append(parent.furniture)
     return _unwrapped(tokens, furniture, elements.wrapper) if elements.wrapper else tokens
 
@@ -131,7 +139,7 @@ class OpenElements:
     def __init__(self) -> None:
         self.stack = [Element("", _read_tag("body"))]
         self._counts: dict[str, int] = defaultdict(int)
-        self._found = self._articles = self._titled_articles = self._furniture = 0
+        self._found = self._articles = self._titled_articles = self._suspects = self._furniture = 0
         self._around_headline: int | None = None
 
     @property
@@ -145,10 +153,14 @@ class OpenElements:
             self.close(around)
         parent = self.stack[-1]
         block = tag if tag.is_block else parent.block
-        element = Element(tag.name, block, parent.within | tag.marks, parent.article, parent.furniture)
+        element = Element(tag.name, block, parent.within | tag.marks, parent.article, parent.suspect, parent.furniture)
         self.stack.append(element)
         self._counts[tag.name] += 1
-        if tag.marks & FURNITURE:
+        if tag.marks & HINTED and parent.within & (MAIN | ARTICLE | CONTENT | CODE):
+            element.within = parent.within | tag.marks & ~FURNITURE
+            if not parent.suspect and not element.within & CODE:
+                element.suspect = self._suspects = self._suspects + 1
+        elif tag.marks & FURNITURE:
             element.furniture = self._furniture = self._furniture + 1
         if tag.marks & ARTICLE and not parent.article:
             element.article = self._articles = self._articles + 1
@@ -187,10 +199,13 @@ def _read_tag(written: str) -> Tag:
     name = opening[1].lower()
     attributes = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(written, opening.end())}
     names, hidden = _names(name, attributes), _is_hidden(attributes)
+    is_named, is_marked = not names.isdisjoint(FURNITURE_NAMES), name in FURNITURE_TAGS or hidden
     marks = (
         LINK * (name == "a")
         | HEADER * (name == "header" or not names.isdisjoint(HEADER_NAMES))
-        | FURNITURE * (name in FURNITURE_TAGS or hidden or not names.isdisjoint(FURNITURE_NAMES))
+        | FURNITURE * (is_marked or is_named)
+        | HINTED * (is_named and not is_marked and not _is_declared_furniture(name, attributes))
+        | CODE * (name in CODE_TAGS)
         | SURE_FURNITURE * (hidden or (name in FURNITURE_TAGS and name != "form"))
         | MAIN * (name == "main" or attributes.get("role") == "main")
         | ARTICLE * (name == "article")
@@ -211,6 +226,15 @@ def _names(element: str, attributes: dict[str, str]) -> set[str]:
     return names
 
 
+def _is_declared_furniture(element: str, attributes: dict[str, str]) -> bool:
+    """A block of its own with a class or role that says nothing else, or with the customary anchor of comments."""
+    if element not in BLOCK_TAGS or element in ("blockquote", *CODE_TAGS):
+        return False
+    labels = map(NAME_PART.findall, f"{attributes.get('class', '')} {attributes.get('role', '')}".split())
+    is_plain = any(parts and FURNITURE_NAMES.issuperset(map(str.lower, parts)) for parts in labels)
+    return is_plain or attributes.get("id") == "comments"
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     by_style = bool(HIDING_STYLE.search(attributes.get("style", "")))
     return by_style or "hidden" in attributes or attributes.get("aria-hidden") == "true"

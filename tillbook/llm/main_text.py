@@ -8,26 +8,16 @@ stock line, so inside it a repeat goes only if nearly the whole site has it.
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from operator import itemgetter
-from typing import NamedTuple
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import skew_join
-from tillbook.llm.html_tokens import (
-    CONTAINER_TAGS,
-    CONTENT,
-    FURNITURE,
-    HEADER,
-    HEADING_TAGS,
-    LINK,
-    MAIN,
-    Token,
-    tokenize,
-)
-from tillbook.llm.suffix_array import MAX_LENGTH, shared_runs, symbol
+from tillbook.llm.html_tokens import ARTICLE, CONTAINER_TAGS, CONTENT, FURNITURE, HEADER, HEADING_TAGS, LINK, MAIN
+from tillbook.llm.page_blocks import LONG_BLOCK, Block, blocks_of, median, symbol_streams, with_repeats
+from tillbook.llm.suffix_array import shared_runs
 from tillbook.llm.tasks import Columns, batch_function, map_batches, stored, texts_of
 from tillbook.sources.workspace import discard
 
@@ -36,35 +26,18 @@ HOST = r"lower(regexp_extract(url, r'(?i)^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)
 # Inside an article, a repeat is boilerplate if it is on this share of the host's pages, and on at least so many.
 SITE_WIDE_SHARE = 0.8
 SITE_WIDE_PAGES = 5
-TAGS_PER_TOKEN = 2
 
 # Headings above reader comments. The bare word is not enough, as an article may have a section about comments.
 COMMENT_WORDS = "comments?|responses?|repl(?:y|ies)|kommentare?|commentaires?|comentarios?"
 COMMENTS_HEADING = re.compile(rf"(?:\d+|no|reader|leave a) (?:{COMMENT_WORDS}):?|(?:{COMMENT_WORDS}) \(\d+\)", re.I)
 
 
-class Block(NamedTuple):
-    """A paragraph, heading or cell, at least half of which is on `pages` pages.
-
-    It is `within` a link if half of it is. Its other flags, `look` and `article` are those of its longest token.
-    """
-
-    text: str
-    pages: int
-    look: str
-    within: int
-    article: int
-
-    @property
-    def element(self) -> str:
-        return self.look.partition(".")[0]
-
-
 def main_text(pages: DataFrame, min_run: int = 8) -> DataFrame:
     """The `page_id`, `url` and main `text` of each row of `pages`, from its whole `html`.
 
-    A run of `min_run` or more words and tags counts as a repeat if it is on two different pages of a host. The text
-    is the remaining blocks, one to a line, with character references decoded and white space as single blanks.
+    A run of `min_run` or more words and tags counts as a repeat if it is on two different pages of a host, and a
+    block counts as one if repeats cover most of it. The text is the remaining blocks, one to a line, with character
+    references decoded and white space as single blanks.
     `n_repeated_chars` is how much text went as part of a repeat, and `n_marked_chars` how much went by markup alone.
 
     Null html is an empty page, and a page without main text gives empty text. A page whose url is null or has no host
@@ -72,8 +45,8 @@ def main_text(pages: DataFrame, min_run: int = 8) -> DataFrame:
     other columns are ignored, and no rows give no rows.
     """
 
-    def token_stream(sources: pa.Array) -> list[list[int]]:
-        return [[_symbol(token) for token in tokenize(page) if token.text.strip()] for page in texts_of(sources)]
+    def token_stream(sources: pa.Array) -> list[bytes]:
+        return symbol_streams(texts_of(sources))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -84,7 +57,7 @@ def main_text(pages: DataFrame, min_run: int = 8) -> DataFrame:
 
     rows = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", "string(html) AS html")
     rows = rows.withColumn("page", F.expr(f"xxhash64({HOST}, html)"))
-    symbols = batch_function(pages.sparkSession, token_stream, "array<long>")("html").alias("symbols")
+    symbols = batch_function(pages.sparkSession, token_stream, "binary")("html").alias("symbols")
     streams = rows.where(f"{HOST} <> '' AND html <> ''").select(F.expr(f"xxhash64({HOST}) AS host"), "page", symbols)
     streams = stored(streams.distinct())
     repeats = shared_runs(streams, min_run)
@@ -95,8 +68,8 @@ def main_text(pages: DataFrame, min_run: int = 8) -> DataFrame:
 
 def extract_text(page: str, runs: Sequence[dict], host_pages: int) -> tuple[str, int, int]:
     """The main text, and the characters removed as repeats and by markup alone, given the page's `shared_runs`."""
-    blocks = list(_blocks(tokenize(page), runs))
-    unmarked = [block for block in blocks if not block.within & (HEADER | FURNITURE)]
+    blocks = with_repeats(list(blocks_of(page)), runs)
+    unmarked = _without_confirmed_suspects(list(filter(_is_unmarked, blocks)))
     kept = _own_blocks(_before_comments(unmarked), host_pages)
     removed = [0, 0]
     for sign, counted in ((1, blocks), (-1, kept)):
@@ -110,7 +83,7 @@ def _own_blocks(blocks: list[Block], host_pages: int) -> list[Block]:
     prose = [block for block in blocks if not block.within & LINK]
     site_wide = SITE_WIDE_SHARE * host_pages
     if article := _marked_article(blocks):
-        copies = _median([(block.pages, len(block.text)) for block in article])
+        copies = _pages_of(article)
         return [block for block in article if block.pages < max(site_wide, SITE_WIDE_PAGES, 2 * copies)]
     if not prose:
         return []
@@ -127,6 +100,36 @@ def _prose_size(blocks: list[Block]) -> int:
     return sum(len(block.text) for block in blocks if not block.within & LINK)
 
 
+def _is_unmarked(block: Block) -> bool:
+    """An article's own header holds its lead as well as its byline."""
+    if block.within & HEADER and not (block.within & ARTICLE and block.is_prose):
+        return False
+    return not block.within & FURNITURE
+
+
+def _without_confirmed_suspects(blocks: list[Block]) -> list[Block]:
+    """An element whose name only hints at furniture goes if its content gives a second sign.
+
+    Those are: being on more pages than the rest, being mostly links, having no paragraph of prose, or reader comments.
+    """
+    groups = defaultdict(list)
+    for block in blocks:
+        groups[block.suspect].append(block)
+    rest = groups.pop(0, [])
+
+    def is_confirmed(own: list[Block]) -> bool:
+        return (
+            (bool(rest) and _pages_of(own) > _pages_of(rest))
+            or 2 * _prose_size(own) <= sum(len(block.text) for block in own)
+            or not any(block.is_prose and block.element != "div" for block in own)
+            or any(map(_announces_comments, own))
+            or _are_signed_entries(own)
+        )
+
+    confirmed = {number for number, own in groups.items() if is_confirmed(own)}
+    return [block for block in blocks if block.suspect not in confirmed]
+
+
 def _before_comments(blocks: list[Block]) -> list[Block]:
     """Comments start at their heading, if it follows prose. Right below a headline it is only their count."""
     after_prose = False
@@ -135,11 +138,42 @@ def _before_comments(blocks: list[Block]) -> list[Block]:
             after_prose |= block.element == "p" and block.text.endswith((".", "!", "?"))
         elif block.element == "h1":
             after_prose = False
-        elif after_prose and not block.within & LINK and COMMENTS_HEADING.fullmatch(block.text):
+        elif after_prose and _announces_comments(block) and _are_comments(block, _section_after(blocks, index)):
             return blocks[:index]
     return blocks
 
 
+def _announces_comments(block: Block) -> bool:
+    return block.element in HEADING_TAGS and not block.within & LINK and bool(COMMENTS_HEADING.fullmatch(block.text))
+
+
+def _section_after(blocks: list[Block], heading: int) -> list[Block]:
+    """The blocks up to the next heading that is like the one at this index."""
+    ends = (index for index in range(heading + 1, len(blocks)) if blocks[index].look == blocks[heading].look)
+    return blocks[heading + 1 : next(ends, None)]
+
+
+def _are_comments(heading: Block, below: list[Block]) -> bool:
+    """An article may have a subheading "No comment", so what is below must look the part too."""
+    if _are_signed_entries(below) or not any(block.is_prose for block in below):
+        return True
+    is_counted = any(map(str.isdigit, heading.text))
+    return is_counted and (not heading.article or all(len(block.text) < LONG_BLOCK for block in below))
+
+
+def _are_signed_entries(blocks: list[Block]) -> bool:
+    """Whether prose comes in several entries, half of it or more right after a label such as a name or a date."""
+    signed = sum(
+        text.is_prose and not label.is_prose and label.element not in (*HEADING_TAGS, "pre", "td")
+        for label, text in pairwise(blocks)
+    )
+    return signed >= 2 and 2 * signed >= sum(block.is_prose for block in blocks)
+
+
+def _pages_of(blocks: list[Block]) -> int:
+    return median([(block.pages, len(block.text)) for block in blocks])
+
+
 def _marked_article(blocks: list[Block]) -> list[Block]:
     """The page's articles with the headline of its main part, or else all of that part; in both cases without teasers.
 
@@ -185,43 +219,3 @@ def _without_link_lists(blocks: list[Block], body: Block) -> list[Block]:
     """A block of links stays only if it looks like the `body` and has prose on both sides."""
     prose = [index for index, block in enumerate(blocks) if not block.within & LINK]
     return [block for block in blocks[prose[0] : prose[-1] + 1] if not block.within & LINK or block.look == body.look]
-
-
-def _blocks(tokens: list[Token], runs: Sequence[dict]) -> Iterator[Block]:
-    """Join the tokens of each block. Furniture inside a paragraph becomes a block of its own."""
-    in_stream = [index for index, token in enumerate(tokens) if token.text.strip()]
-    spread = [1] * len(tokens)
-    for run in sorted(runs, key=itemgetter("pages")):
-        for index in in_stream[run["position"] : run["position"] + run["tokens"]]:
-            spread[index] = run["pages"]
-    members = defaultdict(list)
-    for token, pages in zip(tokens, spread):
-        members[token.block, token.within & (HEADER | FURNITURE)].append((token, pages))
-    for own in members.values():
-        if text := " ".join("".join([token.text for token, _ in own]).split()):
-            yield _block(text, own)
-
-
-def _block(text: str, own: list[tuple[Token, int]]) -> Block:
-    if len(own) == 1:
-        token, pages = own[0]
-        return Block(text, pages, token.look, token.within, token.article)
-    tokens, spreads = zip(*own)
-    sizes = [len(token.text.strip()) for token in tokens]
-    longest = tokens[sizes.index(max(sizes))]
-    link = _median([(token.within & LINK, size) for token, size in zip(tokens, sizes)])
-    return Block(text, _median(list(zip(spreads, sizes))), longest.look, longest.within & ~LINK | link, longest.article)
-
-
-def _median(weighted: list[tuple[int, int]]) -> int:
-    """The highest value that at least half of the weight reaches."""
-    remaining = sum(weight for _, weight in weighted) / 2
-    for value, weight in sorted(weighted, reverse=True):
-        remaining -= weight
-        if remaining <= 0:
-            break
-    return value
-
-
-def _symbol(token: Token) -> int:
-    return symbol(f"{token.look} {token.text.strip()}", len(token.text.split(None, MAX_LENGTH)) + TAGS_PER_TOKEN)

@@ -1,60 +1,58 @@
-"""Long runs of tokens that several pages of a host share, from a suffix array that Spark sorts.
+"""Long runs of words and tags that several pages of a host share, from a sparse suffix array that Spark sorts.
 
-The token streams of a host's pages are laid end to end, with a terminator after each, and all suffixes are sorted.
-Suffixes that begin with the same run are then neighbours, so the longest common prefix with its two neighbours tells
-whether a suffix starts a repeat. The array is cut into slices of equal size wherever hosts begin and end, so a host
-with a third of all pages is searched whole, by many tasks.
+The symbol streams of a host's pages are laid end to end, and their suffixes are sorted to the depth of the shortest run
+that counts. Suffixes that begin with the same run are then neighbours, so the common prefix with its two neighbours
+tells whether a suffix starts a repeat. A longer repeat is covered by its overlapping parts. The array is cut into
+slices of equal size wherever hosts begin and end, so a host with a third of all pages is searched whole, by many tasks.
 
-Suffixes are compared to a fixed depth. A longer repeat is covered by its overlapping parts.
+The array holds about one suffix in four: those whose run has its lowest symbol at one of its ends (Edgar's closed
+syncmers, 2021). That depends on the run alone, so every page picks the same ones, and the picked runs always overlap.
+The boundary between blocks is the lowest symbol of all. So a repeat of whole blocks is covered exactly, and any other
+is covered but for at most the depth less two symbols at an end that lies inside a block.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import skew_join
 from tillbook.llm.tasks import Columns, map_batches, stored
-from tillbook.llm.words import mixed
+from tillbook.llm.words import mixed, ranges
 from tillbook.sources.workspace import discard
 
-DEPTH = 4
-SUFFIX = [f"symbol_{offset}" for offset in range(DEPTH)]
+# A word's symbol is 16 bits of a hash. Runs that differ in a single word are taken for equal once in 65,535 times.
+SYMBOL = np.dtype(">u2")
+BOUNDARY = 0
 
-# A symbol is a hash of its token with the token's length in the low bits. The terminator is 0.
-MAX_LENGTH = 15
 
+def word_symbols(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.iinfo(SYMBOL).max + 1).astype(SYMBOL)
 
-def symbol(content: str, length: int) -> int:
-    """What stands for a token in a stream. `length`, at least 1, is what it adds to the length of a run."""
-    return xxhash.xxh3_64_intdigest(content) >> 1 & ~MAX_LENGTH | min(length, MAX_LENGTH)
 
-
-def shared_runs(streams: DataFrame, min_length: int) -> DataFrame:
+def shared_runs(streams: DataFrame, depth: int) -> DataFrame:
     """The repeats on each `page` that has any, from a stored table with one row of `host`, `page` and `symbols` each.
 
-    `runs` lists their `position`, their number of `tokens` and how many `pages` have them. `host_pages` is the number
-    of all the host's pages.
+    `symbols` is the bytes of an array of `SYMBOL`. `runs` lists each repeat's `position`, its number of `tokens` and
+    how many `pages` have it. `host_pages` is the number of all the host's pages.
     """
-    if not 1 <= min_length <= MAX_LENGTH:
-        raise ValueError(f"the length of a long run must be 1 to {MAX_LENGTH}")
+    if depth < 2:
+        raise ValueError("a run must have at least two symbols")
+
+    def list_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (_suffixes(batch, depth) for batch in batches)
 
     def scan_common_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (_repeats(batch, min_length) for batch in batches)
+        return (_repeats(batch, depth) for batch in batches)
 
-    starts = f"posexplode(transform(symbols, (symbol, index) -> slice(symbols, index + 1, {DEPTH})))"
-    symbols = (f"coalesce(get(suffix, {offset}), 0) AS {name}" for offset, name in enumerate(SUFFIX))
-    suffixes = streams.selectExpr("host", "page", f"{starts} AS (position, suffix)")
-    suffixes = suffixes.selectExpr("host", *symbols, "page", "position")
-    array = suffixes.repartitionByRange("host", *SUFFIX, "page").sortWithinPartitions("host", *SUFFIX)
-    columns = "host long, page long, position int, tokens int, run long"
-    repeats = stored(map_batches(array, scan_common_prefixes, columns))
+    suffixes = map_batches(streams, list_suffixes, "host long, page long, position int, suffix binary")
+    array = suffixes.repartitionByRange("host", "suffix", "page").sortWithinPartitions("host", "suffix")
+    repeats = stored(map_batches(array, scan_common_prefixes, "host long, page long, position int, run long"))
 
     spread = repeats.groupBy("run").agg(F.expr("count(DISTINCT page) AS pages")).where("pages > 1")
-    runs = F.expr("collect_list(struct(position, tokens, pages)) AS runs")
+    runs = F.expr(f"collect_list(struct(position, {depth:d} AS tokens, pages)) AS runs")
     by_page = skew_join(repeats, spread, "run").groupBy("host", "page").agg(runs)
     hosts = streams.groupBy("host").agg(F.expr("count(*) AS host_pages"))
     result = stored(skew_join(by_page, hosts, "host").drop("host"))
@@ -62,17 +60,29 @@ def shared_runs(streams: DataFrame, min_length: int) -> DataFrame:
     return result
 
 
-def _repeats(batch: pa.RecordBatch, min_length: int) -> Columns:
-    """Each long prefix that a sorted suffix shares with a neighbour. The two outermost may share anything."""
+def _suffixes(batch: pa.RecordBatch, depth: int) -> Columns:
+    """The picked suffixes of some pages, cut to the depth. Those that reach the page's end sooner start no long run."""
+    streams = batch["symbols"].to_pylist()
+    lengths = np.array([len(stream) // SYMBOL.itemsize for stream in streams])
+    counts = np.maximum(lengths - depth + 1, 0)
+    owners, positions = np.arange(len(batch)).repeat(counts), ranges(np.zeros_like(counts), counts)
+    symbols, starts = np.frombuffer(b"".join(streams), SYMBOL), (np.cumsum(lengths) - lengths)[owners] + positions
+    runs = np.stack([symbols[starts + offset] for offset in range(depth)])
+    picked = np.flatnonzero(np.minimum(runs[0], runs[-1]) == runs.min(axis=0))
+    content = pa.py_buffer(runs[:, picked].T.astype(SYMBOL).tobytes())
+    suffixes = pa.Array.from_buffers(pa.binary(depth * SYMBOL.itemsize), len(picked), [None, content])
+    places = {name: batch[name].take(owners[picked]) for name in ("host", "page")}
+    return places | {"position": positions[picked], "suffix": suffixes.cast(pa.binary())}
+
+
+def _repeats(batch: pa.RecordBatch, depth: int) -> Columns:
+    """The sorted suffixes whose common prefix with a neighbour has the full depth. The two outermost may have any."""
     hosts = batch["host"].to_numpy()
-    symbols = np.stack([batch[name] for name in SUFFIX], axis=1)
-    common = np.logical_and.accumulate(symbols[:-1] == symbols[1:], axis=1) & (hosts[:-1] == hosts[1:])[:, None]
-    common = np.pad(common, ((1, 1), (0, 0)), constant_values=True)
-    is_long = (np.cumsum(symbols & MAX_LENGTH, axis=1) >= min_length) & (symbols != 0)
-    rows, lasts = np.nonzero((common[:-1] | common[1:]) & is_long)
-
-    names = [hosts.view(np.uint64)]
-    for column in symbols.view(np.uint64).T:
-        names.append(mixed(names[-1] + column))
-    runs = np.stack(names[1:], axis=1).view(np.int64)[rows, lasts]
-    return {name: batch[name].take(rows) for name in ("host", "page", "position")} | {"tokens": lasts + 1, "run": runs}
+    content = batch["suffix"].cast(pa.binary(depth * SYMBOL.itemsize)).buffers()[1]
+    symbols = np.frombuffer(content, SYMBOL, len(batch) * depth).reshape(-1, depth)
+    like_next = np.pad((symbols[:-1] == symbols[1:]).all(axis=1) & (hosts[:-1] == hosts[1:]), 1, constant_values=True)
+    rows = np.flatnonzero(like_next[:-1] | like_next[1:])
+    names = hosts[rows].view(np.uint64)
+    for column in symbols[rows].T:
+        names = mixed(mixed(names) + column)
+    return {name: batch[name].take(rows) for name in ("host", "page", "position")} | {"run": names.view(np.int64)}
