@@ -1,14 +1,17 @@
 """Learning without negatives, on made-up prose and on junk that is made from it on purpose."""
 
+import random
+import re
 import zlib
 
 import numpy as np
 import pytest
 
+from tests.comparison import sorted_tuples
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, with_clashes
 from tillbook.llm import jobs, quality
-from tillbook.llm.quality import fit_quality, with_quality
-from tillbook.llm.text_statistics import describe
+from tillbook.llm.letter_model import LetterModel
+from tillbook.llm.quality import fit_and_score, fit_quality, statistics_of, with_quality
 
 
 def good(seed: int) -> str:
@@ -34,7 +37,8 @@ def test_the_prior_and_unseen_junk_are_recognised(spark, share_good):
 
 
 def test_the_fit_minimises_the_non_negative_risk_when_the_prior_is_too_high(spark):
-    statistics = np.array([describe(text) for _, text in corpus(0.5)[::5]], np.float32).astype(float)
+    letters = LetterModel.learn(documents(spark, corpus(0.5)[:300]))
+    statistics = np.array([statistics_of(text, letters) for _, text in corpus(0.5)[::5]], np.float32).astype(float)
     rows = [(row.tolist(), index < 60) for index, row in enumerate(statistics)]
     table = documents(spark, rows, "statistics ARRAY<FLOAT>, trusted BOOLEAN")
     norm, prior, ridge = quality.Norm(statistics[:60].mean(axis=0), statistics[:60].std(axis=0) + 0.01), 0.7, 0.01
@@ -53,7 +57,9 @@ def test_the_fit_minimises_the_non_negative_risk_when_the_prior_is_too_high(spar
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     trusted = with_clashes(documents(spark, [(None,), (1,), (5,), (5,), (6,), (404,)], "doc_id BIGINT"))
-    found = with_quality(docs, fit_quality(docs, trusted)).select("text", "score", "name").collect()
+    model, scored = fit_and_score(docs, trusted)
+    assert sorted_tuples(scored) == sorted_tuples(with_quality(docs, model).select("doc_id", "score"))
+    found = with_quality(docs, model).select("text", "score", "name").collect()
     assert len(found) == len(ODD_ROWS)
     for text, score, extra in found:
         assert (0 < score < 1 if (text or "").strip() else score == 0) and extra == "extra"
@@ -70,3 +76,15 @@ def test_held_out_accuracy(spark, typical):
     assert found.held_out.tolist() == [zlib.crc32(b"%d" % doc_id) % 3 == 1 for doc_id in found.doc_id]
     held_out = found[found.held_out]
     assert (held_out.predicted == held_out.quality).groupby(held_out.quality).mean().min() >= 0.95
+
+
+def test_well_formed_text_of_random_consonants_is_rejected(spark, typical):
+    docs, trusted = jobs.read_table(spark, typical, "documents"), jobs.read_table(spark, typical, "labels")
+    model, draw = fit_quality(docs, trusted.where("quality = 1")), random.Random(1)
+    texts = [row.text for row in docs.join(trusted.where("quality = 1"), "doc_id").collect()]
+
+    def consonant(letter: re.Match) -> str:
+        return draw.choice("BCDFGHJKLMNPQRSTVWXZ" if letter[0].isupper() else "bcdfghjklmnpqrstvwxz")
+
+    garbled = [re.sub(r"[^\W\d]", consonant, text) for text in texts]
+    assert np.mean([model.score(text) >= 0.5 > model.score(other) for text, other in zip(texts, garbled)]) > 0.98

@@ -96,7 +96,7 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """The quality of every document, learned from the good labels of two thirds of them. The rest is `held_out`."""
     docs, held_out = read_table(spark, source, "documents"), _in_fold(1, 3)
     trusted = read_table(spark, source, "labels").where(f"quality = 1 AND NOT {held_out}")
-    scored = quality.with_quality(docs, quality.fit_quality(docs, trusted))
+    _, scored = quality.fit_and_score(docs, trusted)
     return scored.selectExpr("doc_id", f"{held_out} AS held_out", "score", "int(score >= 0.5) AS predicted")
 
 

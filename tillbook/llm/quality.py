@@ -5,7 +5,8 @@ therefore the loss on the corpus less the prior times the loss on trusted text.
 with this part kept from going negative (Kiryo, Niu, du Plessis and Sugiyama, 2017). The prior is estimated from the
 part of the corpus that looks most like the trusted text (Garg and others, 2021).
 
-The texts are read once. Every later pass sums over the statistics of all documents; nothing is sampled.
+A text is described by its form, and by how unusual its character n-grams are among the trusted texts. That is done once
+for each text. Every later pass sums over the statistics of all documents; nothing is sampled.
 """
 
 from __future__ import annotations
@@ -19,16 +20,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillbook.distributed.joins import skew_join
+from tillbook.distributed.joins import KeyList, skew_join
+from tillbook.llm.letter_model import LONGEST_NGRAM, LetterModel
 from tillbook.llm.tasks import Columns, batch_function, map_batches, stored, texts_of
 from tillbook.llm.text_statistics import Statistics, describe
 from tillbook.sources.workspace import discard
 
-WIDTH = len(Statistics._fields)
+WIDTH = len(Statistics._fields) + 2 * LONGEST_NGRAM
 FEATURES = 2 * WIDTH + 1
+# The ridge draws the weights towards these: unusual spelling counts against a text unless the corpus says otherwise.
+# With zeros, a corpus that happens to have no gibberish would teach nothing about it.
+PRESUMED_WEIGHTS = np.repeat([0, -0.5, 0], [1 + len(Statistics._fields), 2 * LONGEST_NGRAM, WIDTH])
 MIN_SPREAD = 0.01
 SCORE_BINS = np.linspace(-1, 2, 301)
-TOLERANCE = 1e-4
+RIDGE, MAX_PASSES, TOLERANCE = 0.01, 30, 1e-4
 
 # Sums over partitions differ in their last bits from run to run; rounding keeps that out of the scores.
 SCORE_DECIMALS = 8
@@ -52,50 +57,60 @@ class Norm:
 class QualityModel:
     """A logistic model. `prior` is the estimated share of good documents in the corpus that it was fitted on."""
 
+    letters: LetterModel
     norm: Norm
     weights: np.ndarray
     prior: float
     converged: bool
 
     def score(self, text: str) -> float:
-        if not (statistics := describe(text)):
-            return 0.0
-        return round(_sigmoid(self.norm.features(np.array([statistics])) @ self.weights).item(), SCORE_DECIMALS)
+        statistics = statistics_of(text, self.letters)
+        return self.scores(np.array([statistics], np.float32)).item() if statistics else 0.0
 
+    def scores(self, statistics: np.ndarray) -> np.ndarray:
+        return _sigmoid(self.norm.features(statistics) @ self.weights).round(SCORE_DECIMALS)
 
-def fit_quality(docs: DataFrame, trusted: DataFrame, ridge: float = 0.01, max_passes: int = 30) -> QualityModel:
+
+def statistics_of(text: str, letters: LetterModel) -> list[float] | None:
+    """All that a score depends on, or None for a text without words."""
+    return [*form, *letters.evidence(text)] if (form := describe(text)) else None
+
+
+def fit_quality(
+    docs: DataFrame, trusted: DataFrame, ridge: float = RIDGE, max_passes: int = MAX_PASSES
+) -> QualityModel:
     """Learn from all `docs` as unlabelled text, and from those whose `doc_id` is in `trusted` as good text.
 
     Texts without words take no part. Null, unknown and repeated ids in `trusted` add nothing, while a repeated
     document counts again. With no trusted text there is nothing to learn, and the model gives every text 0.5.
     """
+    letters, table = _described(docs, trusted)
+    model = _fitted(letters, table, ridge, max_passes)
+    discard(table)
+    return model
 
-    def text_statistics(texts: pa.Array) -> list[Statistics | None]:
-        return [describe(text) for text in texts_of(texts)]
 
-    statistics = batch_function(docs.sparkSession, text_statistics, "array<float>")("text")
-    marks = trusted.selectExpr("bigint(doc_id) AS doc_id", "true AS trusted").distinct()
-    described = docs.withColumn("statistics", statistics).selectExpr("bigint(doc_id) AS doc_id", "statistics")
-    table = stored(skew_join(described, marks, "doc_id", "left").drop("doc_id").fillna({"trusted": False}))
-    corpus = table.where("statistics IS NOT NULL")
+def fit_and_score(
+    docs: DataFrame, trusted: DataFrame, ridge: float = RIDGE, max_passes: int = MAX_PASSES
+) -> tuple[QualityModel, DataFrame]:
+    """`fit_quality`, and the `doc_id` and `score` that `with_quality` would give each row, without rereading texts."""
+    letters, table = _described(docs, trusted)
+    model = _fitted(letters, table, ridge, max_passes)
 
-    moments = _total(corpus, (3, WIDTH), lambda _, good: [(good**power).sum(axis=0) for power in range(3)])
-    if moments.any():
-        _, mean, square = moments / moments[0]
-        norm = Norm(mean, np.sqrt(np.maximum(square - mean**2, MIN_SPREAD**2)))
-        prior = _estimate_prior(corpus, norm)
-        weights, converged = minimise_risk(lambda at: _risks(corpus, norm, prior, at), ridge, max_passes)
-        model = QualityModel(norm, weights, prior, converged)
-    else:
-        model = QualityModel(Norm(np.zeros(WIDTH), np.ones(WIDTH)), np.zeros(FEATURES), 0.5, True)
-    discard(table)
-    return model
+    def quality(statistics: pa.Array) -> np.ndarray:
+        scores = np.zeros(len(statistics))
+        scores[np.asarray(statistics.is_valid())] = model.scores(statistics.flatten().to_numpy().reshape(-1, WIDTH))
+        return scores
+
+    score = batch_function(docs.sparkSession, quality, "double")("statistics")
+    return model, table.select("doc_id", score.alias("score"))
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score`, the probability that the whole `text` is good. It is 0 for a null, empty or blank text.
 
-    Every row is handled alone, whatever its id or length. Other columns pass through, but `score` is replaced.
+    Every row is handled alone, whatever its id or length. Other columns pass through, but `score` is replaced. No rows
+    give no rows.
     """
 
     def quality(texts: pa.Array) -> list[float]:
@@ -104,6 +119,33 @@ def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.withColumn("score", batch_function(docs.sparkSession, quality, "double")("text"))
 
 
+def _described(docs: DataFrame, trusted: DataFrame) -> tuple[LetterModel, DataFrame]:
+    """The n-grams of the trusted texts, and a stored table of each row's `doc_id`, `statistics` and `trusted`."""
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+    marks = stored(trusted.selectExpr("bigint(doc_id) AS doc_id", "true AS trusted").distinct())
+    letters = LetterModel.learn(KeyList(marks, "doc_id").only(texts))
+
+    def text_statistics(batch: pa.Array) -> list[list[float] | None]:
+        return [statistics_of(text, letters) for text in texts_of(batch)]
+
+    statistics = batch_function(docs.sparkSession, text_statistics, "array<float>")("text").alias("statistics")
+    table = stored(skew_join(texts.select("doc_id", statistics), marks, "doc_id", "left").fillna({"trusted": False}))
+    discard(marks)
+    return letters, table
+
+
+def _fitted(letters: LetterModel, table: DataFrame, ridge: float, max_passes: int) -> QualityModel:
+    corpus = table.where("statistics IS NOT NULL").drop("doc_id")
+    moments = _total(corpus, (3, WIDTH), lambda _, good: [(good**power).sum(axis=0) for power in range(3)])
+    if not moments.any():
+        return QualityModel(letters, Norm(np.zeros(WIDTH), np.ones(WIDTH)), np.zeros(FEATURES), 0.5, True)
+    _, mean, square = moments / moments[0]
+    norm = Norm(mean, np.sqrt(np.maximum(square - mean**2, MIN_SPREAD**2)))
+    prior = _estimate_prior(corpus, norm)
+    learned, converged = minimise_risk(lambda at: _risks(corpus, norm, prior, PRESUMED_WEIGHTS + at), ridge, max_passes)
+    return QualityModel(letters, norm, PRESUMED_WEIGHTS + learned, prior, converged)
+
+
 def _estimate_prior(corpus: DataFrame, norm: Norm) -> float:
     """Score by least squares, then compare how much of the corpus and of the trusted text lies above a threshold.
 
