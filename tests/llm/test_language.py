@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparison import sorted_tuples
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, odd_documents, prose
-from tillbook.llm import jobs, language
+from tillbook.llm import jobs
 from tillbook.llm.language import count_ngrams, in_known_languages, learn_profiles, with_language
 
 LABELLED = "lang STRING, text STRING"
@@ -62,12 +62,11 @@ def test_the_filter_drops_only_letterless_and_foreign_texts(spark, profiles):
     assert with_language(documents(spark, []), profiles).collect() == []
 
 
-def test_ties_go_to_the_first_language_and_too_many_are_refused(spark, monkeypatch):
+def test_ties_go_to_the_first_language_and_too_many_are_refused(spark):
     twins = documents(spark, [("b", "same text"), ("a", "same text")], LABELLED)
     assert learn_profiles(twins).identify("same text") == ("a", 1)
-    monkeypatch.setattr(language, "MAX_LANGUAGES", 1)
     with pytest.raises(ValueError, match="more than 1"):
-        learn_profiles(twins)
+        learn_profiles(twins, max_languages=1)
 
 
 def test_held_out_accuracy(spark, typical):

@@ -5,7 +5,7 @@ language in whose profile its own n-grams are least out of place.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +19,6 @@ from tillbook.llm.words import BASE, LETTERS, code_points, folding
 
 UNDETERMINED = "und"
 
-# The table of ranks has a cell for each language and each n-gram of any profile.
-MAX_LANGUAGES = 300
 # A task passes its counts on to the shuffle when it holds this many.
 MAX_PENDING_COUNTS = 1_000_000
 
@@ -49,11 +47,14 @@ class Profiles:
         return self.languages[nearest], 1 - distances[nearest] / (self.size * len(profile))
 
 
-def learn_profiles(labelled: DataFrame, size: int = 1000, longest_ngram: int = 3) -> Profiles:
+def learn_profiles(labelled: DataFrame, size: int = 1000, longest_ngram: int = 3, max_languages: int = 300) -> Profiles:
     """The `size` most frequent n-grams of each `lang`, counted over every whole `text`.
 
     Rows with a null in either column are skipped, and repeated rows count again. N-grams of equal frequency are
-    ordered by their hash, in documents too.
+    ordered by their hash, in documents too. A table without rows, or without the column `lang`, teaches no language.
+
+    Every task gets a table with a cell for each language and each n-gram of any profile. So more than `max_languages`
+    different values, as from a column of ids, are an error; raise it if there really are more.
     """
 
     def count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -71,13 +72,14 @@ def learn_profiles(labelled: DataFrame, size: int = 1000, longest_ngram: int = 3
         if pending:
             yield _summed(pending)
 
-    rows = labelled.selectExpr("string(lang) AS lang", "text").dropna()
+    label = "lang" if "lang" in map(str.lower, labelled.columns) else "NULL"
+    rows = labelled.selectExpr(f"string({label}) AS lang", "text").dropna()
     counts = map_batches(rows, count_by_language, "lang string, ngram long, n long")
     totals = counts.groupBy("lang", "ngram").agg(F.expr("sum(n) AS n"))
-    top = top_per_group(totals, ["lang"], "n DESC, ngram", size, "rank").limit(MAX_LANGUAGES * size + 1).toArrow()
+    top = top_per_group(totals, ["lang"], "n DESC, ngram", size, "rank").limit(max_languages * size + 1).toArrow()
     languages, columns = np.unique(top["lang"].to_numpy(), return_inverse=True)
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    if len(languages) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} different values; see max_languages")
     ngrams, positions = np.unique(top["ngram"].to_numpy(), return_inverse=True)
     ranks = np.full((len(ngrams) + 1, len(languages)), -1, np.min_scalar_type(-size))
     ranks[positions, columns] = top["rank"].to_numpy() - 1
@@ -89,22 +91,28 @@ def with_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
 
     A text that is null or has no letter is "und" with score 0, and so is every text if no language was learned. Of
     equally near languages the first in the alphabet wins. Every row is handled alone, whatever its id or length. Other
-    columns pass through, except that those with the two new names are replaced.
+    columns pass through, except that those with the two new names are replaced. No rows give no rows.
     """
     verdict = _verdict(docs.sparkSession, profiles)
     return docs.withColumns({"lang_pred": verdict["language"], "score": verdict["score"]})
 
 
-def in_known_languages(docs: DataFrame, profiles: Profiles, min_score: float = 0.05) -> DataFrame:
+def in_known_languages(
+    docs: DataFrame, profiles: Profiles, min_score: float = 0.05, wanted: Collection[str] | None = None
+) -> DataFrame:
     """The rows, unchanged, whose text has a letter and resembles a learned language by `min_score` or more.
 
     The default rejects texts in other scripts and keeps even single words. Without any profile there is nothing to
-    resemble, so only the texts without a letter go.
+    resemble, so only the texts without a letter go. With `wanted`, the nearest language must also be one of those, all
+    of which must have been learned.
     """
+    if unknown := set(wanted or ()) - set(profiles.languages):
+        raise ValueError(f"no text was labelled as {', '.join(sorted(unknown))}")
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     verdict = _verdict(docs.sparkSession, profiles)
-    return docs.where((verdict["language"] != UNDETERMINED) & (verdict["score"] >= min_score))
+    is_wanted = verdict["language"] != UNDETERMINED if wanted is None else verdict["language"].isin(*wanted)
+    return docs.where(is_wanted & (verdict["score"] >= min_score))
 
 
 def count_ngrams(text: str, longest: int) -> tuple[np.ndarray, np.ndarray]:
