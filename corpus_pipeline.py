@@ -2,9 +2,12 @@
 
 Each stage is a function of `(spark, docs, sf_dir)`. All but the last return those rows of `docs` that stay, unchanged
 and with all their columns, whatever these are called. A null id is an id like any other, a null text is empty, and an
-empty table stays empty.
+empty table stays empty. A text of any length is read whole. Repeated rows share their fate, except in the two
+deduplications, which keep one of them.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm import bpe, language
@@ -17,9 +20,15 @@ from tillbook.llm.tasks import stored
 from tillbook.sources.workspace import discard, frees_scratch
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that have no letter, or resemble none of the languages that `lang` names anywhere in `docs`."""
-    return language.in_known_languages(docs, language.learn_profiles(docs))
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None, **profile_options: int
+) -> DataFrame:
+    """Drop the texts that have no letter, or resemble none of the languages that `lang` names anywhere in `docs`.
+
+    With `languages`, a text must be identified as one of those, whatever its own label says. Without a column `lang`,
+    only the texts without a letter go. Further options, such as `max_languages`, are those of `learn_profiles`.
+    """
+    return language.in_known_languages(docs, language.learn_profiles(docs, **profile_options), wanted=languages)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +62,14 @@ STAGES = [
 
 
 @frees_scratch
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a source folder. Each reads what the one before wrote as Parquet."""
+def run(spark: SparkSession, sf_dir: str, **language_options) -> DataFrame:
+    """Apply the stages to the documents of a source folder. Each reads what the one before wrote as Parquet.
+
+    Options such as `languages=["en"]` go to `keep_known_languages`.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, stored(stage(spark, docs, sf_dir))
+        options = language_options if stage is keep_known_languages else {}
+        earlier, docs = docs, stored(stage(spark, docs, sf_dir, **options))
         discard(earlier)
     return docs
