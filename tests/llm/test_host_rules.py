@@ -82,7 +82,7 @@ def test_a_hosts_record_decides_what_is_kept_of_it(spark):
 
 
 def test_urls_of_one_domain_are_one_host(spark):
-    origins = ["https://WWW.Site.example/a?b", "//user@site.example:8080", " site.example. ", "site.example/path", "", "/"]
+    origins = ["https://WWW.Site.example/a?b", "//user@site.example:8080", " site.example. ", "site.example/", "", "/"]
     judged = judge_by_host(documents(spark, [(1, "text", url) for url in origins], COLUMNS))
     assert as_tuples(judged.hosts.select("host", "n_docs")) == [("site.example", 4)]
 

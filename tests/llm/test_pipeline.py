@@ -46,6 +46,18 @@ def test_odd_rows_pass_a_filter_unchanged_or_not_at_all(spark, source, name, dro
     assert in_order(sorted_tuples(kept.select("doc_id", "text")) + dropped) == in_order([*ODD_ROWS, (None, ITEM)])
 
 
+def test_languages_are_chosen_by_the_text_and_not_by_its_label(spark, source):
+    rows = [(n, prose(n, language=name), name) for n, name in enumerate(["north", "south", "east"] * 4)]
+    rows += [(12, prose(12, language="south"), "north"), (13, prose(13), "south"), (14, "123", "south")]
+    docs, stage = documents(spark, rows, "doc_id BIGINT, text STRING, lang STRING"), STAGES["language_id"]
+    assert sorted_tuples(stage(spark, docs, source, ["south"]).select("doc_id")) == [(1,), (4,), (7,), (10,), (12,)]
+    assert stage(spark, docs.drop("lang"), source).count() == 14
+    with pytest.raises(ValueError, match="labelled as west"):
+        corpus_pipeline.run(spark, source, languages=["north", "west"])
+    with pytest.raises(ValueError, match="more than 2 different"):
+        stage(spark, docs, source, max_languages=2)
+
+
 def test_odd_rows_are_all_encoded(spark, source):
     tokens = STAGES["bpe"](spark, odd_documents(spark), source).select("doc_id", "ids")
     library = Tokenizer.from_file(default_tokenizer())

@@ -83,7 +83,7 @@ def test_a_conversation_of_very_many_turns(spark):
 
 def test_odd_rows(spark):
     rows = [
-        *((1, None, "user", "first"), (1, 0, None, None), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")),
+        *((1, None, "user", "first"), (1, 0, None, None), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2),
         *((2, -5, "user", "first"), (2, 7, "", ""), (2, 8, "user", "a b \x1c\tc")),
         *((3, 0, "ab", "c"), (4, 0, "a", "bc"), (None, 0, "user", "nobody's")),
         *((2**63 - 1, 0, "user", LONG_TEXT), (-(2**63), 0, "user", LONG_TEXT), (10, 0, "user", f"{LONG_TEXT}!")),

@@ -34,7 +34,7 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False
 
     Every row is handled alone, whatever its id or length. Null and empty texts have no tokens. Other columns pass
     through, except that one named `ids` is replaced. With `verify`, the same task decodes the ids again and fails if
-    they don't give the text.
+    they don't give the text. No rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

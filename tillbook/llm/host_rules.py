@@ -115,7 +115,7 @@ def judge_by_host(docs: DataFrame, origin: str = "source", policy: Policy = Poli
         f"{' OR '.join(rules[name] for name in BASE_RULES)} AS base_failed",
         "host_rate",
         "coalesce(verdict, 'screened') AS host_verdict",
-        "NOT base_failed AND (host_verdict = 'trusted' OR host_verdict = 'screened' AND size(failed_rules) = 0) AS kept",
+        "if(host_verdict = 'trusted', NOT base_failed, host_verdict = 'screened' AND size(failed_rules) = 0) AS kept",
     )
     return Judgement(documents, hosts, priors)
 

@@ -80,7 +80,7 @@ def with_spans(docs: DataFrame) -> DataFrame:
 
     Spans are ordered by start and then as in `KINDS`. Those of one kind never overlap; those of different kinds may.
     Every row is handled alone, whatever its id or length. Null and empty texts have no spans. Other columns pass
-    through, except that one named `spans` is replaced.
+    through, except that one named `spans` is replaced. No rows give no rows.
     """
 
     def personal_spans(texts: pa.Array) -> list[list[Span]]:
