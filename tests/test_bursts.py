@@ -52,9 +52,10 @@ def test_bursts_end_at_the_methods_next_payment_and_may_overlap(spark, source_of
     paid = [(key, method, status, minute(time)) for method, own in methods.items() for key, status, time in own]
     placed = [(1, 4, "completed", 1), (2, 5, "cancelled", 2), (3, 8, None, None), (4, 9, "completed", 8)]
     placed += [(5, 59, "completed", 16), (6, None, "completed", 32)]
+    dated = [(key, minute(time), *rest) for key, time, *rest in placed]
     source = source_of(
         payments=rows("payment_id method status paid_at", *paid),
-        orders=rows("order_id order_date status order_total", *((key, minute(time), *rest) for key, time, *rest in placed)),
+        orders=rows("order_id order_date status order_total", *dated),
     )
     assert sorted_tuples(checks.payment_failure_bursts(spark, source)) == [
         ("card", 3, minute(5), minute(9), 2, 2, 1, 2),

@@ -56,10 +56,11 @@ def test_a_closed_day_never_changes(spark, tmp_path, target):
 
 def test_deadlines_finish_orders_and_late_events_correct_them(spark, tmp_path, target):
     def run(now: str, orders: list[tuple] = (), payments: list[tuple] = (), returns: list[tuple] = ()) -> list[dict]:
+        captured = [(*row, "captured", now) for row in payments]
         source = deliver(
             tmp_path / "in",
             orders=rows("order_id order_date status created_at", *((*row, now) for row in orders)),
-            payments=rows("payment_id order_id paid_at status created_at", *((*row, "captured", now) for row in payments)),
+            payments=rows("payment_id order_id paid_at status created_at", *captured),
             returns=rows("return_id order_id return_date created_at", *((*row, now) for row in returns)),
         )
         streams.stream_order_lifecycle(spark, source, target)

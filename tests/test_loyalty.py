@@ -28,10 +28,11 @@ def test_a_statement_by_hand(spark, source_of):
     first, second = "2025-01-01", "2025-01-02"
     paid = [(9, 1, "captured", 10.99, second)] * 2 + [(2, 1, "failed", 5, first), (3, 1, "authorized", 0.99, first)]
     paid += [(4, 2, "captured", 7, first), (5, 1, "captured", 7, None), (6, 1, "authorized", 3, "2025-02-01")]
+    refunded = [(3, 1, 4, first), (1, 1, 6, second), (2, 1, 6, second)]
     source = source_of(
         orders=rows("order_id customer_id status", (1, 404, "completed"), (2, 404, "cancelled")),
         payments=rows("payment_id order_id status paid_amount paid_at", *paid),
-        returns=rows("return_id order_id refund_amount return_date", (3, 1, 4, first), (1, 1, 6, second), (2, 1, 6, second)),
+        returns=rows("return_id order_id refund_amount return_date", *refunded),
     )
     assert sorted_tuples(customers.loyalty_points_ledger(spark, source).drop("customer_id", "entry_at")) == [
         (1, "refund", 3, 0, 0),

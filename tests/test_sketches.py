@@ -100,9 +100,10 @@ def test_overlaps_of_large_categories_come_from_bounded_sketches_that_can_be_mer
     kinds = spark.range(1).selectExpr(f"explode(array{steps}) AS category_id")
     orders = spark.range(buyers).selectExpr("id AS order_id", "id AS customer_id", "'completed' AS status")
     items = orders.selectExpr("order_id", f"explode(array{steps}) AS product_id").where("order_id % product_id = 0")
+    unused = [f"NULL AS {name}" for name in ("order_date", "channel", "product_name", "unit_cost", "list_price")]
     tables = {
-        "orders": orders.selectExpr("*", "NULL AS order_date", "NULL AS channel"),
-        "products": kinds.selectExpr("*", "category_id AS product_id", "'' product_name", "0 unit_cost", "0 list_price"),
+        "orders": orders.selectExpr("*", *unused),
+        "products": kinds.selectExpr("*", "category_id AS product_id", *unused),
         "categories": kinds.selectExpr("*", "string(category_id) AS category_name"),
     }
     overlapping = (items.where(part) for part in ("order_id < 900000", "order_id > 500000"))
