@@ -18,15 +18,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.distributed.frames import stacked
 from tillbook.distributed.joins import skew_join
 from tillbook.llm.tasks import Columns, map_batches, stored
-from tillbook.llm.words import mixed, ranges
+from tillbook.llm.words import mixed
 from tillbook.sources.workspace import discard
 
 # A word's symbol is 16 bits of a hash. Runs that differ in a single word are taken for equal once in 65,535 times.
 SYMBOL = np.dtype(">u2")
 BOUNDARY = 0
 
+# The array is larger than the pages. It is sorted in so many parts, one after another, so that less is on disk at once.
+PARTS = 3
+
 
 def word_symbols(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.iinfo(SYMBOL).max + 1).astype(SYMBOL)
@@ -40,46 +44,54 @@ def shared_runs(streams: DataFrame, depth: int) -> DataFrame:
     """
     if depth < 2:
         raise ValueError("a run must have at least two symbols")
+    parts = [_repeats_of_part(streams, depth, part) for part in range(PARTS)]
+    repeats = stacked(parts)
+    spread = repeats.groupBy("run").agg(F.expr("count(DISTINCT page) AS pages")).where("pages > 1")
+    runs = F.expr(f"collect_list(struct(position, {depth:d} AS tokens, pages)) AS runs")
+    by_page = skew_join(repeats, spread, "run").groupBy("host", "page").agg(runs)
+    hosts = streams.groupBy("host").agg(F.expr("count(*) AS host_pages"))
+    result = stored(skew_join(by_page, hosts, "host").drop("host"))
+    discard(*parts)
+    return result
+
 
+def _repeats_of_part(streams: DataFrame, depth: int, part: int) -> DataFrame:
     def list_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (_suffixes(batch, depth) for batch in batches)
+        return (_suffixes(batch, depth, part) for batch in batches)
 
     def scan_common_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (_repeats(batch, depth) for batch in batches)
 
     suffixes = map_batches(streams, list_suffixes, "host long, page long, position int, suffix binary")
-    array = suffixes.repartitionByRange("host", "suffix", "page").sortWithinPartitions("host", "suffix")
-    repeats = stored(map_batches(array, scan_common_prefixes, "host long, page long, position int, run long"))
+    array = suffixes.repartitionByRange("suffix", "host", "page").sortWithinPartitions("suffix", "host")
+    return stored(map_batches(array, scan_common_prefixes, "host long, page long, position int, run long"))
 
-    spread = repeats.groupBy("run").agg(F.expr("count(DISTINCT page) AS pages")).where("pages > 1")
-    runs = F.expr(f"collect_list(struct(position, {depth:d} AS tokens, pages)) AS runs")
-    by_page = skew_join(repeats, spread, "run").groupBy("host", "page").agg(runs)
-    hosts = streams.groupBy("host").agg(F.expr("count(*) AS host_pages"))
-    result = stored(skew_join(by_page, hosts, "host").drop("host"))
-    discard(repeats)
-    return result
 
+def _suffixes(batch: pa.RecordBatch, depth: int, part: int) -> Columns:
+    """The picked suffixes whose first symbol is in a part, cut to the depth. Shorter ones start no long run.
 
-def _suffixes(batch: pa.RecordBatch, depth: int) -> Columns:
-    """The picked suffixes of some pages, cut to the depth. Those that reach the page's end sooner start no long run."""
+    Each comes after a symbol for its host. Spark sorts fastest on the first eight bytes, which a whole host would fill.
+    """
     streams = batch["symbols"].to_pylist()
-    lengths = np.array([len(stream) // SYMBOL.itemsize for stream in streams])
-    counts = np.maximum(lengths - depth + 1, 0)
-    owners, positions = np.arange(len(batch)).repeat(counts), ranges(np.zeros_like(counts), counts)
-    symbols, starts = np.frombuffer(b"".join(streams), SYMBOL), (np.cumsum(lengths) - lengths)[owners] + positions
-    runs = np.stack([symbols[starts + offset] for offset in range(depth)])
-    picked = np.flatnonzero(np.minimum(runs[0], runs[-1]) == runs.min(axis=0))
-    content = pa.py_buffer(runs[:, picked].T.astype(SYMBOL).tobytes())
-    suffixes = pa.Array.from_buffers(pa.binary(depth * SYMBOL.itemsize), len(picked), [None, content])
-    places = {name: batch[name].take(owners[picked]) for name in ("host", "page")}
-    return places | {"position": positions[picked], "suffix": suffixes.cast(pa.binary())}
+    bounds = np.cumsum([0, *map(len, streams)]) // SYMBOL.itemsize
+    symbols = np.frombuffer(b"".join(streams), SYMBOL).astype(np.uint16)
+    runs = [symbols[offset : offset + max(len(symbols) - depth + 1, 0)] for offset in range(depth)]
+    starts = np.flatnonzero((np.minimum(runs[0], runs[-1]) == np.minimum.reduce(runs)) & (runs[0] % PARTS == part))
+    owners = np.searchsorted(bounds, starts, "right") - 1
+    starts, owners = (each[starts + depth <= bounds[owners + 1]] for each in (starts, owners))
+
+    hosts = word_symbols(batch["host"].to_numpy())[owners]
+    content = pa.py_buffer(np.column_stack([hosts, *(run[starts] for run in runs)]).astype(SYMBOL).tobytes())
+    suffixes = pa.Array.from_buffers(pa.binary((1 + depth) * SYMBOL.itemsize), len(starts), [None, content])
+    places = {name: batch[name].take(owners) for name in ("host", "page")}
+    return places | {"position": starts - bounds[owners], "suffix": suffixes.cast(pa.binary())}
 
 
 def _repeats(batch: pa.RecordBatch, depth: int) -> Columns:
     """The sorted suffixes whose common prefix with a neighbour has the full depth. The two outermost may have any."""
     hosts = batch["host"].to_numpy()
-    content = batch["suffix"].cast(pa.binary(depth * SYMBOL.itemsize)).buffers()[1]
-    symbols = np.frombuffer(content, SYMBOL, len(batch) * depth).reshape(-1, depth)
+    content = batch["suffix"].cast(pa.binary((1 + depth) * SYMBOL.itemsize)).buffers()[1]
+    symbols = np.frombuffer(content, SYMBOL, len(batch) * (1 + depth)).reshape(len(batch), -1)
     like_next = np.pad((symbols[:-1] == symbols[1:]).all(axis=1) & (hosts[:-1] == hosts[1:]), 1, constant_values=True)
     rows = np.flatnonzero(like_next[:-1] | like_next[1:])
     names = hosts[rows].view(np.uint64)
