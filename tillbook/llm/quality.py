@@ -30,7 +30,7 @@ WIDTH = len(Statistics._fields) + 2 * LONGEST_NGRAM
 FEATURES = 2 * WIDTH + 1
 # The ridge draws the weights towards these: unusual spelling counts against a text unless the corpus says otherwise.
 # With zeros, a corpus that happens to have no gibberish would teach nothing about it.
-PRESUMED_WEIGHTS = np.repeat([0, -0.5, 0], [1 + len(Statistics._fields), 2 * LONGEST_NGRAM, WIDTH])
+PRESUMED_WEIGHTS = np.repeat([0.0, -1.0, 0.0], [1 + len(Statistics._fields), 2 * LONGEST_NGRAM, WIDTH])
 MIN_SPREAD = 0.01
 SCORE_BINS = np.linspace(-1, 2, 301)
 RIDGE, MAX_PASSES, TOLERANCE = 0.01, 30, 1e-4
@@ -68,7 +68,9 @@ class QualityModel:
         return self.scores(np.array([statistics], np.float32)).item() if statistics else 0.0
 
     def scores(self, statistics: np.ndarray) -> np.ndarray:
-        return _sigmoid(self.norm.features(statistics) @ self.weights).round(SCORE_DECIMALS)
+        """Never 0, which is kept for texts without words."""
+        rounded = _sigmoid(self.norm.features(statistics) @ self.weights).round(SCORE_DECIMALS)
+        return np.maximum(rounded, 10**-SCORE_DECIMALS)
 
 
 def statistics_of(text: str, letters: LetterModel) -> list[float] | None:
