@@ -11,7 +11,7 @@ import pytest
 
 from tests.comparison import as_tuples, sorted_tuples
 from tests.llm.corpus import LONG_TEXT, documents, in_order, with_clashes
-from tillbook.llm import jobs
+from tillbook.llm import jobs, turn_paths
 from tillbook.llm import prefix_trie as tries
 from tillbook.llm.prefix_trie import prefix_trie
 from tillbook.llm.trie_shards import Skeleton
@@ -68,17 +68,26 @@ def test_the_shards_and_the_skeleton_make_the_whole_trie(spark, configure, monke
     assert sorted_tuples(prefix_trie(documents(spark, rows, COLUMNS))) == brute_force(conversations_of(rows))
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("band_turns", [2, 3])
+def test_the_bands_of_long_conversations_make_one_trie(spark, monkeypatch, band_turns):
+    monkeypatch.setattr(turn_paths, "BAND_TURNS", band_turns)
+    rows = chats(900, longest=10)
+    assert sorted_tuples(prefix_trie(documents(spark, rows, COLUMNS))) == brute_force(conversations_of(rows))
+
+
 def test_a_conversation_that_a_third_of_all_share_is_spread_over_shards(spark):
-    paths = tries._paths(documents(spark, chats(3000), COLUMNS), None)
+    paths = turn_paths.segments_of(documents(spark, chats(3000), COLUMNS), None)
     skeleton = Skeleton(tries._splitters(paths))
     sizes = Counter(skeleton.shard_of(*row) for row in as_tuples(paths.select("path", "conv_id")))
     assert len(sizes) == 8 and max(sizes.values()) < 3000 / 5
 
 
-def test_a_conversation_of_very_many_turns(spark):
+def test_a_conversation_of_very_many_turns_is_never_one_row(spark):
     turns = spark.range(60_000).selectExpr("id % 2 AS conv_id", "id AS turn", "'user' AS role", "string(id div 2) text")
     nodes = prefix_trie(turns.where("turn > 1"))
     assert nodes.selectExpr("count(*)", "max(saved_tokens)", "min(n_convs)").first() == (30_000, 29_999, 2)
+    assert turn_paths.segments_of(turns, None).selectExpr("max(size(words))").first()[0] == turn_paths.BAND_TURNS
 
 
 def test_odd_rows(spark):

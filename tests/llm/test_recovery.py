@@ -17,6 +17,8 @@ STEPS = {
     "exact_duplicate_report": "_name_runs",
     "near_duplicate_report": "walk",
     "page_texts": "scan_common_prefixes",
+    "conversation_trie": "walk_shards",
+    "spelling_groups": "select_pivots",
 }
 
 

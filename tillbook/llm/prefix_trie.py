@@ -17,14 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.frames import stacked
-from tillbook.distributed.ordering import numbered
+from tillbook.distributed.ordering import SLICE, Running, numbered, sliced, with_running
 from tillbook.functions import exprs
 from tillbook.llm.tasks import Columns, batch_function, map_batches, stored
-from tillbook.llm.trie_shards import SYMBOL_BYTES, Node, Skeleton, Splitter, walk
+from tillbook.llm.trie_shards import Node, Segment, Skeleton, Splitter, walk
+from tillbook.llm.turn_paths import SYMBOL_BYTES, numbered_turns, segments_of, with_bases, with_first_base
 from tillbook.sources.workspace import discard
 
-TOTALS = ("n_convs", "n_children", "n_leaves", "saved_tokens", "n_ends")
-NODE_COLUMNS = ", ".join(f"{name} {'string' if name.startswith('ends') else 'long'}" for name in Node._fields)
+FROM_BELOW = ("n_children", "n_leaves", "saved_tokens")
+TOTALS = ("n_convs", *FROM_BELOW, "n_ends")
+
+_NOT_LONG = {"is_base": "boolean", "ends": "string", "ends_sha256": "string"}
+NODE_COLUMNS = ", ".join(f"{name} {_NOT_LONG.get(name, 'long')}" for name in Node._fields)
 
 # A shard has about so many turns at most, which bounds the children and ids that wait for their node to be finished.
 TURNS_PER_SHARD = 1_000_000
@@ -33,8 +37,6 @@ SAMPLES_PER_SHARD = 30
 MAX_SKELETON_NODES = 1_000_000
 NODES_PER_BATCH = 10_000
 
-_ROLE, _TEXT = "coalesce(string(role), '')", "coalesce(string(text), '')"
-
 
 def prefix_trie(turns: DataFrame, also: DataFrame | None = None) -> DataFrame:
     """One row for each different sequence of first turns in a table of `conv_id`, `turn`, `role` and `text`.
@@ -46,11 +48,42 @@ def prefix_trie(turns: DataFrame, also: DataFrame | None = None) -> DataFrame:
 
     Turns are ordered as by `numbered_turns`, and are equal if 128 bits of the SHA-256 of role and whole text are. The
     `conv_id`s in `also` are members of the root even without a turn. Other columns are ignored, and no conversations
-    give no rows. A conversation becomes one row of 20 bytes a turn, which must fit in a task.
+    give no rows. A conversation may have any number of turns.
+    """
+    segments, is_long = segments_of(turns, also), "band > 0 OR is_full"
+    rows = with_first_base(segments.where(f"NOT ({is_long})"))
+    if not segments.where(is_long).isEmpty():
+        rows = stacked([rows, _with_totals_from_below(stored(with_bases(segments.where(is_long))))])
+    nodes = _nodes(rows).where("depth = 0 OR NOT is_base")
+    discard(segments)
+    return nodes.select("conv_id", "depth", "parent_conv_id", "n_convs", *FROM_BELOW, "ends_sha256", "n_ends")
+
+
+def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add the `role` and `text` that lead to each node, null for the root. That stores every shared turn only once."""
+    return nodes.join(numbered_turns(turns, "role", "text").drop("symbol"), ["conv_id", "depth"], "left")
+
+
+def _with_totals_from_below(segments: DataFrame) -> DataFrame:
+    """Give the stored segments of long conversations their shares of what the deeper bands add to subtrees.
+
+    A first walk finds what hangs on each base within its own band. That is credited to the base's smallest member,
+    which passes through all its ancestors, so a running sum up each conversation brings it to every one of them once.
     """
-    spark = turns.sparkSession
-    paths = stored(_paths(turns, also))
-    skeleton = Skeleton(_splitters(paths))
+    bases = _nodes(segments.where("base_depth > 0")).where("is_base").select("conv_id", "depth", *FROM_BELOW)
+    ends = segments.selectExpr("*", "if(is_full, base_depth + size(words), NULL) AS depth")
+    slices = sliced(ends.join(bases, ["conv_id", "depth"], "left").fillna(0, FROM_BELOW), ["conv_id"], ["base_depth"])
+    deeper = {f"deeper_{name}": Running("sum", name, over="after") for name in ("n_leaves", "saved_tokens")}
+    summed = with_running(slices, ["conv_id"], ["base_depth"], **deeper)
+    totals = summed.withColumns({running.value: F.col(running.value) + F.col(name) for name, running in deeper.items()})
+    result = stored(totals.drop("depth", SLICE, *deeper))
+    discard(segments, slices)
+    return result
+
+
+def _nodes(segments: DataFrame) -> DataFrame:
+    """All nodes on the paths of some segments, bases included."""
+    spark, skeleton = segments.sparkSession, Skeleton(_splitters(segments))
     shared = spark.sparkContext.broadcast(skeleton)
 
     def find_shards(rows: pa.Array) -> list[int]:
@@ -58,55 +91,25 @@ def prefix_trie(turns: DataFrame, also: DataFrame | None = None) -> DataFrame:
 
     def walk_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard, rows in groupby(_rows(batches), itemgetter(0)):
-            nodes = walk((row[1:] for row in rows), shared.value, shard)
+            nodes = walk((Segment(*row[1:]) for row in rows), shared.value, shard)
             while some := list(islice(nodes, NODES_PER_BATCH)):
                 yield dict(zip(Node._fields, zip(*some))) | {"shard": [shard] * len(some)}
 
     shard = batch_function(spark, find_shards, "int")(F.struct("path", "conv_id")).alias("shard")
-    shards = paths.select(shard, "conv_id", "path", "words").repartitionById(len(skeleton.splitters) + 1, "shard")
+    fields = (name if name in segments.columns else f"0L AS {name}" for name in Segment._fields)
+    shards = segments.select(shard, *exprs(*fields)).fillna(0).repartitionById(len(skeleton.splitters) + 1, "shard")
     ordered = shards.sortWithinPartitions("shard", "path", "conv_id")
     walked = stored(map_batches(ordered, walk_shards, f"{NODE_COLUMNS}, shard int"))
     shared.unpersist()
-    discard(paths)
 
     reduced = stored(_reduced(walked.where("skeleton IS NOT NULL")))
     parents = F.broadcast(reduced.selectExpr("skeleton AS skeleton_parent", "conv_id AS first_member"))
     nodes = stacked([walked.where("skeleton IS NULL"), reduced]).join(parents, "skeleton_parent", "left")
-    parent = "coalesce(parent_conv_id, first_member) AS parent_conv_id"
-    return nodes.selectExpr("conv_id", "depth", parent, *TOTALS[:-1], "ends_sha256", "n_ends")
-
-
-def numbered_turns(turns: DataFrame) -> DataFrame:
-    """The `conv_id`, `role` and `text` of each turn, with its `depth` in the conversation from 1.
-
-    The order is by `turn`, null first, and then by role and text, in which null is empty. A repeated row is a further
-    turn, and a row without a `conv_id` belongs to no conversation.
-    """
-    rows = turns.where("conv_id IS NOT NULL")
-    rows = rows.selectExpr("bigint(conv_id) AS conv_id", "turn", f"{_ROLE} AS role", f"{_TEXT} AS text")
-    depth = "bigint(row_number() OVER (PARTITION BY conv_id ORDER BY turn, role, text)) AS depth"
-    return rows.selectExpr("conv_id", depth, "role", "text")
-
-
-def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
-    """Add the `role` and `text` that lead to each node, null for the root. That stores every shared turn only once."""
-    return nodes.join(numbered_turns(turns), ["conv_id", "depth"], "left")
-
-
-def _paths(turns: DataFrame, also: DataFrame | None) -> DataFrame:
-    """Each conversation's `path`, and the number of `words` in each of its turns."""
-    symbol = f"left(unhex(sha2(concat(length(role), ':', role, text), 256)), {SYMBOL_BYTES}) AS symbol"
-    words = r"regexp_count(text, r'[^\x20\x09-\x0D]+') AS words"
-    steps = numbered_turns(turns).selectExpr("conv_id", f"struct(depth, {symbol}, {words}) AS step")
-    if also is not None:
-        steps = stacked([steps, also.selectExpr("bigint(conv_id) AS conv_id").dropna()])
-    conversations = steps.groupBy("conv_id").agg(F.expr("sort_array(collect_list(step)) AS steps"))
-    path = "unhex(array_join(transform(steps, step -> hex(step.symbol)), '')) AS path"
-    return conversations.selectExpr("conv_id", path, "steps.words AS words")
+    return nodes.withColumn("parent_conv_id", F.coalesce("parent_conv_id", "first_member"))
 
 
 def _splitters(paths: DataFrame) -> list[Splitter]:
-    """Evenly spaced rows of a sorted sample, in which a conversation is the likelier the more turns it has."""
+    """Evenly spaced rows of a sorted sample, in which a segment is the likelier the more turns it has."""
     weight = "size(words) + 1"
     total = paths.selectExpr(f"sum({weight})").first()[0] or 1
     partitions = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -134,8 +137,8 @@ def _reduced(shares: DataFrame) -> DataFrame:
     ends = shares.where("n_ends > 0").repartition("skeleton").sortWithinPartitions("skeleton", "shard")
     digests = map_batches(ends.select("skeleton", "ends"), digest_ends, "skeleton long, ends_sha256 string")
     sums = exprs("min(conv_id) AS conv_id", *(f"sum({name}) AS {name}" for name in TOTALS))
-    nodes = shares.groupBy("skeleton", "skeleton_parent", "depth").agg(*sums).join(digests, "skeleton", "left")
-    return nodes.fillna({"ends_sha256": hashlib.sha256().hexdigest()})
+    nodes = shares.groupBy("skeleton", "skeleton_parent", "depth", "is_base").agg(*sums)
+    return nodes.join(digests, "skeleton", "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -1,7 +1,7 @@
 """The splitters of a sorted table of paths, their trie, and the walk that turns one shard into nodes.
 
-A path is the symbols of a conversation's turns, end to end. Sorted by path and id, the members of any node are
-neighbours. A node can therefore have members in two shards only if it lies on the path of a splitter between them.
+Sorted by path and id, the members of any node are neighbours. A node can therefore have members in two shards only if
+it lies on the path of a splitter between them.
 """
 
 from __future__ import annotations
@@ -12,25 +12,27 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-SYMBOL_BYTES = 16
-ROOT = 0
+from tillbook.llm.turn_paths import SYMBOL_BYTES
+
+# The node above all bases, which is not part of the result.
+TOP = 0
 
 
 class Splitter(NamedTuple):
-    """Where a shard begins: a conversation's id, and its path or the first turns of that."""
+    """Where a shard begins: a segment's id, and its path or the first symbols of that."""
 
     path: bytes
     conv_id: int
 
 
 class Skeleton:
-    """The trie of the splitters' paths. Its nodes are numbered, and the root is always one of them."""
+    """The trie of the splitters' paths. Its nodes are numbered."""
 
     def __init__(self, splitters: Iterable[Splitter]):
         self.splitters = sorted(splitters)
         self._children: dict[tuple[int, bytes], int] = {}
         for path, _ in self.splitters:
-            node = ROOT
+            node = TOP
             for symbol in symbols_of(path):
                 node = self._children.setdefault((node, symbol), len(self._children) + 1)
 
@@ -45,12 +47,26 @@ class Skeleton:
         """The nodes on the path of the next splitter, which are those of a shard that have members in later ones."""
         if shard == len(self.splitters):
             return set()
-        nodes = [ROOT]
+        nodes = [TOP]
         for symbol in symbols_of(self.splitters[shard].path):
             nodes.append(self._children[nodes[-1], symbol])
         return set(nodes)
 
 
+class Segment(NamedTuple):
+    """A row of a shard. The last three fields are its share of what lies below its end, in deeper bands."""
+
+    conv_id: int
+    base_depth: int
+    path: bytes
+    words: Sequence[int]
+    is_full: bool
+    is_last: bool
+    n_children: int
+    n_leaves: int
+    saved_tokens: int
+
+
 class Node(NamedTuple):
     """A finished node, or one shard's share of the `skeleton` node with that number.
 
@@ -65,6 +81,7 @@ class Node(NamedTuple):
     n_leaves: int
     saved_tokens: int
     n_ends: int
+    is_base: bool
     skeleton: int | None
     ends: str | None
     ends_sha256: str | None
@@ -78,6 +95,7 @@ class _Open:
 
     symbol: bytes
     words: int
+    depth: int
     skeleton: int | None
     conv_id: int
     n_convs: int = 0
@@ -88,26 +106,36 @@ class _Open:
     ends: list[int] = field(default_factory=list)
     waiting_children: list[Node] = field(default_factory=list)
 
+    def add_end(self, segment: Segment) -> None:
+        self.n_convs += 1
+        self.n_children += segment.n_children
+        self.n_leaves += segment.n_leaves
+        self.saved_tokens += segment.saved_tokens
+        # Whether the last node of a band is a leaf is told by the next band, where it is a base.
+        self.is_leaf = not segment.is_full
+        if segment.is_last:
+            self.ends.append(segment.conv_id)
+
 
 def symbols_of(path: bytes) -> list[bytes]:
     return [path[start : start + SYMBOL_BYTES] for start in range(0, len(path), SYMBOL_BYTES)]
 
 
-def walk(conversations: Iterable[tuple[int, bytes, Sequence[int]]], skeleton: Skeleton, shard: int) -> Iterator[Node]:
-    """The nodes of a shard, from the id, the path and the turns' word counts of its conversations in sorted order."""
-    going_on, stack = skeleton.going_on_after(shard), []
-    for conv_id, path, words in conversations:
-        stack = stack or [_Open(b"", 0, ROOT, conv_id)]
-        symbols, shared = symbols_of(path), 0
+def walk(segments: Iterable[Segment], skeleton: Skeleton, shard: int) -> Iterator[Node]:
+    """The nodes of a shard, from its segments in sorted order."""
+    going_on, stack = skeleton.going_on_after(shard), [_Open(b"", 0, -1, TOP, 0)]
+    for segment in segments:
+        symbols, words, shared = symbols_of(segment.path), [0, *segment.words], 0
         while shared < min(len(symbols), len(stack) - 1) and symbols[shared] == stack[shared + 1].symbol:
             shared += 1
         while len(stack) > shared + 1:
             yield from _close(stack, going_on)
-        for symbol, count in zip(symbols[shared:], words[shared:], strict=True):
+        for step in range(shared, len(symbols)):
             stack[-1].is_leaf = False
-            stack.append(_Open(symbol, count, skeleton.child(stack[-1].skeleton, symbol), conv_id))
-        stack[-1].ends.append(conv_id)
-    while stack:
+            number = skeleton.child(stack[-1].skeleton, symbols[step])
+            stack.append(_Open(symbols[step], words[step], segment.base_depth + step, number, segment.conv_id))
+        stack[-1].add_end(segment)
+    while len(stack) > 1:
         yield from _close(stack, going_on)
 
 
@@ -118,30 +146,30 @@ def _close(stack: list[_Open], going_on: set[int]) -> Iterator[Node]:
     one copy of its turn that is not saved. That shard sees a child of the node if there is any.
     """
     own = stack.pop()
-    parent, is_last = stack[-1] if stack else None, own.skeleton not in going_on
-    n_convs, ends = own.n_convs + len(own.ends), ",".join(map(str, own.ends))
+    parent, is_last = stack[-1], own.skeleton not in going_on
+    ends = ",".join(map(str, own.ends))
     node = Node(
         conv_id=own.conv_id,
-        depth=len(stack),
-        n_convs=n_convs,
+        depth=own.depth,
+        n_convs=own.n_convs,
         n_children=own.n_children,
         n_leaves=own.n_leaves + (is_last and own.is_leaf),
-        saved_tokens=own.saved_tokens + (n_convs - is_last) * own.words,
+        saved_tokens=own.saved_tokens + (own.n_convs - is_last) * own.words,
         n_ends=len(own.ends),
+        is_base=len(stack) == 1,
         skeleton=own.skeleton,
         ends=None if own.skeleton is None else ends,
         ends_sha256=hashlib.sha256(ends.encode()).hexdigest() if own.skeleton is None else None,
-        skeleton_parent=parent.skeleton if parent else None,
+        skeleton_parent=parent.skeleton,
     )
     for child in own.waiting_children:
         yield child._replace(parent_conv_id=node.conv_id)
-    if parent:
-        parent.conv_id = min(parent.conv_id, node.conv_id)
-        parent.n_convs += node.n_convs
-        parent.n_children += is_last
-        parent.n_leaves += node.n_leaves
-        parent.saved_tokens += node.saved_tokens
-    if parent and parent.skeleton is None:
+    parent.conv_id = min(parent.conv_id, node.conv_id)
+    parent.n_convs += node.n_convs
+    parent.n_children += is_last
+    parent.n_leaves += node.n_leaves
+    parent.saved_tokens += node.saved_tokens
+    if parent.skeleton is None:
         parent.waiting_children.append(node)
     else:
         yield node
