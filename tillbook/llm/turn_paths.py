@@ -34,8 +34,10 @@ def numbered_turns(turns: DataFrame, *columns: str) -> DataFrame:
         f"""{_digest("length(role), ':', role, text")} AS symbol""",
         f"struct({', '.join(columns)}) AS wanted",
     )
-    order = ["turn", "opening", "symbol"]
+    # Slicing reads its input twice, so the texts are digested and left behind first.
+    described, order = stored(described), ["turn", "opening", "symbol"]
     slices = sliced(described, ["conv_id"], order)
+    discard(described)
     counted = with_running(slices, ["conv_id"], order, earlier=Running("sum", "1"))
     return standing_for(slices, counted.selectExpr("conv_id", "earlier + 1 AS depth", "symbol", "wanted.*"))
 
