@@ -1,18 +1,26 @@
-"""How much a query really shuffles, by the metrics of the plan that ran."""
+"""How much a query really reads and shuffles, by the metrics of the plan that ran."""
 
 from pyspark.sql import DataFrame
 
 
 def shuffled_rows(result: DataFrame) -> int:
     """Compute `result`, and return the number of rows that all its shuffles wrote."""
+    return _total(result, {"ShuffleExchangeExec"}, "shuffleRecordsWritten")
 
+
+def scanned_rows(result: DataFrame) -> int:
+    """Compute `result`, and return the number of rows that it took from files and caches."""
+    return _total(result, {"FileSourceScanExec", "InMemoryTableScanExec"}, "numOutputRows")
+
+
+def _total(result: DataFrame, kinds: set[str], metric: str) -> int:
     def below(node) -> int:
         name = node.getClass().getSimpleName()
         if name == "AdaptiveSparkPlanExec":
             return below(node.executedPlan())
         if name.endswith("QueryStageExec"):
             return below(node.plan())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "ShuffleExchangeExec" else 0
+        own = node.metrics().apply(metric).value() if name in kinds else 0
         return own + sum(below(node.children().apply(index)) for index in range(node.children().size()))
 
     result.collect()

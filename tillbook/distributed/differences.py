@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillbook.distributed.frames import stacked
+from tillbook.distributed.id_ranges import IdRanges
 from tillbook.distributed.joins import prefilter
 from tillbook.functions import exprs
 from tillbook.sources.workspace import materialize
@@ -41,13 +42,12 @@ def _in_differing_ranges(sides: DataFrame, columns: Sequence[str], key: str) ->
         shift = max((int(widest) // fan_out).bit_length() - 1, 0)
         range_of_key = f"coalesce(shiftright(bigint({key}), {shift}), 0) AS _range"
         differing = materialize(_differing(suspects.selectExpr("*", range_of_key), columns, key))
-        ranges, rows, low, high, widest = differing.selectExpr(
-            "count(*)", "sum(rows)", "min(low)", "max(high)", "max(CAST(high AS DECIMAL(20)) - low)"
-        ).first()
+        extent = differing.selectExpr("count(*)", "sum(rows)", "max(CAST(high AS DECIMAL(20)) - low)")
+        ranges, rows, widest = extent.first()
         if not ranges:
             return sides.limit(0)
-        # Unlike the ranges, their overall bounds reach the files' statistics.
-        bounded = sides if low is None else sides.where(f"{key} BETWEEN {low}L AND {high}L OR {key} IS NULL")
+        # Unlike the numbers of the ranges, bounds on the key reach the files' statistics.
+        bounded = sides.where(f"{IdRanges.covering(differing, 'low', 'high').hold(key)} OR {key} IS NULL")
         suspects = prefilter(differing, "_range")(bounded.selectExpr("*", range_of_key)).drop("_range")
     return suspects
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tillbook.distributed.bloom import BloomFilter
+from tillbook.distributed.id_ranges import IdRanges
 
 # With rows of a few numbers or a path, this is at most a few hundred megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -21,16 +22,19 @@ class KeyList:
     """The values in one column of a stored table, for picking the rows that have them out of larger tables.
 
     Unwanted rows are dropped at the scan, however long the list is: by the list itself if it is short enough to
-    broadcast, and otherwise by its Bloom filter. The range of the ids is pushed down too, so files outside it are not
-    read. Repeats in the list change nothing, and null matches nothing.
+    broadcast, and otherwise by its Bloom filter. The `IdRanges` of the ids are pushed down too, so files outside them
+    are not read. Repeats in the list change nothing, and null matches nothing.
     """
 
     def __init__(self, stored: DataFrame, key: str):
         self._key = key
         self._keys = stored.selectExpr(key).distinct()
-        ends = (f"min({key})", f"max({key})") if isinstance(stored.schema[key].dataType, IntegralType) else ()
-        count, *ends = stored.selectExpr(f"count({key})", *ends).first()
-        self._in_range = f"{key} BETWEEN {ends[0]}L AND {ends[1]}L" if count and ends else f"{key} IS NOT NULL"
+        if isinstance(stored.schema[key].dataType, IntegralType):
+            ranges = IdRanges.covering(stored, key)
+            count, self._in_range = ranges.count, ranges.hold(key)
+        else:
+            self._in_range = f"{key} IS NOT NULL"
+            count = stored.where(self._in_range).count()
         self._filter = BloomFilter.of(stored, key, count) if count > MAX_BROADCAST_ROWS else None
 
     def likely(self, rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.frames import stacked
+from tillbook.distributed.joins import prefilter
 from tillbook.distributed.ordering import top_per_group
 from tillbook.functions import array_of, exprs
 from tillbook.functions.dates import utc_day, utc_month
@@ -87,7 +88,7 @@ def keep_margin_alerts(
             with_line_profit(lines, shop)
             .groupBy("order_id", "category_name")
             .agg(*exprs("sum(revenue_line) AS revenue", "sum(cogs_line) AS cogs"))
-            .join(orders, "order_id")
+            .join(prefilter(lines, "order_id")(orders), "order_id")
             .selectExpr("*", f"{utc_month('order_date')} AS month")
         ]
         changes = []

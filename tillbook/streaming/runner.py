@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.distributed.frames import small_table
-from tillbook.distributed.joins import skew_join
+from tillbook.distributed.joins import prefilter, skew_join
 from tillbook.session import set_if_unset
 from tillbook.sources import files
 from tillbook.sources.releases import Target
@@ -75,8 +75,11 @@ def lookup_table(rows: DataFrame, key: str) -> Iterator[DataFrame]:
 
 
 def look_up(batch: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join a batch to a `lookup_table`. Each key is fetched once, however many of the batch's rows have it."""
-    return skew_join(batch, table.join(batch.selectExpr(key).distinct(), key, "left_semi"), key, how)
+    """Join a batch to a `lookup_table`. Each key is fetched once, however many of the batch's rows have it.
+
+    The cache is sorted, so only its blocks around the batch's ids are opened, however long the history has grown.
+    """
+    return skew_join(batch, prefilter(batch, key)(table), key, how)
 
 
 def _state_settings(spark: SparkSession, state_per_key: bool) -> Mapping[str, str]:
