@@ -79,6 +79,14 @@ def test_rank(baskets, broadcast_limit, monkeypatch):
     assert found == [(product, len(links[product]), pytest.approx(scores[product], rel=1e-12)) for product in links]
 
 
+def test_scores_are_stored_only_every_few_iterations(spark, tmp_path, monkeypatch):
+    stored, materialize = [], centrality.materialize
+    monkeypatch.setattr(centrality, "materialize", lambda rows: stored.append(rows.columns) or materialize(rows))
+    ranks = centrality.copurchase_rank(Baskets.of(Shop.read(spark, source_with(tmp_path, BASKETS)), 5), iterations=10)
+    assert sum("score" in columns for columns in stored) == 2
+    assert ranks.selectExpr("sum(score)").first()[0] == pytest.approx(1)
+
+
 def test_orders_of_nearly_the_whole_catalogue_are_not_expanded(spark, tmp_path):
     orders = [set(range(50_000)), set(range(1, 50_010)), {1, 2}]
     baskets = Baskets.of(Shop.read(spark, source_with(tmp_path, orders)))

@@ -2,6 +2,7 @@
 
 A bulk order links all of its products with each other, which is too many links to list. Instead each product pays its
 share *into* every bulk basket that it is in, and each basket hands its pool to all its members. The result is the same.
+Pools are nodes of the link table, so an iteration reads the scores once, with or without them.
 """
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,11 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
     sums = exprs("sum(neighbours) AS neighbours", "sum(weight) AS out_weight")
     products = materialize(stacked(ties).groupBy("product_id").agg(*sums))
     count, isolated_count = products.selectExpr("greatest(count(*), 1)", "count_if(out_weight = 0)").first()
+    if baskets.has_bulk:
+        payments, payouts = _with_pools(links, pools, products)
+        node_count = count + pools.select("order_id").distinct().count()
+    else:
+        payments = links.selectExpr("product_id", "partner_id AS node", "weight")
 
     # Products without neighbours spread their score evenly and receive nothing else. They all have the same score,
     # which is also the part that every other product gets for free, so that part needs no job.
@@ -39,21 +45,21 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
     for iteration in range(1, iterations + 1):
         floor = (1 - damping + damping * isolated_count * floor) / count
         shares = scores.selectExpr("product_id", "try_divide(score, out_weight) AS share")
-        transfers = [_join(links, shares, count).selectExpr("partner_id AS product_id", "weight * share AS received")]
+        paid = _join(payments, shares, count).selectExpr("node", "weight * share AS received")
         if baskets.has_bulk:
-            transfers += _through_pools(_join(pools, shares, count), pools, baskets.count)
+            collected = paid.groupBy("node").agg(F.expr("sum(received) AS received"))
+            paid = _join(payouts, collected, node_count).select("product_id", "received")
         measures = exprs(
             "max(neighbours) AS neighbours",
             "max(out_weight) AS out_weight",
             f"{floor!r}D + {damping!r}D * coalesce(sum(received), 0) AS score",
         )
-        scores = stacked([products, *transfers]).groupBy("product_id").agg(*measures)
-        # With pools an iteration reads the scores three times, so the plan would triple if it weren't cut each time.
-        if baskets.has_bulk or iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+        scores = stacked([products, paid.toDF("product_id", "received")]).groupBy("product_id").agg(*measures)
+        if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
             scores = materialize(scores)
             discard(checkpoint)
             checkpoint = scores
-    discard(links)
+    discard(links, payments)
     return scores.drop("out_weight")
 
 
@@ -90,13 +96,22 @@ def _bulk_neighbours(pools: DataFrame, links: DataFrame) -> list[DataFrame]:
     ]
 
 
-def _through_pools(paid_in: DataFrame, pools: DataFrame, basket_count: int) -> list[DataFrame]:
-    """Every member of a bulk basket receives the whole pool, less what it has paid in itself."""
-    pooled = paid_in.groupBy("order_id").agg(F.expr("sum(share) AS received"))
-    return [
-        _join(pools, pooled, basket_count).selectExpr("product_id", "received"),
-        paid_in.selectExpr("product_id", "-share AS received"),
+def _with_pools(links: DataFrame, pools: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored `weight` with which each product pays a `node`, and the products to which each node pays out.
+
+    Every member of a bulk basket receives the whole pool, so a negative link to itself takes back what it has paid in.
+    """
+    pool, own, partner = (
+        f"struct({is_pool} AS is_pool, bigint({name}) AS id) AS node"
+        for is_pool, name in ((True, "order_id"), (False, "product_id"), (False, "partner_id"))
+    )
+    payments = [
+        links.selectExpr("product_id", partner, "weight"),
+        pools.selectExpr("product_id", pool, "1L AS weight"),
+        pools.groupBy("product_id").count().selectExpr("product_id", own, "-count AS weight"),
     ]
+    payouts = [products.selectExpr("product_id", own), pools.selectExpr("product_id", pool)]
+    return materialize(stacked(payments)), stacked(payouts)
 
 
 def _join(rows: DataFrame, values: DataFrame, most_values: int) -> DataFrame:
