@@ -11,11 +11,13 @@ from hypothesis import strategies as st
 
 from tests.comparison import as_tuples, sorted_tuples
 from tests.shops import at, rows
+from tests.traffic import shuffled_rows
 from tillbook import Shop, Target
 from tillbook.distributed.frames import small_table, stacked
 from tillbook.plans import streams, warehouse
 from tillbook.schema import CATEGORIES, RETURN_ITEMS, TABLES
 from tillbook.sources import csv_files
+from tillbook.sources.csv_multiline import join_lines
 from tillbook.sources.csv_records import ROUND_TIMES_SETTING, Exports, MalformedCsvError, parse
 from tillbook.sources.csv_tables import read_csv, write_csv
 
@@ -113,6 +115,24 @@ def test_records_that_span_lines_and_splits_are_put_together(spark, configure, t
     assert warehouse.csv_load(spark, str(tmp_path), table="categories", multiline=True).count() == len(records) - 4
 
 
+def test_only_the_parts_with_a_record_that_spans_lines_are_shuffled(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "4000"})
+    plain = [f'{n},"Tea, ""{n}""",' for n in range(1000)]
+    parts = [plain, ["1,Tea,", '2,"two\nlines",', "3,Maps,"], plain[:7]]
+    folder = tmp_path / "categories.csv"
+    folder.mkdir()
+    for number, records in enumerate(parts):
+        (folder / f"part-{number}.csv").write_text("\n".join(["header", *records, ""]))
+    records = [record for part in parts for record in part]
+    numbers = accumulate((record.count("\n") + 1 for record in records), initial=2)
+    exports = Exports.from_files(spark, str(tmp_path), multiline=True)
+    assert [row[2:] for row in lines_in(exports)] == list(zip(numbers, records))
+
+    lines = csv_files.open_text(spark.read, str(folder)).selectExpr("*", "monotonically_increasing_id() AS serial")
+    assert 0 < shuffled_rows(join_lines(lines)) < 30
+    assert shuffled_rows(join_lines(lines.where("NOT endswith(path, 'part-1.csv')"))) == 0
+
+
 def test_all_six_readers_take_an_archived_line_as_one_untrimmed_record(spark, source_of, tmp_path):
     time = "2025-01-01 00:00:00"
     odd = [f"1,1,1,1,1,0,{time}+19:00", f"2,1,1,1,1,0,{time}+00:00\r", f'3,1,1,1,"1\n",0,{time}+00:00', "\uffffn"]

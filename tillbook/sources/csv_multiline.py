@@ -2,7 +2,8 @@
 
 Whether a line starts inside quotes depends on all the lines before it. But each line either keeps that state, flips it,
 or sets it whatever it was, and so does any run of lines. Every split is therefore summed up on its own, the summaries
-give the state at the start of each split, and no task has to go through a whole file.
+give the state at the start of each split, and no task has to go through a whole file. Most files have no line that
+leaves a quote open, and those are not shuffled at all.
 """
 
 from pyspark.sql import DataFrame
@@ -10,11 +11,15 @@ from pyspark.sql import DataFrame
 from tillbook.distributed.frames import stacked
 from tillbook.distributed.joins import broadcast_if_small
 from tillbook.functions import exprs
-from tillbook.sources.workspace import materialize
+from tillbook.sources.workspace import discard, materialize
 
 # Only a quote at the start of a field opens one, so a stray quote spoils its own record and no other.
 _OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
 _ENDS_OPEN = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
+_OPENS = f"contains(value, '\"') AND value RLIKE r'{_ENDS_OPEN}'"
+
+# The serial numbers of lines are never negative, so those of joined records start far below zero.
+_SERIAL_OF_LINE_ZERO = -(2**62)
 
 _IN_SPLIT = "OVER (PARTITION BY path, start ORDER BY serial)"
 _IN_FILE = "OVER (PARTITION BY path ORDER BY start)"
@@ -23,10 +28,20 @@ _IN_FILE = "OVER (PARTITION BY path ORDER BY start)"
 def join_lines(lines: DataFrame) -> DataFrame:
     """One row for each record, from rows of `path`, `start`, `serial` and `value` for each line.
 
-    Each file comes out as if it were one split, with the number of a record's first line as its `serial`. If a file
-    ends inside quotes, the lines from there on stay single and are marked `cut_off`.
+    A file with a record that spans lines comes out as if it were one split, in which `serial` goes up by one for each
+    line. If a file ends inside quotes, the lines from there on stay single and are marked `cut_off`.
     """
-    opens = f"int(contains(value, '\"') AND value RLIKE r'{_ENDS_OPEN}') AS if_closed"
+    spanning = materialize(lines.select("path", "value").where(_OPENS).select("path").distinct())
+    single = lines.selectExpr("*", "false AS cut_off")
+    if spanning.isEmpty():
+        discard(spanning)
+        return single
+    spanning = broadcast_if_small(spanning)
+    return stacked([single.join(spanning, "path", "left_anti"), _joined(lines.join(spanning, "path", "left_semi"))])
+
+
+def _joined(lines: DataFrame) -> DataFrame:
+    opens = f"int({_OPENS}) AS if_closed"
     stays_open = f"int(NOT contains(value, '\"') OR '\"' || value RLIKE r'{_ENDS_OPEN}') AS if_open"
     lines = _accumulated(lines.selectExpr("*", opens, stays_open), _IN_SPLIT)
     marked = (
@@ -44,7 +59,7 @@ def join_lines(lines: DataFrame) -> DataFrame:
     pieces = marked.where("is_piece AND NOT cut_off")
     joined = pieces.groupBy("path", "record", "cut_off").agg(*exprs("min(serial) AS serial", text))
     records = stacked([marked.where("cut_off OR NOT is_piece"), joined])
-    return records.selectExpr("path", "0L AS start", "serial", "value", "cut_off")
+    return records.selectExpr("path", "0L AS start", f"{_SERIAL_OF_LINE_ZERO}L + serial AS serial", "value", "cut_off")
 
 
 def _accumulated(steps: DataFrame, window: str) -> DataFrame:
