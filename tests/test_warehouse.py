@@ -256,6 +256,23 @@ def test_a_published_database_enforces_the_rules_and_continues_the_ids(spark, da
             execute(embedded, f"UPDATE orders SET {breach}")
 
 
+def test_a_published_database_refuses_later_returns_of_uncompleted_orders(spark, data_dir, embedded):
+    for _ in range(2):
+        warehouse.database_publish(spark, str(data_dir / "sf0.001"), embedded.url)
+    unreturned = "SELECT min(order_id) FROM orders WHERE order_id NOT IN (SELECT order_id FROM returns) AND status = "
+    completed, cancelled = (query(embedded, f"{unreturned}'{status}'") for status in ("completed", "cancelled"))
+    insert = "INSERT INTO returns (order_id, return_date, reason) VALUES ({}, CURRENT_TIMESTAMP, 'Stale')"
+    before = embedded.row_count("returns")
+
+    execute(embedded, insert.format(completed))
+    execute(embedded, f"UPDATE returns SET status = 'approved' WHERE order_id = {completed}")
+    for breach in (insert.format(cancelled), f"UPDATE returns SET order_id = {cancelled} WHERE order_id = {completed}"):
+        with pytest.raises(Py4JJavaError, match="ONLY_COMPLETED_ORDERS_RETURN"):
+            execute(embedded, breach)
+    assert embedded.row_count("returns") == before + 1
+    assert int(query(embedded, f"SELECT count(*) FROM returns WHERE order_id = {cancelled}")) == 0
+
+
 def test_a_failed_publish_leaves_the_old_tables_and_the_next_one_replaces_them(spark, empty, embedded):
     tables = {name: Shop.read(spark, empty)[name] for name in TABLES}
 
