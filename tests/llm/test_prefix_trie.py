@@ -90,6 +90,14 @@ def test_a_conversation_of_very_many_turns_is_never_one_row(spark):
     assert turn_paths.segments_of(turns, None).selectExpr("max(size(words))").first()[0] == turn_paths.BAND_TURNS
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10MB"])
+def test_conversations_just_below_and_above_a_band_share_their_nodes(spark, configure, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    lengths = [turn_paths.BAND_TURNS + more for more in (1, -1, 0, -2, 0, -1)]
+    rows = [(conv_id, -turn, "user", f"say {n - turn}") for conv_id, n in enumerate(lengths) for turn in range(n)]
+    assert sorted_tuples(prefix_trie(documents(spark, rows, COLUMNS))) == brute_force(conversations_of(rows))
+
+
 def test_odd_rows(spark):
     rows = [
         *((1, None, "user", "first"), (1, 0, None, None), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2),

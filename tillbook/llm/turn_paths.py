@@ -8,6 +8,7 @@ one base make up the part of the trie that hangs below one node.
 from pyspark.sql import DataFrame
 
 from tillbook.distributed.frames import stacked
+from tillbook.distributed.joins import skew_join
 from tillbook.distributed.ordering import Running, sliced, with_running
 from tillbook.functions import exprs
 from tillbook.llm.tasks import stored
@@ -18,6 +19,9 @@ BAND_TURNS = 256
 # Turns with one number are ordered by so much of their text, and then by its digest, so texts need not be shuffled.
 TIE_CHARACTERS = 32
 
+_ORDER = ("turn", "opening", "symbol")
+_STEP = f"struct({', '.join(_ORDER)}, wanted.words AS words)"
+
 
 def numbered_turns(turns: DataFrame, *columns: str) -> DataFrame:
     """Each turn's `conv_id`, `depth` from 1 and `symbol`, with some SQL `columns` of its `role` and `text`.
@@ -25,44 +29,36 @@ def numbered_turns(turns: DataFrame, *columns: str) -> DataFrame:
     The order is by `turn`, null first, and then by role and text, in which null is empty. A repeated row is a further
     turn, and a row without a `conv_id` belongs to no conversation. The result can be passed to `discard`.
     """
-    filled = (f"coalesce(string({name}), '') AS {name}" for name in ("role", "text"))
-    rows = turns.where("conv_id IS NOT NULL").selectExpr("bigint(conv_id) AS conv_id", "turn", *filled)
-    described = rows.selectExpr(
-        "conv_id",
-        "turn",
-        f"struct(role, left(text, {TIE_CHARACTERS})) AS opening",
-        f"""{_digest("length(role), ':', role, text")} AS symbol""",
-        f"struct({', '.join(columns)}) AS wanted",
-    )
-    # Slicing reads its input twice, so the texts are digested and left behind first.
-    described, order = stored(described), ["turn", "opening", "symbol"]
-    slices = sliced(described, ["conv_id"], order)
+    described = _described(turns, *columns)
+    numbered = _numbered(described)
     discard(described)
-    counted = with_running(slices, ["conv_id"], order, earlier=Running("sum", "1"))
-    return standing_for(slices, counted.selectExpr("conv_id", "earlier + 1 AS depth", "symbol", "wanted.*"))
+    return standing_for(numbered, numbered.select("conv_id", "depth", "symbol", "wanted.*"))
 
 
 def segments_of(turns: DataFrame, also: DataFrame | None) -> DataFrame:
     """A stored table of each `conv_id` and `band`, with the segment's `path`, as yet without a base, and `words`.
 
-    A segment `is_full` if it reaches the end of its band, and `is_last` if the conversation has no further turn.
+    A segment `is_full` if it reaches the end of its band, and `is_last` if the conversation has no further turn. Turns
+    are sorted within their segment, so only conversations that fill a band need theirs numbered beforehand.
     """
-    numbered = numbered_turns(turns, r"regexp_count(text, r'[^\x20\x09-\x0D]+') AS words")
-    band, place = f"(depth - 1) div {BAND_TURNS}", f"(depth - 1) % {BAND_TURNS}"
-    # The last turn of a band opens the next segment, and the first tells the previous one that there is more.
-    neighbour = f"CASE {place} WHEN 0 THEN {band} - 1 WHEN {BAND_TURNS - 1} THEN {band} + 1 END"
-    both = f"stack(2, {band}, struct(depth, symbol, words), false, {neighbour}, NULL, {place} = 0)"
-    steps = numbered.selectExpr("conv_id", f"{both} AS (band, step, goes_on)").where("band >= 0")
+    described = _described(turns, r"regexp_count(text, r'[^\x20\x09-\x0D]+') AS words")
+    long_ids = stored(described.groupBy("conv_id").count().where(f"count >= {BAND_TURNS}").select("conv_id"))
+    short, scratch = skew_join(described, long_ids, "conv_id", "left_anti"), [described, long_ids]
+    steps = [short.selectExpr("conv_id", "0L AS band", f"{_STEP} AS step", "false AS goes_on")]
+    if not long_ids.isEmpty():
+        scratch.append(numbered := _numbered(skew_join(described, long_ids, "conv_id", "left_semi")))
+        steps.append(_in_bands(numbered))
     if also is not None:
-        steps = stacked([steps, also.selectExpr("bigint(conv_id) AS conv_id", "0L AS band").dropna()])
+        steps.append(also.selectExpr("bigint(conv_id) AS conv_id", "0L AS band").dropna())
     collected = exprs("sort_array(collect_list(step)) AS steps", "count_if(goes_on) = 0 AS is_last")
     path = "unhex(array_join(transform(steps, step -> hex(step.symbol)), '')) AS path"
     segments = stored(
-        steps.groupBy("conv_id", "band")
+        stacked(steps)
+        .groupBy("conv_id", "band")
         .agg(*collected)
         .selectExpr("conv_id", "band", path, "steps.words", f"size(steps) = {BAND_TURNS} AS is_full", "is_last")
     )
-    discard(numbered)
+    discard(*scratch)
     return segments
 
 
@@ -81,6 +77,34 @@ def with_bases(segments: DataFrame) -> DataFrame:
     return _based(with_running(sliced(segments, ["conv_id"], ["band"]), ["conv_id"], ["band"], **halves))
 
 
+def _described(turns: DataFrame, *columns: str) -> DataFrame:
+    """A stored table of what orders and identifies each turn, so that the texts are read once and left behind."""
+    filled = (f"coalesce(string({name}), '') AS {name}" for name in ("role", "text"))
+    rows = turns.where("conv_id IS NOT NULL").selectExpr("bigint(conv_id) AS conv_id", "turn", *filled)
+    described = rows.selectExpr(
+        "conv_id",
+        "turn",
+        f"struct(role, left(text, {TIE_CHARACTERS})) AS opening",
+        f"""{_digest("length(role), ':', role, text")} AS symbol""",
+        f"struct({', '.join(columns)}) AS wanted",
+    )
+    return stored(described)
+
+
+def _numbered(described: DataFrame) -> DataFrame:
+    slices = sliced(described, ["conv_id"], _ORDER)
+    counted = with_running(slices, ["conv_id"], _ORDER, earlier=Running("sum", "1"))
+    return standing_for(slices, counted.selectExpr("*", "earlier + 1 AS depth"))
+
+
+def _in_bands(numbered: DataFrame) -> DataFrame:
+    band, place = f"(depth - 1) div {BAND_TURNS}", f"(depth - 1) % {BAND_TURNS}"
+    # The last turn of a band opens the next segment, and the first tells the previous one that there is more.
+    neighbour = f"CASE {place} WHEN 0 THEN {band} - 1 WHEN {BAND_TURNS - 1} THEN {band} + 1 END"
+    both = f"stack(2, {band}, {_STEP}, false, {neighbour}, NULL, {place} = 0)"
+    return numbered.selectExpr("conv_id", f"{both} AS (band, step, goes_on)").where("band >= 0")
+
+
 def _based(summed: DataFrame) -> DataFrame:
     path = f"""concat({_digest("band, ':', upper, ':', lower")}, path) AS path"""
     return summed.selectExpr("conv_id", f"band * {BAND_TURNS} AS base_depth", path, "words", "is_full", "is_last")
