@@ -37,8 +37,9 @@ def test_ids_of_every_size_are_covered_by_a_few_ascending_ranges(spark):
     assert ranges.count == rows.where(ranges.hold("id")).count() == len(ids)
 
 
-def test_few_ids_are_covered_exactly_and_none_by_nothing(spark):
-    assert IdRanges.covering(ids_of(spark, [5, -5, 0, 5], "INT"), "id") == IdRanges(4, [(-5, -5), (0, 0), (5, 5)])
+def test_only_wide_gaps_are_left_out_and_no_ids_give_no_range(spark):
+    few = IdRanges.covering(ids_of(spark, [5, -5, 0, 5, 50_000, -50_000], "INT"), "id")
+    assert few == IdRanges(6, [(-50_000, -50_000), (-5, 5), (50_000, 50_000)])
     nothing = IdRanges.covering(ids_of(spark, [None]), "id")
     assert nothing.count == spark.range(3).where(nothing.hold("id")).count() == 0
 

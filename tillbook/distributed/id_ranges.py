@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from tillbook.functions import exprs
 
 MAX_RANGES = 16
+# A narrower gap would hardly spare a block of rows, and only make the condition longer.
+MIN_GAP = 10_000
 # Cells widen with the ids, so they need no earlier pass to find the scale. All 64-bit ids fall into about 8,000.
 CELLS_PER_DOUBLING = 64
 
@@ -33,7 +35,8 @@ class IdRanges:
         cells = sorted(rows.where(f"{low} IS NOT NULL").groupBy(*exprs(cell)).agg(*totals).collect())
         if not cells:
             return cls(0, [])
-        cuts = sorted(nlargest(MAX_RANGES - 1, range(1, len(cells)), lambda at: cells[at].first - cells[at - 1].last))
+        gaps = {at: cells[at].first - cells[at - 1].last for at in range(1, len(cells))}
+        cuts = sorted(at for at in nlargest(MAX_RANGES - 1, gaps, gaps.get) if gaps[at] >= MIN_GAP)
         bounds = [(cells[start].first, cells[end - 1].last) for start, end in zip([0, *cuts], [*cuts, len(cells)])]
         return cls(sum(cell.ids for cell in cells), bounds)
 
