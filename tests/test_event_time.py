@@ -54,6 +54,22 @@ def test_a_closed_day_never_changes(spark, tmp_path, target):
     ]
 
 
+def test_a_row_from_a_wrong_clock_closes_no_day_and_fires_no_timer(spark, tmp_path):
+    days, lives = (Target(spark, str(tmp_path / name)) for name in ("days", "lives"))
+
+    def run(*orders: tuple) -> None:
+        source = deliver(tmp_path / "in", orders=rows(RECORDED, *orders), payments=[], returns=[])
+        streams.stream_daily_close(spark, source, days.path)
+        streams.stream_order_lifecycle(spark, source, lives.path)
+
+    today = "2025-03-01"
+    run((1, today, today, "completed", 1), (2, today, "2205-03-01", "completed", 2))
+    run((3, today, today, "completed", 4))
+    assert as_tuples(days.read(closing.OPEN_DAYS)) == [(date(2025, 3, 1), 2, 5)]
+    assert as_tuples(days.read_appended(closing.CORRECTIONS).select("order_id", "reason")) == [(2, "late")]
+    assert lifecycles.finished_orders(lives).isEmpty() and lifecycles.waiting_orders(lives).count() == 3
+
+
 def test_deadlines_finish_orders_and_late_events_correct_them(spark, tmp_path, target):
     def run(now: str, orders: list[tuple] = (), payments: list[tuple] = (), returns: list[tuple] = ()) -> list[dict]:
         captured = [(*row, "captured", now) for row in payments]

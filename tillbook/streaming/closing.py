@@ -15,7 +15,7 @@ from tillbook.functions.dates import plus_seconds, utc_day
 from tillbook.functions.money import total
 from tillbook.operators.facts import COMPLETED
 from tillbook.sources.releases import Target
-from tillbook.streaming.runner import cached, run
+from tillbook.streaming.runner import cached, credible, run
 
 GRACE_HOURS = 48
 
@@ -27,24 +27,28 @@ def close_days(orders: DataFrame, target: Target, grace_hours: int = GRACE_HOURS
     """Keep the tables above from a stream of orders that arrive as they were recorded. Blocks as `runner.run` does.
 
     A correction's `reason` is "no_date", "not_recorded" or "late". It is "overtaken" if the order was recorded in time,
-    but delivered only after later ones had closed its day. No order is dropped, and no closed day changes.
+    but delivered only after later ones had closed its day. No order is dropped, and no closed day changes. An order
+    that claims to be recorded in the future closes no day.
     """
 
+    def first_open_day(now: str) -> str:
+        return utc_day(plus_seconds(now, f"{-grace_hours * 3600:d}L"))
+
     def store(batch: DataFrame, batch_id: int) -> None:
         previous = target.latest(before=batch_id)
         earlier = {name: [previous.read(name)] if previous else [] for name in (OPEN_DAYS, WATERMARK)}
         reason = f"""CASE WHEN day IS NULL THEN 'no_date'
                           WHEN created_at IS NULL THEN 'not_recorded'
-                          WHEN day < first_open_day THEN 'late'
-                          WHEN day < {_first_open_day(earlier[WATERMARK])} THEN 'overtaken' END"""
+                          WHEN is_late THEN 'late'
+                          WHEN day < {_watermark(earlier[WATERMARK])} THEN 'overtaken' END"""
         with cached(batch.selectExpr("*", f"{reason} AS reason")) as judged:
-            watermark = _first_open_day([judged, *earlier[WATERMARK]])
+            watermark = _watermark([judged, *earlier[WATERMARK]])
             timely = judged.where("reason IS NULL").selectExpr("day", "1L AS closed_orders", "sales AS closed_sales")
             with cached(_summed([timely, *earlier[OPEN_DAYS]], "closed")) as days:
                 tables = {
                     CLOSED_DAYS: days.where(f"day < {watermark}").repartition(1),
                     OPEN_DAYS: days.where(f"day >= {watermark}").repartition(1),
-                    CORRECTIONS: judged.where("reason IS NOT NULL").drop("first_open_day"),
+                    CORRECTIONS: judged.where("reason IS NOT NULL").drop("is_late", "first_open_day"),
                     WATERMARK: target.spark.sql(f"SELECT {watermark} AS first_open_day"),
                 }
                 target.publish(tables, batch_id)
@@ -54,7 +58,8 @@ def close_days(orders: DataFrame, target: Target, grace_hours: int = GRACE_HOURS
         f"{utc_day('order_date')} AS day",
         "created_at",
         f"if({COMPLETED}, coalesce(order_total, 0), 0) AS sales",
-        f"{utc_day(plus_seconds('created_at', f'{-grace_hours * 3600:d}L'))} AS first_open_day",
+        f"day < {first_open_day('created_at')} AS is_late",
+        f"{first_open_day(credible('created_at'))} AS first_open_day",
     )
     run(dated, target, store, "append", every)
 
@@ -79,7 +84,7 @@ def daily_sales(target: Target) -> DataFrame:
     return _summed([target.read_appended(CLOSED_DAYS), target.read(OPEN_DAYS), late], "closed", "late")
 
 
-def _first_open_day(frames: list[DataFrame]) -> str:
+def _watermark(frames: list[DataFrame]) -> str:
     """The watermark that the rows of some frames have reached, as a SQL date; null if none has a recording time."""
     reached = stacked(frames).selectExpr("unix_date(max(first_open_day))").first()[0] if frames else None
     return f"date_from_unix_date({'NULL' if reached is None else reached})"

@@ -9,6 +9,7 @@ filed by order id, and only those of the orders that a batch mentions are read a
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.distributed.frames import small_table, stacked
 from tillbook.functions import exprs
@@ -16,7 +17,7 @@ from tillbook.operators.lifecycle import BY_DEADLINE, Deadlines, order_outcomes
 from tillbook.sources.releases import Release, Target
 from tillbook.sources.workspace import discard, materialize
 from tillbook.streaming.keyed_table import KeyedTable, id_range
-from tillbook.streaming.runner import run
+from tillbook.streaming.runner import credible, run
 
 WAITING, CLOCK = "waiting", "clock"
 
@@ -37,7 +38,8 @@ def follow_orders(
     """Keep the two tables above from a stream of `order_events` in any order. Blocks as `runner.run` does.
 
     A late event replaces a stored outcome. If it sets the order waiting again, as the payment of an "unpaid" order may,
-    the outcome is withdrawn until the order finishes anew.
+    the outcome is withdrawn until the order finishes anew. An event that claims to be recorded in the future counts
+    like any other, but does not move the clock.
     """
     filed, live = KeyedTable(target / "events", key=events.columns, part=id_range("order_id")), target / "live"
 
@@ -55,7 +57,7 @@ def follow_orders(
         live.publish({WAITING: orders.where(waits).hint("rebalance"), CLOCK: clock}, batch_id)
         discard(known, judged)
 
-    run(events, target, store, "append", every)
+    run(events.withColumn("created_at", F.expr(credible("created_at"))), target, store, "append", every)
 
 
 def _outcomes(target: Target) -> KeyedTable:

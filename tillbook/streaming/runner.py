@@ -55,6 +55,15 @@ def run(
         store(small_table(spark, [], stream.schema.toNullable().toDDL()), 0)
 
 
+def credible(recorded: str) -> str:
+    """An expression for a stream's `recorded` time if it may move a watermark, and for null if it lies in the future.
+
+    A watermark never goes back, so a single row from a wrong clock would otherwise end all state for good. Each batch's
+    own time is in the checkpoint, so a replayed batch judges its rows as it did before.
+    """
+    return f"if({recorded} <= current_timestamp(), {recorded}, NULL)"
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the duration of the block, for instance a batch that feeds two tables."""
