@@ -6,11 +6,13 @@ import pytest
 
 from tests.comparison import sorted_tuples
 from tests.shops import rows
-from tests.traffic import shuffled_rows
+from tests.traffic import scanned_rows, shuffled_rows
 from tillbook import Shop, Target
 from tillbook.distributed import differences
 from tillbook.distributed.differences import copies_compared
+from tillbook.operators.versions import shop_differences
 from tillbook.plans import warehouse
+from tillbook.schema import CATEGORIES, TABLES
 from tillbook.sources import catalog
 from tillbook.sources.workspace import materialize
 
@@ -64,6 +66,48 @@ def test_equal_tables_take_one_level_however_their_rows_lie(spark, levels):
     assert copies_compared(table, table.repartition(7).select("value", "id"), "id").isEmpty() and len(levels) == 1
 
 
+def test_common_rows_count_on_both_sides_of_the_keys_that_differ(spark):
+    def table(*values: str):
+        return spark.sql(f"SELECT bigint(key) AS key, value FROM VALUES {', '.join(values)} AS rows(key, value)")
+
+    old, new = table("(1, 'a')", "(2, 'b')"), table("(2, 'c')", "(3, 'd')", "(NULL, 'e')")
+    common = table("(1, 'a')", "(3, 'x')", "(3, 'x')", "(NULL, 'y')", "(4, 'z')")
+    in_full = copies_compared(old.union(common), new.union(common), "key").where("NOT key <=> 4")
+    assert sorted_tuples(copies_compared(old, new, "key", common)) == sorted_tuples(in_full)
+
+
+def test_an_append_is_audited_without_reading_the_history(spark, empty, target, levels):
+    def categories(first: int, end: int):
+        return spark.range(first, end).selectExpr("id", "'Tea'", "timestamp(NULL)").toDF(*CATEGORIES.columns)
+
+    store = Target(spark, target)
+    catalog.store_shop(Shop.read(spark, empty).replace(categories=categories(0, 1_000_000)), store)
+    history = store.current()
+    with store.new_release() as release:
+        release.write("categories", categories(999_999, 1_000_001))
+        for name in TABLES:
+            release.take_over(name, history.schemas[name], history.folders[name])
+    found = shop_differences(Shop.read(spark, target, before=1), Shop.read(spark, f"file:{target}/"))
+    assert scanned_rows(found) < 25_000 and sum(levels) == 0
+    assert sorted_tuples(found) == [
+        ("categories", 999_999, "changed", 1, 2, ""),
+        ("categories", 1_000_000, "added", 0, 1, None),
+    ]
+
+
+def test_two_exports_of_one_warehouse_share_no_folder(spark, tmp_path, target):
+    """The CSV records are made up."""
+    for export, name in ((1, "Tea"), (2, "Maps")):
+        folder = tmp_path / "csv" / f"export_id={export}"
+        folder.mkdir(parents=True)
+        for table in TABLES:
+            records = f"1,{name},2025-01-01 00:00:00+00:00\n" if table == "categories" else ""
+            (folder / f"{table}.csv").write_text(f"header\n{records}")
+    warehouse.warehouse_load(spark, str(tmp_path / "csv"), target)
+    found = warehouse.warehouse_diff(spark, f"{target}/export_id=2", f"{target}/export_id=1")
+    assert sorted_tuples(found) == [("categories", 1, "changed", 1, 1, "category_name")]
+
+
 def test_the_smallest_changes_are_told_apart(spark, source_of):
     def version(customers: list[tuple], payments: list[tuple]) -> str:
         paid = rows("payment_id paid_amount paid_at", *payments)

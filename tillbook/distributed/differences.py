@@ -23,19 +23,33 @@ RANGES_PER_LEVEL = 2**18
 MIN_FAN_OUT = 16
 
 
-def copies_compared(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+def copies_compared(old: DataFrame, new: DataFrame, key: str, common: DataFrame | None = None) -> DataFrame:
     """The different rows in the ranges of the integer `key` that differ, each with its `old_copies` and `new_copies`.
 
     Where the two counts are unequal, the surplus is what `exceptAll` returns in that direction. A key that is in the
     result is there with all its rows. Null equals null.
+
+    `common` are further rows that both tables are known to have. They would cancel out in every digest, so they are
+    only looked up for the keys of the result.
     """
     sides = stacked([old.selectExpr("*", "-1 AS _sign"), new.selectExpr(*old.columns, "1 AS _sign")])
-    counts = exprs("count_if(_sign < 0) AS old_copies", "count_if(_sign > 0) AS new_copies")
-    return _in_differing_ranges(sides, old.columns, key).groupBy(*old.columns).agg(*counts)
+    suspects = _in_differing_ranges(sides, old.columns, key)
+    if common is not None:
+        suspects = _with_common_rows(materialize(suspects), common.selectExpr(*old.columns, "0 AS _sign"), key)
+    counts = exprs("count_if(_sign <= 0) AS old_copies", "count_if(_sign >= 0) AS new_copies")
+    return suspects.groupBy(*old.columns).agg(*counts)
+
+
+def _with_common_rows(suspects: DataFrame, common: DataFrame, key: str) -> DataFrame:
+    without_key = [] if suspects.where(f"{key} IS NULL").isEmpty() else [common.where(f"{key} IS NULL")]
+    return stacked([suspects, prefilter(suspects, key)(common), *without_key])
 
 
 def _in_differing_ranges(sides: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
-    rows, low, high = sides.selectExpr("count(*)", f"min({key})", f"max({key})").first()
+    """If one side is empty, as after an append, every range differs and there is nothing to descend."""
+    rows, surplus, low, high = sides.selectExpr("count(*)", "abs(sum(_sign))", f"min({key})", f"max({key})").first()
+    if surplus == rows:
+        return sides
     suspects, ranges, widest = sides, 1, 0 if low is None else high - low
     while widest and rows > LEAF_ROWS * ranges:
         fan_out = max(min(rows // LEAF_ROWS, RANGES_PER_LEVEL) // ranges, MIN_FAN_OUT)

@@ -1,4 +1,4 @@
-"""What changed between two versions of a shop, found from their rows alone."""
+"""What changed between two versions of a shop, found without a change log."""
 
 from pyspark.sql import DataFrame
 
@@ -11,20 +11,35 @@ from tillbook.shop import Shop
 
 
 def shop_differences(old: Shop, new: Shop) -> DataFrame:
-    """The `table_differences` of all eight tables, which are searched side by side."""
+    """The `table_differences` of all eight tables, which are searched side by side.
+
+    Folders that one version has taken over from the other are not compared. So auditing an append, or a refresh of some
+    tables, costs about as much as writing it did, however large the warehouse is.
+    """
     spark = old.orders.sparkSession
-    found = concurrently(spark, lambda name: table_differences(old[name], new[name], TABLES[name]), TABLES)
-    return stacked(found.values())
+
+    def compare(name: str) -> DataFrame:
+        before, after = set(old.folders_of(name)), set(new.folders_of(name))
+        if before.isdisjoint(after):
+            return table_differences(old[name], new[name], TABLES[name])
+        removed, added, common = (
+            spark.read.schema(new[name].schema).parquet(*sorted(folders))
+            for folders in (before - after, after - before, before & after)
+        )
+        return table_differences(removed, added, TABLES[name], None if before == after else common)
+
+    return stacked(concurrently(spark, compare, TABLES).values())
 
 
-def table_differences(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:
+def table_differences(old: DataFrame, new: DataFrame, table: Table, common: DataFrame | None = None) -> DataFrame:
     """Each id whose rows differ: whether it was "added", "removed" or "changed", and its old and new number of rows.
 
     A change lists its `changed_columns` in table order, and none if a row is only there more or less often. Should an
-    id have several different rows, the one that lost most copies is compared with the one that gained most.
+    id have several different rows, the one that lost most copies is compared with the one that gained most. Any
+    `common` rows count as part of both versions.
     """
     row = f"struct({', '.join(table.columns)})"
-    ids = copies_compared(old, new, table.key).groupBy(table.key)
+    ids = copies_compared(old, new, table.key, common).groupBy(table.key)
     sides = exprs(
         "sum(old_copies) AS old_rows",
         "sum(new_copies) AS new_rows",

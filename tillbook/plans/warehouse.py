@@ -98,7 +98,8 @@ def warehouse_diff(spark: SparkSession, source: str, old: str | None = None, tar
     """Publish `differences`: each id whose rows were added, removed or changed from the warehouse `old` to `source`.
 
     Without `old`, the source's current release is compared with the one before, which audits its last refresh. Any two
-    sources of the reports will do. Neither is changed, and id ranges in which they agree are not shuffled.
+    sources of the reports will do. Neither is changed. Folders that they share are not compared, and id ranges in which
+    they agree are not shuffled.
     """
     store = Target(spark, target)
     if files.qualified(spark, store.path) in {files.qualified(spark, folder) for folder in (source, old or source)}:

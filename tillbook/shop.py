@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,10 +33,16 @@ class Shop:
 
     Each is opened on first use, so a job needs only the tables it reads. Keys are taken to be present and unique,
     except that payments and the feeds may deliver a row more than once. Anything else may be null or dangle.
+
+    For a table that is read from a release, `folders_of` its name are the Parquet folders that hold exactly its rows.
+    Those never change, so two shops that name one folder have its rows in common. Any other table names none.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(
+        self, open_table: Callable[[str], DataFrame], folders_of: Callable[[str], Sequence[str]] = lambda name: ()
+    ):
         self._open_table = cache(open_table)
+        self.folders_of = folders_of
 
     @classmethod
     def read(cls, spark: SparkSession, source: str, before: int | None = None) -> Shop:
@@ -50,11 +57,15 @@ class Shop:
                 return spark.read.schema(DECLARED[name].schema).parquet(extract_path(source, name))
             if name not in published():
                 raise FileNotFoundError(f"{source} has neither an extract nor a published table for {name}")
-            return published()[name]
+            return published()[name].read()
+
+        def folders_of(name: str) -> list[str]:
+            is_published = not files.exists(spark, extract_path(source, name)) and name in published()
+            return published()[name].folders() if is_published else []
 
         warn_of_hidden_hot_keys(spark)
         published = cache(lambda: _published_tables(spark, source, before))
-        return cls(open_table)
+        return cls(open_table, folders_of)
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame]) -> Shop:
@@ -98,23 +109,41 @@ def is_loaded(reported: Mapping) -> bool:
     return reported.get("outcome", "loaded") == "loaded"
 
 
-def _published_tables(spark: SparkSession, source: str, before: int | None) -> dict[str, DataFrame]:
+class _PublishedTable(NamedTuple):
+    """A shop table in a release; in a warehouse, the part of it that belongs to one `export`."""
+
+    release: Release
+    name: str
+    export: int | None = None
+
+    def read(self) -> DataFrame:
+        rows = self.release.read(self.name)
+        own = rows if self.export is None else rows.where(f"export_id = {self.export}")
+        return own.selectExpr(*TABLES[self.name].columns)
+
+    def folders(self) -> list[str]:
+        release, name, export = self
+        root = files.qualified(release.spark, release.root)
+        own = release.folders[name] if export is None else release.partitions(name, f"export_id={export}")
+        return [f"{root}/{folder}" for folder in own]
+
+
+def _published_tables(spark: SparkSession, source: str, before: int | None) -> dict[str, _PublishedTable]:
     """The shop tables in a target's release; in a warehouse, those that were loaded for one export."""
     folder, _, last_part = source.rstrip("/").rpartition("/")
     chosen = re.fullmatch(EXPORT_FOLDER, last_part)
     release = Target(spark, folder if chosen else source).latest(before)
     if release is None:
         return {}
-    tables = {name: release.read(name) for name in TABLES if name in release.schemas}
-    if LOAD_REPORT in release.schemas:
-        report = reported_tables(release)
-        exports = [int(chosen[1])] if chosen else sorted({row["export_id"] for row in report})
-        if len(exports) > 1:
-            choices = ", ".join(f"export_id={export}" for export in exports)
-            raise ValueError(f"{source} holds several exports; add one of these to the path: {choices}")
-        tables = {
-            row["table_name"]: tables[row["table_name"]].where(f"export_id = {row['export_id']}")
-            for row in report
-            if row["export_id"] in exports and is_loaded(row)
-        }
-    return {name: rows.selectExpr(*TABLES[name].columns) for name, rows in tables.items()}
+    if LOAD_REPORT not in release.schemas:
+        return {name: _PublishedTable(release, name) for name in TABLES if name in release.schemas}
+    report = reported_tables(release)
+    exports = [int(chosen[1])] if chosen else sorted({row["export_id"] for row in report})
+    if len(exports) > 1:
+        choices = ", ".join(f"export_id={export}" for export in exports)
+        raise ValueError(f"{source} holds several exports; add one of these to the path: {choices}")
+    return {
+        row["table_name"]: _PublishedTable(release, row["table_name"], row["export_id"])
+        for row in report
+        if row["export_id"] in exports and is_loaded(row)
+    }
