@@ -13,6 +13,7 @@ from tests.comparison import as_tuples, sorted_tuples
 from tests.shops import at, rows
 from tests.traffic import shuffled_rows
 from tillbook import Shop, Target
+from tillbook.distributed import joins
 from tillbook.distributed.frames import small_table, stacked
 from tillbook.plans import streams, warehouse
 from tillbook.schema import CATEGORIES, RETURN_ITEMS, TABLES
@@ -91,6 +92,20 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, configure
     assert found == [(1, "categories.csv", n, line) for n, line in enumerate(lines, start=1) if n > 1]
 
 
+def test_more_splits_than_may_be_broadcast_give_the_same_records(spark, configure, monkeypatch, tmp_path):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    configure({"spark.sql.files.maxPartitionBytes": "100", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    parts = [[f"{n},Tea," for n in range(size)] for size in (40, 0, 1, 25)]
+    (tmp_path / "categories.csv").mkdir()
+    for number, records in enumerate(parts):
+        (tmp_path / "categories.csv" / f"part-{number}.csv").write_text("\n".join(["header", *records, ""]))
+    exports, records = Exports.from_files(spark, str(tmp_path)), [record for part in parts for record in part]
+    assert [row[2:] for row in lines_in(exports)] == list(enumerate(records, start=2))
+    with exports.staged(["categories"], keep_text=True, numbered=False) as staged:
+        texts = staged["categories"].select("line_text")
+        assert shuffled_rows(texts) > 0 and sorted_tuples(texts) == sorted(zip(records))
+
+
 def test_an_archive_unpacked_into_parts_reads_back_line_for_line(spark, messy, tmp_path):
     archive = Shop.read(spark, messy).csv_lines.where("export_id < 3")
     folder = str(tmp_path / "exports")

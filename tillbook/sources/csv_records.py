@@ -6,14 +6,14 @@ read as `multiline`, a quoted field may go on over line breaks.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.distributed.frames import small_table, stacked
+from tillbook.distributed.frames import stacked
+from tillbook.distributed.joins import broadcast_if_small
 from tillbook.functions import exprs
 from tillbook.functions.csv_fields import split_fields, typed, unquoted
 from tillbook.schema import TABLES, TEXT, Table
@@ -127,7 +127,7 @@ def stage_text(
     """
     spark = next(iter(texts.values())).sparkSession
 
-    def stage(name: str) -> tuple[DataFrame, DataFrame]:
+    def stage(name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
         lines = texts[name].selectExpr("*", "monotonically_increasing_id() AS serial")
         lines = (join_lines(lines) if multiline else lines).selectExpr(
             "* EXCEPT (value)",
@@ -135,15 +135,15 @@ def stage_text(
             f"{csv_files.record_text()} AS line_text",
         )
         stored = _store(parse(lines, TABLES[name], round_times, broken="cut_off" if multiline else "false"), keep_text)
-        # One row for each input split, which is no more than Spark held when it planned the scan.
-        split = exprs("export_id", "path", "start", f"{'path' if by_path else repr(FILE_NAMES[name])} AS file_name")
-        splits = sorted(stored.groupBy(*split).agg(*exprs("min(serial) AS first", "max(serial) AS last")).collect())
-        headers = ", ".join({str(row.first) for row in splits if row.start == 0}) or "-1"
-        records = stored.where(f"serial NOT IN ({headers})")
-        return _with_line_numbers(records, splits) if numbered else records, stored
+        if not numbered:
+            headers = materialize(_headers(stored))
+            return stored.join(broadcast_if_small(headers), "serial", "left_anti"), stored, headers
+        splits = materialize(_splits(stored, "path" if by_path else repr(FILE_NAMES[name])))
+        records = stored.join(broadcast_if_small(splits), ["path", "start"]).where("serial >= first_record")
+        return records.selectExpr("*", "serial + shift AS line_no"), stored, splits
 
-    records, stored = zip(*concurrently(spark, stage, texts).values())
-    return Staged(dict(zip(texts, records)), stored)
+    records, stored, summaries = zip(*concurrently(spark, stage, texts).values())
+    return Staged(dict(zip(texts, records)), stored + summaries)
 
 
 def _store(records: DataFrame, keep_text: bool) -> DataFrame:
@@ -151,14 +151,18 @@ def _store(records: DataFrame, keep_text: bool) -> DataFrame:
     return materialize(records.withColumn("line_text", F.expr(text)))
 
 
-def _with_line_numbers(records: DataFrame, splits: list[Row]) -> DataFrame:
-    shifts, records_before = [], Counter()
-    for export_id, path, start, file_name, first, last in splits:
-        first_record = first + (start == 0)
-        shifts.append((path, start, file_name, records_before[export_id, file_name] + 2 - first_record))
-        records_before[export_id, file_name] += last + 1 - first_record
-    shifts = small_table(records.sparkSession, shifts, "path STRING, start BIGINT, file_name STRING, shift BIGINT")
-    return records.join(F.broadcast(shifts), ["path", "start"]).selectExpr("*", "serial + shift AS line_no")
+def _headers(lines: DataFrame) -> DataFrame:
+    """The `serial` number of each file's first line."""
+    return lines.where("start = 0").groupBy("path").agg(F.expr("min(serial) AS serial")).drop("path")
+
+
+def _splits(lines: DataFrame, file_name: str) -> DataFrame:
+    """For each input split, the serial number of its `first_record` and the `shift` from there to line numbers."""
+    split = exprs("export_id", "path", "start", f"{file_name} AS file_name")
+    extent = exprs("min(serial) + int(start = 0) AS first_record", "max(serial) AS last")
+    records_so_far = "sum(last + 1 - first_record) OVER (PARTITION BY export_id, file_name ORDER BY path, start)"
+    shift = f"{records_so_far} + 1 - last AS shift"
+    return lines.groupBy(*split).agg(*extent).selectExpr("path", "start", "file_name", "first_record", shift)
 
 
 def _archived_tables(archive: DataFrame) -> dict[int, list[str]]:
