@@ -162,6 +162,15 @@ def test_odd_rows_read_back_from_files_in_order(spark, library, target, end_id):
     assert sorted_tuples(read_token_files(spark, target, wanted)) == expected
 
 
+def test_requests_find_their_files_over_the_whole_range_of_ids(spark, target):
+    doc_ids = [-(2**63), -5, 0, 1, 2, 2**20, 2**40, 2**63 - 1]
+    docs = documents(spark, [(doc_id, "tea") for doc_id in doc_ids])
+    write_token_files(docs, target, jobs.default_tokenizer(), end_id=0, tokens_per_file=6)
+    wanted = documents(spark, list(zip([*doc_ids[:3], 3, *doc_ids[5:]])), "doc_id BIGINT")
+    found = read_token_files(spark, target, wanted).select("doc_id")
+    assert sorted_tuples(found) == list(zip(doc_ids[:3] + doc_ids[5:]))
+
+
 def test_an_empty_corpus_can_be_read_but_not_replaced(spark, target):
     nothing = documents(spark, [])
     write_token_files(nothing, target, jobs.default_tokenizer(), end_id=0)

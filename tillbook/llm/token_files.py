@@ -17,10 +17,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.distributed.intervals import interval_join
+from tillbook.distributed.ordering import SLICE, Running, sliced, with_running
 from tillbook.llm import seekable
 from tillbook.llm.documents import KEY, keyed
 from tillbook.llm.encoder import Encoder
-from tillbook.llm.tasks import Columns, batch_function, map_batches, stored
+from tillbook.llm.tasks import Columns, map_batches, stored
 from tillbook.llm.token_ids import as_lists, rows_of
 from tillbook.sources import files
 from tillbook.sources.workspace import discard
@@ -61,9 +63,10 @@ def write_token_files(
     ordered = keyed(docs).withColumn("origin", F.spark_partition_id()).repartitionByRange(*KEY, "origin")
     ordered = ordered.sortWithinPartitions(*KEY).select("doc_id", "text")
     written = stored(map_batches(ordered, write_files, FILE_COLUMNS))
-    start = "sum(n_tokens) OVER (ORDER BY file) - n_tokens AS start"
-    written.selectExpr("*", start).write.parquet(f"{folder}/manifest")
-    discard(written)
+    slices = sliced(written, [], ["file"])
+    manifest = with_running(slices, [], ["file"], start=Running("sum", "n_tokens")).drop(SLICE)
+    manifest.write.parquet(f"{folder}/manifest")
+    discard(written, slices)
     return read_manifest(spark, folder)
 
 
@@ -80,35 +83,23 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     """
     folder = files.qualified(spark, folder)
     manifest = read_manifest(spark, folder)
-    if wanted is None:
-        tasks = min(manifest.count(), int(spark.conf.get("spark.sql.shuffle.partitions")))
-        reads = manifest.select("file", "start").repartition(max(tasks, 1))
-    else:
-        reads = _requests_by_file(manifest, wanted)
+    tasks = min(manifest.count(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    reads = manifest.select("file", "start") if wanted is None else _requests_by_file(manifest, wanted)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for read in batch.to_pylist():
                 yield from _read_file(folder, **read)
 
-    return map_batches(reads, read_files, "doc_id long, start long, ids array<int>")
+    return map_batches(reads.repartition(max(tasks, 1)), read_files, "doc_id long, start long, ids array<int>")
 
 
 def _requests_by_file(manifest: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Route each request by a binary search in the manifest, which has one short row for a file of many megabytes."""
-    spark = manifest.sparkSession
-    listed = manifest.where("min_id IS NOT NULL").orderBy("start").select("min_id", "max_id", "start").toArrow()
-    shared = spark.sparkContext.broadcast([column.to_numpy() for column in listed.columns])
-
-    def file_starts(doc_ids: pa.Array) -> list[np.ndarray]:
-        lowest, highest, starts = shared.value
-        spans = zip(np.searchsorted(highest, doc_ids), np.searchsorted(lowest, doc_ids, "right"))
-        return [starts[first:end] for first, end in spans]
-
-    requests = wanted.selectExpr("bigint(doc_id) AS doc_id").dropna().distinct()
-    routed = requests.withColumn("start", F.explode(batch_function(spark, file_starts, "array<long>")("doc_id")))
-    lists = routed.groupBy("start", F.expr("shiftright(doc_id, 20)")).agg(F.expr("collect_list(doc_id) AS wanted"))
-    return lists.join(manifest, "start").select("file", "start", "wanted").repartition(len(listed) or 1, "file")
+    """The `wanted` ids that lie in each file's range, in lists of at most a million."""
+    requests = stored(wanted.selectExpr("bigint(doc_id) AS doc_id").distinct())
+    routed = interval_join(requests, "doc_id", manifest, "min_id", "try_add(max_id, 1)")
+    lists = routed.groupBy("file", "start", F.expr("shiftright(doc_id, 20) AS block"))
+    return lists.agg(F.expr("collect_list(doc_id) AS wanted")).drop("block")
 
 
 def _write_file(
