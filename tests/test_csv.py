@@ -17,7 +17,7 @@ from tillbook.distributed import joins
 from tillbook.distributed.frames import small_table, stacked
 from tillbook.plans import streams, warehouse
 from tillbook.schema import CATEGORIES, RETURN_ITEMS, TABLES
-from tillbook.sources import csv_files
+from tillbook.sources import csv_files, csv_records
 from tillbook.sources.csv_multiline import join_lines
 from tillbook.sources.csv_records import ROUND_TIMES_SETTING, Exports, MalformedCsvError, parse
 from tillbook.sources.csv_tables import read_csv, write_csv
@@ -94,6 +94,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, configure
 
 def test_more_splits_than_may_be_broadcast_give_the_same_records(spark, configure, monkeypatch, tmp_path):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    monkeypatch.setattr(csv_records, "MAX_LISTED_HEADERS", 2)
     configure({"spark.sql.files.maxPartitionBytes": "100", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     parts = [[f"{n},Tea," for n in range(size)] for size in (40, 0, 1, 25)]
     (tmp_path / "categories.csv").mkdir()

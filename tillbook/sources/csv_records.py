@@ -31,6 +31,8 @@ ROUND_TIMES_SETTING = "spark.tillbook.csv.roundTimes"
 
 # Tables are read side by side, so a small one gains nothing from a task for each of its files.
 MIN_BYTES_PER_TASK = 2**19
+# The headers of up to so many files are named in a filter, which spares every pass over the records a join.
+MAX_LISTED_HEADERS = 10_000
 
 _EXPORT_OF_PATH = "try_cast(substring_index(substring_index(path, '/export_id=', -1), '/', 1) AS BIGINT)"
 
@@ -125,9 +127,9 @@ def stage_text(
     `numbered` records get their `file_name` and `line_no` as they are read back. The parts of a file are numbered
     through in the order of their paths, unless each is to go `by_path`.
     """
-    spark = next(iter(texts.values())).sparkSession
+    spark, scratch = next(iter(texts.values())).sparkSession, []
 
-    def stage(name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def stage(name: str) -> DataFrame:
         lines = texts[name].selectExpr("*", "monotonically_increasing_id() AS serial")
         lines = (join_lines(lines) if multiline else lines).selectExpr(
             "* EXCEPT (value)",
@@ -135,15 +137,17 @@ def stage_text(
             f"{csv_files.record_text()} AS line_text",
         )
         stored = _store(parse(lines, TABLES[name], round_times, broken="cut_off" if multiline else "false"), keep_text)
-        if not numbered:
-            headers = materialize(_headers(stored))
-            return stored.join(broadcast_if_small(headers), "serial", "left_anti"), stored, headers
-        splits = materialize(_splits(stored, "path" if by_path else repr(FILE_NAMES[name])))
-        records = stored.join(broadcast_if_small(splits), ["path", "start"]).where("serial >= first_record")
-        return records.selectExpr("*", "serial + shift AS line_no"), stored, splits
-
-    records, stored, summaries = zip(*concurrently(spark, stage, texts).values())
-    return Staged(dict(zip(texts, records)), stored + summaries)
+        scratch.append(stored)
+        if numbered:
+            scratch.append(splits := materialize(_splits(stored, "path" if by_path else repr(FILE_NAMES[name]))))
+            records = stored.join(broadcast_if_small(splits), ["path", "start"]).where("serial >= first_record")
+            return records.selectExpr("*", "serial + shift AS line_no")
+        if len(listed := _headers(stored).take(MAX_LISTED_HEADERS + 1)) <= MAX_LISTED_HEADERS:
+            return stored.where(f"serial NOT IN ({', '.join(str(row.serial) for row in listed) or -1})")
+        scratch.append(headers := materialize(_headers(stored)))
+        return stored.join(broadcast_if_small(headers), "serial", "left_anti")
+
+    return Staged(concurrently(spark, stage, texts), scratch)
 
 
 def _store(records: DataFrame, keep_text: bool) -> DataFrame:
