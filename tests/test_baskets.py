@@ -9,6 +9,7 @@ import pytest
 
 from tests.comparison import sorted_tuples
 from tests.shops import rows, write_shop
+from tests.traffic import broadcast_rows
 from tillbook import Shop
 from tillbook.distributed import joins
 from tillbook.operators import centrality
@@ -87,6 +88,24 @@ def test_scores_are_stored_only_every_few_iterations(spark, tmp_path, monkeypatc
     assert ranks.selectExpr("sum(score)").first()[0] == pytest.approx(1)
 
 
+def test_scores_that_are_few_only_in_a_single_iteration_stay_off_the_driver(spark, tmp_path, monkeypatch):
+    baskets = Baskets.of(Shop.read(spark, source_with(tmp_path, BASKETS)))
+    expected = sorted_tuples(centrality.copurchase_rank(baskets, iterations=3))
+    sent, materialize = [], centrality.materialize
+
+    def watched(frame):
+        if "score" in frame.columns:
+            sent.append(broadcast_rows(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr(centrality, "materialize", watched)
+    monkeypatch.setattr(centrality, "LINKS_PER_LIST", 10)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2 * len(expected))
+    found = sorted_tuples(centrality.copurchase_rank(baskets, iterations=3))
+    assert sent == [0]
+    assert found == [(*exact, pytest.approx(score, rel=1e-12)) for *exact, score in expected]
+
+
 def test_orders_of_nearly_the_whole_catalogue_are_not_expanded(spark, tmp_path):
     orders = [set(range(50_000)), set(range(1, 50_010)), {1, 2}]
     baskets = Baskets.of(Shop.read(spark, source_with(tmp_path, orders)))

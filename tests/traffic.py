@@ -13,6 +13,11 @@ def scanned_rows(result: DataFrame) -> int:
     return _total(result, {"FileSourceScanExec", "InMemoryTableScanExec"}, "numOutputRows")
 
 
+def broadcast_rows(result: DataFrame) -> int:
+    """Compute `result`, and return the number of rows that the driver collected for its broadcasts."""
+    return _total(result, {"BroadcastExchangeExec"}, "numOutputRows")
+
+
 def _total(result: DataFrame, kinds: set[str], metric: str) -> int:
     def below(node) -> int:
         name = node.getClass().getSimpleName()

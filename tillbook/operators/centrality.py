@@ -3,6 +3,9 @@
 A bulk order links all of its products with each other, which is too many links to list. Instead each product pays its
 share *into* every bulk basket that it is in, and each basket hands its pool to all its members. The result is the same.
 Pools are nodes of the link table, so an iteration reads the scores once, with or without them.
+
+Only a small catalogue's scores are broadcast. Otherwise they are shuffled to the links, which are packed into lists by
+sender, so that the join of an iteration has about one row for each product.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed import joins
 from tillbook.distributed.frames import stacked
+from tillbook.distributed.grouping import spread
 from tillbook.distributed.ordering import numbered
 from tillbook.functions import exprs
 from tillbook.operators.baskets import Baskets, count_partners
@@ -20,16 +24,23 @@ ITERATIONS_PER_CHECKPOINT = 5
 # A bulk basket's bit sets are combined in one block for each so many products.
 PRODUCTS_PER_BLOCK = 10_000
 
+# A product with more links has several lists, of about this length at most.
+LINKS_PER_LIST = 1000
+
 
 def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each product's number of `neighbours` and its weighted PageRank `score` after `iterations` steps."""
-    partners = count_partners(baskets.ordinary(), set_aside=0, wanted="product_id <> partner_id")
-    # Stored by receiver, the links let each task add up whole sums, so an iteration shuffles products and not links.
-    links = partners.selectExpr("product_id", "partner_id", "together AS weight").hint("rebalance", "partner_id")
-    links, pools = materialize(links), baskets.bulk_members()
-    ties = [baskets.members.selectExpr("product_id", "coalesce(bulk_size - 1, 0) AS weight", "0L AS neighbours")]
-    ties += [links.selectExpr("*", "1L AS neighbours"), *(_bulk_neighbours(pools, links) if baskets.has_bulk else [])]
-    sums = exprs("sum(neighbours) AS neighbours", "sum(weight) AS out_weight")
+    partners = count_partners(baskets.ordinary(), set_aside=0, wanted="product_id < partner_id")
+    pairs, pools = materialize(partners.drop("looked_up")), baskets.bulk_members()
+    both_ways = "stack(2, product_id, partner_id, partner_id, product_id) AS (product_id, partner_id)"
+    links = pairs.selectExpr(both_ways, "together AS weight")
+    ties = [
+        baskets.members.selectExpr("product_id", "coalesce(bulk_size - 1, 0) AS weight", "0L AS neighbours"),
+        links.selectExpr("*", "1L AS neighbours", "1L AS payees"),
+    ]
+    if baskets.has_bulk:
+        ties += [pools.selectExpr("product_id", "1L AS payees"), *_bulk_neighbours(pools, links)]
+    sums = exprs("sum(neighbours) AS neighbours", "sum(weight) AS out_weight", "sum(payees) AS payees")
     products = materialize(stacked(ties).groupBy("product_id").agg(*sums))
     count, isolated_count = products.selectExpr("greatest(count(*), 1)", "count_if(out_weight = 0)").first()
     if baskets.has_bulk:
@@ -37,18 +48,21 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
         node_count = count + pools.select("order_id").distinct().count()
     else:
         payments = links.selectExpr("product_id", "partner_id AS node", "weight")
+    payments = _packed(payments, products)
+    discard(pairs)
 
     # Products without neighbours spread their score evenly and receive nothing else. They all have the same score,
     # which is also the part that every other product gets for free, so that part needs no job.
     floor = 1 / count
-    scores = checkpoint = products.selectExpr("*", f"{floor!r}D AS score")
+    scores = checkpoint = products.selectExpr("* EXCEPT (payees)", f"{floor!r}D AS score")
     for iteration in range(1, iterations + 1):
         floor = (1 - damping + damping * isolated_count * floor) / count
         shares = scores.selectExpr("product_id", "try_divide(score, out_weight) AS share")
-        paid = _join(payments, shares, count).selectExpr("node", "weight * share AS received")
+        paid = _join(payments, shares, count * iterations).selectExpr("*", "posexplode(nodes) AS (place, node)")
+        paid = paid.selectExpr("node", "weights[place] * share AS received")
         if baskets.has_bulk:
             collected = paid.groupBy("node").agg(F.expr("sum(received) AS received"))
-            paid = _join(payouts, collected, node_count).select("product_id", "received")
+            paid = _join(payouts, collected, node_count * iterations).select("product_id", "received")
         measures = exprs(
             "max(neighbours) AS neighbours",
             "max(out_weight) AS out_weight",
@@ -59,7 +73,7 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
             scores = materialize(scores)
             discard(checkpoint)
             checkpoint = scores
-    discard(links, payments)
+    discard(payments)
     return scores.drop("out_weight")
 
 
@@ -97,7 +111,7 @@ def _bulk_neighbours(pools: DataFrame, links: DataFrame) -> list[DataFrame]:
 
 
 def _with_pools(links: DataFrame, pools: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored `weight` with which each product pays a `node`, and the products to which each node pays out.
+    """The `weight` with which each product pays a `node`, and the products to which each node pays out.
 
     Every member of a bulk basket receives the whole pool, so a negative link to itself takes back what it has paid in.
     """
@@ -111,12 +125,27 @@ def _with_pools(links: DataFrame, pools: DataFrame, products: DataFrame) -> tupl
         pools.groupBy("product_id").count().selectExpr("product_id", own, "-count AS weight"),
     ]
     payouts = [products.selectExpr("product_id", own), pools.selectExpr("product_id", pool)]
-    return materialize(stacked(payments)), stacked(payouts)
+    return stacked(payments), stacked(payouts)
 
 
-def _join(rows: DataFrame, values: DataFrame, most_values: int) -> DataFrame:
-    """Join on the first column of `values`, which is broadcast if it is known to have few rows."""
+def _packed(payments: DataFrame, products: DataFrame) -> DataFrame:
+    """Store each product's payments as lists of `nodes` and `weights`. `products` has its number of `payees`."""
+    payment_count = products.selectExpr("coalesce(sum(payees), 0)").first()[0]
+    hubs = products.selectExpr("product_id", f"payees div {LINKS_PER_LIST} + 1 AS lists").where("lists > 1")
+    placed = payments.join(joins.broadcast_if_small(hubs), "product_id", "left").selectExpr(
+        "product_id", "pmod(xxhash64(node), coalesce(lists, 1)) AS list", "node", "weight"
+    )
+    lists = spread(placed, payment_count, "product_id", "list").groupBy("product_id", "list")
+    packed = lists.agg(F.expr("collect_list(struct(node, weight)) AS paid"))
+    return materialize(packed.selectExpr("product_id", "paid.node AS nodes", "paid.weight AS weights"))
+
+
+def _join(rows: DataFrame, values: DataFrame, values_in_all: int) -> DataFrame:
+    """Join on the first column of `values`, which are broadcast only if those of all iterations together are few.
+
+    Every broadcast passes through the driver. The hint keeps Spark from choosing one by a single iteration's size.
+    """
     key = values.columns[0]
-    if most_values <= joins.MAX_BROADCAST_ROWS:
+    if values_in_all <= joins.MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(values), key)
-    return joins.skew_join(rows, values, key)
+    return joins.skew_join(rows, values.hint("shuffle_hash"), key)
