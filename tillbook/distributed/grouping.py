@@ -6,6 +6,7 @@ Input that fits one task is left as it is.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,8 @@ ROWS_PER_TASK = 1_000_000
 # A shuffle has a block for every two tasks, so there are more only if `spark.sql.shuffle.partitions` asks for them.
 MAX_TASKS = 2000
 
+_ORIGIN = "spark_partition_id()"
+
 
 def spread(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
     """`rows` with equal `keys` together, in enough tasks for `row_count`: about as many as they are or will become.
@@ -28,3 +31,14 @@ def spread(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
     most = max(MAX_TASKS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     tasks = max(math.ceil(row_count / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
     return rows.repartition(min(tasks, most), *exprs(*keys))
+
+
+def combined(rows: DataFrame, row_count: int, keys: Sequence[str], *measures: str) -> DataFrame:
+    """Merge the rows that have equal `keys` and come from one task, after which a hot key is safe to `spread`.
+
+    The caller still has to group the result, so `measures` must apply to their own results, as `sum(n) AS n` does.
+    """
+    if row_count <= ROWS_PER_TASK:
+        return rows
+    parts = spread(rows.selectExpr("*", f"{_ORIGIN} AS _origin"), row_count, *keys, "_origin")
+    return parts.groupBy(*keys, "_origin").agg(*exprs(*measures)).drop("_origin")

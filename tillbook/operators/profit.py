@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.distributed.grouping import combined, spread
 from tillbook.distributed.ordering import Running, sliced, with_running
 from tillbook.functions import exprs
 from tillbook.functions.dates import utc_month
@@ -147,13 +148,20 @@ def sales_cube(shop: Shop) -> DataFrame:
     `rolled_up` adds 4, 2 and 1 for a month, channel and category that is summed over. A plain cube with two distinct
     counts would copy every line 24 times. But an order has a single month and channel, so only the category has to be
     rolled up over lines; after that, orders can be counted by adding, and only buyers need a grouping of their own.
+    A line can still open eight groups of buyers, and the tasks are sized for that.
     """
     sums = ("sum(units) AS units", "sum(revenue) AS revenue", "sum(cogs) AS cogs")
+    lines = with_line_profit(shop.order_items, shop).selectExpr(
+        "order_id", "category_name", "quantity AS units", "revenue_line AS revenue", "cogs_line AS cogs"
+    )
+    line_count = shop.order_items.count()
+    group_count = 8 * line_count
+    # Unlike grouping sets, a generator keeps the partitioning, so an order stays in its task up to the join.
     per_order = (
-        with_line_profit(shop.order_items, shop)
-        .selectExpr("order_id", "category_name", "quantity AS units", "revenue_line AS revenue", "cogs_line AS cogs")
-        .groupingSets([["order_id", "category_name"], ["order_id"]], "order_id", "category_name")
-        .agg(*exprs("grouping(category_name) AS all_categories", *sums))
+        spread(combined(lines, line_count, ["order_id", "category_name"], *sums), group_count, "order_id")
+        .selectExpr("*", "explode(array(0, 1)) AS all_categories")
+        .groupBy(*exprs("order_id", "all_categories", "if(all_categories = 0, category_name, NULL) AS category_name"))
+        .agg(*exprs(*sums))
     )
     orders = shop.orders.where(COMPLETED).selectExpr(
         "order_id", "customer_id", "channel", f"{utc_month('order_date')} AS month"
@@ -162,7 +170,7 @@ def sales_cube(shop: Shop) -> DataFrame:
     cells = [[*buyer, *kept] for kept in (["month", "channel"], ["month"], ["channel"], [])]
     rolled_up = "int(4 * grouping(month) + 2 * grouping(channel) + all_categories) AS rolled_up"
     return (
-        per_order.join(orders, "order_id")
+        per_order.join(spread(orders, group_count, "order_id"), "order_id")
         .groupingSets(cells, *cells[0])
         .agg(*exprs(rolled_up, "count(*) AS order_count", *sums))
         .groupBy("rolled_up", "month", "channel", "category_name")
