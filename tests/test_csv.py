@@ -1,6 +1,7 @@
 """CSV parsing, line numbering and the export round trip. The records are made up, many of them broken on purpose."""
 
 import random
+import re
 from datetime import UTC, datetime
 from decimal import Decimal
 from itertools import accumulate, product
@@ -83,6 +84,25 @@ def test_malformed_records_name_their_leftmost_fault(spark):
     assert [row[-2:] for row in parsed(spark, CATEGORIES, expected)] == list(expected.values())
 
 
+def test_the_leftmost_fault_of_a_wide_record_is_named(spark):
+    lines = ["x,,,,,x,,,,,x", "1,,,,,x,,,,,x", "1,,,,,2,,,,,x", "1,,,,,2,,,,,"]
+    found = [row[-1] for row in parsed(spark, TABLES["orders"], lines)]
+    assert found == ["order_id", "shipping_fee", "updated_at", None]
+
+
+@pytest.mark.parametrize("round_times", [False, True])
+def test_records_are_parsed_in_methods_short_enough_for_the_jvm_to_compile(spark, capsys, round_times):
+    for table in TABLES.values():
+        parse(spark.range(1).selectExpr("string(id) AS line_text"), table, round_times).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert len(sizes) == len(TABLES) and max(map(int, sizes)) < 8000
+
+
+def test_a_path_without_an_export_number_is_not_put_through_a_failing_cast(spark):
+    paths = small_table(spark, [("file:/shop/orders.csv",), ("file:/shop/export_id=7/orders.csv",)], "path STRING")
+    assert as_tuples(paths.selectExpr(csv_records._EXPORT_OF_PATH.replace("try_cast", "cast"))) == [(None,), (7,)]
+
+
 @pytest.mark.parametrize("newline", ["\n", "\r\n"])
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, configure, tmp_path, newline):
     configure({"spark.sql.files.maxPartitionBytes": "300"})
