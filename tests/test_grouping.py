@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tests.comparison import assert_same_rows, run_sql
 from tests.shops import rows, write_shop
 from tillbook.distributed import grouping
+from tillbook.distributed.components import connected_components
 from tillbook.plans import jobs
 from tillbook.plans.sql import statements
 
@@ -67,3 +68,17 @@ def groups_per_task(result: DataFrame) -> float:
 def test_the_cube_holds_a_bounded_number_of_buyers_in_a_task(spark, varied, messy, assert_exact):
     assert groups_per_task(JOBS["sales_cube"](spark, varied)) <= ROWS_PER_TASK
     assert_exact("sales_cube", messy)
+
+
+def test_families_are_linked_from_a_bounded_number_of_pairs_in_a_task(spark, varied, messy, assert_exact, monkeypatch):
+    held = []
+
+    def watched(nodes: DataFrame, links: DataFrame) -> DataFrame:
+        held.append(groups_per_task(links))
+        return connected_components(nodes, links)
+
+    with monkeypatch.context() as patch:
+        patch.setattr("tillbook.operators.baskets.connected_components", watched)
+        assert JOBS["product_families"](spark, varied).where("family_size = 4").count() == 1200
+    assert held[0] <= ROWS_PER_TASK
+    assert_exact("product_families", messy)

@@ -33,6 +33,11 @@ def spread(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
     return rows.repartition(min(tasks, most), *exprs(*keys))
 
 
+def scattered(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Like `spread`, but a key's rows meet only if they come from one task, so that a hot key stays in many."""
+    return spread(rows, row_count, *keys, _ORIGIN)
+
+
 def combined(rows: DataFrame, row_count: int, keys: Sequence[str], *measures: str) -> DataFrame:
     """Merge the rows that have equal `keys` and come from one task, after which a hot key is safe to `spread`.
 

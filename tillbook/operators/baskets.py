@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.components import connected_components
 from tillbook.distributed.frames import stacked
+from tillbook.distributed.grouping import combined, scattered, spread
 from tillbook.distributed.joins import skew_join
 from tillbook.distributed.ordering import top_per_group
 from tillbook.operators.facts import COMPLETED
@@ -30,26 +31,34 @@ MAX_SET_ASIDE = 8
 
 @dataclass(frozen=True)
 class Baskets:
-    """`members` has `order_id`, `product_id` and `bulk_size`: the size of a bulk basket, null for any other."""
+    """`members` has `order_id`, `product_id` and `bulk_size`: the size of a bulk basket, null for any other.
+
+    Tasks are sized by `member_count` and by `pair_count`, the pairs within ordinary baskets, taken both ways.
+    """
 
     members: DataFrame
     count: int
     has_bulk: bool
     max_ordinary_size: int
+    member_count: int
+    pair_count: int
 
     @classmethod
     def of(cls, shop: Shop, max_ordinary_size: int = MAX_ORDINARY_SIZE) -> Baskets:
         lines = shop.order_items.where("product_id IS NOT NULL").selectExpr("order_id", "product_id")
-        members = materialize(skew_join(lines, shop.orders.where(COMPLETED), "order_id", "left_semi").distinct())
-        sizes = members.groupBy("order_id").count()
-        count, largest = sizes.selectExpr("count(*)", "coalesce(max(count), 0)").first()
+        sold, line_count = skew_join(lines, shop.orders.where(COMPLETED), "order_id", "left_semi"), lines.count()
+        members = materialize(spread(sold, line_count, "order_id", "product_id").distinct())
+        sizes = scattered(members, line_count, "order_id").groupBy("order_id").count()
+        pairs = f"sum(count * (count - 1)) FILTER (WHERE count <= {max_ordinary_size:d})"
+        totals = (f"coalesce({total}, 0)" for total in ("count(*)", "max(count)", "sum(count)", pairs))
+        count, largest, member_count, pair_count = sizes.selectExpr(*totals).first()
         has_bulk = largest > max_ordinary_size
         if has_bulk:
             bulk = sizes.where(f"count > {max_ordinary_size:d}").toDF("order_id", "bulk_size")
             members = materialize(skew_join(members, bulk, "order_id", "left"))
         else:
             members = members.selectExpr("*", "bigint(NULL) AS bulk_size")
-        return cls(members, count, has_bulk, max_ordinary_size)
+        return cls(members, count, has_bulk, max_ordinary_size, member_count, pair_count)
 
     def products(self) -> DataFrame:
         """The number of `baskets` that hold each product."""
@@ -76,7 +85,7 @@ def count_partners(baskets: Baskets, set_aside: int, wanted: str) -> DataFrame:
     the only pairs left out share nothing but set-aside baskets. This is the prefix filter of Chaudhuri, Ganti and
     Kaushik (2006). Bulk baskets that still have to be searched are cut into blocks, which spread over the cluster.
     """
-    searching = baskets.members
+    searching, pair_count = baskets.members, baskets.pair_count
     if baskets.has_bulk:
         aside = materialize(baskets.set_aside(set_aside).drop("bulk_size", "rank"))
         searching = searching.join(aside, ["order_id", "product_id"], "left_anti")
@@ -86,8 +95,10 @@ def count_partners(baskets: Baskets, set_aside: int, wanted: str) -> DataFrame:
     offered = baskets.members.selectExpr(
         "order_id", "product_id AS partner_id", f"pmod(xxhash64(product_id), {blocks}) AS block"
     )
-    pair = ["product_id", "partner_id"]
-    found = seekers.join(offered, ["order_id", "block"]).where(wanted).groupBy(*pair).agg(F.expr("count(*) AS found"))
+    block, pair, total = ["order_id", "block"], ["product_id", "partner_id"], "sum(found) AS found"
+    seekers, offered = (spread(side, baskets.member_count, *block) for side in (seekers, offered))
+    meetings = seekers.join(offered, block).where(wanted).selectExpr(*pair, "1L AS found")
+    found = spread(combined(meetings, pair_count, pair, total), pair_count, *pair).groupBy(*pair).agg(F.expr(total))
     if not baskets.has_bulk:
         return found.selectExpr(*pair, "found AS together", "0L AS looked_up")
 
