@@ -1,14 +1,18 @@
 """Groupings whose tasks are sized by a count of the rows. The shop is made up."""
 
 from collections.abc import Iterator
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.shops import rows, write_shop
+from tillbook import Shop
 from tillbook.distributed import grouping
 from tillbook.distributed.components import connected_components
+from tillbook.operators.baskets import Baskets, product_pairs
 from tillbook.plans import jobs
 from tillbook.plans.sql import statements
 
@@ -82,3 +86,16 @@ def test_families_are_linked_from_a_bounded_number_of_pairs_in_a_task(spark, var
         assert JOBS["product_families"](spark, varied).where("family_size = 4").count() == 1200
     assert held[0] <= ROWS_PER_TASK
     assert_exact("product_families", messy)
+
+
+def test_a_task_holds_a_bounded_number_of_product_pairs(spark, varied, messy, assert_exact):
+    assert groups_per_task(JOBS["product_pairs"](spark, varied)) <= ROWS_PER_TASK
+    assert_exact("product_pairs", messy)
+
+
+def test_the_pairs_of_bulk_baskets_count_towards_the_size_of_tasks(spark):
+    lines = spark.range(600, numPartitions=1).selectExpr("id div 60 AS order_id", "id AS product_id")
+    orders = spark.range(10).selectExpr("id AS order_id", "'completed' AS status")
+    pairs = product_pairs(Baskets.of(Shop.of({"orders": orders, "order_items": lines}), 10), min_baskets=1)
+    assert pairs.count() == 10 * 60 * 59 // 2
+    assert max(pq.read_metadata(urlparse(file).path).num_rows for file in pairs.inputFiles()) <= ROWS_PER_TASK

@@ -89,6 +89,7 @@ def count_partners(baskets: Baskets, set_aside: int, wanted: str) -> DataFrame:
     if baskets.has_bulk:
         aside = materialize(baskets.set_aside(set_aside).drop("bulk_size", "rank"))
         searching = searching.join(aside, ["order_id", "product_id"], "left_anti")
+        pair_count += searching.selectExpr("coalesce(sum(bulk_size), 0)").first()[0]
 
     blocks = f"(coalesce(bulk_size - 1, 0) div {baskets.max_ordinary_size} + 1)"
     seekers = searching.selectExpr("order_id", "product_id", f"explode(sequence(0, {blocks} - 1)) AS block")
