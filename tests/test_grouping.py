@@ -99,3 +99,9 @@ def test_the_pairs_of_bulk_baskets_count_towards_the_size_of_tasks(spark):
     pairs = product_pairs(Baskets.of(Shop.of({"orders": orders, "order_items": lines}), 10), min_baskets=1)
     assert pairs.count() == 10 * 60 * 59 // 2
     assert max(pq.read_metadata(urlparse(file).path).num_rows for file in pairs.inputFiles()) <= ROWS_PER_TASK
+
+
+def test_a_task_holds_a_bounded_number_of_monthly_product_sums(spark, varied, messy, assert_exact):
+    assert groups_per_task(JOBS["category_margin_monthly"](spark, varied)) <= ROWS_PER_TASK
+    for name in ("category_margin_monthly", "discount_band_margin", "margin_sensitivity"):
+        assert_exact(name, messy)
