@@ -105,3 +105,13 @@ def test_a_task_holds_a_bounded_number_of_monthly_product_sums(spark, varied, me
     assert groups_per_task(JOBS["category_margin_monthly"](spark, varied)) <= ROWS_PER_TASK
     for name in ("category_margin_monthly", "discount_band_margin", "margin_sensitivity"):
         assert_exact(name, messy)
+
+
+def test_a_task_holds_a_bounded_number_of_unique_values(spark, varied, messy, assert_exact):
+    assert groups_per_task(JOBS["check_unique"](spark, varied)) <= ROWS_PER_TASK
+    assert_exact("check_unique", messy)
+
+
+def test_ids_at_the_ends_of_a_word_are_told_apart(source_of, assert_exact):
+    ids = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1, None]
+    assert_exact("check_unique", source_of(returns=rows("return_id order_id", *enumerate([*ids, *ids, 63, 62]))))
